@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans import ads, feeds, items, logins, marketing, orders, payments, traffic, web
+from eventlens.plans import ads, feeds, items, logins, marketing, models, orders, payments, traffic, web
 
 
 @dataclass(frozen=True)
@@ -19,7 +19,7 @@ class Plan:
 
 PLANS = {
     name: Plan(function, getattr(module, f"{name.upper()}_SQL", None))
-    for module in (feeds, items, traffic, web, marketing, ads, logins, orders, payments)
+    for module in (feeds, items, traffic, web, marketing, ads, logins, orders, payments, models)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
 }
