@@ -39,7 +39,8 @@ def reconcile_payments(
 
     Results: ``matched``, ``unmatched_pays`` and ``unmatched_receipts``, which together hold every payment
     and receipt once. Time advances with the slower feed, so a row is only declared unmatched when both
-    have passed its ``tolerance``, and a stalled provider causes no false alarms.
+    have passed its ``tolerance``, and a stalled provider causes no false alarms. Spark stores only the
+    joint watermark, so after a restart time stands still until each feed has shown a new line.
     """
     unmatched = ~known("left", "right")
 

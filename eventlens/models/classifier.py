@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,5 +21,7 @@ def learn_and_score(examples: DataFrame, cases: DataFrame, features: Sequence[Co
     if positive in (0, total):
         return cases.withColumn("score", F.lit((positive + 1) / (total + 2)))
     model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5).fit(training)
-    scored = model.transform(cases.withColumn("features", vector))
-    return scored.select(*cases.columns, vector_to_array("probability")[1].alias("score"))
+    # A plain expression runs in generated code, and unlike the model it can be sent to executors from a
+    # session that has used an Observation.
+    log_odds = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), model.intercept)
+    return cases.withColumn("score", 1 / (1 + F.exp(-log_odds)))

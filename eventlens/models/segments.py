@@ -24,14 +24,23 @@ def visitor_segments(behaviors: DataFrame, segments: int = 4, attempts: int = 3)
         .groupBy("user_id")
         .agg(*[(F.count_if(did(code)) / F.count("*")).alias(name) for name, code in _SHARES.items()])
     )
-    if shoppers.isEmpty():
-        return shoppers.withColumn("segment", F.lit(0))
     cells = checkpoint(
         shoppers.groupBy(*[F.floor(F.col(name) * 100) for name in _SHARES])
         .agg(array_to_vector(F.array(*map(F.avg, _SHARES))).alias("features"), F.count("*").alias("shoppers"))
         .select("features", "shoppers")
     )
-    trainer = KMeans(k=segments, weightCol="shoppers", predictionCol="segment", tol=1e-3)
-    models = [trainer.setSeed(seed).fit(cells) for seed in range(attempts)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(shoppers.withColumn("features", array_to_vector(F.array(*_SHARES)))).drop("features")
+    distances = [
+        sum((F.col(name) - float(value)) ** 2 for name, value in zip(_SHARES, centre, strict=True))
+        for centre in _centres(cells, segments, attempts)
+    ]
+    to_centres = F.array(*distances).cast("array<double>")
+    return shoppers.withColumn("segment", (F.array_position(to_centres, F.array_min(to_centres)) - 1).cast("int"))
+
+
+def _centres(cells: DataFrame, k: int, attempts: int) -> list[tuple[float, ...]]:
+    """At most ``k`` cluster centres, from those who mostly view to those who do most else."""
+    centres = [cell.features for cell in cells.take(k + 1)]
+    if len(centres) > k:
+        models = [KMeans(k=k, weightCol="shoppers", tol=1e-3, seed=seed).fit(cells) for seed in range(attempts)]
+        centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+    return sorted(map(tuple, centres), key=lambda centre: (sum(centre), centre))

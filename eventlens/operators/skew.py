@@ -28,22 +28,20 @@ _MOST_CUTS = 1 << 16
 class HotKeys:
     """Cut points through the rows of heavy keys, as a sorted array of ``(key hash, *order)``."""
 
-    keys: Sequence[str]
-    order: Sequence[str]
+    key_hash: Column
+    position: Column
     is_hot: Column
     cuts: Column
     cut_count: int
 
     def piece(self) -> Column:
         """A row's piece. Within a key it rises with the order; for ordinary keys it is null."""
-        position = _position(self.keys, self.order)
-        return F.when(self.is_hot, self._count_cuts(lambda cut: cut <= position))
+        return F.when(self.is_hot, self._count_cuts(lambda cut: cut <= self.position))
 
     def all_pieces(self) -> Column:
         """The array of all pieces of a row's key, or null for an ordinary key."""
-        key_hash = F.expr(_key_hash(self.keys))
-        first = self._count_cuts(lambda cut: cut["_key_hash"] < key_hash)
-        last = self._count_cuts(lambda cut: cut["_key_hash"] <= key_hash)
+        first = self._count_cuts(lambda cut: cut["_key_hash"] < self.key_hash)
+        last = self._count_cuts(lambda cut: cut["_key_hash"] <= self.key_hash)
         return F.when(self.is_hot, F.sequence(first, last))
 
     def _count_cuts(self, precedes: Callable[[Column], Column]) -> Column:
@@ -68,10 +66,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     most_cuts = min(partitions * _PIECES_PER_PARTITION, _MOST_CUTS)
 
+    # The casts make a key hash alike in a table that holds it in another integer type.
+    typed_keys = [f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
+    key_hash = f"xxhash64({', '.join(typed_keys) or 0})"
+    position = F.struct(F.expr(key_hash).alias("_key_hash"), *order)
     lot = F.xxhash64(order[-1])
     sample = (
         rows.where(F.pmod(lot, every) == 0)
-        .select(lot.alias("lot"), _position(keys, order).alias("position"))
+        .select(lot.alias("lot"), position.alias("position"))
         .repartition(min(partitions, 16), "lot")
         .orderBy("lot")
         .limit(most_cuts * _SAMPLES_PER_PIECE)
@@ -86,9 +88,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         return None
     hashes, positions = zip(*cuts, strict=True)
     return HotKeys(
-        keys,
-        order,
-        is_hot=F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in sorted(set(hashes)))})"),
+        key_hash=F.expr(key_hash),
+        position=position,
+        is_hot=F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in sorted(set(hashes)))})"),
         cuts=F.sort_array(F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(sample.schema["position"].dataType))),
         cut_count=len(cuts),
     )
@@ -110,11 +112,3 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Hot
     salted = rows.withColumn(PIECE, F.coalesce(hot.piece(), F.lit(0)))
     repeated = table.withColumn(PIECE, F.explode(F.coalesce(hot.all_pieces(), F.lit([0]))))
     return salted.join(repeated, [*keys, PIECE], how).drop(PIECE)
-
-
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
-
-
-def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.expr(_key_hash(keys)).alias("_key_hash"), *order)

@@ -10,6 +10,6 @@ def send_records(records: DataFrame, target: KafkaTopic | TextFiles) -> None:
     """Send ``(record_key, value)`` rows from all executors at once. A text folder takes the values only."""
     if isinstance(target, KafkaTopic):
         messages = records.select(F.col("record_key").alias("key"), "value")
-        messages.write.format("kafka").options(**target.producer_options()).save()
+        messages.write.format(target.connector).mode("append").options(**target.producer_options()).save()
     else:
         records.select("value").write.mode("append").text(target.path)

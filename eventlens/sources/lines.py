@@ -8,6 +8,7 @@ of arrival. A Parquet table already has that shape. The other transports yield `
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,8 @@ class KafkaTopic:
     ``offsets`` only matters at a job's first start; later it resumes from its checkpoint.
     """
 
+    connector: ClassVar[str] = "kafka"
+
     servers: str
     topic: str
     offsets: str = "latest"
@@ -95,7 +98,7 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.extra_options}
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self.arrivals(spark.readStream.format("kafka").options(**self.consumer_options()).load())
+        return self.arrivals(spark.readStream.format(self.connector).options(**self.consumer_options()).load())
 
     @staticmethod
     def arrivals(records: DataFrame) -> DataFrame:

@@ -60,8 +60,10 @@ def in_event_time_order(job: Job, inputs: Sequence[DataFrame], rule: Rule, laten
         def entry(after: Duration, event: Column) -> Column:
             return F.struct((F.col("ts") + interval(after)).alias("ts"), event.alias("event"))
 
+        # The test on ts keeps the struct nullable in every micro-batch's plan, as a state key must stay.
+        event = F.when(rule.relevant & F.isnotnull("ts"), F.struct(*events.columns))
         # One tick later throughout, or an event at the very epoch would be behind the first watermark.
-        own = entry(TICK, F.when(rule.relevant, F.struct(*events.columns)))
+        own = entry(TICK, event)
         alarms = [entry(TICK + wait, F.lit(None)) for wait in waits]
         return job.until_end(events.select(F.inline(F.array(own, *alarms))), delay)
 

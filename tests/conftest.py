@@ -1,12 +1,27 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from eventlens.operators.skew import SAMPLE_EVERY
 from eventlens.session import session_builder
+from eventlens.sources.tables import SCHEMAS
+from tests.awkward import awkward_tables, write_tables
 from tests.helpers import settings
 
+# Every example runs Spark jobs, so there are few of them, the same ones each time, and no shrinking.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.explicit, hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -28,6 +43,37 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in SCHEMAS})
+
+
+@pytest.fixture(scope="session")
+def concurrently(spark):
+    """Run ``work(session, **parameters)`` for all selected cases of a test at once, and give this case's result.
+
+    Small Spark queries mostly wait, so this shortens the tests that go through every plan or job several
+    times over. Each case gets a session of its own.
+    """
+    started = {}
+
+    def result_of(request, work):
+        if request.node.nodeid not in started:
+            for case in request.session.items:
+                if case.function is request.function:
+                    started[case.nodeid] = pool.submit(work, spark.newSession(), **case.callspec.params)
+        return started[request.node.nodeid].result()
+
+    pool = ThreadPoolExecutor(max_workers=min(6, os.cpu_count()))
+    yield result_of
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def split_keys(spark):
     """Sample every row, so that even a test's few rows make heavy keys that are cut into pieces."""

@@ -1,6 +1,8 @@
 """Building test input and comparing results."""
 
 import math
+import os
+import time
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -8,11 +10,13 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from eventlens.sources.tables import SCHEMAS, table_path
+from eventlens.sources.lines import ParquetFiles
+from eventlens.sources.tables import LINE_SCHEMA, SCHEMAS, table_path
 
 EPOCH = datetime(1970, 1, 1)
 MIDNIGHT = datetime(2025, 3, 10)
@@ -39,6 +43,39 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, ddl), ddl)
 
 
+class Inbox:
+    """A folder into which a test delivers a feed, one Parquet file at a time."""
+
+    def __init__(self, folder: Path):
+        folder.mkdir(parents=True)
+        self.folder = folder
+        self.source = ParquetFiles(str(folder))
+        self._opened = time.time()
+        self._files = 0
+        self._lines = 0
+
+    def deliver(self, *lines: str | None, received_at: datetime = MIDNIGHT) -> None:
+        """Deliver raw lines, numbered on from 1."""
+        numbered = [(seq, received_at, line) for seq, line in enumerate(lines, self._lines + 1)]
+        self._lines += len(lines)
+        self.deliver_table(arrow_table(numbered, LINE_SCHEMA))
+
+    def deliver_table(self, table: pa.Table) -> None:
+        self._files += 1
+        draft = self.folder / ".draft"
+        pq.write_table(table, draft)
+        os.utime(draft, (self._opened + self._files,) * 2)
+        draft.rename(self.folder / f"{self._files}.parquet")
+
+
+def lose_last_commits(output: Path) -> None:
+    """Put a job where a crash would: each query has written its last micro-batch but not recorded that."""
+    for commits in output.glob("internal/checkpoints/*/commits"):
+        last = max((int(path.name) for path in commits.iterdir() if path.name.isdigit()), default=None)
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows in a canonical order, in which nulls come first and floats only break ties."""
 
