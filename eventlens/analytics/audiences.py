@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from eventlens.analytics.behaviors import views
 from eventlens.functions.time import interval, utc_day
 from eventlens.operators.membership import might_contain
-from eventlens.operators.timeline import Timeline
 from eventlens.operators.windows import Windows, tumble
 from eventlens.session import checkpoint
 
 # Sketches keep 2^14 entries, for a standard error below 1%.
 SKETCH_PRECISION = 14
 
+_CATEGORIES_PER_LANE = 16
+
 
 def view_summary() -> list[Column]:
     """Aggregates that reduce views to ``pv`` and a HyperLogLog sketch of their ``visitors``."""
@@ -52,21 +53,26 @@ def audience_overlap(behaviors: DataFrame) -> DataFrame:
     """The visitors of either and of both of every two categories.
 
     Returns ``(category_a, category_b, either_estimate, both_estimate)``. Views are reduced to one theta
-    sketch per category, so no user's categories are ever paired; only the result's own rows are listed.
+    sketch per category, so no user's categories are ever paired. The result is then laid out as a grid
+    of small cells, and each sketch is sent to the cells of its row and its column.
     """
     sketches = checkpoint(
         views(behaviors, "user_id", "category_id")
         .groupBy("category_id")
         .agg(F.theta_sketch_agg("user_id", SKETCH_PRECISION).alias("audience"))
     )
-    places = Timeline.of(sketches.select("category_id"), [], ["category_id"]).numbered("place").rows
-    pairs = (
-        places.where("place > 1")
-        .selectExpr("category_id AS category_b", "explode(sequence(1L, place - 1)) AS place")
-        .join(places.toDF("category_a", "place"), "place")
-        .join(sketches.toDF("category_a", "a"), "category_a")
-        .join(sketches.toDF("category_b", "b"), "category_b")
-    )
+    lanes = sketches.count() // _CATEGORIES_PER_LANE + 1
+
+    def placed(side: str, own_lane: str, every_lane: str) -> DataFrame:
+        return sketches.selectExpr(
+            f"category_id AS category_{side}",
+            f"audience AS {side}",
+            f"pmod(hash(category_id), {lanes}) AS {own_lane}",
+            f"explode(sequence(0, {lanes - 1})) AS {every_lane}",
+        )
+
+    cells = placed("a", "x", "y").join(placed("b", "y", "x").hint("merge"), ["x", "y"])
+    pairs = cells.where("category_a < category_b")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_PRECISION))
     both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return pairs.select("category_a", "category_b", either.alias("either_estimate"), both.alias("both_estimate"))

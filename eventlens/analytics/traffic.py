@@ -48,7 +48,7 @@ def bitmap_sizing(
         raise ValueError(f"every size must divide the largest, got {sizes}")
     return (
         tumble(views(behaviors, "user_id"), ["user_id"], size, F.count("*"))
-        .withColumn("position", bitmap_position(F.col("user_id"), largest))
+        .withColumn("position", bitmap_position("user_id", largest))
         .withColumn("bits", F.explode(F.lit(sorted(set(sizes))).cast("array<bigint>")))
         .groupBy("window_end", "bits")
         .agg(F.count("*").alias("uv"), F.count_distinct(F.col("position") % F.col("bits")).alias("bitmap_uv"))

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -135,7 +136,7 @@ def _add_job(commands, job: Callable) -> None:
             help="stop after what has arrived (the default), also declare the input complete, or keep running",
         )
         command.add_argument("--every", default="10 seconds", help="time between micro-batches", **_OPTIONS[Duration])
-        command.add_argument("--show", action="store_true", help="print the first rows of each result at the end")
+        command.add_argument("--show", action="store_true", help="also print the first rows of each new piece of output")
     command.set_defaults(run=_run_job, job=job)
 
 
@@ -153,15 +154,15 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(f"sent {outcome.sent} events; {outcome.unwritable} could not be written as a line")
     if not isinstance(outcome, Job):
         return
+    if arguments.show:
+        for name in outcome.results:
+            outcome.forward(name, "console", partial(write_console, label=name))
     if arguments.mode == "follow":
         outcome.follow(arguments.every)
     elif arguments.mode == "finish":
         outcome.finish()
     else:
         outcome.catch_up()
-    if arguments.show:
-        for name in outcome.result_names():
-            write_console(outcome.result(name), label=name)
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 BITMAP_BITS = 1 << 29
 BITMAP_SEED = 61
 
-_LONGEST_ID = len(str(-(2**63)))
+_MOST_DIGITS = len(str(2**63))
 _MOST_BITS = 1 << 48
 
 
-def bitmap_position(number: Column, bits: int = BITMAP_BITS, seed: int = BITMAP_SEED) -> Column:
-    """The bit of an id: its decimal text read as a polynomial in ``seed``, modulo ``bits``.
+def bitmap_position(column: str, bits: int = BITMAP_BITS, seed: int = BITMAP_SEED) -> Column:
+    """The bit of an id: the character codes of its decimal text as a polynomial in ``seed``, modulo ``bits``.
 
-    The polynomial is spelled out with its powers already reduced, which cannot overflow and stays
-    inside generated code, unlike a fold over the characters.
+    The polynomial is spelled out by decimal place, with its powers already reduced. That cannot
+    overflow, and it is plain integer arithmetic in generated code, where a fold over the text is not.
     """
     if not 0 < bits <= _MOST_BITS:
         raise ValueError(f"bits must lie between 1 and {_MOST_BITS}, got {bits}")
-    text = F.reverse(number.cast("bigint").cast("string"))
-    terms = [
-        F.ascii(F.substring(text, place + 1, 1)) * F.expr(f"{pow(seed, place, bits)}L") for place in range(_LONGEST_ID)
-    ]
-    return sum(terms[1:], terms[0]) % bits
+    digits, signs = [], []
+    for place in range(_MOST_DIGITS):
+        leading = f"`{column}` div {10**place}"
+        digit = f"({ord('0')} + abs({leading} % 10)) * {pow(seed, place, bits)}"
+        digits.append(f"if({leading} = 0, 0, {digit})" if place else digit)
+        signs.append(f"WHEN {leading} < 0 THEN {ord('-') * pow(seed, place + 1, bits)}")
+    return F.expr(f"({' + '.join(digits)} + CASE {' '.join(reversed(signs))} ELSE 0 END) % {bits}")

@@ -1,12 +1,9 @@
 """Tests for missing values."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def known(*columns: str) -> Column:
     """Whether none of ``columns`` is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
-    return reduce(and_, map(F.isnotnull, columns), F.lit(True))
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns) or "true")

@@ -1,4 +1,4 @@
-"""Strict conversions of raw text fields. Each gives null, never an error, for text it refuses."""
+"""Conversions of raw text fields. Each gives null, never an error, for a value that cannot be."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,10 +8,10 @@ from eventlens.functions.time import LAST_EPOCH_SECOND, from_epoch, interval
 # Characters stripped from both ends of a field: the control characters and the space.
 PADDING = "".join(map(chr, range(0x21)))
 
-# A whole number, a web server's dd/MM/yyyy:HH:mm:ss time in 1970-2099, and its UTC offset.
-WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-LOCAL_TIME = r"\A\d\d/\d\d/(19[7-9]\d|20\d\d):([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
-UTC_OFFSET = r"\A[+-]((0\d|1[0-7])[0-5]\d|1800)\z"
+# How to write a whole number, a web server's dd/MM/yyyy:HH:mm:ss time in 1970-2099, and its UTC offset.
+WHOLE_NUMBER = r"[+-]?+\d++"
+LOCAL_TIME = r"\d\d/\d\d/(?:19[7-9]\d|20\d\d):(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+UTC_OFFSET = r"[+-](?:(?:0\d|1[0-7])[0-5]\d|1800)"
 
 
 def stripped(text: Column) -> Column:
@@ -19,31 +19,16 @@ def stripped(text: Column) -> Column:
     return F.nullif(F.btrim(text, F.lit(PADDING)), F.lit(""))
 
 
-def whole_number(text: Column, sql_type: str = "BIGINT") -> Column:
-    """ASCII digits with an optional sign as a number, if it fits ``sql_type``."""
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(sql_type))
-
-
 def epoch_time(text: Column) -> Column:
-    """Epoch seconds from 1970 to 2099 as an event time."""
-    seconds = whole_number(text)
+    """A ``WHOLE_NUMBER`` of epoch seconds as an event time, if it lies in 1970-2099."""
+    seconds = text.try_cast("bigint")
     return from_epoch(F.when(seconds.between(0, LAST_EPOCH_SECOND), seconds))
 
 
 def offset_time(local: Column, offset: Column) -> Column:
-    """A local ``dd/MM/yyyy:HH:mm:ss`` time with its ``+HHMM`` offset as an event time."""
-
-    def digits(text: Column, start: int, length: int = 2) -> Column:
-        return F.substring(text, start, length).try_cast("int")
-
-    wall_clock = F.try_make_timestamp_ntz(
-        years=digits(local, 7, 4),
-        months=digits(local, 4),
-        days=digits(local, 1),
-        hours=digits(local, 12),
-        mins=digits(local, 15),
-        secs=digits(local, 18),
-    )
-    sign = F.when(offset.startswith("-"), -1).otherwise(1)
-    ahead = sign * (digits(offset, 2) * 60 + digits(offset, 4)) * interval("1 minute")
-    return F.when(local.rlike(LOCAL_TIME) & offset.rlike(UTC_OFFSET), wall_clock - ahead)
+    """A ``LOCAL_TIME`` with its ``UTC_OFFSET`` as an event time, if the date exists."""
+    text = F.ltrim(local, F.lit(PADDING))
+    date = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
+    wall_clock = F.concat_ws(" ", date, F.substring(text, 12, 8)).try_cast("timestamp_ntz")
+    hhmm = offset.try_cast("smallint")
+    return wall_clock - (F.call_function("div", hhmm, F.lit(100)) * 60 + hhmm % 100) * interval("1 minute")

@@ -4,7 +4,7 @@ Event times are ``TIMESTAMP_NTZ`` values that stand for UTC. Nothing here consul
 time zone, so results are the same on every cluster and across daylight-saving changes.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pandas as pd
 from pyspark.sql import Column
@@ -43,7 +43,7 @@ def interval(duration: Duration) -> Column:
 
 def utc_time(text: str) -> Column:
     """A UTC time such as ``"2025-03-08 00:00:00"`` as a literal."""
-    return F.lit(text).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ'{datetime.fromisoformat(text)}'")
 
 
 def floor_div(value: Column, divisor: int) -> Column:

@@ -7,17 +7,20 @@ from eventlens.analytics.ads import CLICK_LIMIT, CLICKER, as_warnings, daily_cli
 from eventlens.functions.time import Duration, interval, utc_day
 from eventlens.operators.quota import ACCEPTED, WARNED, Quota
 from eventlens.operators.windows import Windows, tumble
+from eventlens.session import cached
 from eventlens.sinks.folders import BatchFolder, store
 from eventlens.sources.feeds import AD_CLICKS
 from eventlens.sources.lines import LineSource
 from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming.arrival import apply_quota
-from eventlens.streaming.job import Job, cached
+from eventlens.streaming.definition import resumable
+from eventlens.streaming.job import Job
 from eventlens.streaming.lookups import flag_listed
 from eventlens.streaming.panes import accept_late, maintain_windows
 from eventlens.streaming.watermarks import CORRECT_FOR, with_event_time
 
 
+@resumable
 def click_blacklist(
     spark: SparkSession,
     source: LineSource,
@@ -35,6 +38,7 @@ def click_blacklist(
     return job
 
 
+@resumable
 def clicks_by_province(
     spark: SparkSession,
     source: LineSource,
@@ -56,6 +60,7 @@ def clicks_by_province(
     return maintain_windows(job, "provinces", panes, keys, windows, lambda rows: windows.totals(rows, keys), counts)
 
 
+@resumable
 def quota_by_arrival_clock(
     spark: SparkSession, source: LineSource, output: str, limit: int = CLICK_LIMIT, lateness: Duration | None = CORRECT_FOR
 ) -> Job:
@@ -74,6 +79,7 @@ def quota_by_arrival_clock(
     return apply_quota(job, "quota", clicks, Quota(CLICKER, limit), lateness, publish)
 
 
+@resumable
 def quota_handover(
     spark: SparkSession,
     source: LineSource,
@@ -109,6 +115,7 @@ def quota_handover(
     return job.each_batch("quotas", streamed.withColumn("day", utc_day(F.col("window_end") - interval("1 day"))), update, "update")
 
 
+@resumable
 def known_offender_filter(
     spark: SparkSession,
     source: LineSource,

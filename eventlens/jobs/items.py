@@ -8,14 +8,17 @@ from eventlens.analytics.items import daily_item_views
 from eventlens.functions.time import Duration
 from eventlens.operators.ranking import top_n_per_window
 from eventlens.operators.windows import Windows
+from eventlens.session import cached
 from eventlens.sinks.folders import BatchFolder
 from eventlens.sources.feeds import BEHAVIORS
 from eventlens.sources.lines import LineSource
-from eventlens.streaming.job import Job, cached
+from eventlens.streaming.definition import resumable
+from eventlens.streaming.job import Job
 from eventlens.streaming.panes import accept_late, maintain_windows
 from eventlens.streaming.watermarks import CORRECT_FOR
 
 
+@resumable
 def hot_items(
     spark: SparkSession,
     source: LineSource,
@@ -39,6 +42,7 @@ def hot_items(
     return maintain_windows(job, "ranking", windows.pane_counts(viewed, ["item_id"]), ["item_id"], windows, rank, ranking)
 
 
+@resumable
 def merge_daily_views(spark: SparkSession, source: LineSource, output: str, archive: DataFrame) -> Job:
     """Keep the daily views per item current, starting from an archive of behavior events.
 

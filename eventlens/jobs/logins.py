@@ -1,17 +1,17 @@
 """Warnings about password guessing from the login feed."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.analytics.logins import failure_bursts
 from eventlens.functions.time import Duration, interval, seconds_between
+from eventlens.session import cached
 from eventlens.sinks.folders import BatchFolder
 from eventlens.sources.feeds import LOGINS
 from eventlens.sources.lines import LineSource
 from eventlens.streaming.arrival import FeedClock
-from eventlens.streaming.job import Job, cached
+from eventlens.streaming.definition import resumable
+from eventlens.streaming.job import BatchStep, Job
 from eventlens.streaming.ordering import Rule, Stretch, apply_rule
 from eventlens.streaming.throttle import throttle
 
@@ -19,6 +19,7 @@ from eventlens.streaming.throttle import throttle
 LOGIN_LATENESS = "3 seconds"
 
 
+@resumable
 def login_failure_bursts(
     spark: SparkSession,
     source: LineSource,
@@ -38,6 +39,7 @@ def login_failure_bursts(
     return _detect_bursts(job, source, n, within, lateness, warnings.write)
 
 
+@resumable
 def throttled_login_alerts(
     spark: SparkSession,
     source: LineSource,
@@ -62,6 +64,7 @@ def throttled_login_alerts(
     return job.upsert("alerts", throttle(job.downstream(bursts), "user_id", pause), ["user_id", "alert_ts"])
 
 
+@resumable
 def late_logins(spark: SparkSession, source: LineSource, output: str, lateness: Duration = LOGIN_LATENESS) -> Job:
     """Report the logins that a detector which waits for ``lateness`` may miss.
 
@@ -86,7 +89,7 @@ def _detect_bursts(
     n: int,
     within: Duration,
     lateness: Duration | None,
-    publish: Callable[[DataFrame, int], None],
+    publish: BatchStep,
 ) -> Job:
     def outcomes(events: DataFrame) -> DataFrame:
         return failure_bursts(events, n, within).withColumn("settled_at", F.col("last_fail_ts"))

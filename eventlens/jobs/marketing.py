@@ -10,6 +10,7 @@ from eventlens.functions.time import Duration
 from eventlens.operators.windows import Windows
 from eventlens.sources.lines import ParquetFiles
 from eventlens.sources.tables import SCHEMAS
+from eventlens.streaming.definition import resumable
 from eventlens.streaming.job import Job
 from eventlens.streaming.panes import accept_late, maintain_windows
 from eventlens.streaming.watermarks import CORRECT_FOR
@@ -17,6 +18,7 @@ from eventlens.streaming.watermarks import CORRECT_FOR
 _COUNTS = "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, channel STRING, behavior STRING, cnt BIGINT"
 
 
+@resumable
 def marketing_total(
     spark: SparkSession,
     source: ParquetFiles,
@@ -33,6 +35,7 @@ def marketing_total(
     return _count(Job(spark, output), source, [], Windows(size, slide), lateness, with_total_labels)
 
 
+@resumable
 def marketing_by_channel(
     spark: SparkSession,
     source: ParquetFiles,

@@ -19,6 +19,7 @@ from eventlens.functions.nulls import known
 from eventlens.functions.time import Duration, as_timedelta, interval
 from eventlens.sources.feeds import ORDERS
 from eventlens.sources.lines import LineSource
+from eventlens.streaming.definition import resumable
 from eventlens.streaming.duplicates import drop_copies
 from eventlens.streaming.job import Job
 from eventlens.streaming.ordering import Rule, Stretch, apply_rule, route
@@ -27,6 +28,7 @@ from eventlens.streaming.watermarks import WAIT_FOR
 _OUTCOME = "order_id BIGINT, status STRING, create_ts TIMESTAMP_NTZ, pay_ts TIMESTAMP_NTZ, deadline TIMESTAMP_NTZ"
 
 
+@resumable
 def order_timeouts(
     spark: SparkSession,
     source: LineSource,
@@ -52,6 +54,7 @@ def order_timeouts(
     return apply_rule(job, "orders", [events], Rule(is_event(CREATE, PAY), [timeout], outcomes, waiting), lateness, publish)
 
 
+@resumable
 def order_lifecycle(
     spark: SparkSession,
     source: LineSource,
@@ -85,6 +88,7 @@ def order_lifecycle(
     return apply_rule(job, "orders", [events], rule, lateness, publish)
 
 
+@resumable
 def deduplicate_orders(spark: SparkSession, source: LineSource, output: str, lateness: Duration | None = None) -> Job:
     """Write each order event once, however often the sender delivered it.
 
@@ -95,6 +99,7 @@ def deduplicate_orders(spark: SparkSession, source: LineSource, output: str, lat
     return job.append("events", drop_copies(job.read(source, ORDERS), ORDERS.columns, lateness))
 
 
+@resumable
 def order_states(spark: SparkSession, source: LineSource, output: str) -> Job:
     """Keep a table with the current state of every order.
 

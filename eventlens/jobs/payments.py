@@ -17,6 +17,7 @@ from eventlens.functions.time import Duration, interval
 from eventlens.operators.matching import match_one_to_one, tagged
 from eventlens.sources.feeds import ORDERS, RECEIPTS
 from eventlens.sources.lines import LineSource
+from eventlens.streaming.definition import resumable
 from eventlens.streaming.job import Job
 from eventlens.streaming.ordering import Rule, Stretch, apply_rule, route
 from eventlens.streaming.watermarks import WAIT_FOR
@@ -27,6 +28,7 @@ _MATCH = (
 )
 
 
+@resumable
 def reconcile_payments(
     spark: SparkSession,
     orders: LineSource,

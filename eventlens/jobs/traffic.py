@@ -14,11 +14,13 @@ from eventlens.sinks.folders import store
 from eventlens.sources.feeds import BEHAVIORS
 from eventlens.sources.lines import LineSource
 from eventlens.streaming.arrival import count_distinct_so_far
+from eventlens.streaming.definition import resumable
 from eventlens.streaming.job import Job
 from eventlens.streaming.panes import accept_late, maintain_windows
 from eventlens.streaming.watermarks import CORRECT_FOR, WAIT_FOR, with_event_time
 
 
+@resumable
 def page_views(
     spark: SparkSession, source: LineSource, output: str, size: Duration = "1 hour", lateness: Duration | None = CORRECT_FOR
 ) -> Job:
@@ -31,6 +33,7 @@ def page_views(
     return job.upsert("page_views", traffic.page_views(behaviors, size), ["window_end"])
 
 
+@resumable
 def unique_visitors(
     spark: SparkSession, source: LineSource, output: str, size: Duration = "1 hour", lateness: Duration | None = WAIT_FOR
 ) -> Job:
@@ -43,6 +46,7 @@ def unique_visitors(
     return job.append("visitors", window_distinct(viewed, "user_id", size).toDF("window_end", "uv"))
 
 
+@resumable
 def bitmap_visitors(
     spark: SparkSession,
     source: LineSource,
@@ -66,6 +70,7 @@ def bitmap_visitors(
     return maintain_windows(job, "visitors", bitmap_parts(viewed, "user_id", size, bits, seed), ["part"], windows, count, visitors)
 
 
+@resumable
 def running_bitmap_visitors(
     spark: SparkSession,
     source: LineSource,
@@ -80,7 +85,7 @@ def running_bitmap_visitors(
     Result: ``running_visitors (seq, window_end, uv)``, one row per view.
     """
     job = Job(spark, output)
-    positioned = views(job.read(source, BEHAVIORS)).withColumn("position", bitmap_position(F.col("user_id"), bits, seed))
+    positioned = views(job.read(source, BEHAVIORS)).withColumn("position", bitmap_position("user_id", bits, seed))
     counts = job.folder("running_visitors", "seq BIGINT, window_end TIMESTAMP_NTZ, uv BIGINT")
 
     def publish(rows: DataFrame, batch_id: int) -> None:
@@ -89,6 +94,7 @@ def running_bitmap_visitors(
     return count_distinct_so_far(job, "running_visitors", positioned, "position", size, lateness, publish)
 
 
+@resumable
 def sliding_visitor_estimates(
     spark: SparkSession,
     source: LineSource,
@@ -111,6 +117,7 @@ def sliding_visitor_estimates(
     return maintain_windows(job, "visitors", windows.panes(viewed, [], *audiences.view_summary()), [], windows, estimate, visitors)
 
 
+@resumable
 def visitor_sessions(
     spark: SparkSession, source: LineSource, output: str, gap: Duration = "30 minutes", lateness: Duration | None = WAIT_FOR
 ) -> Job:

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import Duration, as_timedelta, interval
 from eventlens.operators.ranking import top_n_per_window
 from eventlens.operators.windows import Windows
+from eventlens.session import cached
 from eventlens.sinks.folders import Carryover
 from eventlens.sources.feeds import REQUESTS
 from eventlens.sources.lines import LineSource
 from eventlens.streaming.arrival import FeedClock
-from eventlens.streaming.job import Job, cached
+from eventlens.streaming.definition import resumable
+from eventlens.streaming.job import Job
 from eventlens.streaming.panes import maintain_windows
 
 
+@resumable
 def hot_urls(
     spark: SparkSession,
     source: LineSource,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.hashing import BITMAP_BITS, BITMAP_SEED, bitmap_position
 from eventlens.functions.time import Duration, duration_text, from_instant, period_end
+from eventlens.operators.ranking import top_n
 from eventlens.operators.timeline import EVENT_ORDER, Timeline
 from eventlens.operators.windows import EVENT_TIME, Windows, each_number, overlay, tumble
 
@@ -48,22 +49,16 @@ def sliding_distinct(events: DataFrame, value: str, keys: Sequence[str], windows
     return windows.bounds(each_number(overlay(combined, keys, windows.overlap, ["cnt", "distinct"])))
 
 
-def mark_first(events: DataFrame, keys: Sequence[str], name: str, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
-    """Add a flag that is true on each key's first event. The last ``order`` column must be unique.
+def running_distinct(events: DataFrame, value: str, size: Duration, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
+    """Add ``window_end`` and ``distinct``, the number of values seen in the window up to each event.
 
-    First events are found by aggregation and joined back on that unique column, so no key is skewed.
+    A marker is placed just before each value's first event of a window, and the markers are counted.
     """
-    row_id = order[-1]
-    firsts = events.groupBy(*keys).agg(F.min(F.struct(*order))[row_id].alias(row_id))
-    return events.join(firsts.select(row_id, F.lit(True).alias(name)), row_id, "left").fillna({name: False})
-
-
-def running_distinct(events: DataFrame, value: str, size: Duration, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
-    """Add ``window_end`` and ``distinct``, the number of values seen in the window up to each event."""
-    windowed = events.withColumn("window_end", period_end(F.col("ts"), size))
-    marked = mark_first(windowed, ["window_end", value], "_new", order)
-    timeline = Timeline.of(windowed, ["window_end"], order).over(marked)
-    return timeline.running(distinct=(F.sum, F.col("_new").cast("int"))).rows.drop("_new")
+    windowed = events.withColumns({"window_end": period_end(F.col("ts"), size), "_is_event": F.lit(True)})
+    markers = top_n(windowed, ["window_end", value], order, 1).drop("rank").withColumn("_is_event", F.lit(False))
+    timeline = Timeline.of(windowed, ["window_end"], [*order, "_is_event"], row_id=order[-1])
+    counted = timeline.over(windowed.unionByName(markers)).running(distinct=(F.sum, F.expr("int(NOT _is_event)")))
+    return counted.rows.where("_is_event").drop("_is_event")
 
 
 def bitmap_parts(
@@ -73,7 +68,7 @@ def bitmap_parts(
 
     The bitmap is kept in parts of 4 KiB that are spread over the tasks. Works on tables and streams.
     """
-    positioned = events.withColumn("_bit", bitmap_position(F.col(value), bits, seed) + 1)
+    positioned = events.withColumn("_bit", bitmap_position(value, bits, seed) + 1)
     bits_set = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")))
     return Windows(size).panes(positioned, [F.bitmap_bucket_number("_bit").alias("part")], bits_set.alias("bits_set"))
 

@@ -7,8 +7,10 @@ most one iteration. Hubs are handled by aggregating before each shuffle and by s
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from eventlens.operators.skew import find_hot_keys, lookup, salted_join
-from eventlens.session import checkpoint
+from eventlens.operators.skew import PIECE, find_hot_keys, lookup
+from eventlens.session import cached, checkpoint
+
+_EDGES_PER_TASK = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -57,28 +59,33 @@ def _are_stars(links: DataFrame) -> bool:
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over distinct ``(source, target, weight)`` edges: ``(node, score)``, adding up to 1.
 
-    Nodes without outgoing edges spread their score over all nodes. Their total is observed while an
-    iteration is written, so each iteration is a single pass over the edges.
+    The edges are partitioned once and stay where they are; an iteration only shuffles scores. Nodes
+    without outgoing edges spread their score over all nodes, and that total is observed while an
+    iteration is written, so it needs no pass of its own.
     """
-    edges = checkpoint(edges.select("source", "target", F.col("weight").cast("double")))
-    hubs = find_hot_keys(edges, ["source"], ["target"])
+    edges = checkpoint(edges.selectExpr("source", "target", "double(weight) AS weight"))
     ends = edges.selectExpr("stack(2, source, weight, target, 0D) AS (node, outflow)")
     nodes = checkpoint(ends.groupBy("node").agg(F.sum("outflow").alias("outflow")))
-    count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("outflow") == 0)).first()
+    count, dead_ends = nodes.selectExpr("count(*)", "count_if(outflow = 0)").first()
     if count == 0:
-        return nodes.select("node", F.col("outflow").alias("score"))
+        return nodes.selectExpr("node", "outflow AS score")
 
+    hubs = find_hot_keys(edges, ["source"], ["target"])
+    keys = ["source", PIECE] if hubs else ["source"]
+    tasks = min(edges.count() // _EDGES_PER_TASK + 1, int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     scores, stranded = nodes.withColumn("score", F.lit(1 / count)), dead_ends / count
-    for _ in range(iterations):
-        rates = scores.where("outflow > 0").selectExpr("node AS source", "score / outflow AS rate")
-        flows = salted_join(edges, rates, ["source"], hubs, "inner").selectExpr("target AS node", "weight * rate AS flow")
-        score = (1 - damping + damping * stranded) / count + damping * F.coalesce(F.sum("flow"), F.lit(0.0))
-        observed = Observation()
-        scores = checkpoint(
-            flows.unionByName(nodes, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("outflow").alias("outflow"), score.alias("score"))
-            .observe(observed, F.expr("sum(if(outflow = 0, score, 0)) AS stranded"))
-        )
-        stranded = observed.get["stranded"]
+    with cached((hubs.salt(edges) if hubs else edges).repartition(tasks, *keys)) as placed:
+        for _ in range(iterations):
+            rates = scores.where("outflow > 0").selectExpr("node AS source", "score / outflow AS rate")
+            rates = (hubs.repeat(rates) if hubs else rates).repartition(tasks, *keys).hint("shuffle_hash")
+            flows = placed.join(rates, keys).selectExpr("target AS node", "weight * rate AS flow")
+            score = F.expr("coalesce(sum(flow), 0)") * damping + (1 - damping + damping * stranded) / count
+            observed = Observation()
+            scores = checkpoint(
+                flows.unionByName(nodes, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(F.max("outflow").alias("outflow"), score.alias("score"))
+                .observe(observed, F.expr("sum(if(outflow = 0, score, 0)) AS stranded"))
+            )
+            stranded = observed.get["stranded"]
     return scores.select("node", "score")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import format_time
 from eventlens.operators.windows import Windows, each_number, overlay
 
+_SHORT_STRETCH = 16
+
 
 def top_n(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column], n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank`` from 1.
@@ -17,24 +19,22 @@ def top_n(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column],
     """
     if n < 1:
         raise ValueError(f"a ranking needs at least one place, got {n}")
-    return (
-        rows.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-        .where(F.col("rank") <= n)
-        .withColumn("rank", F.col("rank").cast("bigint"))
-    )
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    return ranked.where(f"rank <= {n}").withColumn("rank", F.expr("bigint(rank)"))
 
 
 def top_n_per_window(spans: DataFrame, key: str, windows: Windows, n: int) -> DataFrame:
     """Rank counted spans ``(key, first, last, cnt)`` as ``(window_end, rank, key, cnt)``; smaller keys win ties.
 
-    A key's count stays the same over long stretches of windows, and most keys never rank. Stretches
-    are therefore cut into aligned tiles of 1, 2, 4, ... windows and ranked per tile first. A key that
-    ``n`` others beat on a whole tile ranks in none of its windows, so only ``n`` rows per tile are
-    expanded to windows, however many keys there are.
+    A key's count stays the same over stretches of windows, and a key that ``n`` others beat on the very
+    same stretch ranks in none of its windows. Only ``n`` rows per stretch are therefore expanded to
+    windows, however many keys there are. Long stretches rarely coincide, so they are cut into tiles that do.
     """
     best_first = [F.desc("cnt"), key]
-    tiles = _aligned_tiles(overlay(spans, [key], windows.overlap), windows.overlap)
-    contenders = top_n(tiles, ["first", "last"], best_first, n).drop("rank")
+    stretches = overlay(spans, [key], windows.overlap)
+    if windows.overlap > _SHORT_STRETCH:
+        stretches = _aligned_tiles(stretches, windows.overlap)
+    contenders = top_n(stretches, ["first", "last"], best_first, n).drop("rank")
     ranked = top_n(each_number(contenders), ["number"], best_first, n)
     return windows.bounds(ranked).select("window_end", "rank", key, "cnt")
 
@@ -45,18 +45,13 @@ def _aligned_tiles(spans: DataFrame, longest: int) -> DataFrame:
     Of the tiles of one width that fit the span, only the outermost can lack the twin that would make
     a tile of twice the width.
     """
-    width = F.col("_width")
-    low = F.col("first") + F.pmod(-F.col("first"), width)
-    high = F.col("last") + 1 - F.pmod(F.col("last") + 1, width)
-    edge = F.when(F.col("_at_low"), low).otherwise(high)
-    start = F.when(F.col("_at_low"), low).otherwise(high - width)
+    low, high = "(first + pmod(-first, _width))", "(last + 1 - pmod(last + 1, _width))"
     return (
         spans.withColumn("_width", F.explode(F.lit([1 << power for power in range(longest.bit_length())])))
-        .where(low < high)
-        .withColumn("_at_low", F.explode(F.lit([True, False])))
-        .where(edge.bitwiseAND(width) != 0)
-        .withColumns({"first": start, "last": start + width - 1})
-        .drop("_width", "_at_low")
+        .where(f"{low} < {high}")
+        .selectExpr("*", f"stack(2, {low}, {low}, {high}, {high} - _width) AS (_edge, _start)")
+        .where("_edge % (2 * _width) != 0")
+        .selectExpr("* EXCEPT (first, last, _width, _edge, _start)", "_start AS first", "_start + _width - 1 AS last")
     )
 
 

@@ -8,8 +8,9 @@ decides where the work runs: every row is processed, and results do not depend o
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -36,13 +37,19 @@ class HotKeys:
 
     def piece(self) -> Column:
         """A row's piece. Within a key it rises with the order; for ordinary keys it is null."""
-        return F.when(self.is_hot, self._count_cuts(lambda cut: cut <= self.position))
+        # Going through an array builds the position once, rather than at every step of the search.
+        found = F.transform(F.array(self.position), lambda position: self._count_cuts(lambda cut: cut <= position))
+        return F.when(self.is_hot, F.array_max(found))
 
-    def all_pieces(self) -> Column:
-        """The array of all pieces of a row's key, or null for an ordinary key."""
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """Add each row's piece as a further join key."""
+        return rows.withColumn(PIECE, F.coalesce(self.piece(), F.lit(0)))
+
+    def repeat(self, table: DataFrame) -> DataFrame:
+        """The other side of that join: each row once for every piece of its key."""
         first = self._count_cuts(lambda cut: cut["_key_hash"] < self.key_hash)
         last = self._count_cuts(lambda cut: cut["_key_hash"] <= self.key_hash)
-        return F.when(self.is_hot, F.sequence(first, last))
+        return table.withColumn(PIECE, F.explode(F.when(self.is_hot, F.sequence(first, last)).otherwise(F.lit([0]))))
 
     def _count_cuts(self, precedes: Callable[[Column], Column]) -> Column:
         """Binary search for the number of leading cuts that satisfy ``precedes``."""
@@ -54,12 +61,14 @@ class HotKeys:
         return F.aggregate(strides, F.lit(0), advance)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: str | None = None
+) -> HotKeys | None:
     """Cut points for the heavy keys of ``rows``, or ``None`` if there are no such keys.
 
-    The last column of ``order`` should tell rows apart: rows are sampled by its hash, a filter that
-    reaches the scan. Pieces are sized to a fraction of a shuffle partition. Only the cuts are
-    collected, and there are never more than 65,536 of them.
+    ``row_id``, by default the last column of ``order``, should tell rows apart: they are sampled by its
+    hash, a filter that applies right at the scan. A key is heavy from half a shuffle partition's share of
+    the rows, and pieces hold about a quarter. Only the cuts are collected, never more than 65,536.
     """
     settings = rows.sparkSession.conf
     every = int(settings.get(SAMPLE_EVERY, str(_DEFAULT_SAMPLE_EVERY)))
@@ -69,29 +78,33 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     # The casts make a key hash alike in a table that holds it in another integer type.
     typed_keys = [f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
     key_hash = f"xxhash64({', '.join(typed_keys) or 0})"
-    position = F.struct(F.expr(key_hash).alias("_key_hash"), *order)
-    lot = F.xxhash64(order[-1])
+    position = F.struct(F.expr(f"{key_hash} AS _key_hash"), *order)
     sample = (
-        rows.where(F.pmod(lot, every) == 0)
-        .select(lot.alias("lot"), position.alias("position"))
-        .repartition(min(partitions, 16), "lot")
+        rows.select(F.xxhash64(row_id or order[-1]).alias("lot"), position.alias("position"))
+        .where(f"lot % {every} = 0")
+        .repartition(isqrt(partitions), "lot")
         .orderBy("lot")
         .limit(most_cuts * _SAMPLES_PER_PIECE)
     )
     cuts = (
-        sample.withColumn("nth", F.row_number().over(Window.partitionBy("position._key_hash").orderBy("position")))
-        .where(F.col("nth") % _SAMPLES_PER_PIECE == 0)
-        .select("position._key_hash", F.to_json("position"))
+        sample.selectExpr(
+            "position",
+            "row_number() OVER (PARTITION BY position._key_hash ORDER BY position) AS nth",
+            "count(*) OVER (PARTITION BY position._key_hash) AS samples",
+        )
+        .where(f"samples >= {2 * _SAMPLES_PER_PIECE} AND nth % {_SAMPLES_PER_PIECE} = 0")
+        .selectExpr("position._key_hash", "to_json(position)")
         .collect()
     )
     if not cuts:
         return None
     hashes, positions = zip(*cuts, strict=True)
+    cut_array = F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(sample.schema["position"].dataType))
     return HotKeys(
         key_hash=F.expr(key_hash),
         position=position,
         is_hot=F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in sorted(set(hashes)))})"),
-        cuts=F.sort_array(F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(sample.schema["position"].dataType))),
+        cuts=F.sort_array(cut_array),
         cut_count=len(cuts),
     )
 
@@ -109,6 +122,4 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Hot
     """``lookup`` with heavy keys that have been found already."""
     if hot is None:
         return rows.join(table, list(keys), how)
-    salted = rows.withColumn(PIECE, F.coalesce(hot.piece(), F.lit(0)))
-    repeated = table.withColumn(PIECE, F.explode(F.coalesce(hot.all_pieces(), F.lit([0]))))
-    return salted.join(repeated, [*keys, PIECE], how).drop(PIECE)
+    return hot.salt(rows).join(hot.repeat(table), [*keys, PIECE], how).drop(PIECE)

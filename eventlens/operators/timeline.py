@@ -33,9 +33,11 @@ class Timeline:
     hot: HotKeys | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> Self:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER, row_id: str | None = None
+    ) -> Self:
         """Look for heavy keys, which runs one light Spark job. ``order`` must not tie within a key."""
-        return cls(rows, keys, order, find_hot_keys(rows, keys, order))
+        return cls(rows, keys, order, find_hot_keys(rows, keys, order, row_id))
 
     def over(self, rows: DataFrame) -> Self:
         """The same order and cuts applied to ``rows`` derived from this timeline's, without sampling again."""

@@ -87,37 +87,32 @@ def tumble(events: DataFrame, keys: Sequence[str | Column], size: Duration, *agg
     return grouped.agg(*aggregates).select(end.alias("window_end"), "*").drop("window")
 
 
-def overlay(spans: DataFrame, keys: Sequence[str], block: int, counts: Sequence[str] = ("cnt",)) -> DataFrame:
+def overlay(spans: DataFrame, keys: Sequence[str], longest: int, counts: Sequence[str] = ("cnt",)) -> DataFrame:
     """Add up overlapping spans ``(*keys, first, last, *counts)`` into disjoint spans of the same shape.
 
     A span raises its key's totals where it begins and lowers them after it ends; a running sum gives
-    the totals in between. The sum restarts every ``block`` numbers, so a task sorts one key's
-    pre-aggregated spans of one block. Stretches where the first count is zero are left out.
+    the totals in between. The sum restarts in blocks, so a task sorts one key's pre-aggregated spans of
+    one block, and blocks are much longer than the ``longest`` span, so few spans are cut. Stretches
+    where the first count is zero are left out.
     """
-    start = F.greatest("first", F.col("_block") * block)
-    stop = F.least(F.col("last") + 1, (F.col("_block") + 1) * block)
-    rise = F.struct(start.alias("first"), *counts)
-    fall = F.struct(stop.alias("first"), *[(-F.col(name)).alias(name) for name in counts])
-    blocks = F.sequence(floor_div(F.col("first"), block), floor_div(F.col("last"), block))
+    block = 16 * longest
+    rise = f"struct(greatest(first, _block) AS first, {', '.join(f'`{name}`' for name in counts)})"
+    fall = f"struct(least(last + 1, _block + {block}) AS first, {', '.join(f'-`{name}` `{name}`' for name in counts)})"
     along = Window.partitionBy(*keys, "_block").orderBy("first")
     so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = [F.sum(name).over(so_far).alias(name) for name in counts]
     return (
         spans.where("first <= last")
-        .withColumn("_block", F.explode(blocks))
-        .select(*keys, "_block", F.inline(F.array(rise, fall)))
-        .select(
-            *keys,
-            "first",
-            (F.lead("first").over(along) - 1).alias("last"),
-            *[F.sum(name).over(so_far).alias(name) for name in counts],
-        )
-        .where((F.col("first") <= F.col("last")) & (F.col(counts[0]) > 0))
+        .selectExpr("*", f"explode(sequence(first - pmod(first, {block}), last, {block})) AS _block")
+        .select(*keys, "_block", F.expr(f"inline(array({rise}, {fall}))"))
+        .select(*keys, "first", (F.lead("first").over(along) - 1).alias("last"), *totals)
+        .where(f"first <= last AND `{counts[0]}` > 0")
     )
 
 
 def each_number(spans: DataFrame) -> DataFrame:
     """One row per ``number`` from a span's ``first`` to its ``last``."""
-    return spans.withColumn("number", F.explode(F.sequence("first", "last"))).drop("first", "last")
+    return spans.selectExpr("* EXCEPT (first, last)", "explode(sequence(first, last)) AS number")
 
 
 def window_count(events: DataFrame, keys: Sequence[str], size: Duration, slide: Duration | None = None) -> DataFrame:

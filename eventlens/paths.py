@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whichever file system a path names."""
 
+import uuid
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -11,8 +13,14 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._location = str(location).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._location
@@ -26,6 +34,9 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_on_local_disk(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def child_names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         return [status.getPath().getName() for status in self._files.listStatus(self._path)] if self.exists() else []
@@ -33,13 +44,27 @@ class SharedPath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self._files.create(self._path, False)
+        """Write a new file that readers see whole or not at all."""
+        draft = self.draft()
+        stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        draft.rename(self)
+
+    def draft(self) -> Self:
+        """An unused name beside this one, which Spark's readers skip."""
+        folder, slash, name = self._location.rpartition("/")
+        return type(self)(self.spark, f"{folder}{slash}.{name}-{uuid.uuid4().hex}")
 
     def rename(self, target: Self) -> None:
         """Give this file or folder a name that is not in use yet."""

@@ -5,11 +5,12 @@ of it or none. A batch that is replayed after a failure finds its name taken and
 Like a streaming checkpoint, this needs a file system with atomic renames and a single writer.
 """
 
-import uuid
 from collections.abc import Sequence
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
 from eventlens.paths import SharedPath
@@ -28,8 +29,7 @@ def write_once(rows: DataFrame, target: SharedPath) -> bool:
 
     The rows are computed either way, because that is what commits a replayed micro-batch's state.
     """
-    parent, _, name = str(target).rpartition("/")
-    draft = SharedPath(target.spark, parent or ".") / f".{name.replace('=', '-')}-{uuid.uuid4().hex}"
+    draft = target.draft()
     try:
         rows.write.parquet(str(draft))
         if target.exists():
@@ -40,6 +40,28 @@ def write_once(rows: DataFrame, target: SharedPath) -> bool:
         draft.remove()
 
 
+class FileSinkFolder:
+    """A folder that Spark's own file sink writes exactly once, for streams that need no ``foreachBatch``."""
+
+    def __init__(self, path: SharedPath, schema: StructType):
+        self.path = path
+        self.schema = schema
+
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.format("parquet").option("path", str(self.path))
+
+    def read(self) -> DataFrame:
+        return self.path.spark.read.schema(self.schema).parquet(self._location())
+
+    def stream(self) -> DataFrame:
+        """The folder as the source of a further streaming query."""
+        return self.path.spark.readStream.schema(self.schema).parquet(self._location())
+
+    def _location(self) -> str:
+        self.path.make_folder()
+        return str(self.path)
+
+
 class BatchFolder:
     """A folder that grows by whole micro-batches. Any Parquet reader can read it."""
 
@@ -102,6 +124,12 @@ class UpsertTable:
         self._snapshots = Carryover(path / "snapshots", self._changes.schema)
         self._snapshot_every = snapshot_every
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, keys: Sequence[str]) -> Self:
+        """A table that a job has written, for reading it from elsewhere."""
+        schema = spark.read.parquet(f"{location}/changes").drop(BATCH).schema
+        return cls(SharedPath(spark, location), schema, keys)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
         self._changes.write(rows, batch_id)
@@ -120,10 +148,21 @@ class UpsertTable:
             rows = rows.unionByName(self._snapshots.read_batches(snapshot))
         if where is not None:
             rows = rows.where(where)
-        if len(snapshot) + len(changes) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop(BATCH, "_age")
+        return self.latest(rows) if len(snapshot) + len(changes) > 1 else rows.drop(BATCH)
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """The rows of one upsert."""
+        return self._changes.read_batches([batch_id]).drop(BATCH)
+
+    def stream(self) -> DataFrame:
+        """The upserted rows with their ``batch``, as the source of a further streaming query."""
+        batch_id = F.regexp_extract("_metadata.file_path", rf"{BATCH}=(\d+)/[^/]*$", 1).cast("bigint")
+        return self._changes.stream().withColumn(BATCH, batch_id)
+
+    def latest(self, versions: DataFrame) -> DataFrame:
+        """Each key's row with the greatest ``batch``."""
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
+        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop(BATCH, "_age")
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the upserts since."""

@@ -7,20 +7,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import known
-from eventlens.functions.text import epoch_time, offset_time, stripped, whole_number
+from eventlens.functions.text import LOCAL_TIME, UTC_OFFSET, WHOLE_NUMBER, epoch_time, offset_time, stripped
+
+
+@dataclass(frozen=True)
+class TimeFormat:
+    """The fields that give a line's event time, each with its pattern, and the conversion that takes them."""
+
+    patterns: Mapping[str, str]
+    convert: Callable[..., Column]
+
+
+EPOCH_SECONDS = TimeFormat({"ts": WHOLE_NUMBER}, epoch_time)
+LOCAL_WITH_OFFSET = TimeFormat({"ts": LOCAL_TIME, "utc_offset": UTC_OFFSET}, offset_time)
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A header-less line format without quoting. Fields beyond the listed ones are ignored.
+    """A header-less line format without quoting. Fields may be padded, and further fields are ignored.
 
     Attributes:
         name: Names the feed in the quarantine.
         fields: The fields of a line, in order.
         numbers: The SQL type of each field that must be a whole number; the others are text.
+        separator: A comma or a space.
         required: Text fields that must not be empty.
         ignored: Fields that are left out of the events.
-        time_fields: The fields from which ``to_time`` makes the event time ``ts``.
+        time: How the event time ``ts`` is written.
     """
 
     name: str
@@ -29,48 +42,58 @@ class Feed:
     separator: str = ","
     required: tuple[str, ...] = ()
     ignored: tuple[str, ...] = ()
-    time_fields: tuple[str, ...] = ("ts",)
-    to_time: Callable[..., Column] = epoch_time
+    time: TimeFormat = EPOCH_SECONDS
 
     @property
     def columns(self) -> list[str]:
         """The columns that a well-formed line yields."""
         return [field for field in self.fields if field not in self.ignored]
 
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """Add the typed columns to a table or stream of ``line`` values, and a ``reason`` if malformed.
-
-        The reason is the first of ``blank``, ``missing_field``, ``bad_id`` and ``bad_time`` that applies.
-        """
-        typed = {field: whole_number(F.col(field), sql_type) for field, sql_type in self.numbers.items()}
-        typed["ts"] = self.to_time(*map(F.col, self.time_fields))
-        fields = (
-            lines.withColumn("_parts", F.split("line", self.separator, len(self.fields) + 1))
-            .withColumns({field: stripped(F.get("_parts", place)) for place, field in enumerate(self.fields)})
-            .withColumns(typed)
-        )
-        reason = (
-            F.when(stripped(F.col("line")).isNull(), "blank")
-            .when((F.size("_parts") < len(self.fields)) | ~known(*self.required), "missing_field")
-            .when(~known(*self.numbers), "bad_id")
-            .when(F.isnull("ts"), "bad_time")
-        )
-        # Filters are not pushed through a generator, so later ones do not each parse the line again.
-        return fields.select(*lines.columns, F.inline(F.array(F.struct(*self.columns, reason.alias("reason")))))
-
     def events(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """The well-formed lines as typed events. With ``strict``, a malformed line fails the query."""
         return self.split(lines, strict)[0]
 
     def split(self, lines: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-        """The typed events, and the malformed lines as ``(feed, seq, reason, line)``."""
-        parsed = self.parse(lines)
+        """A table or stream of lines as typed events, and the malformed ones as ``(feed, seq, reason, line)``.
+
+        The reason is the first of ``blank``, ``missing_field``, ``bad_id`` and ``bad_time`` that applies.
+        """
+        checked = self._check(lines)
+        rejected = checked.where(known("reason")).select(F.lit(self.name).alias("feed"), "seq", "reason", "line")
         accepted = F.isnull("reason")
         if strict:
             complaint = F.format_string(f"malformed line %d of {self.name}: %s", "seq", "reason")
             accepted = F.when(accepted, True).otherwise(F.raise_error(complaint))
-        rejected = parsed.where(F.isnotnull("reason")).select(F.lit(self.name).alias("feed"), "seq", "reason", "line")
-        return parsed.where(accepted).drop("line", "reason"), rejected
+        typed = (*self.numbers, "ts")
+        columns = [name if name in typed else stripped(self._raw(name)).alias(name) for name in self.columns]
+        return checked.where(accepted).select(*[name for name in lines.columns if name != "line"], *columns), rejected
+
+    def _check(self, lines: DataFrame) -> DataFrame:
+        """Add the raw fields, the numbers, ``ts`` and ``reason``. Only bad lines are examined field by field."""
+        typed = {name: self._raw(name).try_cast(sql_type) for name, sql_type in self.numbers.items()}
+        typed["ts"] = self.time.convert(*map(self._raw, self.time.patterns))
+        line = F.col("line")
+        present = dict.fromkeys(self.required, rf"[^\x00-\x20{self.separator}][^{self.separator}]*+")
+        numeric = present | dict.fromkeys(self.numbers, WHOLE_NUMBER)
+        reason = (
+            F.when(known(*typed) & line.rlike(self._pattern(numeric | self.time.patterns)), None)
+            .when(stripped(line).isNull(), "blank")
+            .when(~line.rlike(self._pattern(present)), "missing_field")
+            .when(~(known(*self.numbers) & line.rlike(self._pattern(numeric))), "bad_id")
+            .otherwise("bad_time")
+        )
+        fields = lines.withColumn("_fields", F.split(line, self.separator, len(self.fields) + 1)).withColumns(typed)
+        # Filters are not pushed through a generator, so later ones do not each parse the line again.
+        return fields.select(*lines.columns, F.inline(F.array(F.struct("_fields", *typed, reason.alias("reason")))))
+
+    def _raw(self, field: str) -> Column:
+        return F.get("_fields", self.fields.index(field))
+
+    def _pattern(self, patterns: Mapping[str, str]) -> str:
+        """Matches a line that has all fields, and in which those named fit their pattern but for padding."""
+        padding, anything = rf"[\x00-\x20&&[^{self.separator}]]*+", f"[^{self.separator}]*+"
+        fields = [f"{padding}{patterns[name]}{padding}" if name in patterns else anything for name in self.fields]
+        return rf"\A{self.separator.join(fields)}(?:{self.separator}|\z)"
 
 
 BEHAVIORS = Feed(
@@ -85,8 +108,7 @@ REQUESTS = Feed(
     separator=" ",
     required=("url",),
     ignored=("user_name", "utc_offset"),
-    time_fields=("ts", "utc_offset"),
-    to_time=offset_time,
+    time=LOCAL_WITH_OFFSET,
 )
 AD_CLICKS = Feed(
     "ad_click_lines",

@@ -4,8 +4,6 @@ Micro-batches must come in ``seq`` order; within one, the order of rows does not
 micro-batches contribute is carried as an aggregate, so where they were cut makes no difference.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +12,9 @@ from eventlens.operators.quota import Quota
 from eventlens.operators.timeline import Timeline
 from eventlens.operators.windows import tumble
 from eventlens.paths import SharedPath
+from eventlens.session import cached
 from eventlens.sinks.folders import Carryover, UpsertTable
-from eventlens.streaming.job import Job, cached
+from eventlens.streaming.job import BatchStep, Job
 from eventlens.streaming.watermarks import with_event_time
 
 
@@ -44,7 +43,7 @@ def apply_quota(
     events: DataFrame,
     quota: Quota,
     lateness: Duration | None,
-    publish: Callable[[DataFrame, int], None],
+    publish: BatchStep,
 ) -> Job:
     """Pass every event to ``publish`` at once, with its number ``n`` by arrival and its ``status``.
 
@@ -80,7 +79,7 @@ def count_distinct_so_far(
     value: str,
     size: Duration,
     lateness: Duration | None,
-    publish: Callable[[DataFrame, int], None],
+    publish: BatchStep,
 ) -> Job:
     """Pass ``(seq, window_end, distinct)`` to ``publish`` for every event, while its window is still open.
 

@@ -1,7 +1,6 @@
 """A job: the streaming queries that lead from raw feeds to the results in one output folder."""
 
 import logging
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -14,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from eventlens.functions.time import Duration, duration_text
 from eventlens.paths import SharedPath
-from eventlens.session import default_settings
-from eventlens.sinks.folders import BatchFolder, UpsertTable, write_once
+from eventlens.session import cached, default_settings, is_single_machine
+from eventlens.sinks.folders import BatchFolder, FileSinkFolder, UpsertTable, write_once
 from eventlens.sources.feeds import Feed
 from eventlens.sources.lines import LineSource, ParquetFiles, number_lines
 from eventlens.sources.tables import LINE_SCHEMA
@@ -23,27 +22,11 @@ from eventlens.streaming.watermarks import until_end
 
 log = logging.getLogger(__name__)
 
+INTERNAL = "internal"
 REJECTED = "rejected"
 
-# State lives off the heap, a micro-batch uploads only what it changed, and a heavy key's events are
-# merged into sessions before the shuffle.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a block in which several outputs use them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+# What ``foreachBatch`` calls with a micro-batch and its id. It must be safe to repeat.
+BatchStep = Callable[[DataFrame, int], None]
 
 
 class Job:
@@ -57,13 +40,15 @@ class Job:
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = SharedPath(spark, output)
-        self.internal = self.output / "internal"
-        self._results: dict[str, Callable[[], DataFrame]] = {}
-        self._stages: list[list[DataStreamWriter]] = [[]]
-        self._rejected: list[DataFrame] = []
+        self.internal = self.output / INTERNAL
+        self.results: dict[str, BatchFolder | FileSinkFolder | UpsertTable] = {}
+        self._stages: list[dict[str, DataStreamWriter]] = [{}]
+        self._rejected: DataFrame | None = None
         self._end_signal: DataFrame | None = None
         self._throttled = False
 
+    # Inputs
+
     def read(self, source: LineSource, feed: Feed, strict: bool = False) -> DataFrame:
         """The stream of a feed's well-formed events. Malformed lines go to the ``rejected`` result."""
         lines = self.records(source, LINE_SCHEMA) if isinstance(source, ParquetFiles) else self._collect(source, feed)
@@ -76,10 +61,10 @@ class Job:
         self._throttled |= source.files_per_batch is not None
         return source.stream(self.spark, schema)
 
-    def downstream(self, folder: BatchFolder) -> DataFrame:
-        """The stream of what an earlier query writes. Queries added from here on run after it."""
-        self._stages.append([])
-        return folder.stream()
+    def downstream(self, written: BatchFolder | FileSinkFolder | UpsertTable) -> DataFrame:
+        """The stream of what an earlier query writes. Queries added from here on catch up after it."""
+        self._stages.append({})
+        return written.stream()
 
     def frozen(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` as they were when the job was first built; a restart reads the stored copy."""
@@ -95,87 +80,89 @@ class Job:
             self._end_signal = self.spark.readStream.text(str(self.internal / "end"))
         return until_end(events, self._end_signal, lateness)
 
-    def quarantine(self, rejected: DataFrame) -> None:
-        """Add a stream to the ``rejected`` result."""
-        self._rejected.append(rejected)
+    # Outputs
+
+    def append(self, name: str, rows: DataFrame) -> Self:
+        """Write a stream of final rows to the result ``name``."""
+        folder = self.results[name] = FileSinkFolder(self.output / name, rows.schema)
+        return self._add(name, folder.writer(rows))
+
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """Keep the result ``name`` current with a stream of updated rows."""
+        return self.each_batch(name, rows, self.table(name, rows.schema, keys).write, "update")
+
+    def each_batch(self, name: str, rows: DataFrame, step: BatchStep, mode: str) -> Self:
+        """Add a query that passes each micro-batch of ``rows``, in the given output mode, to ``step``."""
+        return self._add(name, rows.writeStream.outputMode(mode).foreachBatch(step))
 
     def folder(self, name: str, schema: StructType | str) -> BatchFolder:
         """Declare an append-only result that an ``each_batch`` step writes."""
-        folder = BatchFolder(self.output / name, schema)
-        self._results[name] = folder.read
+        folder = self.results[name] = BatchFolder(self.output / name, schema)
         return folder
 
     def table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> UpsertTable:
         """Declare a keyed result that an ``each_batch`` step updates."""
-        table = UpsertTable(self.output / name, schema, keys)
-        self._results[name] = table.read
+        table = self.results[name] = UpsertTable(self.output / name, schema, keys)
         return table
 
-    def append(self, name: str, rows: DataFrame) -> Self:
-        """Write a stream of final rows to the result ``name`` with Spark's own file sink."""
-        path = str(self.output / name)
-        self._results[name] = lambda: self.spark.read.schema(rows.schema).parquet(path)
-        return self._add(name, rows.writeStream.format("parquet").option("path", path))
+    def quarantine(self, rejected: DataFrame) -> Self:
+        """Add a stream to the ``rejected`` result."""
+        self._rejected = rejected if self._rejected is None else self._rejected.unionByName(rejected)
+        return self.append(REJECTED, self._rejected)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Keep the result ``name`` current with a stream of updated rows."""
-        return self.each_batch(name, rows, self.table(name, rows.schema, keys).write, "update")
+    def forward(self, name: str, destination: str, send: Callable[[DataFrame], object]) -> Self:
+        """Pass the new and changed rows of a result to ``send``, at least once, soon after they are stored.
 
-    def each_batch(self, name: str, rows: DataFrame, step: Callable[[DataFrame, int], None], mode: str) -> Self:
-        """Call ``step(batch, batch_id)`` for each micro-batch. It must be safe to repeat."""
-        return self._add(name, rows.writeStream.outputMode(mode).foreachBatch(step))
+        ``destination`` names the checkpoint, so each one resumes where it stopped.
+        """
+        result = self.results[name]
+
+        def step(rows: DataFrame, _: int) -> None:
+            send(result.latest(rows) if isinstance(result, UpsertTable) else rows)
+
+        return self.each_batch(f"{name}_to_{destination}", self.downstream(result), step, "append")
+
+    def result(self, *names: str) -> DataFrame:
+        """What has been written so far to a result, or to several that have the same columns."""
+        return reduce(DataFrame.unionByName, [self.results[name].read() for name in names])
+
+    # Running
 
     def catch_up(self) -> Self:
         """Process all input that has arrived, then stop. Open windows and waiting events stay open."""
-        for stage in self._all_stages():
-            with self._running(stage, availableNow=True) as queries:
-                for query in queries:
-                    query.awaitTermination()
-                    _report_late_rows(query)
-        return self
+        self._require_unfinished()
+        return self._drain()
 
     def finish(self) -> Self:
         """Process all input and declare it complete, so that everything still open is reported.
 
-        If the job had anything to close, input that arrives afterwards is too late for it.
+        If the job had anything to close, it takes no further input. Finishing again is harmless.
         """
         if self._end_signal is not None and not self.is_finished():
             if self._throttled:
                 # The signal must not overtake files that are still queued for later micro-batches.
-                self.catch_up()
-            draft = self.internal / f".end-{uuid.uuid4().hex}"
-            draft.create_text("end of input\n")
-            draft.rename(self.internal / "end" / "signal")
-        return self.catch_up()
+                self._drain()
+            (self.internal / "end" / "signal").create_text("end of input\n")
+        return self._drain()
 
     def is_finished(self) -> bool:
         """Whether ``finish`` has closed this job's event time for good."""
         return (self.internal / "end" / "signal").exists()
 
     @contextmanager
-    def live(self, every: Duration = "10 seconds") -> Iterator[list[StreamingQuery]]:
-        """Run all queries in the background for the length of a block."""
-        writers = [writer for stage in self._all_stages() for writer in stage]
+    def live(self, every: Duration = "10 seconds") -> Iterator[dict[str, StreamingQuery]]:
+        """Run all queries in the background for the length of a block, which gets them by name."""
+        self._require_unfinished()
+        writers = {name: writer for stage in self._stages for name, writer in stage.items()}
         with self._running(writers, processingTime=duration_text(every)) as queries:
             yield queries
 
     def follow(self, every: Duration = "10 seconds") -> None:
         """Run until interrupted, or until a query stops or fails."""
         with self.live(every) as queries:
-            while not any(query.awaitTermination(1) for query in queries):
+            while not any(query.awaitTermination(1) for query in queries.values()):
                 pass
 
-    def result_names(self) -> list[str]:
-        self._all_stages()
-        return list(self._results)
-
-    def result(self, *names: str) -> DataFrame:
-        """What has been written so far to a result, or to several that have the same columns."""
-        unknown = set(names) - set(self.result_names())
-        if unknown:
-            raise KeyError(f"no result {sorted(unknown)}; this job has {self.result_names()}")
-        return reduce(DataFrame.unionByName, [self._results[name]() for name in names])
-
     def _collect(self, source: LineSource, feed: Feed) -> DataFrame:
         """Store a transport's lines with arrival numbers, so that all queries and replays see the same ones."""
         collected = BatchFolder(self.internal / "collected" / feed.name, LINE_SCHEMA)
@@ -190,28 +177,55 @@ class Job:
         return self.downstream(collected)
 
     def _add(self, name: str, writer: DataStreamWriter) -> Self:
+        for stage in self._stages:
+            stage.pop(name, None)
         checkpoint = str(self.internal / "checkpoints" / name)
-        self._stages[-1].append(writer.queryName(f"{self.output}/{name}").option("checkpointLocation", checkpoint))
+        self._stages[-1][name] = writer.queryName(f"{self.output}/{name}").option("checkpointLocation", checkpoint)
         return self
 
-    def _all_stages(self) -> list[list[DataStreamWriter]]:
-        if self._rejected:
-            self.append(REJECTED, reduce(DataFrame.unionByName, self._rejected))
-            self._rejected = []
-        return self._stages
+    def _require_unfinished(self) -> None:
+        if self.is_finished():
+            raise ValueError(f"the job in {self.output} has been finished; further input needs a new output folder")
+
+    def _drain(self) -> Self:
+        for stage in self._stages:
+            with self._running(stage, availableNow=True) as queries:
+                for query in queries.values():
+                    query.awaitTermination()
+                    _report_late_rows(query)
+        return self
 
     @contextmanager
-    def _running(self, writers: Sequence[DataStreamWriter], **trigger) -> Iterator[list[StreamingQuery]]:
-        queries: list[StreamingQuery] = []
+    def _running(self, writers: dict[str, DataStreamWriter], **trigger) -> Iterator[dict[str, StreamingQuery]]:
+        queries = {}
         try:
-            with default_settings(self.spark, _STATE_SETTINGS):
-                for writer in writers:
-                    queries.append(writer.trigger(**trigger).start())
+            with default_settings(self.spark, self._preferred_settings()):
+                for name, writer in writers.items():
+                    queries[name] = writer.trigger(**trigger).start()
             yield queries
         finally:
-            for query in queries:
+            for query in queries.values():
                 query.stop()
 
+    def _preferred_settings(self) -> dict[str, str]:
+        """Defaults for the job's queries; whatever the session sets itself wins."""
+        streaming = "org.apache.spark.sql.execution.streaming"
+        cores = self.spark.sparkContext.defaultParallelism
+        settings = {
+            # State lives off the heap, and a micro-batch uploads only what it changed.
+            "spark.sql.streaming.stateStore.providerClass": f"{streaming}.state.RocksDBStateStoreProvider",
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            # A heavy key's events are merged into sessions before the shuffle.
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+            # Each partition has a state store, and their number is fixed at the first start.
+            "spark.sql.shuffle.partitions": str(cores if is_single_machine(self.spark) else max(cores, 200)),
+        }
+        if self.output.is_on_local_disk():
+            # On local disks the default manager starts several subprocesses for every rename.
+            manager = f"{streaming}.checkpointing.FileSystemBasedCheckpointFileManager"
+            settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
+        return settings
+
 
 def _report_late_rows(query: StreamingQuery) -> None:
     dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import Duration, as_timedelta, from_instant, interval, utc_time
 from eventlens.operators.windows import EVENT_TIME
+from eventlens.session import cached
 from eventlens.sinks.folders import Carryover
-from eventlens.streaming.job import Job, cached
+from eventlens.streaming.job import BatchStep, Job
 from eventlens.streaming.watermarks import TICK
 
 
@@ -77,7 +78,7 @@ def apply_rule(
     inputs: Sequence[DataFrame],
     rule: Rule,
     lateness: Duration | None,
-    publish: Callable[[DataFrame, int], None],
+    publish: BatchStep,
 ) -> Job:
     """Pass each outcome of ``rule`` to ``publish`` once, as soon as event time has settled it.
 
@@ -101,7 +102,7 @@ def apply_rule(
     return job.each_batch(name, released, settle, "append")
 
 
-def route(job: Job, schema: str, statuses: Mapping[str, Sequence[str]]) -> Callable[[DataFrame, int], None]:
+def route(job: Job, schema: str, statuses: Mapping[str, Sequence[str]]) -> BatchStep:
     """Declare one result per entry of ``statuses``, and return a step that splits rows among them by ``status``."""
     folders = {name: job.folder(name, schema) for name in statuses}
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import Duration, as_timedelta, to_epoch
 from eventlens.operators.windows import Windows
+from eventlens.session import cached
 from eventlens.sinks.folders import UpsertTable
-from eventlens.streaming.job import Job, cached
+from eventlens.streaming.job import Job
 from eventlens.streaming.watermarks import with_event_time
 
 # A micro-batch that touches more stretches of time than this is a bulk load: all windows are redone.
@@ -43,24 +44,23 @@ def maintain_windows(
     reach = windows.size - windows.pane
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            stretches = _stretches(batch, windows)
-            if not stretches:
-                return
-            stored.write(batch, batch_id)
-        if len(stretches) > _MOST_STRETCHES or not stored.batch_ids(before=batch_id):
+        stored.write(batch, batch_id)
+        stretches = _stretches(stored.changes(batch_id), windows) if batch_id > 0 else None
+        if stretches is None:
             result.write(from_panes(stored.read()), batch_id)
-        else:
+        elif stretches:
             nearby = stored.read(where=_within("pane_end", stretches, reach, reach))
             result.write(from_panes(nearby).where(_within("window_end", stretches, timedelta(0), reach)), batch_id)
 
     return job.each_batch(name, panes, refresh, "update")
 
 
-def _stretches(panes: DataFrame, windows: Windows) -> list[tuple[datetime, datetime]]:
-    """The first and last pane of each window length with changes, so one stray old event redoes little."""
-    per_length = panes.groupBy(to_epoch(F.col("pane_end"), windows.size)).agg(F.min("pane_end"), F.max("pane_end"))
-    return sorted((first, last) for _, first, last in per_length.take(_MOST_STRETCHES + 1))
+def _stretches(panes: DataFrame, windows: Windows) -> list[tuple[datetime, datetime]] | None:
+    """The first and last pane of each window length with changes, so that one stray old event redoes little."""
+    ends = (F.min("pane_end").alias("first"), F.max("pane_end").alias("last"))
+    per_length = panes.groupBy(to_epoch(F.col("pane_end"), windows.size)).agg(*ends).select("first", "last")
+    found = per_length.orderBy("first").take(_MOST_STRETCHES + 1)
+    return found if len(found) <= _MOST_STRETCHES else None
 
 
 def _within(column: str, stretches: Sequence[tuple[datetime, datetime]], before: timedelta, after: timedelta) -> Column:

@@ -64,6 +64,7 @@ def test_access_times_must_be_real_and_are_converted_to_utc(spark):
         "10/03/2025:05:09:42 +0800": datetime(2025, 3, 9, 21, 9, 42),
         "29/02/2024:23:59:59 -0030": datetime(2024, 3, 1, 0, 29, 59),
         "01/01/1970:00:00:00 +1800": datetime(1969, 12, 31, 6),
+        "\0\t10/03/2025:05:09:42\r \t-1745\0": datetime(2025, 3, 10, 22, 54, 42),
         "29/02/2025:00:00:00 +0000": None,
         "10/13/2025:00:00:00 +0000": None,
         "10/03/2025:24:00:00 +0000": None,
@@ -75,9 +76,10 @@ def test_access_times_must_be_real_and_are_converted_to_utc(spark):
         "10/03/2025:05:09:42 +0060": None,
         "10/03/2025:05:09:42 Z": None,
     }
-    parsed = REQUESTS.parse(lines(spark, [f"192.0.2.1 - - {time} GET /" for time in times]))
-    expected = [(seq, ts, None if ts else "bad_time") for seq, ts in enumerate(times.values())]
-    assert_rows(parsed.select("seq", "ts", "reason"), expected)
+    events, rejected = REQUESTS.split(lines(spark, [f"192.0.2.1 - - {time} GET /" for time in times]))
+    numbered = list(enumerate(times.values()))
+    assert_rows(events.select("seq", "ts"), [(seq, ts) for seq, ts in numbered if ts])
+    assert_rows(rejected.select("seq", "reason"), [(seq, "bad_time") for seq, ts in numbered if not ts])
 
 
 def test_every_space_separates_access_fields_and_the_url_is_required(spark):

@@ -49,6 +49,6 @@ def test_bitmap_positions_equal_the_character_by_character_hash(spark, bits, see
             value = (value * seed + ord(character)) % bits
         return value
 
-    ids = [0, 7, -7, 1234567, 2**53 + 1, 2**63 - 1, -(2**63)]
-    result = frame(spark, [(None,), *zip(ids)], "id BIGINT").select("id", bitmap_position(F.col("id"), bits, seed))
+    ids = [0, 7, -7, 10, -10, -9, 1000, 1234567, 2**53 + 1, 2**63 - 1, -(2**63)]
+    result = frame(spark, [(None,), *zip(ids)], "id BIGINT").select("id", bitmap_position("id", bits, seed))
     assert_rows(result, [(None, None), *[(number, position(number)) for number in ids]])

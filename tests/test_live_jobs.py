@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from eventlens.jobs import ads, ingest, items, logins, orders, payments, traffic, web
 from eventlens.operators.skew import SAMPLE_EVERY
 from eventlens.plans.catalog import PLANS
+from eventlens.sinks.keyvalue import KeyValueHash
 from eventlens.sources.feeds import ORDERS
 from eventlens.sources.lines import ParquetFiles
 from eventlens.sources.tables import LINE_SCHEMA
@@ -151,10 +152,10 @@ def test_a_payment_is_unmatched_only_when_both_feeds_have_passed_its_wait(spark,
     inbox.deliver(f"1,pay,a,{epoch(0)}", f"2,pay,b,{epoch(0)}", f"3,pay,b,{epoch(1)}", f"4,create,,{epoch(500)}")
     receipts.deliver(f"z,card,{epoch(3)}")
     with job.live(every="50 milliseconds") as queries:
-        queries[0].processAllAvailable()
+        queries["transactions"].processAllAvailable()
         assert_rows(job.result("matched", "unmatched_pays", "unmatched_receipts"), [])
         receipts.deliver(f"b,card,{epoch(4)}", f"b,card,{epoch(4)}", f"y,card,{epoch(6)}")
-        queries[0].processAllAvailable()
+        queries["transactions"].processAllAvailable()
     assert_rows(job.result("matched").select("order_id", "receipt_seq"), [(3, 2)])
     assert_rows(job.result("unmatched_pays").select("order_id"), [(1,), (2,)])
     assert_rows(job.result("unmatched_receipts"), [])
@@ -205,16 +206,16 @@ def test_counts_are_published_while_the_hour_is_open_and_state_is_freed_after_it
 
         def visitors_after(*views):
             inbox.deliver(*[f"{user},1,1,pv,{epoch(seconds)}" for user, seconds in views])
-            queries[0].processAllAvailable()
+            queries["visitors"].processAllAvailable()
             return job.result("visitors")
 
         assert_rows(visitors_after((1, 0), (2, 1), (1, 2)), [(at(3600), 2)])
         assert_rows(visitors_after((3, 3), (1, 3700)), [(at(3600), 3), (at(7200), 1)])
         assert_rows(visitors_after((4, 4)), [(at(3600), 3), (at(7200), 1)])
-        state = [batch.stateOperators[0] for batch in queries[0].recentProgress if batch.stateOperators][-1]
+        state = [batch.stateOperators[0] for batch in queries["visitors"].recentProgress if batch.stateOperators][-1]
         assert state.numRowsTotal == 1
         assert "rocksdbSstFileSize" in state.customMetrics
-    assert not any(query.isActive for query in queries)
+    assert not any(query.isActive for query in queries.values())
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
@@ -257,3 +258,35 @@ def test_strict_ingestion_stops_at_a_malformed_line(spark, inbox, output):
         job.follow(every="50 milliseconds")
     assert_rows(job.result("events"), [(1, 1, "create", None, at(0))])
     assert spark.streams.active == []
+
+
+def test_a_folder_cannot_be_resumed_with_another_job_or_other_windows(spark, inbox, output):
+    items.hot_items(spark, inbox.source, str(output), size="1 hour", lateness="1 minute")
+    items.hot_items(spark, inbox.source, str(output), size="60 minutes", lateness="2 minutes")
+    for build, parameters in ((items.hot_items, {"n": 4}), (items.hot_items, {"lateness": None}), (traffic.page_views, {})):
+        with pytest.raises(ValueError, match="use a new folder"):
+            build(spark, inbox.source, str(output), **parameters)
+
+
+def test_a_finished_job_refuses_input_that_it_would_have_to_drop(spark, inbox, output):
+    job = traffic.unique_visitors(spark, inbox.source, str(output)).finish()
+    assert_rows(job.result("visitors"), [])
+    with pytest.raises(ValueError, match="has been finished"):
+        job.catch_up()
+
+
+def test_the_latest_counts_are_forwarded_to_a_key_value_store(spark, inbox, output, tmp_path):
+    class FolderClient:
+        def hset(self, name, mapping):
+            for field, value in mapping.items():
+                (tmp_path / f"{name} {field[:13]}").write_text(value)
+
+        def close(self):
+            pass
+
+    for users in ([1], [1, 2, 3], [4]):
+        inbox.deliver(*[f"{user},1,1,pv,{epoch(user * 1000)}" for user in users])
+    job = traffic.bitmap_visitors(spark, ParquetFiles(str(inbox.folder), files_per_batch=1), str(output))
+    job.forward("visitors", "store", KeyValueHash(FolderClient, "uv", "window_end", "uv").write).catch_up()
+    stored = {path.name: path.read_text() for path in tmp_path.glob("uv *")}
+    assert stored == {"uv 2025-03-10 01": "3", "uv 2025-03-10 02": "1"}

@@ -107,7 +107,8 @@ def test_two_streams_are_paired_at_once_and_their_state_is_freed(spark, tmp_path
         for half in (rows[: len(rows) // 2], rows[len(rows) // 2 :]):
             inbox.deliver_table(arrow_table(half, SCHEMA))
         streams.append(with_event_time(job.records(ParquetFiles(str(inbox.folder), 1), SCHEMA), "0 seconds"))
-    with job.append("pairs", interval_pairs(*streams, ["key"], FIVE_SECONDS)).live("50 milliseconds") as (query,):
+    with job.append("pairs", interval_pairs(*streams, ["key"], FIVE_SECONDS)).live("50 milliseconds") as queries:
+        query = queries["pairs"]
         query.processAllAvailable()
         state = [batch.stateOperators[0] for batch in query.recentProgress if batch.stateOperators][-1]
     assert_rows(job.result("pairs").select("left.seq", "right.seq"), close_pairs(left, right))

@@ -39,7 +39,7 @@ def test_an_upsert_table_keeps_each_keys_latest_row_across_snapshots(spark, path
         changes = {f"k{batch_id}": batch_id, ("a", "b", None)[batch_id % 3]: batch_id}
         table.write(frame(spark, changes.items(), SCHEMA), batch_id)
         history.append(expected := expected | changes)
-    reopened = UpsertTable(path, SCHEMA, ["key"])
+    reopened = UpsertTable.open(spark, str(path), ["key"])
     assert_rows(reopened.read(), expected.items())
     assert_rows(reopened.read(before=5), history[4].items())
     assert_rows(reopened.read(where=F.col("key") == "a"), [("a", 6)])

@@ -131,8 +131,8 @@ def test_hot_items_from_a_topic_start_at_its_latest_offsets(spark, tmp_path):
 
     job = items.hot_items(session, topic, str(tmp_path / "output"), slide="1 hour")
     with job.live(every="50 milliseconds") as queries:
-        queries[0].processAllAvailable()
+        queries["collect_behavior_lines"].processAllAvailable()
         ingest.publish_behaviors(views(session, 2, 3, 3).coalesce(1), topic)
-        for query in queries:
+        for query in queries.values():
             query.processAllAvailable()
     assert_rows(job.result("ranking"), [(at(3600), 1, 3, 2), (at(3600), 2, 2, 1)])
