@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.analytics.behaviors import views
 from eventlens.functions.time import interval, utc_day
 from eventlens.operators.membership import might_contain
-from eventlens.operators.windows import Windows, tumble
+from eventlens.operators.windows import PanedQuery, Windows, tumble
 from eventlens.session import checkpoint
 
 # Sketches keep 2^14 entries, for a standard error below 1%.
@@ -15,24 +15,18 @@ SKETCH_PRECISION = 14
 _CATEGORIES_PER_LANE = 16
 
 
-def view_summary() -> list[Column]:
-    """Aggregates that reduce views to ``pv`` and a HyperLogLog sketch of their ``visitors``."""
-    return [F.count("*").alias("pv"), F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("visitors")]
+def visitor_estimates(windows: Windows) -> PanedQuery:
+    """Views and estimated visitors per window, from one sketch per pane: ``(window_end, pv, uv_estimate)``."""
 
+    def merge(panes: DataFrame) -> DataFrame:
+        return windows.merge(panes, [], *_merged_summary()).drop("window_start")
 
-def merged_summary() -> list[Column]:
-    """Aggregates that merge such summaries into ``pv`` and ``uv_estimate``."""
-    return [F.sum("pv").alias("pv"), F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("uv_estimate")]
-
-
-def sliding_estimates(pane_summaries: DataFrame, windows: Windows) -> DataFrame:
-    """Merge the summaries of panes into sliding windows: ``(window_end, pv, uv_estimate)``."""
-    return windows.merge(pane_summaries, [], *merged_summary()).drop("window_start")
+    return PanedQuery(windows, [], merge, _view_summary())
 
 
 def hourly_summaries(behaviors: DataFrame) -> DataFrame:
     """One summary of at most 16 KiB per hour and category: ``(window_end, category_id, pv, visitors)``."""
-    return tumble(views(behaviors, "user_id", "category_id"), ["category_id"], "1 hour", *view_summary())
+    return tumble(views(behaviors, "user_id", "category_id"), ["category_id"], "1 hour", *_view_summary())
 
 
 def roll_up(summaries: DataFrame) -> DataFrame:
@@ -44,7 +38,7 @@ def roll_up(summaries: DataFrame) -> DataFrame:
     return (
         summaries.withColumn("day", utc_day(F.col("window_end") - interval("1 hour")))
         .cube("day", "category_id")
-        .agg(level.alias("level"), *merged_summary())
+        .agg(level.alias("level"), *_merged_summary())
         .select("level", "day", "category_id", "pv", "uv_estimate")
     )
 
@@ -82,3 +76,13 @@ def returning_visitors(behaviors: DataFrame, known_users: DataFrame) -> DataFram
     """Check each user against a stored Bloom filter: ``(user_id, event_count, seen_before)``."""
     per_user = behaviors.where(F.isnotnull("user_id")).groupBy("user_id").agg(F.count("*").alias("event_count"))
     return might_contain(per_user, "user_id", known_users, "seen_before")
+
+
+def _view_summary() -> list[Column]:
+    """Aggregates that reduce views to ``pv`` and a HyperLogLog sketch of their ``visitors``."""
+    return [F.count("*").alias("pv"), F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("visitors")]
+
+
+def _merged_summary() -> list[Column]:
+    """Aggregates that merge such summaries into ``pv`` and ``uv_estimate``."""
+    return [F.sum("pv").alias("pv"), F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("uv_estimate")]

@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 from eventlens.analytics.behaviors import views
 from eventlens.functions.time import Duration, interval, utc_day
 from eventlens.operators.graphs import page_rank
-from eventlens.operators.ranking import ranking_report, top_n, top_n_per_window
+from eventlens.operators.ranking import most_frequent, ranking_report, top_n
 from eventlens.operators.timeline import Timeline
 from eventlens.operators.windows import Windows, tumble, window_statistic
 
 
 def hot_items(behaviors: DataFrame, size: Duration = "1 hour", slide: Duration = "5 minutes", n: int = 3) -> DataFrame:
     """The most viewed items of each sliding window: ``(window_end, rank, item_id, cnt)``."""
-    windows = Windows(size, slide)
-    panes = windows.pane_counts(views(behaviors, "item_id"), ["item_id"])
-    return top_n_per_window(windows.spans(panes), "item_id", windows, n)
+    return most_frequent("item_id", Windows(size, slide), n).run(views(behaviors, "item_id"))
 
 
 def leaderboards(ranking: DataFrame) -> DataFrame:
@@ -62,7 +60,7 @@ def daily_item_views(behaviors: DataFrame) -> DataFrame:
 
 
 def item_moves(behaviors: DataFrame, within: Duration = "30 minutes") -> DataFrame:
-    """How often a shopper's next view, at most ``within`` later, was another item: ``(item_id, next_item_id, moves)``."""
+    """How often a shopper's next view, within the limit, was another item: ``(item_id, next_item_id, moves)``."""
     viewed = views(behaviors, "user_id", "item_id", "ts").select("user_id", "item_id", "ts", "seq")
     return (
         Timeline.of(viewed, ["user_id"])

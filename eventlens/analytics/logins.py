@@ -86,7 +86,9 @@ def account_takeovers(
     """
     attempts = _attempts(logins)
     runs = consecutive(attempts, ["user_id"], {**_failures(n), "success": succeeded()}, within)
-    suspects = checkpoint(runs.selectExpr("user_id", "success.seq", "success.ip", "success.ts", "fail_1.ts AS first_fail_ts"))
+    suspects = checkpoint(
+        runs.selectExpr("user_id", "success.seq", "success.ip", "success.ts", "fail_1.ts AS first_fail_ts")
+    )
     first_uses = (
         attempts.where(succeeded() & known("ip"))
         .groupBy("user_id", "ip")

@@ -8,7 +8,7 @@ from eventlens.functions.time import LAST_EPOCH_SECOND, Duration, from_epoch
 from eventlens.operators.markov import removal_effects
 from eventlens.operators.skew import lookup
 from eventlens.operators.timeline import Timeline
-from eventlens.operators.windows import window_count
+from eventlens.operators.windows import PanedQuery, Windows, counting, window_count
 from eventlens.session import checkpoint
 
 # A device's steps.
@@ -32,19 +32,19 @@ def counted_events(events: DataFrame) -> DataFrame:
     return counted.withColumn("ts", from_epoch(F.when(has_possible_time(), F.col("epoch_ms")), "1 millisecond"))
 
 
-def with_total_labels(counts: DataFrame) -> DataFrame:
-    """Give campaign-wide counts the same columns as those per channel."""
+def campaign_totals(windows: Windows) -> PanedQuery:
+    """The count of all events per window, labelled so that it has the same columns as those per channel."""
     labels = (F.lit(TOTAL_CHANNEL).alias("channel"), F.lit(TOTAL_BEHAVIOR).alias("behavior"))
-    return counts.select("window_start", "window_end", *labels, "cnt")
+    return counting([], windows).then(lambda counts: counts.select("window_start", "window_end", *labels, "cnt"))
 
 
 def marketing_total(events: DataFrame, size: Duration = "1 hour", slide: Duration = "10 seconds") -> DataFrame:
     """All counted events per sliding window: ``(window_start, window_end, channel, behavior, cnt)``."""
-    return with_total_labels(window_count(counted_events(events), [], size, slide))
+    return campaign_totals(Windows(size, slide)).run(counted_events(events))
 
 
 def marketing_by_channel(events: DataFrame, size: Duration = "1 hour", slide: Duration = "10 seconds") -> DataFrame:
-    """Counted events per sliding window, channel and behavior: ``(window_start, window_end, channel, behavior, cnt)``."""
+    """Sliding counts per channel and behavior: ``(window_start, window_end, channel, behavior, cnt)``."""
     return window_count(counted_events(events), ["channel", "behavior"], size, slide)
 
 
@@ -66,18 +66,22 @@ def channel_funnel(events: DataFrame) -> DataFrame:
 
 
 def install_attribution(events: DataFrame) -> DataFrame:
-    """Each device's first install with its last click up to then: ``(user_id, install_ms, channel, click_ms, uninstalled)``.
+    """Each device's first install with its last click up to then; on a tie, the smallest channel wins.
 
-    Of clicks at the same time, the smallest channel wins.
+    Returns ``(user_id, install_ms, channel, click_ms, uninstalled)``.
     """
     installs = _installs(events)
     last_clicks = (
         lookup(_clicks(events), installs, ["user_id"], row_id="epoch_ms", how="inner")
         .where("epoch_ms <= install_ms")
         .groupBy("user_id")
-        .agg(F.min(F.struct(-F.col("epoch_ms"), "channel"))["channel"].alias("channel"), F.max("epoch_ms").alias("click_ms"))
+        .agg(
+            F.min(F.struct(-F.col("epoch_ms"), "channel"))["channel"].alias("channel"),
+            F.max("epoch_ms").alias("click_ms"),
+        )
     )
-    return installs.join(last_clicks, "user_id", "left").select("user_id", "install_ms", "channel", "click_ms", "uninstalled")
+    credited = installs.join(last_clicks, "user_id", "left")
+    return credited.select("user_id", "install_ms", "channel", "click_ms", "uninstalled")
 
 
 def channel_removal_effects(events: DataFrame) -> DataFrame:
@@ -87,7 +91,7 @@ def channel_removal_effects(events: DataFrame) -> DataFrame:
     also credits the channels that start or continue journeys.
     """
     journeys = checkpoint(
-        lookup(_clicks(events).distinct(), _installs(events), ["user_id"], row_id="epoch_ms")
+        lookup(_clicks(events), _installs(events), ["user_id"], row_id="epoch_ms")
         .where("install_ms IS NULL OR epoch_ms <= install_ms")
         .select("user_id", F.struct("epoch_ms", "channel").alias("click"), known("install_ms").alias("success"))
     )
@@ -107,7 +111,7 @@ def _tracked(events: DataFrame) -> DataFrame:
 
 
 def _clicks(events: DataFrame) -> DataFrame:
-    return _tracked(events).where(_is(CLICK) & known("channel")).select("user_id", "channel", "epoch_ms")
+    return _tracked(events).where(_is(CLICK) & known("channel")).select("user_id", "channel", "epoch_ms").distinct()
 
 
 def _installs(events: DataFrame) -> DataFrame:

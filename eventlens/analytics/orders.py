@@ -71,7 +71,9 @@ def order_lifecycle(orders: DataFrame, timeout: Duration = PAYMENT_TIMEOUT, grac
     cases = milestones(orders)
     if grace is not None:
         apart = ~pay.between(create - interval(grace), deadline + interval(grace))
-        separately = F.array(F.struct(create, F.lit(None).alias("pay_ts")), F.struct(F.lit(None).alias("create_ts"), pay))
+        separately = F.array(
+            F.struct(create, F.lit(None).alias("pay_ts")), F.struct(F.lit(None).alias("create_ts"), pay)
+        )
         cases = cases.select("order_id", F.inline(F.when(apart, separately).otherwise(F.array(F.struct(create, pay)))))
     status = (
         F.when(create.isNull(), PAY_WITHOUT_CREATE)
@@ -130,7 +132,9 @@ def payment_delay_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def open_orders_backlog(orders: DataFrame, timeout: Duration = PAYMENT_TIMEOUT, every: Duration = "1 minute") -> DataFrame:
+def open_orders_backlog(
+    orders: DataFrame, timeout: Duration = PAYMENT_TIMEOUT, every: Duration = "1 minute"
+) -> DataFrame:
     """The orders waiting for payment at the start of each minute that has any: ``(minute_ts, open_orders)``."""
 
     def last_reading_before(ts: Column) -> Column:

@@ -74,7 +74,12 @@ def payments_without_receipt(orders: DataFrame, receipts: DataFrame, tolerance:
     """Payments without a close receipt: ``(pay_seq, tx_id, order_id, event_type, pay_ts, nearest_receipt_ts)``."""
     alone = _with_nearest(orders, receipts).where(~F.col("is_right") & ~has_counterpart(tolerance))
     return alone.selectExpr(
-        "seq AS pay_seq", "tx_id", "left.order_id", "left.event_type", "ts AS pay_ts", "nearest_ts AS nearest_receipt_ts"
+        "seq AS pay_seq",
+        "tx_id",
+        "left.order_id",
+        "left.event_type",
+        "ts AS pay_ts",
+        "nearest_ts AS nearest_receipt_ts",
     )
 
 
@@ -132,7 +137,11 @@ def order_settlement(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     return (
         salted_join(attempts, confirmed, TRANSACTION, find_hot_keys(pays, TRANSACTION, ["order_id"]), "left")
         .groupBy("order_id")
-        .agg(F.min("ts").alias("first_pay_ts"), F.count("tx_id").alias("transactions"), F.count("confirmed").alias("received"))
+        .agg(
+            F.min("ts").alias("first_pay_ts"),
+            F.count("tx_id").alias("transactions"),
+            F.count("confirmed").alias("received"),
+        )
         .withColumn("status", F.when(received == 0, "unsettled").when(received == 1, "settled").otherwise("overpaid"))
     )
 

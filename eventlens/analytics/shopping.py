@@ -23,7 +23,10 @@ def view_cart_buy_runs(behaviors: DataFrame, within: Duration = "15 minutes") ->
 
 
 def cart_abandonment(behaviors: DataFrame, within: Duration = "24 hours") -> DataFrame:
-    """Each cart as ``bought`` in time or ``abandoned``: ``(cart_seq, user_id, item_id, status, cart_ts, buy_ts, deadline)``."""
+    """Each cart as ``bought`` in time or ``abandoned``. One purchase may serve several carts.
+
+    Returns ``(cart_seq, user_id, item_id, status, cart_ts, buy_ts, deadline)``.
+    """
     events = behaviors.where(known("user_id", "item_id", "ts"))
     return followed_by(events, ["user_id", "item_id"], did(CART), did(BUY), within).selectExpr(
         "seq AS cart_seq",

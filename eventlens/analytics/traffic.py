@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.analytics.behaviors import ALL_BEHAVIORS, BUY, CART, FAVOURITE, VIEW, did, views
 from eventlens.functions.hashing import BITMAP_BITS, BITMAP_SEED, bitmap_position
 from eventlens.functions.time import Duration, to_epoch, utc_day
-from eventlens.operators.distinct import (
-    bitmap_distinct,
-    bitmap_parts,
-    running_distinct,
-    sliding_distinct,
-    window_distinct,
-)
+from eventlens.operators.distinct import bits_set, running_distinct, sliding_distinct, window_distinct, with_bits
 from eventlens.operators.windows import Windows, tumble
 
 
@@ -32,8 +26,7 @@ def bitmap_visitors(
     behaviors: DataFrame, size: Duration = "1 hour", bits: int = BITMAP_BITS, seed: int = BITMAP_SEED
 ) -> DataFrame:
     """Visitors per tumbling window as counted in a bitmap, never more than the true number: ``(window_end, uv)``."""
-    parts = bitmap_parts(views(behaviors, "user_id"), "user_id", size, bits, seed)
-    return bitmap_distinct(parts).toDF("window_end", "uv")
+    return bits_set(size, "uv").run(with_bits(views(behaviors, "user_id"), "user_id", bits, seed))
 
 
 def bitmap_sizing(
@@ -62,7 +55,9 @@ def running_unique_visitors(behaviors: DataFrame, size: Duration = "1 hour") ->
     return counted.select("seq", "user_id", "ts", "window_end", F.col("distinct").alias("uv"))
 
 
-def sliding_unique_visitors(behaviors: DataFrame, size: Duration = "1 hour", slide: Duration = "5 minutes") -> DataFrame:
+def sliding_unique_visitors(
+    behaviors: DataFrame, size: Duration = "1 hour", slide: Duration = "5 minutes"
+) -> DataFrame:
     """Views and exact visitors per sliding window: ``(window_start, window_end, pv, uv)``."""
     counts = sliding_distinct(views(behaviors), "user_id", [], Windows(size, slide))
     return counts.withColumnsRenamed({"cnt": "pv", "distinct": "uv"})
@@ -102,7 +97,9 @@ def visitor_retention(behaviors: DataFrame) -> DataFrame:
     )
 
 
-def mean_event_time(behaviors: DataFrame, keys: Sequence[str] = ("category_id",), size: Duration = "1 hour") -> DataFrame:
+def mean_event_time(
+    behaviors: DataFrame, keys: Sequence[str] = ("category_id",), size: Duration = "1 hour"
+) -> DataFrame:
     """The mean epoch second per window and key: ``(window_end, *keys, cnt, mean_epoch_s, truncated_epoch_s)``.
 
     The sum is a decimal, because five billion events would overflow a ``BIGINT``.

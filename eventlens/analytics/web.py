@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import known
 from eventlens.functions.time import Duration
-from eventlens.operators.ranking import ranking_report, top_n, top_n_per_window
+from eventlens.operators.ranking import most_frequent, ranking_report, top_n
 from eventlens.operators.windows import Windows, tumble
 
 
-def hot_urls(requests: DataFrame, size: Duration = "10 minutes", slide: Duration = "5 seconds", n: int = 5) -> DataFrame:
+def hot_urls(
+    requests: DataFrame, size: Duration = "10 minutes", slide: Duration = "5 seconds", n: int = 5
+) -> DataFrame:
     """The most requested URLs of each sliding window: ``(window_end, rank, url, cnt)``."""
-    windows = Windows(size, slide)
-    return top_n_per_window(windows.spans(windows.pane_counts(requests, ["url"])), "url", windows, n)
+    return most_frequent("url", Windows(size, slide), n).run(requests)
 
 
 def leaderboards(ranking: DataFrame) -> DataFrame:

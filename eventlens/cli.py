@@ -136,7 +136,9 @@ def _add_job(commands, job: Callable) -> None:
             help="stop after what has arrived (the default), also declare the input complete, or keep running",
         )
         command.add_argument("--every", default="10 seconds", help="time between micro-batches", **_OPTIONS[Duration])
-        command.add_argument("--show", action="store_true", help="also print the first rows of each new piece of output")
+        command.add_argument(
+            "--show", action="store_true", help="also print the first rows of each new piece of output"
+        )
     command.set_defaults(run=_run_job, job=job)
 
 

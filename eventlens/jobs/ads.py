@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.analytics.ads import CLICK_LIMIT, CLICKER, as_warnings, daily_clicks, past_offenders, quota_status
 from eventlens.functions.time import Duration, interval, utc_day
 from eventlens.operators.quota import ACCEPTED, WARNED, Quota
-from eventlens.operators.windows import Windows, tumble
+from eventlens.operators.windows import Windows, counting, tumble
 from eventlens.session import cached
 from eventlens.sinks.folders import BatchFolder, store
 from eventlens.sources.feeds import AD_CLICKS
@@ -16,7 +16,7 @@ from eventlens.streaming.arrival import apply_quota
 from eventlens.streaming.definition import resumable
 from eventlens.streaming.job import Job
 from eventlens.streaming.lookups import flag_listed
-from eventlens.streaming.panes import accept_late, maintain_windows
+from eventlens.streaming.panes import maintain_windows
 from eventlens.streaming.watermarks import CORRECT_FOR, with_event_time
 
 
@@ -53,16 +53,19 @@ def clicks_by_province(
 
     Results: those of ``click_blacklist``, and ``provinces (window_end, province, cnt)``, updated in place.
     """
-    job, windows, keys = Job(spark, output), Windows(size, slide), ["province"]
+    job = Job(spark, output)
     accepted = job.downstream(_filter_clicks(job, source, Quota(CLICKER, limit, period), lateness))
-    panes = windows.pane_counts(accept_late(accepted, windows, lateness), keys)
-    counts = job.table("provinces", "window_end TIMESTAMP_NTZ, province STRING, cnt BIGINT", ["window_end", *keys])
-    return maintain_windows(job, "provinces", panes, keys, windows, lambda rows: windows.totals(rows, keys), counts)
+    counts = job.table("provinces", "window_end TIMESTAMP_NTZ, province STRING, cnt BIGINT", ["window_end", "province"])
+    return maintain_windows(job, accepted, counting(["province"], Windows(size, slide)), lateness, counts)
 
 
 @resumable
 def quota_by_arrival_clock(
-    spark: SparkSession, source: LineSource, output: str, limit: int = CLICK_LIMIT, lateness: Duration | None = CORRECT_FOR
+    spark: SparkSession,
+    source: LineSource,
+    output: str,
+    limit: int = CLICK_LIMIT,
+    lateness: Duration | None = CORRECT_FOR,
 ) -> Job:
     """Apply a click quota that resets at midnight on the receiving clock, which a client cannot fake.
 
@@ -98,12 +101,19 @@ def quota_handover(
     clicks = with_event_time(job.read(source, AD_CLICKS), lateness)
     streamed = tumble(clicks, CLICKER, "1 day", F.count("*").alias("streamed"))
     quotas = job.table(
-        "quotas", "user_id BIGINT, ad_id BIGINT, day DATE, carried BIGINT, accepted BIGINT, dropped BIGINT, warned BOOLEAN", keys
+        "quotas",
+        "user_id BIGINT, ad_id BIGINT, day DATE, carried BIGINT, accepted BIGINT, dropped BIGINT, warned BOOLEAN",
+        keys,
     )
     carried = F.coalesce("clicks", F.lit(0))
     accepted = F.least("streamed", F.greatest(limit - carried, F.lit(0)))
     dropped = F.col("streamed") - accepted
-    verdicts = {"carried": carried, "accepted": accepted, "dropped": dropped, "warned": (carried <= limit) & (dropped > 0)}
+    verdicts = {
+        "carried": carried,
+        "accepted": accepted,
+        "dropped": dropped,
+        "warned": (carried <= limit) & (dropped > 0),
+    }
 
     def update(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
@@ -112,7 +122,8 @@ def quota_handover(
                 recent = archived.where(F.col("day") >= first_day)
                 quotas.write(changed.join(recent, keys, "left").withColumns(verdicts), batch_id)
 
-    return job.each_batch("quotas", streamed.withColumn("day", utc_day(F.col("window_end") - interval("1 day"))), update, "update")
+    day = utc_day(F.col("window_end") - interval("1 day"))
+    return job.each_batch("quotas", streamed.withColumn("day", day), update, "update")
 
 
 @resumable
@@ -133,11 +144,13 @@ def known_offender_filter(
     job = Job(spark, output)
     offenders = job.frozen("offenders", past_offenders(archive, limit))
     clicks = with_event_time(flag_listed(job.read(source, AD_CLICKS), offenders, CLICKER, "listed"), lateness)
-    counts = tumble(clicks, ["province"], size, F.count_if(~F.col("listed")).alias("kept"), F.count_if("listed").alias("removed"))
-    return job.upsert("provinces", counts, ["window_end", "province"])
+    counts = (F.count_if(~F.col("listed")).alias("kept"), F.count_if("listed").alias("removed"))
+    return job.upsert("provinces", tumble(clicks, ["province"], size, *counts), ["window_end", "province"])
 
 
-def route_clicks(clicks: DataFrame, output: str, limit: int = CLICK_LIMIT, period: Duration | None = "1 day") -> DataFrame:
+def route_clicks(
+    clicks: DataFrame, output: str, limit: int = CLICK_LIMIT, period: Duration | None = "1 day"
+) -> DataFrame:
     """Number archived clicks within their quota, and write each ``status`` to a folder of its own."""
     return store(quota_status(clicks, limit, period), output, partition_by=["status"])
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.analytics.behaviors import views
 from eventlens.analytics.items import daily_item_views
 from eventlens.functions.time import Duration
-from eventlens.operators.ranking import top_n_per_window
+from eventlens.operators.ranking import most_frequent
 from eventlens.operators.windows import Windows
 from eventlens.session import cached
 from eventlens.sinks.folders import BatchFolder
@@ -14,9 +14,12 @@ from eventlens.sources.feeds import BEHAVIORS
 from eventlens.sources.lines import LineSource
 from eventlens.streaming.definition import resumable
 from eventlens.streaming.job import Job
-from eventlens.streaming.panes import accept_late, maintain_windows
+from eventlens.streaming.panes import maintain_windows
 from eventlens.streaming.watermarks import CORRECT_FOR
 
+_RANKING = "window_end TIMESTAMP_NTZ, rank BIGINT, item_id BIGINT, cnt BIGINT"
+_DAILY_VIEWS = "day DATE, item_id BIGINT, views BIGINT, last_view_ts TIMESTAMP_NTZ"
+
 
 @resumable
 def hot_items(
@@ -32,14 +35,10 @@ def hot_items(
 
     Result: ``ranking (window_end, rank, item_id, cnt)``, updated in place as views arrive.
     """
-    job, windows = Job(spark, output), Windows(size, slide)
-    viewed = accept_late(views(job.read(source, BEHAVIORS)), windows, lateness)
-    ranking = job.table("ranking", "window_end TIMESTAMP_NTZ, rank BIGINT, item_id BIGINT, cnt BIGINT", ["window_end", "rank"])
-
-    def rank(panes: DataFrame) -> DataFrame:
-        return top_n_per_window(windows.spans(panes), "item_id", windows, n)
-
-    return maintain_windows(job, "ranking", windows.pane_counts(viewed, ["item_id"]), ["item_id"], windows, rank, ranking)
+    job = Job(spark, output)
+    viewed = views(job.read(source, BEHAVIORS))
+    ranking = job.table("ranking", _RANKING, ["window_end", "rank"])
+    return maintain_windows(job, viewed, most_frequent("item_id", Windows(size, slide), n), lateness, ranking)
 
 
 @resumable
@@ -51,7 +50,7 @@ def merge_daily_views(spark: SparkSession, source: LineSource, output: str, arch
     not count twice, even in another file.
     """
     job, keys = Job(spark, output), ["day", "item_id"]
-    table = job.table("daily_views", "day DATE, item_id BIGINT, views BIGINT, last_view_ts TIMESTAMP_NTZ", keys)
+    table = job.table("daily_views", _DAILY_VIEWS, keys)
     merged_lines = BatchFolder(job.internal / "merged_lines", "seq BIGINT")
     if not table.batch_ids():
         table.write(daily_item_views(archive), 0)
@@ -59,19 +58,19 @@ def merge_daily_views(spark: SparkSession, source: LineSource, output: str, arch
     def merge(delivery: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         with cached(delivery):
-            first_seq, last_seq, first_ts, last_ts = delivery.selectExpr("min(seq)", "max(seq)", "min(ts)", "max(ts)").first()
+            extent = delivery.selectExpr("min(seq)", "max(seq)", "date(min(ts))", "date(max(ts))")
+            first_seq, last_seq, first_day, last_day = extent.first()
             if first_seq is None:
                 return
-            seen = merged_lines.read_batches(merged_lines.batch_ids(version)).where(F.col("seq").between(first_seq, last_seq))
-            fresh = delivery.distinct().join(seen, "seq", "left_anti")
-            current = table.read(before=version, where=F.col("day").between(first_ts.date(), last_ts.date()))
-            updated = (
-                daily_item_views(fresh)
-                .join(current.toDF(*keys, "old_views", "old_ts"), keys, "left")
-                .selectExpr(*keys, "views + coalesce(old_views, 0) AS views", "greatest(last_view_ts, old_ts) AS last_view_ts")
+            merged_before = merged_lines.read_batches(merged_lines.batch_ids(before=version))
+            repeats = merged_before.where(F.col("seq").between(first_seq, last_seq))
+            added = daily_item_views(delivery.distinct().join(repeats, "seq", "left_anti"))
+            current = table.read(before=version, where=F.col("day").between(first_day, last_day))
+            updated = added.join(current.toDF(*keys, "old_views", "old_ts"), keys, "left").selectExpr(
+                *keys, "views + coalesce(old_views, 0) AS views", "greatest(last_view_ts, old_ts) AS last_view_ts"
             )
             table.write(updated, version)
-            merged_lines.write(fresh, version)
+            merged_lines.write(delivery, version)
 
     deliveries = views(job.read(source, BEHAVIORS)).select("seq", "item_id", "behavior", "ts")
     return job.each_batch("daily_views", deliveries, merge, "append")

@@ -9,7 +9,7 @@ from eventlens.session import cached
 from eventlens.sinks.folders import BatchFolder
 from eventlens.sources.feeds import LOGINS
 from eventlens.sources.lines import LineSource
-from eventlens.streaming.arrival import FeedClock
+from eventlens.streaming.clock import FeedClock
 from eventlens.streaming.definition import resumable
 from eventlens.streaming.job import BatchStep, Job
 from eventlens.streaming.ordering import Rule, Stretch, apply_rule
@@ -34,7 +34,8 @@ def login_failure_bursts(
     """
     job = Job(spark, output)
     warnings = job.folder(
-        "warnings", "user_id BIGINT, first_fail_ts TIMESTAMP_NTZ, last_fail_ts TIMESTAMP_NTZ, last_seq BIGINT, msg STRING"
+        "warnings",
+        "user_id BIGINT, first_fail_ts TIMESTAMP_NTZ, last_fail_ts TIMESTAMP_NTZ, last_seq BIGINT, msg STRING",
     )
     return _detect_bursts(job, source, n, within, lateness, warnings.write)
 
@@ -58,7 +59,8 @@ def throttled_login_alerts(
     bursts = BatchFolder(job.internal / "bursts", "user_id BIGINT, ts TIMESTAMP_NTZ, cnt BIGINT")
 
     def count(warnings: DataFrame, batch_id: int) -> None:
-        bursts.write(warnings.groupBy("user_id", F.col("last_fail_ts").alias("ts")).agg(F.count("*").alias("cnt")), batch_id)
+        per_time = warnings.groupBy("user_id", F.col("last_fail_ts").alias("ts"))
+        bursts.write(per_time.agg(F.count("*").alias("cnt")), batch_id)
 
     _detect_bursts(job, source, n, within, lateness, count)
     return job.upsert("alerts", throttle(job.downstream(bursts), "user_id", pause), ["user_id", "alert_ts"])
@@ -80,7 +82,8 @@ def late_logins(spark: SparkSession, source: LineSource, output: str, lateness:
             behind = clock.stamp(batch, batch_id).where(F.col("ts") + interval(lateness) <= F.col("clock"))
             late.write(behind.withColumn("behind_s", seconds_between(F.col("ts"), F.col("clock"))), batch_id)
 
-    return job.each_batch("late", job.read(source, LOGINS).select("seq", "user_id", "event_type", "ts"), report, "append")
+    logins = job.read(source, LOGINS).select("seq", "user_id", "event_type", "ts")
+    return job.each_batch("late", logins, report, "append")
 
 
 def _detect_bursts(

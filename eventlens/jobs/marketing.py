@@ -1,18 +1,16 @@
 """Sliding counts of the app campaign's events."""
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.analytics.marketing import counted_events, has_possible_time, with_total_labels
+from eventlens.analytics.marketing import campaign_totals, counted_events, has_possible_time
 from eventlens.functions.time import Duration
-from eventlens.operators.windows import Windows
+from eventlens.operators.windows import PanedQuery, Windows, counting
 from eventlens.sources.lines import ParquetFiles
 from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming.definition import resumable
 from eventlens.streaming.job import Job
-from eventlens.streaming.panes import accept_late, maintain_windows
+from eventlens.streaming.panes import maintain_windows
 from eventlens.streaming.watermarks import CORRECT_FOR
 
 _COUNTS = "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, channel STRING, behavior STRING, cnt BIGINT"
@@ -32,7 +30,7 @@ def marketing_total(
     Results: ``counts (window_start, window_end, channel, behavior, cnt)`` with constant labels, updated
     in place, and ``rejected`` with the events whose time is impossible.
     """
-    return _count(Job(spark, output), source, [], Windows(size, slide), lateness, with_total_labels)
+    return _count(Job(spark, output), source, campaign_totals(Windows(size, slide)), lateness)
 
 
 @resumable
@@ -49,19 +47,11 @@ def marketing_by_channel(
     Results: ``counts (window_start, window_end, channel, behavior, cnt)``, updated in place, and
     ``rejected`` with the events whose time is impossible.
     """
-    return _count(Job(spark, output), source, ["channel", "behavior"], Windows(size, slide), lateness)
+    return _count(Job(spark, output), source, counting(["channel", "behavior"], Windows(size, slide)), lateness)
 
 
-def _count(
-    job: Job,
-    source: ParquetFiles,
-    keys: Sequence[str],
-    windows: Windows,
-    lateness: Duration | None,
-    label: Callable[[DataFrame], DataFrame] = lambda counts: counts,
-) -> Job:
+def _count(job: Job, source: ParquetFiles, query: PanedQuery, lateness: Duration | None) -> Job:
     events = job.records(source, SCHEMAS["marketing_events"])
     job.quarantine(events.where(~has_possible_time()).withColumn("reason", F.lit("bad_time")))
-    panes = windows.pane_counts(accept_late(counted_events(events), windows, lateness), keys)
-    counts = job.table("counts", _COUNTS, ["window_end", *keys])
-    return maintain_windows(job, "counts", panes, keys, windows, lambda rows: label(windows.totals(rows, keys)), counts)
+    counts = job.table("counts", _COUNTS, ["window_end", "channel", "behavior"])
+    return maintain_windows(job, counted_events(events), query, lateness, counts)

@@ -50,8 +50,9 @@ def order_timeouts(
 
     job = Job(spark, output)
     events = job.read(source, ORDERS).select("seq", "order_id", "event_type", "ts")
-    publish = route(job, f"create_seq BIGINT, {_OUTCOME}", {"paid": [PAID], "timeouts": [TIMEOUT]})
-    return apply_rule(job, "orders", [events], Rule(is_event(CREATE, PAY), [timeout], outcomes, waiting), lateness, publish)
+    rule = Rule(is_event(CREATE, PAY), [timeout], outcomes, waiting)
+    publish = route(job, f"create_seq BIGINT, {_OUTCOME}", paid=[PAID], timeouts=[TIMEOUT])
+    return apply_rule(job, "orders", [events], rule, lateness, publish)
 
 
 @resumable
@@ -84,7 +85,7 @@ def order_lifecycle(
     job = Job(spark, output)
     events = job.read(source, ORDERS).select("order_id", "event_type", "ts")
     rule = Rule(is_event(CREATE, PAY), [grace, as_timedelta(timeout) + as_timedelta(grace)], outcomes, waiting)
-    publish = route(job, _OUTCOME, {"paid": [PAID, PAY_BEFORE_CREATE], "alerts": [PAID_LATE, TIMEOUT, PAY_WITHOUT_CREATE]})
+    publish = route(job, _OUTCOME, paid=[PAID, PAY_BEFORE_CREATE], alerts=[PAID_LATE, TIMEOUT, PAY_WITHOUT_CREATE])
     return apply_rule(job, "orders", [events], rule, lateness, publish)
 
 

@@ -50,8 +50,13 @@ def reconcile_payments(
         # An event that has lost its place to a later one only sits out its wait.
         displaced = F.col("displaced")
         matches = match_one_to_one(events.where(~displaced), TRANSACTION, tolerance)
-        verdicts = matches.withColumn("displaced", ~F.col("is_last")).drop("is_last").unionByName(events.where(displaced))
-        return verdicts.withColumn("settled_at", F.when(unmatched, F.col("ts") + interval(tolerance)).otherwise(F.col("ts")))
+        settled_at = F.when(unmatched, F.col("ts") + interval(tolerance)).otherwise(F.col("ts"))
+        return (
+            matches.withColumn("displaced", ~F.col("is_last"))
+            .drop("is_last")
+            .unionByName(events.where(displaced))
+            .withColumn("settled_at", settled_at)
+        )
 
     def waiting(_: DataFrame, outcomes: DataFrame, stretch: Stretch) -> DataFrame:
         return outcomes.where(F.col("settled_at") > stretch.end)
@@ -60,5 +65,11 @@ def reconcile_payments(
     feeds = (job.read(orders, ORDERS).drop("received_at"), job.read(receipts, RECEIPTS).drop("received_at"))
     sides = [side.withColumn("displaced", F.lit(False)) for side in tagged(*feeds, TRANSACTION)]
     rule = Rule(F.col("is_right") | names_transaction(), [tolerance], outcomes, waiting)
-    write = route(job, _MATCH, {"matched": [MATCHED], "unmatched_pays": [UNMATCHED_PAY], "unmatched_receipts": [UNMATCHED_RECEIPT]})
-    return apply_rule(job, "transactions", sides, rule, lateness, lambda rows, batch_id: write(describe_matches(rows), batch_id))
+    split = route(
+        job, _MATCH, matched=[MATCHED], unmatched_pays=[UNMATCHED_PAY], unmatched_receipts=[UNMATCHED_RECEIPT]
+    )
+
+    def publish(settled: DataFrame, batch_id: int) -> None:
+        split(describe_matches(settled), batch_id)
+
+    return apply_rule(job, "transactions", sides, rule, lateness, publish)

@@ -7,7 +7,7 @@ from eventlens.analytics import audiences, traffic
 from eventlens.analytics.behaviors import BUY, VIEW, did, views
 from eventlens.functions.hashing import BITMAP_BITS, BITMAP_SEED, bitmap_position
 from eventlens.functions.time import Duration, duration_text
-from eventlens.operators.distinct import bitmap_distinct, bitmap_parts, window_distinct
+from eventlens.operators.distinct import bits_set, window_distinct, with_bits
 from eventlens.operators.membership import build_filter
 from eventlens.operators.windows import EVENT_TIME, Windows
 from eventlens.sinks.folders import store
@@ -16,13 +16,17 @@ from eventlens.sources.lines import LineSource
 from eventlens.streaming.arrival import count_distinct_so_far
 from eventlens.streaming.definition import resumable
 from eventlens.streaming.job import Job
-from eventlens.streaming.panes import accept_late, maintain_windows
+from eventlens.streaming.panes import maintain_windows
 from eventlens.streaming.watermarks import CORRECT_FOR, WAIT_FOR, with_event_time
 
 
 @resumable
 def page_views(
-    spark: SparkSession, source: LineSource, output: str, size: Duration = "1 hour", lateness: Duration | None = CORRECT_FOR
+    spark: SparkSession,
+    source: LineSource,
+    output: str,
+    size: Duration = "1 hour",
+    lateness: Duration | None = CORRECT_FOR,
 ) -> Job:
     """Count the views of each tumbling window.
 
@@ -35,7 +39,11 @@ def page_views(
 
 @resumable
 def unique_visitors(
-    spark: SparkSession, source: LineSource, output: str, size: Duration = "1 hour", lateness: Duration | None = WAIT_FOR
+    spark: SparkSession,
+    source: LineSource,
+    output: str,
+    size: Duration = "1 hour",
+    lateness: Duration | None = WAIT_FOR,
 ) -> Job:
     """Count the distinct visitors of each tumbling window exactly.
 
@@ -60,14 +68,10 @@ def bitmap_visitors(
 
     Result: ``visitors (window_end, uv)``, updated in place while the window is open.
     """
-    job, windows = Job(spark, output), Windows(size)
-    viewed = accept_late(views(job.read(source, BEHAVIORS)), windows, lateness)
+    job = Job(spark, output)
+    viewed = with_bits(views(job.read(source, BEHAVIORS)), "user_id", bits, seed)
     visitors = job.table("visitors", "window_end TIMESTAMP_NTZ, uv BIGINT", ["window_end"])
-
-    def count(parts: DataFrame) -> DataFrame:
-        return bitmap_distinct(parts).toDF("window_end", "uv")
-
-    return maintain_windows(job, "visitors", bitmap_parts(viewed, "user_id", size, bits, seed), ["part"], windows, count, visitors)
+    return maintain_windows(job, viewed, bits_set(size, "uv"), lateness, visitors)
 
 
 @resumable
@@ -107,19 +111,19 @@ def sliding_visitor_estimates(
 
     Result: ``visitors (window_end, pv, uv_estimate)``, updated in place as views arrive.
     """
-    job, windows = Job(spark, output), Windows(size, slide)
-    viewed = accept_late(views(job.read(source, BEHAVIORS)), windows, lateness)
+    job = Job(spark, output)
+    viewed = views(job.read(source, BEHAVIORS))
     visitors = job.table("visitors", "window_end TIMESTAMP_NTZ, pv BIGINT, uv_estimate BIGINT", ["window_end"])
-
-    def estimate(panes: DataFrame) -> DataFrame:
-        return audiences.sliding_estimates(panes, windows)
-
-    return maintain_windows(job, "visitors", windows.panes(viewed, [], *audiences.view_summary()), [], windows, estimate, visitors)
+    return maintain_windows(job, viewed, audiences.visitor_estimates(Windows(size, slide)), lateness, visitors)
 
 
 @resumable
 def visitor_sessions(
-    spark: SparkSession, source: LineSource, output: str, gap: Duration = "30 minutes", lateness: Duration | None = WAIT_FOR
+    spark: SparkSession,
+    source: LineSource,
+    output: str,
+    gap: Duration = "30 minutes",
+    lateness: Duration | None = WAIT_FOR,
 ) -> Job:
     """Cut each user's events into sessions that end after a pause of more than ``gap``.
 

@@ -1,20 +1,19 @@
 """URL rankings from the web server's access log, which arrives out of order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eventlens.functions.time import Duration, as_timedelta, interval
-from eventlens.operators.ranking import top_n_per_window
+from eventlens.functions.time import Duration, as_timedelta
+from eventlens.operators.ranking import most_frequent, top_n_per_window
 from eventlens.operators.windows import Windows
-from eventlens.session import cached
-from eventlens.sinks.folders import Carryover
 from eventlens.sources.feeds import REQUESTS
 from eventlens.sources.lines import LineSource
-from eventlens.streaming.arrival import FeedClock
+from eventlens.streaming.clock import count_in_open_windows
 from eventlens.streaming.definition import resumable
 from eventlens.streaming.job import Job
 from eventlens.streaming.panes import maintain_windows
 
+_RANKING = "window_end TIMESTAMP_NTZ, rank BIGINT, url STRING, cnt BIGINT"
+
 
 @resumable
 def hot_urls(
@@ -36,33 +35,11 @@ def hot_urls(
     """
     job, windows = Job(spark, output), Windows(size, slide)
     requests = job.read(source, REQUESTS).select("seq", "ts", "url")
-    ranking = job.table("ranking", "window_end TIMESTAMP_NTZ, rank BIGINT, url STRING, cnt BIGINT", ["window_end", "rank"])
-
-    def rank(spans: DataFrame) -> DataFrame:
-        return top_n_per_window(spans, "url", windows, n)
-
+    ranking = job.table("ranking", _RANKING, ["window_end", "rank"])
     if lateness is None:
-        panes = windows.pane_counts(requests, ["url"])
-        return maintain_windows(job, "ranking", panes, ["url"], windows, lambda rows: rank(windows.spans(rows)), ranking)
-
-    patience = interval(as_timedelta(delay) + as_timedelta(lateness))
-    clock = FeedClock(job.internal / "clock")
-    open_spans = Carryover(job.internal / "open_spans", "url STRING, first BIGINT, last BIGINT, cnt BIGINT")
+        return maintain_windows(job, requests, most_frequent("url", windows, n), None, ranking)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if batch.isEmpty():
-                return
-            accepted = clock.stamp(batch, batch_id).select(
-                "url",
-                windows.first(F.greatest("ts", F.col("clock") - patience)).alias("first"),
-                windows.last(F.col("ts")).alias("last"),
-                F.lit(1).alias("cnt"),
-            )
-            together = accepted.where("first <= last").unionByName(open_spans.read(before=batch_id))
-            with cached(together.groupBy("url", "first", "last").agg(F.sum("cnt").alias("cnt"))) as spans:
-                ranking.write(rank(spans), batch_id)
-                still_open = spans.withColumn("first", F.greatest("first", windows.first(clock.reading() - patience)))
-                open_spans.write(still_open.where("first <= last"), batch_id)
+    def rank(spans: DataFrame, batch_id: int) -> None:
+        ranking.write(top_n_per_window(spans, "url", windows, n), batch_id)
 
-    return job.each_batch("open_windows", requests, refresh, "append")
+    return count_in_open_windows(job, requests, "url", windows, as_timedelta(delay) + as_timedelta(lateness), rank)

@@ -21,7 +21,11 @@ def early_warning(clicks: DataFrame, cutoff: str, opening: int = 5, limit: int =
     openings = (
         accepted_clicks(clicks, opening)
         .groupBy(*CLICKER, utc_day(F.col("ts")).alias("day"))
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.size(F.collect_set("province")).alias("provinces"))
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.size(F.collect_set("province")).alias("provinces"),
+        )
     )
     totals = daily_clicks(clicks).where(F.col("clicks") >= opening)
     cases = checkpoint(totals.join(openings, case).withColumn("over_quota", F.col("clicks") > limit))
@@ -31,13 +35,16 @@ def early_warning(clicks: DataFrame, cutoff: str, opening: int = 5, limit: int =
     records = (
         cases.groupBy("user_id", "day")
         .agg(F.bool_or(is_past & F.col("over_quota")).alias("offended"))
-        .select("user_id", "day", F.coalesce(F.max("offended").over(earlier_days), F.lit(False)).alias("offended_before"))
+        .select(
+            "user_id", "day", F.coalesce(F.max("offended").over(earlier_days), F.lit(False)).alias("offended_before")
+        )
     )
     described = lookup(cases, records, ["user_id", "day"], row_id="ad_id")
 
     last_ts = F.col("last_ts")
     took_s = seconds_between(F.col("first_ts"), last_ts)
-    can_reach_limit = took_s * (limit + 1 - opening) < seconds_between(last_ts, period_end(last_ts, "1 day")) * (opening - 1)
+    left_s = seconds_between(last_ts, period_end(last_ts, "1 day"))
+    can_reach_limit = took_s * (limit + 1 - opening) < left_s * (opening - 1)
     flags = [can_reach_limit, F.col("provinces") > 1, F.col("offended_before")]
     features = [F.log1p(took_s), *[flag.cast("double") for flag in flags]]
     scored = learn_and_score(described.where(is_past), described.where(~is_past), features, "over_quota")

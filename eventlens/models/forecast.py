@@ -9,7 +9,9 @@ from eventlens.analytics.behaviors import views
 from eventlens.functions.time import interval, utc_day, utc_time
 
 
-def category_views_forecast(behaviors: DataFrame, day: str, history_days: int = 28, smoothing: float = 20_000.0) -> DataFrame:
+def category_views_forecast(
+    behaviors: DataFrame, day: str, history_days: int = 28, smoothing: float = 20_000.0
+) -> DataFrame:
     """Forecast the 24 hours of ``day``: ``(category_id, window_end, forecast, actual, day_before)``.
 
     A forecast is the category's usual daily views times the hour's share of its day. That rhythm is
@@ -37,12 +39,16 @@ def category_views_forecast(behaviors: DataFrame, day: str, history_days: int =
         )
         .where(F.col("first_ts") < start)
         .select("*", F.posexplode(F.lit(shop_rhythm)).alias("hour", "shop_share"))
-        .withColumns({name: F.expr(f"coalesce(by_hour[hour].{name}, 0)") for name in ("history", "actual", "day_before")})
+        .withColumns(
+            {name: F.expr(f"coalesce(by_hour[hour].{name}, 0)") for name in ("history", "actual", "day_before")}
+        )
     )
     share = (F.col("history") + smoothing * F.col("shop_share")) / (F.col("all_day") + smoothing)
     window_end = start + (F.col("hour") + 1) * interval("1 hour")
     forecast = F.col("all_day") / full_days * share
-    return hours.select("category_id", window_end.alias("window_end"), forecast.alias("forecast"), "actual", "day_before")
+    return hours.select(
+        "category_id", window_end.alias("window_end"), forecast.alias("forecast"), "actual", "day_before"
+    )
 
 
 def _shop_pattern(history: DataFrame) -> tuple[float, list[float]]:

@@ -1,5 +1,7 @@
 """How unusual each login is for its account."""
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ def login_anomaly_scores(logins: DataFrame, usual_failure_rate: float = 0.1, smo
     address or a time of day usual, so an attacker's guesses cannot. Until an account has more than
     ``smoothing`` logins, any address and hour pass and failures are expected at the usual rate.
     """
-    attempts = logins.where(known("user_id", "ts")).withColumn("part_of_day", F.floor(F.hour("ts") * _PARTS_OF_DAY / 24))
+    part_of_day = F.floor(F.hour("ts") * _PARTS_OF_DAY / 24)
+    attempts = logins.where(known("user_id", "ts")).withColumn("part_of_day", part_of_day)
     tallies = {
         ("user_id", "ip"): {"from_address": succeeded()},
         ("user_id", "part_of_day"): {"at_hour": succeeded()},
@@ -27,17 +30,21 @@ def login_anomaly_scores(logins: DataFrame, usual_failure_rate: float = 0.1, smo
     profiled = attempts
     for keys, conditions in tallies.items():
         folds = {name: (F.sum, condition.cast("int")) for name, condition in conditions.items()}
-        profiled = Timeline.of(attempts, keys).over(profiled).running(inclusive=False, **folds).rows.fillna(0, list(folds))
+        timeline = Timeline.of(attempts, keys).over(profiled)
+        profiled = timeline.running(inclusive=False, **folds).rows.fillna(0, list(folds))
 
     def bits(name: str, prior: float, trials: Column) -> Column:
         """The surprise at an outcome seen ``name`` times in ``trials``."""
         return F.log2((trials + smoothing) / (F.col(name) + smoothing * prior))
 
     successes = F.col("successes")
+    address = bits("from_address", 1.0, successes)
+    hour = bits("at_hour", 1 / _PARTS_OF_DAY, successes) - log2(_PARTS_OF_DAY)
+    failure = bits("failures", usual_failure_rate, successes + F.col("failures"))
     surprises = {
-        "address_surprise": F.when(known("ip"), bits("from_address", 1.0, successes)).otherwise(0.0),
-        "hour_surprise": F.greatest(bits("at_hour", 1 / _PARTS_OF_DAY, successes) - F.log2(F.lit(_PARTS_OF_DAY)), F.lit(0.0)),
-        "failure_surprise": F.when(failed(), bits("failures", usual_failure_rate, successes + F.col("failures"))).otherwise(0.0),
+        "address_surprise": F.when(known("ip"), address).otherwise(0.0),
+        "hour_surprise": F.greatest(hour, F.lit(0.0)),
+        "failure_surprise": F.when(failed(), failure).otherwise(0.0),
     }
-    scored = profiled.select("seq", "user_id", "ip", "event_type", "ts", *[value.alias(name) for name, value in surprises.items()])
-    return scored.withColumn("score", F.expr(" + ".join(surprises)))
+    scored = profiled.withColumns(surprises).withColumn("score", F.expr(" + ".join(surprises)))
+    return scored.select("seq", "user_id", "ip", "event_type", "ts", *surprises, "score")

@@ -31,7 +31,8 @@ def recommend_items(behaviors: DataFrame, cutoff: str, n: int = 10, smoothing: f
     shelves = checkpoint(_shelves(seen))
     places = shelves.groupBy("item_id").agg(F.collect_list(F.struct("shelf", "place")).alias("places"))
     taken = lookup(seen, places, ["item_id"], row_id="user_id").select("user_id", F.inline("places"))
-    candidates = lookup(checkpoint(_first_free_places(taken, n)), shelves, ["shelf", "place"], row_id="user_id", how="inner")
+    free = checkpoint(_first_free_places(taken, n))
+    candidates = lookup(free, shelves, ["shelf", "place"], row_id="user_id", how="inner")
 
     own_taste = F.when(F.col("shelf") == _WHOLE_SHOP, 0).otherwise(F.col("taken") / F.col("shelf_users"))
     score = F.col("users") * (own_taste + smoothing / max(seen.count(), 1))
@@ -45,7 +46,12 @@ def _shelves(seen: DataFrame) -> DataFrame:
     stocked = (
         seen.groupBy("item_id")
         .agg(F.count("*").alias("users"), usual_category.alias("category"))
-        .select("item_id", "users", (-F.col("users")).alias("rarity"), F.explode(F.array("category", F.lit(_WHOLE_SHOP))).alias("shelf"))
+        .select(
+            "item_id",
+            "users",
+            (-F.col("users")).alias("rarity"),
+            F.explode(F.array("category", F.lit(_WHOLE_SHOP))).alias("shelf"),
+        )
     )
     return (
         Timeline.of(stocked, ["shelf"], ["rarity", "item_id"])

@@ -9,7 +9,7 @@ from eventlens.functions.hashing import BITMAP_BITS, BITMAP_SEED, bitmap_positio
 from eventlens.functions.time import Duration, duration_text, from_instant, period_end
 from eventlens.operators.ranking import top_n
 from eventlens.operators.timeline import EVENT_ORDER, Timeline
-from eventlens.operators.windows import EVENT_TIME, Windows, each_number, overlay, tumble
+from eventlens.operators.windows import EVENT_TIME, PanedQuery, Windows, each_number, overlay, tumble
 
 
 def window_distinct(events: DataFrame, value: str, size: Duration) -> DataFrame:
@@ -35,18 +35,19 @@ def sliding_distinct(events: DataFrame, value: str, keys: Sequence[str], windows
     A value's pane adds 1 only to those windows that its previous pane does not reach. The sort behind
     that sees one row per pane, however many events the value has. Null values are left out.
     """
-    spans = windows.spans(windows.pane_counts(events.where(F.isnotnull(value)), [*keys, value]))
     reached = F.lag("last").over(Window.partitionBy(*keys, value).orderBy("last", "first"))
-    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-    all_windows = F.struct("first", "cnt", zero.alias("distinct"))
-    new_windows = F.struct(F.col("_unreached").alias("first"), zero.alias("cnt"), one.alias("distinct"))
-    combined = (
-        spans.withColumn("_unreached", F.greatest("first", reached + 1))
-        .select(*keys, "last", F.inline(F.array(all_windows, new_windows)))
-        .groupBy(*keys, "first", "last")
-        .agg(F.sum("cnt").alias("cnt"), F.sum("distinct").alias("distinct"))
-    )
-    return windows.bounds(each_number(overlay(combined, keys, windows.overlap, ["cnt", "distinct"])))
+
+    def add_up(panes: DataFrame) -> DataFrame:
+        spans = (
+            windows.spans(panes)
+            .withColumn("_unreached", F.greatest("first", reached + 1))
+            .select(*keys, "last", F.expr("stack(2, first, cnt, 0, _unreached, 0L, 1) AS (first, cnt, `distinct`)"))
+            .groupBy(*keys, "first", "last")
+            .agg(F.sum("cnt").alias("cnt"), F.sum("distinct").alias("distinct"))
+        )
+        return windows.bounds(each_number(overlay(spans, keys, windows.overlap, ["cnt", "distinct"])))
+
+    return PanedQuery(windows, [*keys, value], add_up).run(events.where(F.isnotnull(value)))
 
 
 def running_distinct(events: DataFrame, value: str, size: Duration, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
@@ -61,18 +62,19 @@ def running_distinct(events: DataFrame, value: str, size: Duration, order: Seque
     return counted.rows.where("_is_event").drop("_is_event")
 
 
-def bitmap_parts(
-    events: DataFrame, value: str, size: Duration, bits: int = BITMAP_BITS, seed: int = BITMAP_SEED
-) -> DataFrame:
-    """Set one bit per id in each tumbling window's bitmap: ``(pane_end, part, bits_set)``.
+def with_bits(events: DataFrame, value: str, bits: int = BITMAP_BITS, seed: int = BITMAP_SEED) -> DataFrame:
+    """Add where an id lies in a bitmap that is kept in parts of 4 KiB: its ``part``, and its ``bit`` there."""
+    placed = events.withColumn("bit", bitmap_position(value, bits, seed) + 1)
+    return placed.withColumns({"part": F.bitmap_bucket_number("bit"), "bit": F.bitmap_bit_position("bit")})
+
+
+def bits_set(size: Duration, name: str) -> PanedQuery:
+    """The bits that events ``with_bits`` set in each tumbling window's bitmap: ``(window_end, name)``.
 
-    The bitmap is kept in parts of 4 KiB that are spread over the tasks. Works on tables and streams.
+    Ids that share a bit count once. The bitmap's parts are spread over the tasks.
     """
-    positioned = events.withColumn("_bit", bitmap_position(value, bits, seed) + 1)
-    bits_set = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")))
-    return Windows(size).panes(positioned, [F.bitmap_bucket_number("_bit").alias("part")], bits_set.alias("bits_set"))
 
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(F.col("pane_end").alias("window_end")).agg(F.sum("bits").alias(name))
 
-def bitmap_distinct(parts: DataFrame) -> DataFrame:
-    """The bits set per window: ``(window_end, distinct)``. Ids that share a bit count once."""
-    return parts.groupBy(F.col("pane_end").alias("window_end")).agg(F.sum("bits_set").alias("distinct"))
+    return PanedQuery(Windows(size), ["part"], add_up, [F.bitmap_count(F.bitmap_construct_agg("bit")).alias("bits")])

@@ -57,10 +57,10 @@ def followed_by(
     starts = F.coalesce(first, F.lit(False))
     relevant = events.where(first | then).withColumn("_follows_only", ~starts)
     timeline = Timeline.of(relevant, keys, ["ts", "_follows_only", row_id])
-    deadline = F.col("ts") + interval(within)
     return (
         timeline.running(followed_ts=(F.min, F.when(then, F.col("ts"))), reverse=True, inclusive=False)
         .rows.where(~F.col("_follows_only"))
-        .withColumns({"followed_ts": F.when(F.col("followed_ts") < deadline, F.col("followed_ts")), "deadline": deadline})
+        .withColumn("deadline", F.col("ts") + interval(within))
+        .withColumn("followed_ts", F.expr("if(followed_ts < deadline, followed_ts, NULL)"))
         .drop("_follows_only")
     )

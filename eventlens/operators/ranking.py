@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import format_time
-from eventlens.operators.windows import Windows, each_number, overlay
+from eventlens.operators.windows import PanedQuery, Windows, each_number, overlay
 
 _SHORT_STRETCH = 16
 
@@ -23,6 +23,11 @@ def top_n(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column],
     return ranked.where(f"rank <= {n}").withColumn("rank", F.expr("bigint(rank)"))
 
 
+def most_frequent(key: str, windows: Windows, n: int) -> PanedQuery:
+    """The ``n`` keys with the most events in each window: ``(window_end, rank, key, cnt)``."""
+    return PanedQuery(windows, [key], lambda panes: top_n_per_window(windows.spans(panes), key, windows, n))
+
+
 def top_n_per_window(spans: DataFrame, key: str, windows: Windows, n: int) -> DataFrame:
     """Rank counted spans ``(key, first, last, cnt)`` as ``(window_end, rank, key, cnt)``; smaller keys win ties.
 
@@ -60,6 +65,7 @@ def ranking_report(ranking: DataFrame, key: str, line_format: str) -> DataFrame:
 
     ``line_format`` is a printf pattern that takes the rank, the key and the count.
     """
-    places = F.sort_array(F.collect_list(F.struct("rank", F.format_string(line_format, "rank", key, "cnt").alias("line"))))
+    place = F.struct("rank", F.format_string(line_format, "rank", key, "cnt").alias("line"))
     heading = F.concat(F.lit("window end: "), format_time(F.col("window_end")))
-    return ranking.groupBy("window_end").agg(F.concat_ws("\n", heading, places["line"], F.lit("=" * 32)).alias("report"))
+    report = F.concat_ws("\n", heading, F.sort_array(F.collect_list(place))["line"], F.lit("=" * 32))
+    return ranking.groupBy("window_end").agg(report.alias("report"))

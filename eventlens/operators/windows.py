@@ -9,8 +9,10 @@ pane is a *span* of consecutive window numbers, and only the two ends of a span
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from math import ceil, gcd
+from typing import Self
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +22,6 @@ from eventlens.functions.time import (
     Duration,
     as_timedelta,
     duration_text,
-    floor_div,
     from_epoch,
     from_instant,
     interval,
@@ -51,14 +52,6 @@ class Windows:
         """The number of the latest window that holds ``ts``."""
         return to_epoch(ts, self.slide)
 
-    def panes(self, events: DataFrame, keys: Sequence[str | Column], *aggregates: Column) -> DataFrame:
-        """Aggregate a table or stream to ``(pane_end, *keys, *aggregates)``."""
-        return tumble(events, keys, self.pane, *aggregates).withColumnRenamed("window_end", "pane_end")
-
-    def pane_counts(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Count a table or stream as ``(pane_end, *keys, cnt)``."""
-        return self.panes(events, keys, F.count("*").alias("cnt"))
-
     def spans(self, panes: DataFrame) -> DataFrame:
         """Replace ``pane_end`` with the ``first`` and ``last`` number of the windows that hold the pane."""
         start = F.col("pane_end") - interval(self.pane)
@@ -74,12 +67,35 @@ class Windows:
         """Combine any mergeable pane values to ``(window_start, window_end, *keys, *aggregates)``."""
         return self.bounds(each_number(self.spans(panes)).groupBy("number", *keys).agg(*aggregates))
 
-    def totals(self, pane_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add pane counts up to ``(window_start, window_end, *keys, cnt)``, at a cost that ignores the overlap."""
-        return self.bounds(each_number(overlay(self.spans(pane_counts), keys, self.overlap)))
 
+@dataclass(frozen=True)
+class PanedQuery:
+    """A window result in two steps, so that one definition serves tables and streams.
+
+    Events are reduced to ``aggregates`` per pane and ``keys``, by default their count ``cnt``. From
+    those panes ``finish`` makes the result, which has a ``window_end``.
+    """
+
+    windows: Windows
+    keys: Sequence[str]
+    finish: Callable[[DataFrame], DataFrame]
+    aggregates: Sequence[Column] = field(default_factory=lambda: [F.count("*").alias("cnt")])
+
+    def panes(self, events: DataFrame) -> DataFrame:
+        """The first step on a table or stream: ``(pane_end, *keys, *aggregates)``."""
+        panes = tumble(events, self.keys, self.windows.pane, *self.aggregates)
+        return panes.withColumnRenamed("window_end", "pane_end")
+
+    def run(self, events: DataFrame) -> DataFrame:
+        """Both steps on a table."""
+        return self.finish(self.panes(events))
+
+    def then(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """This query with a further step on its result."""
+        return replace(self, finish=lambda panes: step(self.finish(panes)))
 
-def tumble(events: DataFrame, keys: Sequence[str | Column], size: Duration, *aggregates: Column) -> DataFrame:
+
+def tumble(events: DataFrame, keys: Sequence[str], size: Duration, *aggregates: Column) -> DataFrame:
     """Aggregate a table or stream per tumbling window of ``ts``: ``(window_end, *keys, *aggregates)``."""
     watermarked = events.isStreaming and EVENT_TIME in events.columns
     grouped = events.groupBy(F.window(EVENT_TIME if watermarked else "ts", duration_text(size)), *keys)
@@ -115,14 +131,19 @@ def each_number(spans: DataFrame) -> DataFrame:
     return spans.selectExpr("* EXCEPT (first, last)", "explode(sequence(first, last)) AS number")
 
 
+def counting(keys: Sequence[str], windows: Windows) -> PanedQuery:
+    """Events per window and key, at a cost that ignores the overlap: ``(window_start, window_end, *keys, cnt)``."""
+
+    def add_up(panes: DataFrame) -> DataFrame:
+        spans = windows.spans(panes)
+        return windows.bounds(each_number(spans if windows.overlap == 1 else overlay(spans, keys, windows.overlap)))
+
+    return PanedQuery(windows, keys, add_up)
+
+
 def window_count(events: DataFrame, keys: Sequence[str], size: Duration, slide: Duration | None = None) -> DataFrame:
-    """Events per window and key: ``(window_start, window_end, *keys, cnt)``. No keys counts everything."""
-    windows = Windows(size, slide)
-    panes = windows.pane_counts(events, keys)
-    if windows.overlap == 1:
-        start = F.col("pane_end") - interval(size)
-        return panes.select(start.alias("window_start"), F.col("pane_end").alias("window_end"), *keys, "cnt")
-    return windows.totals(panes, keys)
+    """``counting`` on a table. No keys counts everything."""
+    return counting(keys, Windows(size, slide)).run(events)
 
 
 def window_sum_mean(
@@ -133,11 +154,10 @@ def window_sum_mean(
     ``cnt`` counts all events; ``total`` and ``mean`` leave out null values.
     """
     windows = Windows(size, slide)
-    panes = windows.panes(
-        events, keys, F.count("*").alias("cnt"), F.count(value).alias("known"), F.sum(value).alias("total")
-    )
+    partial = [F.count("*").alias("cnt"), F.count(value).alias("known"), F.sum(value).alias("total")]
     mean = F.try_divide(F.sum("total"), F.sum("known")).cast("double")
-    return windows.merge(panes, keys, F.sum("cnt").alias("cnt"), F.sum("total").alias("total"), mean.alias("mean"))
+    merged = [F.sum("cnt").alias("cnt"), F.sum("total").alias("total"), mean.alias("mean")]
+    return PanedQuery(windows, keys, lambda panes: windows.merge(panes, keys, *merged), partial).run(events)
 
 
 def window_statistic(
@@ -170,6 +190,5 @@ def window_statistic(
         tables = zip(event_counts, subject_counts, strict=True)
         return pd.DataFrame([statistic(pd.DataFrame({"events": times, "subjects": many})) for times, many in tables])
 
-    return frequencies.select(*group, apply("_table.events", "_table.subjects").alias("_result")).select(
-        *group, "_result.*"
-    )
+    applied = frequencies.withColumn("_result", apply("_table.events", "_table.subjects"))
+    return applied.select(*group, "_result.*")

@@ -14,14 +14,6 @@ class SharedPath:
         self.spark = spark
         self._location = str(location).rstrip("/")
 
-    @cached_property
-    def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
-
-    @cached_property
-    def _files(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
     def __str__(self) -> str:
         return self._location
 
@@ -39,7 +31,12 @@ class SharedPath:
 
     def child_names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)] if self.exists() else []
+        if not self.exists():
+            return []
+        # One string crosses into Python, rather than a handle for each of many thousand entries.
+        children = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = self._java("scala.Predef").genericWrapArray(children).mkString("\0")
+        return [child.rpartition("/")[2] for child in listing.split("\0") if child]
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -74,3 +71,14 @@ class SharedPath:
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+    @cached_property
+    def _path(self):
+        return self._java("org.apache.hadoop.fs.Path")(self._location)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

@@ -14,7 +14,8 @@ from eventlens.sources.tables import read_table
 
 def _numbered_sql(clicks: str, order: str, clock: str = "ts") -> str:
     return f"""(
-        SELECT *, {clock}::DATE AS day, row_number() OVER (PARTITION BY user_id, ad_id, {clock}::DATE ORDER BY {order}) AS n,
+        SELECT *, {clock}::DATE AS day,
+               row_number() OVER (PARTITION BY user_id, ad_id, {clock}::DATE ORDER BY {order}) AS n,
                CASE WHEN n <= 50 THEN 'accepted' WHEN n = 51 THEN 'warned' ELSE 'blocked' END AS status
         FROM {clicks})"""
 
@@ -86,7 +87,9 @@ AD_QUOTA_ARRIVAL_CLOCK_STREAM_SQL = f"""
 
 def ad_quota_handover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed's daily quotas, continued from the archive's counts."""
-    job = replay(jobs.quota_handover, spark, data_dir, "ad_click_lines", archive=_archive(spark, data_dir), lateness=None)
+    job = replay(
+        jobs.quota_handover, spark, data_dir, "ad_click_lines", archive=_archive(spark, data_dir), lateness=None
+    )
     return job.result("quotas")
 
 
@@ -103,7 +106,8 @@ AD_QUOTA_HANDOVER_STREAM_SQL = f"""
 def known_offender_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed's clicks per hour and province, split by whether the archive knows them as offenders."""
     archive = _archive(spark, data_dir)
-    return replay(jobs.known_offender_filter, spark, data_dir, "ad_click_lines", archive=archive, lateness=None).result("provinces")
+    job = replay(jobs.known_offender_filter, spark, data_dir, "ad_click_lines", archive=archive, lateness=None)
+    return job.result("provinces")
 
 
 KNOWN_OFFENDER_FILTER_STREAM_SQL = f"""

@@ -31,7 +31,8 @@ def _triples_sql(attempts: str) -> str:
 def _bursts_sql(attempts: str) -> str:
     return f"""
     WITH {_triples_sql(attempts)}
-    SELECT user_id, first_fail_ts, last_fail_ts, last_seq, '3 failed logins in a row' AS msg FROM triples WHERE is_burst"""
+    SELECT user_id, first_fail_ts, last_fail_ts, last_seq, '3 failed logins in a row' AS msg
+    FROM triples WHERE is_burst"""
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +159,8 @@ LOGIN_ATTACK_RINGS_SQL = f"""
         FROM (SELECT user_id, min(origin) AS origin FROM reached JOIN contacts USING (ip) GROUP BY user_id)
         JOIN contacts USING (user_id)),
     members AS (
-        SELECT user_id, ip, ring_id FROM contacts JOIN (SELECT ip, min(origin) AS ring_id FROM reached GROUP BY ip) USING (ip))
+        SELECT user_id, ip, ring_id
+        FROM contacts JOIN (SELECT ip, min(origin) AS ring_id FROM reached GROUP BY ip) USING (ip))
     SELECT DISTINCT user_id, ring_id, ring_users, ring_ips
     FROM members JOIN (SELECT ring_id, count(DISTINCT user_id) AS ring_users, count(DISTINCT ip) AS ring_ips
                        FROM members GROUP BY ring_id) USING (ring_id)

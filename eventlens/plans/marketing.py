@@ -11,7 +11,9 @@ from eventlens.sources.tables import read_table
 _POSSIBLE_SQL = "FROM marketing_events WHERE epoch_ms BETWEEN 0 AND 4102444799999"
 _TRACKED_SQL = f"({_POSSIBLE_SQL} AND user_id <> '00000000-0000-0000-0000-000000000000')"
 _WINDOWED_SQL = in_windows_sql(
-    f"(SELECT *, make_timestamp(epoch_ms * 1000) AS ts {_POSSIBLE_SQL} AND behavior IS DISTINCT FROM 'UNINSTALL')", 3600, 10
+    f"(SELECT *, make_timestamp(epoch_ms * 1000) AS ts {_POSSIBLE_SQL} AND behavior IS DISTINCT FROM 'UNINSTALL')",
+    3600,
+    10,
 )
 
 

@@ -29,8 +29,8 @@ def _timeouts_sql(events: str) -> str:
 
 def _milestones_sql(events: str) -> str:
     return f"""(
-        SELECT order_id, min(ts) FILTER (event_type = 'create') AS create_ts, min(ts) FILTER (event_type = 'pay') AS pay_ts,
-               create_ts + INTERVAL 15 MINUTE AS deadline
+        SELECT order_id, min(ts) FILTER (event_type = 'create') AS create_ts,
+               min(ts) FILTER (event_type = 'pay') AS pay_ts, create_ts + INTERVAL 15 MINUTE AS deadline
         FROM {events} WHERE event_type IN ('create', 'pay') GROUP BY order_id)"""
 
 

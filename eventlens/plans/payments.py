@@ -15,8 +15,10 @@ _RECEIPTS_SQL = complete_sql("receipt_events", "ts")
 _CLOSE_SQL = "p.tx_id = r.tx_id AND r.ts BETWEEN p.ts - INTERVAL 5 SECOND AND p.ts + INTERVAL 5 SECOND"
 _MATCH_COLUMNS_SQL = """
     coalesce(p.tx_id, r.tx_id) AS tx_id,
-    CASE WHEN r.seq IS NULL THEN 'unmatched_pay' WHEN p.seq IS NULL THEN 'unmatched_receipt' ELSE 'matched' END AS status,
-    p.seq AS pay_seq, p.order_id, p.event_type, p.ts AS pay_ts, r.seq AS receipt_seq, r.pay_channel, r.ts AS receipt_ts"""
+    CASE WHEN r.seq IS NULL THEN 'unmatched_pay' WHEN p.seq IS NULL THEN 'unmatched_receipt'
+         ELSE 'matched' END AS status,
+    p.seq AS pay_seq, p.order_id, p.event_type, p.ts AS pay_ts,
+    r.seq AS receipt_seq, r.pay_channel, r.ts AS receipt_ts"""
 
 
 def _one_to_one_sql(pays: str, receipts: str, in_time: str) -> str:
@@ -69,7 +71,9 @@ def reconciliation_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.reconcile(*_archives(spark, data_dir), tolerance=None).drop("event_type")
 
 
-RECONCILIATION_BY_ID_SQL = f"SELECT * EXCLUDE (event_type) FROM ({_one_to_one_sql(_PAYMENTS_SQL, _RECEIPTS_SQL, 'true')})"
+RECONCILIATION_BY_ID_SQL = f"""
+    SELECT * EXCLUDE (event_type) FROM ({_one_to_one_sql(_PAYMENTS_SQL, _RECEIPTS_SQL, "true")})
+"""
 
 
 def payment_receipt_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +120,8 @@ def pay_channel_receipt_summary(spark: SparkSession, data_dir: str) -> DataFrame
 PAY_CHANNEL_RECEIPT_SUMMARY_SQL = f"""
     SELECT ts::DATE AS day, pay_channel, count(*) AS receipts, count(*) FILTER (gap <= 5) AS timely,
            count(*) FILTER (gap > 5) AS delayed, count(*) FILTER (gap IS NULL) AS unexplained, max(gap) AS max_gap_s
-    FROM (SELECT *, (SELECT min(abs(date_sub('second', p.ts, r.ts))) FROM {_PAYMENTS_SQL} p WHERE p.tx_id = r.tx_id) AS gap
+    FROM (SELECT *, (SELECT min(abs(date_sub('second', p.ts, r.ts)))
+                     FROM {_PAYMENTS_SQL} p WHERE p.tx_id = r.tx_id) AS gap
           FROM {_RECEIPTS_SQL} r)
     GROUP BY 1, 2
 """

@@ -65,13 +65,15 @@ def visitor_bitmap_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.bitmap_visitors(_archive(spark, data_dir))
 
 
-VISITOR_BITMAP_JOB_SQL = f"SELECT {_HOUR_SQL}, count(DISTINCT {_position_sql()}) AS uv FROM {_FEED_VIEWS_SQL} GROUP BY 1"
-VISITOR_BITMAP_HISTORY_SQL = f"SELECT {_HOUR_SQL}, count(DISTINCT {_position_sql()}) AS uv FROM {_VISITS_SQL} GROUP BY 1"
+_BITS_SET_SQL = f"count(DISTINCT {_position_sql()}) AS uv"
+VISITOR_BITMAP_JOB_SQL = f"SELECT {_HOUR_SQL}, {_BITS_SET_SQL} FROM {_FEED_VIEWS_SQL} GROUP BY 1"
+VISITOR_BITMAP_HISTORY_SQL = f"SELECT {_HOUR_SQL}, {_BITS_SET_SQL} FROM {_VISITS_SQL} GROUP BY 1"
 
 
 def running_visitor_bitmap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour's bitmap visitor count after every view of the raw feed."""
-    return replay(jobs.running_bitmap_visitors, spark, data_dir, "behavior_lines", lateness=None).result("running_visitors")
+    job = replay(jobs.running_bitmap_visitors, spark, data_dir, "behavior_lines", lateness=None)
+    return job.result("running_visitors")
 
 
 RUNNING_VISITOR_BITMAP_STREAM_SQL = f"""

@@ -21,7 +21,8 @@ HOT_URLS_JOB_SQL = ranking_sql(in_windows_sql(well_formed_sql(REQUESTS), 600, 5)
 
 def hot_urls_allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ranking where a closed window takes late lines for sixty seconds and refuses later ones."""
-    return replay(jobs.hot_urls, spark, data_dir, "access_lines", delay="1 second", lateness="60 seconds").result("ranking")
+    job = replay(jobs.hot_urls, spark, data_dir, "access_lines", delay="1 second", lateness="60 seconds")
+    return job.result("ranking")
 
 
 _CLOCKED_SQL = f"""(
@@ -29,7 +30,9 @@ _CLOCKED_SQL = f"""(
     FROM {well_formed_sql(REQUESTS)})"""
 
 HOT_URLS_ALLOWED_LATENESS_SQL = ranking_sql(
-    f"(FROM {in_windows_sql(_CLOCKED_SQL, 600, 5)} WHERE clock IS NULL OR window_end + INTERVAL 60 SECOND > clock)", "url", 5
+    f"(FROM {in_windows_sql(_CLOCKED_SQL, 600, 5)} WHERE clock IS NULL OR window_end + INTERVAL 60 SECOND > clock)",
+    "url",
+    5,
 )
 
 

@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def session_builder(name: str = "eventlens") -> SparkSession.Builder:
-    """A builder with the library's preferred settings; the cluster supplies master and sizes."""
+    """A builder with the library's preferred settings; the cluster supplies master and sizes.
+
+    Iterations clean up their old checkpoints, and a job's generated code stays cached from one
+    micro-batch to the next. Results do not depend on any of this, so any other session works too.
+    """
     return (
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 

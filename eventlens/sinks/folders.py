@@ -6,9 +6,8 @@ Like a streaming checkpoint, this needs a file system with atomic renames and a
 """
 
 from collections.abc import Sequence
-from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
@@ -74,6 +73,12 @@ class BatchFolder:
         if write_once(rows.select(*self.schema.names), self.path / f"{BATCH}={batch_id}"):
             self._written_here.add(batch_id)
 
+    def discard_own(self, before: int) -> None:
+        """Remove the earlier batches that this very object wrote. Those of other runs stay."""
+        for batch_id in [batch_id for batch_id in self._written_here if batch_id < before]:
+            (self.path / f"{BATCH}={batch_id}").remove()
+            self._written_here.remove(batch_id)
+
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches written so far, in order."""
         ids = (int(name.partition("=")[2]) for name in self.path.child_names() if name.startswith(f"{BATCH}="))
@@ -102,69 +107,9 @@ class Carryover(BatchFolder):
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows``, and drop this run's own older versions except the one a replay would need."""
         super().write(rows, batch_id)
-        for outdated in sorted(self._written_here - {batch_id})[:-1]:
-            (self.path / f"{BATCH}={outdated}").remove()
-            self._written_here.remove(outdated)
+        for previous in self.batch_ids(before=batch_id)[-1:]:
+            self.discard_own(before=previous)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest rows, or those that were the latest when batch ``before`` began."""
         return self.read_batches(self.batch_ids(before)[-1:]).drop(BATCH)
-
-
-class UpsertTable:
-    """A keyed table on plain Parquet, in which the latest row of a key counts.
-
-    An upsert only appends its own rows, so its cost does not grow with the table. To keep reads short,
-    every ``snapshot_every`` upserts are folded into a snapshot.
-    """
-
-    def __init__(self, path: SharedPath, schema: StructType | str, keys: Sequence[str], snapshot_every: int = 100):
-        self.keys = keys
-        self._changes = BatchFolder(path / "changes", schema)
-        self._snapshots = Carryover(path / "snapshots", self._changes.schema)
-        self._snapshot_every = snapshot_every
-
-    @classmethod
-    def open(cls, spark: SparkSession, location: str, keys: Sequence[str]) -> Self:
-        """A table that a job has written, for reading it from elsewhere."""
-        schema = spark.read.parquet(f"{location}/changes").drop(BATCH).schema
-        return cls(SharedPath(spark, location), schema, keys)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
-        self._changes.write(rows, batch_id)
-        if len(self._parts(batch_id + 1)[1]) >= self._snapshot_every:
-            self._snapshots.write(self.read(before=batch_id + 1), batch_id)
-
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The upserts made so far, in order."""
-        return self._changes.batch_ids(before)
-
-    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
-        """The table now, or when batch ``before`` began. ``where`` selects keys and reaches the scan."""
-        snapshot, changes = self._parts(before)
-        rows = self._changes.read_batches(changes)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read_batches(snapshot))
-        if where is not None:
-            rows = rows.where(where)
-        return self.latest(rows) if len(snapshot) + len(changes) > 1 else rows.drop(BATCH)
-
-    def changes(self, batch_id: int) -> DataFrame:
-        """The rows of one upsert."""
-        return self._changes.read_batches([batch_id]).drop(BATCH)
-
-    def stream(self) -> DataFrame:
-        """The upserted rows with their ``batch``, as the source of a further streaming query."""
-        batch_id = F.regexp_extract("_metadata.file_path", rf"{BATCH}=(\d+)/[^/]*$", 1).cast("bigint")
-        return self._changes.stream().withColumn(BATCH, batch_id)
-
-    def latest(self, versions: DataFrame) -> DataFrame:
-        """Each key's row with the greatest ``batch``."""
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
-        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop(BATCH, "_age")
-
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the upserts since."""
-        snapshot = self._snapshots.batch_ids(before)[-1:]
-        return snapshot, [batch_id for batch_id in self.batch_ids(before) if not snapshot or batch_id > snapshot[0]]

@@ -4,39 +4,19 @@ Micro-batches must come in ``seq`` order; within one, the order of rows does not
 micro-batches contribute is carried as an aggregate, so where they were cut makes no difference.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import Duration, period_end
 from eventlens.operators.quota import Quota
 from eventlens.operators.timeline import Timeline
 from eventlens.operators.windows import tumble
-from eventlens.paths import SharedPath
 from eventlens.session import cached
-from eventlens.sinks.folders import Carryover, UpsertTable
+from eventlens.sinks.folders import Carryover
 from eventlens.streaming.job import BatchStep, Job
 from eventlens.streaming.watermarks import with_event_time
 
 
-class FeedClock:
-    """The greatest event time that a feed has shown, exact for each line rather than each micro-batch."""
-
-    def __init__(self, path: SharedPath):
-        self._latest = Carryover(path, "ts TIMESTAMP_NTZ")
-
-    def stamp(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Add ``clock``, the greatest ``ts`` of all lines with a smaller ``seq``; null on the feed's first."""
-        earlier = self._latest.read(before=batch_id)
-        self._latest.write(events.select("ts").unionByName(earlier).agg(F.max("ts").alias("ts")), batch_id)
-        # The carried time has no seq, so it sorts first.
-        timeline = Timeline.of(events, [], ["seq"]).over(events.unionByName(earlier, allowMissingColumns=True))
-        return timeline.running(clock=(F.max, F.col("ts")), inclusive=False).rows.where(F.isnotnull("seq"))
-
-    def reading(self) -> Column:
-        """The greatest ``ts`` stamped so far."""
-        return self._latest.read().scalar()
-
-
 def apply_quota(
     job: Job,
     name: str,
@@ -90,7 +70,7 @@ def count_distinct_so_far(
     firsts = tumble(with_event_time(events, lateness), [value], size, F.min("seq").alias("seq"))
     arrivals = events.select(period_end(F.col("ts"), size).alias("window_end"), "seq", F.lit(0).alias("_new"))
     both = arrivals.unionByName(firsts.select("window_end", "seq", F.lit(1).alias("_new")))
-    totals = UpsertTable(job.internal / f"{name}_totals", "window_end TIMESTAMP_NTZ, total BIGINT", ["window_end"])
+    totals = Carryover(job.internal / f"{name}_totals", "window_end TIMESTAMP_NTZ, _new BIGINT")
 
     def count(batch: DataFrame, batch_id: int) -> None:
         # An event is new if the state names its own seq; a first seq from an earlier micro-batch has no event here.
@@ -98,11 +78,10 @@ def count_distinct_so_far(
         with cached(per_seq.where("_stale = 0").drop("_stale")) as marked:
             if marked.count() == 0:
                 return
-            earlier = totals.read(before=batch_id).withColumnRenamed("total", "_new")
-            timeline = Timeline.of(marked, ["window_end"], ["seq"])
-            continued = timeline.over(marked.unionByName(earlier, allowMissingColumns=True))
-            with cached(continued.running(distinct=(F.sum, F.col("_new"))).rows.where(F.isnotnull("seq"))) as counted:
-                publish(counted.select("seq", "window_end", "distinct"), batch_id)
-                totals.write(counted.groupBy("window_end").agg(F.max("distinct").alias("total")), batch_id)
+            # A window's carried total has no seq, so it sorts first.
+            continued = marked.unionByName(totals.read(before=batch_id), allowMissingColumns=True)
+            counted = Timeline.of(continued, ["window_end"], ["seq"]).running(distinct=(F.sum, F.col("_new"))).rows
+            publish(counted.where(F.isnotnull("seq")).select("seq", "window_end", "distinct"), batch_id)
+            totals.write(continued.groupBy("window_end").agg(F.sum("_new").alias("_new")), batch_id)
 
     return job.each_batch(name, both, count, "update")

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from eventlens.functions.time import Duration, duration_text
 from eventlens.paths import SharedPath
 from eventlens.session import cached, default_settings, is_single_machine
-from eventlens.sinks.folders import BatchFolder, FileSinkFolder, UpsertTable, write_once
+from eventlens.sinks.folders import BatchFolder, FileSinkFolder, write_once
+from eventlens.sinks.upserts import UpsertTable
 from eventlens.sources.feeds import Feed
 from eventlens.sources.lines import LineSource, ParquetFiles, number_lines
 from eventlens.sources.tables import LINE_SCHEMA

@@ -5,7 +5,7 @@ Spark's state store holds each event under its own key until the watermark has p
 micro-batch is then a complete stretch of event time, to which the skew-safe batch operators apply.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -102,7 +102,7 @@ def apply_rule(
     return job.each_batch(name, released, settle, "append")
 
 
-def route(job: Job, schema: str, statuses: Mapping[str, Sequence[str]]) -> BatchStep:
+def route(job: Job, schema: str, **statuses: Sequence[str]) -> BatchStep:
     """Declare one result per entry of ``statuses``, and return a step that splits rows among them by ``status``."""
     folders = {name: job.folder(name, schema) for name in statuses}
 

@@ -1,66 +1,56 @@
 """Window results on a stream that every new event corrects, however many windows it lies in."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import Duration, as_timedelta, to_epoch
-from eventlens.operators.windows import Windows
-from eventlens.session import cached
-from eventlens.sinks.folders import UpsertTable
+from eventlens.operators.windows import PanedQuery, Windows
+from eventlens.sinks.upserts import UpsertTable, WorkingTable
 from eventlens.streaming.job import Job
 from eventlens.streaming.watermarks import with_event_time
 
-# A micro-batch that touches more stretches of time than this is a bulk load: all windows are redone.
+# A micro-batch that touches more stretches of time than this is a bulk load: all windows between are redone.
 _MOST_STRETCHES = 200
 
 
-def accept_late(events: DataFrame, windows: Windows, lateness: Duration | None) -> DataFrame:
-    """Accept an event until the last window that holds it has been over for ``lateness``."""
-    if lateness is None:
-        return events
-    return with_event_time(events, as_timedelta(lateness) + windows.size - windows.pane)
-
-
 def maintain_windows(
-    job: Job,
-    name: str,
-    panes: DataFrame,
-    pane_keys: Sequence[str],
-    windows: Windows,
-    from_panes: Callable[[DataFrame], DataFrame],
-    result: UpsertTable,
+    job: Job, events: DataFrame, query: PanedQuery, lateness: Duration | None, result: UpsertTable
 ) -> Job:
-    """Keep ``result`` equal to ``from_panes(all panes so far)``.
+    """Keep ``result`` equal to ``query`` over the events so far.
 
-    Spark's state store aggregates the stream to ``panes``, one row per pane and key rather than one per
+    Spark's state store aggregates the stream to panes, one row per pane and key rather than one per
     window and key. Changed panes are upserted into a working table, and the windows that hold them are
     computed again with batch operators. That allows what a streaming plan does not: ranking, and a
     second aggregation while the window is still open.
+
+    An event is accepted until the last window that holds it has been over for ``lateness``.
     """
-    stored = UpsertTable(job.internal / f"{name}_panes", panes.schema, ["pane_end", *pane_keys])
-    reach = windows.size - windows.pane
+    reach = query.windows.size - query.windows.pane
+    delay = None if lateness is None else as_timedelta(lateness) + reach
+    retention = None if lateness is None else delay + query.windows.size
+    panes = query.panes(with_event_time(events, delay))
+    stored = WorkingTable(job.internal / "panes", panes.schema, ["pane_end", *query.keys], retention)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         stored.write(batch, batch_id)
-        stretches = _stretches(stored.changes(batch_id), windows) if batch_id > 0 else None
-        if stretches is None:
-            result.write(from_panes(stored.read()), batch_id)
-        elif stretches:
+        if batch_id == 0:
+            result.write(query.finish(stored.read()), batch_id)
+        elif stretches := _stretches(stored.changes(batch_id), query.windows):
             nearby = stored.read(where=_within("pane_end", stretches, reach, reach))
-            result.write(from_panes(nearby).where(_within("window_end", stretches, timedelta(0), reach)), batch_id)
+            result.write(query.finish(nearby).where(_within("window_end", stretches, timedelta(0), reach)), batch_id)
 
-    return job.each_batch(name, panes, refresh, "update")
+    return job.each_batch("windows", panes, refresh, "update")
 
 
-def _stretches(panes: DataFrame, windows: Windows) -> list[tuple[datetime, datetime]] | None:
+def _stretches(panes: DataFrame, windows: Windows) -> list[tuple[datetime, datetime]]:
     """The first and last pane of each window length with changes, so that one stray old event redoes little."""
     ends = (F.min("pane_end").alias("first"), F.max("pane_end").alias("last"))
     per_length = panes.groupBy(to_epoch(F.col("pane_end"), windows.size)).agg(*ends).select("first", "last")
     found = per_length.orderBy("first").take(_MOST_STRETCHES + 1)
-    return found if len(found) <= _MOST_STRETCHES else None
+    return found if len(found) <= _MOST_STRETCHES else [panes.agg(*ends).first()]
 
 
 def _within(column: str, stretches: Sequence[tuple[datetime, datetime]], before: timedelta, after: timedelta) -> Column:

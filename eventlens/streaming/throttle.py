@@ -42,6 +42,7 @@ def throttle(incidents: DataFrame, key: str, pause: Duration) -> DataFrame:
         state.setTimeoutTimestamp((alert_us + pause_us) // 1000 + 1)
         yield pd.DataFrame({key: group[0], "alert_us": list(changed), "suppressed": list(changed.values())})
 
+    key_type = incidents.schema[key].dataType.simpleString()
     timed = incidents.select(key, "ts", "cnt", to_epoch(F.col("ts"), "1 microsecond").alias("time_us"))
     alerts = (
         with_event_time(timed, TICK, F.col("ts") + interval(TICK))
@@ -49,7 +50,7 @@ def throttle(incidents: DataFrame, key: str, pause: Duration) -> DataFrame:
         .groupBy(key)
         .applyInPandasWithState(
             step,
-            outputStructType=f"`{key}` {incidents.schema[key].dataType.simpleString()}, alert_us BIGINT, suppressed BIGINT",
+            outputStructType=f"`{key}` {key_type}, alert_us BIGINT, suppressed BIGINT",
             stateStructType="alert_us BIGINT, suppressed BIGINT",
             outputMode="update",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,

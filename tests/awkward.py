@@ -45,7 +45,9 @@ class _Maker(random.Random):
 
     def login(self) -> tuple:
         address = self.skewed("192.0.2.1", "192.0.2.2", "2001:db8::1", "", f"192.0.2.{self.randint(3, 250)}")
-        return self.skewed(7, *_IDS), address, self.skewed("fail", "fail", "fail", "fail", "success", "success", "FAIL", "")
+        return self.skewed(7, *_IDS), address, self.skewed(
+            "fail", "fail", "fail", "fail", "success", "success", "FAIL", ""
+        )
 
     def order(self) -> tuple:
         kind = self.choice(("create", "create", "pay", "pay", "modify", "Pay", ""))
@@ -65,7 +67,9 @@ class _Maker(random.Random):
 
     def access_line(self, ts: datetime) -> str:
         offset = "+0000" if self.random() < 0.9 else self.choice(("+0800", "-0001", "+1800", "+1801", "+0060", "0800"))
-        url = self.skewed("/", "/a", "/A", "/a?b=c,d", "/é", "/e\N{COMBINING ACUTE ACCENT}", "/～", "/\U0001f600", "/b", "/c")
+        url = self.skewed(
+            "/", "/a", "/A", "/a?b=c,d", "/é", "/e\N{COMBINING ACUTE ACCENT}", "/～", "/\U0001f600", "/b", "/c"
+        )
         address = self.skewed("192.0.2.1", "", *[f"192.0.2.{host}" for host in range(2, 9)])
         return f"{address} - - {ts:%d/%m/%Y:%H:%M:%S} {offset} GET {url}"
 

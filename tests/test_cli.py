@@ -18,7 +18,9 @@ def test_every_job_has_a_command():
 
 
 def test_a_job_runs_from_text_files_with_its_parameters(spark, tmp_path, capsys):
-    (tmp_path / "orders.csv").write_text(f"1,create,,{epoch(0)}\n2,create,,{epoch(0)}\n1,pay,a,{epoch(59)}\n2,pay,b,{epoch(60)}\n")
+    (tmp_path / "orders.csv").write_text(
+        f"1,create,,{epoch(0)}\n2,create,,{epoch(0)}\n1,pay,a,{epoch(59)}\n2,pay,b,{epoch(60)}\n"
+    )
     source, output = f"text:{tmp_path}/orders.csv", tmp_path / "out"
     options = ["--timeout", "1 minute", "--lateness", "none", "--mode", "finish", "--show"]
     main(["order-timeouts", "--source", source, "--output", str(output), *options])
@@ -28,7 +30,9 @@ def test_a_job_runs_from_text_files_with_its_parameters(spark, tmp_path, capsys)
 
 def test_batch_jobs_and_several_sources(spark, data_root, tmp_path, capsys):
     data = data_root / "sf0.001"
-    main(["publish-behaviors", "--behaviors", f"{data}/behavior_events.parquet", "--target", f"text:{tmp_path}/records"])
+    main(
+        ["publish-behaviors", "--behaviors", f"{data}/behavior_events.parquet", "--target", f"text:{tmp_path}/records"]
+    )
     assert "could not be written" in capsys.readouterr().out
     sources = [f"behavior_lines=text:{tmp_path}/records", f"login_lines={data}/login_lines.parquet"]
     main(["quarantine", "--output", f"{tmp_path}/out", "--sources", *sources])

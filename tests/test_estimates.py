@@ -32,7 +32,8 @@ def test_sliding_visitor_estimates(spark, data):
 
 def test_rollup_of_stored_sketches(spark, data):
     sql = f"""
-        SELECT coalesce(nullif(concat_ws('_', if(day IS NULL, NULL, 'day'), if(category_id IS NULL, NULL, 'category')), ''), 'all'),
+        SELECT CASE WHEN day IS NULL THEN if(category_id IS NULL, 'all', 'category')
+                    ELSE if(category_id IS NULL, 'day', 'day_category') END,
                day, category_id, count(*), count(DISTINCT user_id)
         FROM (SELECT *, ts::DATE AS day FROM {views_sql("behavior_events", "user_id", "category_id", "ts")})
         GROUP BY CUBE (day, category_id)"""
@@ -40,7 +41,8 @@ def test_rollup_of_stored_sketches(spark, data):
 
 
 def test_audience_overlap(spark, data):
-    sql = f"SELECT category_id, list(user_id) FROM {views_sql('behavior_events', 'user_id', 'category_id')} GROUP BY ALL"
+    views = views_sql("behavior_events", "user_id", "category_id")
+    sql = f"SELECT category_id, list(user_id) FROM {views} GROUP BY ALL"
     users = {category: set(ids) for category, ids in rows_of(run_sql(sql, data))}
     result = rows_of(traffic.approx_audience_overlap(spark, str(data)))
     assert [row[:2] for row in result] == [(a, b) for a in users for b in users if a < b]
@@ -52,7 +54,10 @@ def test_audience_overlap(spark, data):
 
 def test_sketches_stay_small_and_accurate_for_large_audiences(spark):
     views = spark.range(600_000).selectExpr(
-        "id % 400000 AS user_id", "int(id div 300000) AS category_id", "'pv' AS behavior", "TIMESTAMP_NTZ'2025-03-10' AS ts"
+        "id % 400000 AS user_id",
+        "int(id div 300000) AS category_id",
+        "'pv' AS behavior",
+        "TIMESTAMP_NTZ'2025-03-10' AS ts",
     )
     overlap = audiences.audience_overlap(views).first()
     assert (overlap.either_estimate, overlap.both_estimate) == pytest.approx((400_000, 200_000), rel=0.03)
@@ -64,7 +69,8 @@ def test_sketches_stay_small_and_accurate_for_large_audiences(spark):
 def test_heavy_urls(spark, data):
     sql = f"""
         SELECT window_end, url, count(*), (sum(count(*)) OVER (PARTITION BY window_end))::BIGINT
-        FROM (SELECT {window_end_sql(3600)} AS window_end, url FROM {well_formed_sql(REQUESTS)}) GROUP BY window_end, url"""
+        FROM (SELECT {window_end_sql(3600)} AS window_end, url FROM {well_formed_sql(REQUESTS)})
+        GROUP BY window_end, url"""
     exact = {row[:2]: row[2:] for row in rows_of(run_sql(sql, data))}
     reported = {row[:2]: row[2:] for row in rows_of(approx_heavy_urls(spark, str(data)))}
     assert {key for key, (count, total) in exact.items() if count >= 0.01 * total} <= set(reported)
@@ -88,7 +94,9 @@ def test_payment_delay_quantiles(spark, data):
     assert [row[:2] for row in result] == [(day, len(values)) for day, values in delays.items()]
     for day, n, *estimates in result:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            assert estimate in [delay for place, delay in enumerate(delays[day], 1) if abs(place - share * n) <= 0.005 * n + 1]
+            assert estimate in [
+                delay for place, delay in enumerate(delays[day], 1) if abs(place - share * n) <= 0.005 * n + 1
+            ]
 
 
 def test_returning_visitors(spark, data):

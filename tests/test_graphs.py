@@ -41,9 +41,13 @@ def effects_by_removing_each_state(journeys: list[tuple[list[str], bool]]) -> di
 
     def success(allowed: list) -> float:
         moves = np.array([[steps[source, target] / leaving[source] for target in allowed] for source in allowed])
-        return np.linalg.solve(np.eye(len(allowed)) - moves, [steps[state, True] / leaving[state] for state in allowed])[0]
+        return np.linalg.solve(
+            np.eye(len(allowed)) - moves, [steps[state, True] / leaving[state] for state in allowed]
+        )[0]
 
-    return {gone: float(1 - success([state for state in states if state != gone]) / success(states)) for gone in states[1:]}
+    return {
+        gone: float(1 - success([state for state in states if state != gone]) / success(states)) for gone in states[1:]
+    }
 
 
 def visits(spark, journeys):
@@ -53,7 +57,12 @@ def visits(spark, journeys):
 
 @pytest.mark.parametrize("dense_states", [10, 0], ids=["matrix", "distributed"])
 def test_removal_effects_equal_solving_the_chain_without_each_state(spark, dense_states):
-    journeys = [("aab", True), ("bca", False), ("d", False), *[("a", True), ("b", False), ("c", True), ("c", False)] * 30]
+    journeys = [
+        ("aab", True),
+        ("bca", False),
+        ("d", False),
+        *[("a", True), ("b", False), ("c", True), ("c", False)] * 30,
+    ]
     result = removal_effects(visits(spark, journeys), dense_states)
     assert_rows(result, effects_by_removing_each_state(journeys).items())
 

@@ -10,11 +10,13 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from eventlens.analytics.items import hot_items
 from eventlens.jobs import ads, ingest, items, logins, orders, payments, traffic, web
 from eventlens.operators.skew import SAMPLE_EVERY
 from eventlens.plans.catalog import PLANS
 from eventlens.sinks.keyvalue import KeyValueHash
-from eventlens.sources.feeds import ORDERS
+from eventlens.sinks.upserts import UpsertTable
+from eventlens.sources.feeds import BEHAVIORS, ORDERS
 from eventlens.sources.lines import ParquetFiles
 from eventlens.sources.tables import LINE_SCHEMA
 from tests.awkward import write_tables
@@ -57,14 +59,17 @@ def nearly_ordered_feeds() -> dict[str, list[tuple]]:
         return [(seq, MIDNIGHT, f"{make(seq)},{epoch(int(seq * step) + pick((0, 0, 1, 2)))}") for seq in range(count)]
 
     def order(seq: int) -> str:
-        return f"{pick((1, seq // 8, seq // 60, 900 + seq))},{pick(('create,', 'create,', 'pay,a', 'pay,b', 'modify,a'))}"
+        order_id = pick((1, seq // 8, seq // 60, 900 + seq))
+        return f"{order_id},{pick(('create,', 'create,', 'pay,a', 'pay,b', 'modify,a'))}"
 
     def in_clusters(feed: list[tuple], apart: int) -> list[tuple]:
         parts = [(seq, received_at, *line.rsplit(",", 1)) for seq, received_at, line in feed]
         return [(seq, received_at, f"{head},{int(ts) + seq // 35 * apart}") for seq, received_at, head, ts in parts]
 
     return {
-        "login_lines": in_clusters(lines(lambda _: f"{pick((1, 1, 2))},,{pick(('fail',) * 6 + ('success',))}", 0.2), 143),
+        "login_lines": in_clusters(
+            lines(lambda _: f"{pick((1, 1, 2))},,{pick(('fail',) * 6 + ('success',))}", 0.2), 143
+        ),
         "order_lines": in_clusters(lines(order, 1), 410),
         "receipt_lines": in_clusters(lines(lambda _: f"{pick(('a', 'b', 'c', 'd', 'e', ''))},card", 1), 410),
         "behavior_lines": lines(lambda _: f"{pick(range(25))},{pick(range(6))},1,{pick(('pv', 'pv', 'buy'))}", 100),
@@ -134,10 +139,14 @@ def test_lifecycle_outcomes_appear_once_as_soon_as_they_are_certain(spark, inbox
     def outcomes_after(*lines):
         inbox.deliver(*[f"{order},{kind},,{epoch(seconds)}" for order, kind, seconds in lines])
         job = orders.order_lifecycle(spark, inbox.source, str(output), lateness="1 second").catch_up()
-        return [sorted(map(tuple, job.result(name).select("order_id", "status").collect())) for name in ("paid", "alerts")]
+        return [
+            sorted(map(tuple, job.result(name).select("order_id", "status").collect())) for name in ("paid", "alerts")
+        ]
 
     created = [(order, "create", 0) for order in (1, 2, 3)]
-    assert outcomes_after(*created, (4, "pay", 0), (5, "pay", 0), (1, "pay", 5), (9, "modify", 6)) == [[(1, "paid")], []]
+    assert outcomes_after(
+        *created, (4, "pay", 0), (5, "pay", 0), (1, "pay", 5), (9, "modify", 6)
+    ) == [[(1, "paid")], []]
     paid = [(1, "paid"), (4, "pay_before_create")]
     repeats = [(1, "pay", 200), (1, "create", 200)]
     assert outcomes_after(*repeats, (4, "create", 300), (9, "modify", 301)) == [paid, [(5, "pay_without_create")]]
@@ -206,13 +215,13 @@ def test_counts_are_published_while_the_hour_is_open_and_state_is_freed_after_it
 
         def visitors_after(*views):
             inbox.deliver(*[f"{user},1,1,pv,{epoch(seconds)}" for user, seconds in views])
-            queries["visitors"].processAllAvailable()
+            queries["windows"].processAllAvailable()
             return job.result("visitors")
 
         assert_rows(visitors_after((1, 0), (2, 1), (1, 2)), [(at(3600), 2)])
         assert_rows(visitors_after((3, 3), (1, 3700)), [(at(3600), 3), (at(7200), 1)])
         assert_rows(visitors_after((4, 4)), [(at(3600), 3), (at(7200), 1)])
-        state = [batch.stateOperators[0] for batch in queries["visitors"].recentProgress if batch.stateOperators][-1]
+        state = [batch.stateOperators[0] for batch in queries["windows"].recentProgress if batch.stateOperators][-1]
         assert state.numRowsTotal == 1
         assert "rocksdbSstFileSize" in state.customMetrics
     assert not any(query.isActive for query in queries.values())
@@ -237,7 +246,9 @@ def test_a_forgotten_day_grants_no_second_quota(spark, inbox, output):
 
 def test_a_delivery_that_is_sent_again_is_not_merged_twice(spark, inbox, output):
     archive = frame(spark, [(1, 1, 5, 1, "pv", at(50)), (2, 1, 6, 1, "pv", at(1))], "behavior_events")
-    delivery = arrow_table([(10, MIDNIGHT, f"1,5,1,pv,{epoch(9)}"), (11, MIDNIGHT, f"1,7,1,pv,{epoch(9)}")], LINE_SCHEMA)
+    delivery = arrow_table(
+        [(10, MIDNIGHT, f"1,5,1,pv,{epoch(9)}"), (11, MIDNIGHT, f"1,7,1,pv,{epoch(9)}")], LINE_SCHEMA
+    )
     inbox.deliver_table(delivery)
     items.merge_daily_views(spark, inbox.source, str(output), archive).catch_up()
 
@@ -263,7 +274,11 @@ def test_strict_ingestion_stops_at_a_malformed_line(spark, inbox, output):
 def test_a_folder_cannot_be_resumed_with_another_job_or_other_windows(spark, inbox, output):
     items.hot_items(spark, inbox.source, str(output), size="1 hour", lateness="1 minute")
     items.hot_items(spark, inbox.source, str(output), size="60 minutes", lateness="2 minutes")
-    for build, parameters in ((items.hot_items, {"n": 4}), (items.hot_items, {"lateness": None}), (traffic.page_views, {})):
+    for build, parameters in (
+        (items.hot_items, {"n": 4}),
+        (items.hot_items, {"lateness": None}),
+        (traffic.page_views, {}),
+    ):
         with pytest.raises(ValueError, match="use a new folder"):
             build(spark, inbox.source, str(output), **parameters)
 
@@ -290,3 +305,25 @@ def test_the_latest_counts_are_forwarded_to_a_key_value_store(spark, inbox, outp
     job.forward("visitors", "store", KeyValueHash(FolderClient, "uv", "window_end", "uv").write).catch_up()
     stored = {path.name: path.read_text() for path in tmp_path.glob("uv *")}
     assert stored == {"uv 2025-03-10 01": "3", "uv 2025-03-10 02": "1"}
+
+
+def test_a_long_running_ranking_stays_right_while_its_working_table_stays_small(spark, inbox, output, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "snapshot_every", 2)
+    pick = random.Random(5).randrange
+    for newest in range(100, 900, 100):
+        # The oldest views lie in the last pane that is still accepted.
+        inbox.deliver(*[f"1,{pick(4)},1,pv,{epoch(newest - age)}" for age in range(0, 151, 5)])
+    shape = {"size": "30 seconds", "slide": "10 seconds"}
+    source = ParquetFiles(str(inbox.folder), files_per_batch=1)
+    job = items.hot_items(spark, source, str(output), lateness="30 seconds", **shape).catch_up()
+
+    assert_rows(job.result("ranking"), hot_items(BEHAVIORS.events(spark.read.parquet(str(inbox.folder))), **shape))
+    kept = spark.read.option("recursiveFileLookup", True).parquet(str(output / "internal" / "panes"))
+    assert kept.selectExpr("min(pane_end)").first()[0] > at(300)
+
+
+def test_a_bulk_delivery_over_many_windows_corrects_them_all(spark, inbox, output):
+    for hours in ([7], range(250)):
+        inbox.deliver(*[f"1,5,1,pv,{epoch(hour * 3600)}" for hour in hours])
+        job = items.hot_items(spark, inbox.source, str(output), slide="1 hour", lateness=None).catch_up()
+    assert_rows(job.result("ranking"), [(at(hour * 3600 + 3600), 1, 5, 1 + (hour == 7)) for hour in range(250)])

@@ -28,9 +28,8 @@ def log(*events):
     return [(seq, key, at(time)) for seq, (key, time) in enumerate(events)]
 
 
-LOGS = st.lists(st.tuples(st.sampled_from(["a", "a", "b", "c", None]), st.integers(0, 60)), min_size=15, max_size=50).map(
-    lambda events: log(*events)
-)
+KEYS = st.sampled_from(["a", "a", "b", "c", None])
+LOGS = st.lists(st.tuples(KEYS, st.integers(0, 60)), min_size=15, max_size=50).map(lambda events: log(*events))
 
 
 def same_key(one, other) -> bool:
@@ -43,10 +42,14 @@ def close_pairs(left, right, tolerance=FIVE_SECONDS):
 
 @pytest.mark.usefixtures("whole_or_split_keys")
 @given(LOGS, LOGS, st.sampled_from([FIVE_SECONDS, None]))
-@example(log(("a", 5), ("b", 5), ("c", 5), ("d", 0), ("d", 1)), log(("a", 0), ("b", 10), ("c", 11), ("d", 2)), FIVE_SECONDS)
+@example(
+    log(("a", 5), ("b", 5), ("c", 5), ("d", 0), ("d", 1)), log(("a", 0), ("b", 10), ("c", 11), ("d", 2)), FIVE_SECONDS
+)
 def test_one_to_one_matching_equals_keeping_one_event_waiting(spark, left, right, tolerance):
     expected, waiting = [], {}
-    for ts, side, seq, key in sorted((ts, side, seq, key) for side, rows in enumerate((left, right)) for seq, key, ts in rows):
+    for ts, side, seq, key in sorted(
+        (ts, side, seq, key) for side, rows in enumerate((left, right)) for seq, key, ts in rows
+    ):
         since, waiting_side, row = waiting.pop(key, (None, side, None))
         if key is None or waiting_side == side or (tolerance is not None and ts - since > tolerance):
             expected.append(row := [None, None])
@@ -72,7 +75,9 @@ def test_the_nearest_counterpart_is_the_earlier_one_on_a_tie(spark, left, right)
         times = [other[2] for other in others if same_key(event, other)]
         return min(times, key=lambda ts: (abs(ts - event[2]), ts), default=None)
 
-    expected = [(False, row[0], nearest(row, right)) for row in left] + [(True, row[0], nearest(row, left)) for row in right]
+    expected = [
+        (False, row[0], nearest(row, right)) for row in left
+    ] + [(True, row[0], nearest(row, left)) for row in right]
     merged = tagged_union(frame(spark, left, SCHEMA), frame(spark, right, SCHEMA), ["key"])
     assert_rows(nearest_counterpart(merged, ["key"]).select("is_right", "seq", "nearest_ts"), expected)
 
@@ -81,7 +86,9 @@ def test_the_nearest_counterpart_is_the_earlier_one_on_a_tie(spark, left, right)
 @given(LOGS, LOGS)
 def test_as_of_takes_the_latest_recent_event(spark, events, history):
     def latest(event):
-        recent = [(row[2], row[0]) for row in history if same_key(event, row) and row[2] <= event[2] < row[2] + FIVE_SECONDS]
+        recent = [
+            (row[2], row[0]) for row in history if same_key(event, row) and row[2] <= event[2] < row[2] + FIVE_SECONDS
+        ]
         return max(recent)[1] if recent else None
 
     result = as_of(frame(spark, events, SCHEMA), frame(spark, history, SCHEMA), ["key"], FIVE_SECONDS)

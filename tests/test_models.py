@@ -74,14 +74,18 @@ def test_without_both_outcomes_to_learn_from_everyone_gets_the_base_rate(spark):
 
 def test_recommendations_beat_suggesting_the_most_popular_items(behaviors):
     seen, later = defaultdict(set), set()
-    for row in behaviors.dropna(subset=["user_id", "item_id", "ts"]).where(F.col("behavior").isin(*ALL_BEHAVIORS)).collect():
+    for row in behaviors.dropna(subset=["user_id", "item_id", "ts"]).where(
+        F.col("behavior").isin(*ALL_BEHAVIORS)
+    ).collect():
         if row.ts < datetime.fromisoformat(CUTOFF):
             seen[row.user_id].add(row.item_id)
         else:
             later.add((row.user_id, row.item_id))
     users = Counter(item for own in seen.values() for item in own)
     popular = sorted(users, key=lambda item: (-users[item], item))
-    baseline = {(user, item) for user, own in seen.items() for item in [item for item in popular if item not in own][:10]}
+    baseline = {
+        (user, item) for user, own in seen.items() for item in [item for item in popular if item not in own][:10]
+    }
 
     suggested = {(row.user_id, row.item_id) for row in recommend_items(behaviors, CUTOFF).collect()}
     assert Counter(user for user, _ in suggested) == Counter(user for user, _ in baseline)
@@ -98,7 +102,9 @@ def test_recommendations_equal_scoring_every_item_for_every_shopper(spark, whole
 
     def score(user: int, item: int) -> float:
         alike = [other for other in category if category[other] == category[item]]
-        return users[item] * (len(seen[user].intersection(alike)) / sum(users[other] for other in alike) + 10 / len(rows))
+        return users[item] * (
+            len(seen[user].intersection(alike)) / sum(users[other] for other in alike) + 10 / len(rows)
+        )
 
     expected = [
         (user, rank, item, score(user, item))
@@ -111,7 +117,9 @@ def test_recommendations_equal_scoring_every_item_for_every_shopper(spark, whole
 def test_segments_explain_most_of_the_spread(behaviors, data):
     result = visitor_segments(behaviors)
     shares = ", ".join(f"avg((behavior = '{code}')::INT) AS {code}_share" for code in ("cart", "fav", "buy"))
-    truth = f"SELECT user_id, {shares} FROM behavior_events WHERE user_id IS NOT NULL AND behavior IN {ALL_BEHAVIORS} GROUP BY 1"
+    truth = f"""
+        SELECT user_id, {shares} FROM behavior_events
+        WHERE user_id IS NOT NULL AND behavior IN {ALL_BEHAVIORS} GROUP BY user_id"""
     assert_matches_sql(result.drop("segment"), truth, data)
     points = result.toPandas().drop(columns="user_id").set_index("segment")
     within = ((points - points.groupby("segment").transform("mean")) ** 2).values.sum()
@@ -129,7 +137,8 @@ def test_the_forecast_beats_repeating_the_day_before(behaviors, data):
     truth = f"""
         SELECT category_id, start + INTERVAL 1 HOUR AS window_end, count(*) FILTER (hour = start) AS actual,
                count(*) FILTER (hour = start - INTERVAL 1 DAY) AS day_before
-        FROM (SELECT category_id, date_trunc('hour', ts) AS hour, TIMESTAMP '{CUTOFF}' + to_hours(unnest(range(24))) AS start
+        FROM (SELECT category_id, date_trunc('hour', ts) AS hour,
+                     TIMESTAMP '{CUTOFF}' + to_hours(unnest(range(24))) AS start
               FROM behavior_events WHERE behavior = 'pv' AND category_id IS NOT NULL)
         GROUP BY category_id, start HAVING min(hour) < '{CUTOFF}'"""
     assert_matches_sql(result.drop("forecast"), truth, data)
@@ -145,8 +154,14 @@ def test_logins_that_depart_from_an_accounts_habits_score_highest(spark, whole_o
     home, elsewhere, day = "192.0.2.1", "198.51.100.9", 86_400
     habit = [(seq, 1, home, "success", at(seq * day + 9 * 3600)) for seq in range(30)]
     guesses = [(seq, 1, elsewhere, "fail", at(30 * day + seq)) for seq in range(30, 50)]
-    others = [(50, 1, elsewhere, "success", at(30 * day + 60)), (51, 2, None, None, at(0)), (52, None, home, "fail", at(0))]
-    scores = {row.seq: row for row in login_anomaly_scores(frame(spark, habit + guesses + others, "login_events")).collect()}
+    others = [
+        (50, 1, elsewhere, "success", at(30 * day + 60)),
+        (51, 2, None, None, at(0)),
+        (52, None, home, "fail", at(0)),
+    ]
+    scores = {
+        row.seq: row for row in login_anomaly_scores(frame(spark, habit + guesses + others, "login_events")).collect()
+    }
     assert set(scores) == set(range(52))
     assert all(scores[seq].score == pytest.approx(0) for seq in (*range(30), 51))
     assert min(scores[30].address_surprise, scores[30].hour_surprise, scores[30].failure_surprise) > 3

@@ -12,22 +12,30 @@ pytestmark = pytest.mark.usefixtures("whole_or_split_keys")
 
 
 def clicks(spark, *events):
-    return frame(spark, [(seq, user, ad, "north", "port", at(time)) for seq, (user, ad, time) in enumerate(events)], "ad_clicks")
+    return frame(
+        spark, [(seq, user, ad, "north", "port", at(time)) for seq, (user, ad, time) in enumerate(events)], "ad_clicks"
+    )
 
 
 def attempts(spark, **per_user):
     """Logins from lists of seconds, in which a negative number stands for a success."""
     events = [(int(user[1:]), time) for user, times in per_user.items() for time in times]
-    rows = [(seq, user, None, "success" if time < 0 else "fail", at(abs(time))) for seq, (user, time) in enumerate(events)]
+    rows = [
+        (seq, user, None, "success" if time < 0 else "fail", at(abs(time))) for seq, (user, time) in enumerate(events)
+    ]
     return frame(spark, rows, "login_events")
 
 
 def order_events(spark, *events):
-    return frame(spark, [(seq, order, kind, None, at(time)) for seq, (order, kind, time) in enumerate(events)], "order_events")
+    return frame(
+        spark, [(seq, order, kind, None, at(time)) for seq, (order, kind, time) in enumerate(events)], "order_events"
+    )
 
 
 def test_only_the_click_after_the_limit_warns(spark):
-    rows = clicks(spark, *[(count, 1, time) for count in (50, 51, 52) for time in range(count)], (52, 2, 60), (52, 1, 86_400))
+    rows = clicks(
+        spark, *[(count, 1, time) for count in (50, 51, 52) for time in range(count)], (52, 2, 60), (52, 1, 86_400)
+    )
     assert_rows(ads.click_blacklist(rows).drop("msg"), [(51, 1, at(50)), (52, 1, at(50))])
     assert_rows(ads.quota_status(rows).groupBy("status").count(), [("accepted", 152), ("warned", 2), ("blocked", 1)])
 
@@ -39,7 +47,9 @@ def test_a_limit_beyond_sparks_ranking_shortcut_accepts_the_same_clicks(spark):
 
 
 def test_each_status_is_routed_to_its_own_folder(spark, tmp_path):
-    route_clicks(clicks(spark, *[(1, 1, day * 86_400) for day in range(6)]), str(tmp_path / "out"), limit=2, period=None)
+    route_clicks(
+        clicks(spark, *[(1, 1, day * 86_400) for day in range(6)]), str(tmp_path / "out"), limit=2, period=None
+    )
     assert_rows(spark.read.parquet(str(tmp_path / "out" / "status=accepted")).select("n"), [(1,), (2,)])
     assert_rows(spark.read.parquet(str(tmp_path / "out" / "status=warned")).select("n"), [(3,)])
 
@@ -57,7 +67,11 @@ def test_bursts_form_one_episode_only_if_they_share_an_event(spark):
 
 
 def test_the_caller_supplies_a_patterns_stages(spark):
-    rows = frame(spark, [("k", at(seq), seq, value) for seq, value in enumerate([1, 9, 1, None, 9, 2, 8])], "key STRING, ts TIMESTAMP_NTZ, seq INT, value INT")
+    rows = frame(
+        spark,
+        [("k", at(seq), seq, value) for seq, value in enumerate([1, 9, 1, None, 9, 2, 8])],
+        "key STRING, ts TIMESTAMP_NTZ, seq INT, value INT",
+    )
     runs = consecutive(rows, ["key"], {"low": F.col("value") < 5, "high": F.col("value") > 5})
     assert_rows(runs.select("key", "low.value", "high.seq"), [("k", 1, 1), ("k", 2, 6)])
 

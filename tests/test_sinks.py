@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from eventlens.paths import SharedPath
 from eventlens.session import scratch_path, shared_folder
 from eventlens.sinks.console import write_console
-from eventlens.sinks.folders import BatchFolder, Carryover, UpsertTable, store
+from eventlens.sinks.folders import BatchFolder, Carryover, store
+from eventlens.sinks.upserts import UpsertTable
 from tests.helpers import Inbox, assert_rows, frame
 
 SCHEMA = "key STRING, value BIGINT"
@@ -29,12 +30,18 @@ def test_a_replayed_batch_changes_nothing(spark, path):
 def test_a_failed_write_leaves_nothing_behind(spark, path):
     folder = BatchFolder(path, SCHEMA)
     with pytest.raises(Exception, match="disk on fire"):
-        folder.write(spark.range(4, numPartitions=1).selectExpr("'a' AS key", "if(id < 3, id, raise_error('disk on fire')) AS value"), 0)
+        folder.write(
+            spark.range(4, numPartitions=1).selectExpr(
+                "'a' AS key", "if(id < 3, id, raise_error('disk on fire')) AS value"
+            ),
+            0,
+        )
     assert path.child_names() == []
 
 
 def test_an_upsert_table_keeps_each_keys_latest_row_across_snapshots(spark, path):
-    table, expected, history = UpsertTable(path, SCHEMA, ["key"], snapshot_every=3), {}, []
+    table, expected, history = UpsertTable(path, SCHEMA, ["key"]), {}, []
+    table.snapshot_every = 3
     for batch_id in range(8):
         changes = {f"k{batch_id}": batch_id, ("a", "b", None)[batch_id % 3]: batch_id}
         table.write(frame(spark, changes.items(), SCHEMA), batch_id)
@@ -74,7 +81,8 @@ def test_the_console_labels_tables_and_streams(spark, tmp_path, capsys):
 
 
 def test_scratch_paths_lie_in_the_shared_folder_which_a_cluster_must_name(spark):
-    assert scratch_path(spark, "x").startswith(shared_folder(spark)) and scratch_path(spark, "x") != scratch_path(spark, "x")
+    assert scratch_path(spark, "x").startswith(shared_folder(spark))
+    assert scratch_path(spark, "x") != scratch_path(spark, "x")
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

@@ -71,7 +71,10 @@ def views(spark, *item_ids):
 @pytest.mark.parametrize(
     ("address", "source"),
     [
-        ("kafka://one:9092,two:9092/views?startingOffsets=earliest", KafkaTopic("one:9092,two:9092", "views", extra_options={"startingOffsets": "earliest"})),
+        (
+            "kafka://one:9092,two:9092/views?startingOffsets=earliest",
+            KafkaTopic("one:9092,two:9092", "views", extra_options={"startingOffsets": "earliest"}),
+        ),
         ("socket://localhost:7777", Socket("localhost", 7777)),
         ("text:hdfs://cluster/feeds", TextFiles("hdfs://cluster/feeds")),
         ("hdfs://cluster/feeds", ParquetFiles("hdfs://cluster/feeds")),
@@ -110,9 +113,13 @@ def test_a_single_file_can_be_streamed_without_its_neighbours(spark, tmp_path):
 
 def test_socket_lines_keep_the_order_of_the_connection(spark):
     unconnected = Socket("localhost", 7777).stream(spark)
-    received = spark.range(5, numPartitions=1).selectExpr("string(9 - id) AS value", "TIMESTAMP'2025-03-10' AS timestamp")
+    received = spark.range(5, numPartitions=1).selectExpr(
+        "string(9 - id) AS value", "TIMESTAMP'2025-03-10' AS timestamp"
+    )
     assert unconnected.isStreaming and unconnected.dtypes == Socket.arrivals(received).dtypes
-    assert_rows(number_lines(Socket.arrivals(received), after=10), [(11 + nth, at(0), str(9 - nth)) for nth in range(5)])
+    assert_rows(
+        number_lines(Socket.arrivals(received), after=10), [(11 + nth, at(0), str(9 - nth)) for nth in range(5)]
+    )
 
 
 def test_publishing_to_a_text_folder_reports_what_could_not_be_written(spark, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.analytics import items, traffic
 from eventlens.operators.distinct import sliding_distinct
-from eventlens.operators.ranking import top_n_per_window
+from eventlens.operators.ranking import most_frequent
 from eventlens.operators.windows import Windows, window_count, window_statistic, window_sum_mean
 from tests.helpers import EPOCH, assert_rows, at, frame
 
@@ -49,13 +49,12 @@ def test_counts_equal_those_of_sparks_own_windows(spark, events, shape):
 @given(EVENTS, SHAPES, st.integers(1, 3))
 def test_pruned_ranking_equals_ranking_every_window(spark, events, shape, n):
     windows = Windows(*[timedelta(seconds=seconds) for seconds in shape])
-    spans = windows.spans(windows.pane_counts(table(spark, events), ["key"]))
     expected = [
         (second(start + shape[0]), rank, key, counts[key])
         for start, counts in keys_per_window(events, *shape).items()
         for rank, key in enumerate(sorted(counts, key=lambda key: (-counts[key], key))[:n], 1)
     ]
-    assert_rows(top_n_per_window(spans, "key", windows, n), expected)
+    assert_rows(most_frequent("key", windows, n).run(table(spark, events)), expected)
 
 
 @given(EVENTS, SHAPES)
@@ -91,13 +90,21 @@ def test_a_callers_statistic_sees_each_groups_frequency_table(spark):
         return {"text": str(frequencies.values.tolist())}
 
     big = 2**53 + 1
-    rows = frame(spark, [(big, subject, at(0)) for subject in "aabbc"] + [(None, "a", at(0))], "key BIGINT, subject STRING, ts TIMESTAMP_NTZ")
+    rows = frame(
+        spark,
+        [(big, subject, at(0)) for subject in "aabbc"] + [(None, "a", at(0))],
+        "key BIGINT, subject STRING, ts TIMESTAMP_NTZ",
+    )
     result = window_statistic(rows, ["key"], "subject", "1 hour", describe, "text STRING")
     assert_rows(result, [(at(3600), big, "[[1, 1], [2, 2]]"), (at(3600), None, "[[1, 1]]")])
 
 
 def test_a_leaderboard_lists_its_places_in_rank_order(spark):
-    ranking = frame(spark, [(at(300), rank, 100 + rank, 20 - rank) for rank in (10, 2, 1)], "window_end TIMESTAMP_NTZ, rank BIGINT, item_id BIGINT, cnt BIGINT")
+    ranking = frame(
+        spark,
+        [(at(300), rank, 100 + rank, 20 - rank) for rank in (10, 2, 1)],
+        "window_end TIMESTAMP_NTZ, rank BIGINT, item_id BIGINT, cnt BIGINT",
+    )
     assert items.leaderboards(ranking).first().report.split("\n") == [
         "window end: 2025-03-10 00:05:00.0",
         "top1: item=101 views=19",
