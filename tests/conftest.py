@@ -1,5 +1,13 @@
+"""Shared fixtures, and the ``background`` mark.
+
+Small Spark queries mostly wait, so tests with that mark run in threads from the start of the session and
+only report at their turn. Each gets a Spark session of its own, and may take its parameters, ``spark``,
+``tmp_path`` and the data folders below.
+"""
+
+import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import hypothesis
@@ -22,6 +30,8 @@ hypothesis.settings.register_profile(
 )
 hypothesis.settings.load_profile("spark")
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -30,8 +40,6 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        # Thousands of tiny queries run faster without the optimizing compiler competing for the cores.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -55,27 +63,6 @@ def empty_data(spark, tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in SCHEMAS})
 
 
-@pytest.fixture(scope="session")
-def concurrently(spark):
-    """Run ``work(session, **parameters)`` for all selected cases of a test at once, and give this case's result.
-
-    Small Spark queries mostly wait, so this shortens the tests that go through every plan or job several
-    times over. Each case gets a session of its own.
-    """
-    started = {}
-
-    def result_of(request, work):
-        if request.node.nodeid not in started:
-            for case in request.session.items:
-                if case.function is request.function:
-                    started[case.nodeid] = pool.submit(work, spark.newSession(), **case.callspec.params)
-        return started[request.node.nodeid].result()
-
-    pool = ThreadPoolExecutor(max_workers=min(6, os.cpu_count()))
-    yield result_of
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.fixture
 def split_keys(spark):
     """Sample every row, so that even a test's few rows make heavy keys that are cut into pieces."""
@@ -87,3 +74,33 @@ def split_keys(spark):
 def whole_or_split_keys(request):
     if request.param == "split keys":
         request.getfixturevalue("split_keys")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_tests(request, spark, tmp_path_factory):
+    def argument(test: pytest.Function, name: str):
+        if name == "spark":
+            return spark.newSession()
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("background")
+        parameters = test.callspec.params if hasattr(test, "callspec") else {}
+        return parameters[name] if name in parameters else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(max_workers=max(os.cpu_count() // 2, 1))
+    for test in request.session.items:
+        if test.get_closest_marker("background"):
+            arguments = {name: argument(test, name) for name in inspect.signature(test.function).parameters}
+            test.stash[_OUTCOME] = pool.submit(test.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda test: test.get_closest_marker("background") is not None)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

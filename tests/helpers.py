@@ -106,6 +106,10 @@ def _close(got, want) -> bool:
     return got == want
 
 
+def physical_plan(query: DataFrame) -> str:
+    return query._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
     """Run DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -77,6 +77,7 @@ def nearly_ordered_feeds() -> dict[str, list[tuple]]:
     }
 
 
+@pytest.mark.background
 @pytest.mark.parametrize(
     "name",
     [
@@ -94,27 +95,24 @@ def nearly_ordered_feeds() -> dict[str, list[tuple]]:
         "visitor_sessions_stream",
     ],
 )
-def test_disorder_within_the_lateness_limit_loses_nothing(name, request, concurrently, tmp_path):
+def test_disorder_within_the_lateness_limit_loses_nothing(spark, name, tmp_path):
     feeds = nearly_ordered_feeds()
+    spark.conf.set(SAMPLE_EVERY, "1")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    case, output = CASES[name], tmp_path / "output"
+    inboxes = [Inbox(tmp_path / table) for table in case.tables]
+    sources = [ParquetFiles(str(inbox.folder), files_per_batch=1) for inbox in inboxes]
+    for deliveries in ((0, 1), (2, 3)):
+        # A second feed comes in smaller files, so it falls behind the first.
+        for table, inbox, length in zip(case.tables, inboxes, (62, 50)):
+            for nth in deliveries:
+                rows = feeds[table][nth * length : None if nth == 3 else (nth + 1) * length]
+                inbox.deliver_table(arrow_table(rows, LINE_SCHEMA))
+        lose_last_commits(output)
+        job = case.build(spark, *sources, str(output), lateness="3 seconds").catch_up()
+    early = job.result(*case.results).count()
+    result = job.finish().result(*case.results)
 
-    def run(spark, name):
-        spark.conf.set(SAMPLE_EVERY, "1")
-        spark.conf.set("spark.sql.shuffle.partitions", "2")
-        case, output = CASES[name], tmp_path / name / "output"
-        inboxes = [Inbox(tmp_path / name / table) for table in case.tables]
-        sources = [ParquetFiles(str(inbox.folder), files_per_batch=1) for inbox in inboxes]
-        for deliveries in ((0, 1), (2, 3)):
-            # A second feed comes in smaller files, so it falls behind the first.
-            for table, inbox, length in zip(case.tables, inboxes, (62, 50)):
-                for nth in deliveries:
-                    rows = feeds[table][nth * length : None if nth == 3 else (nth + 1) * length]
-                    inbox.deliver_table(arrow_table(rows, LINE_SCHEMA))
-            lose_last_commits(output)
-            job = case.build(spark, *sources, str(output), lateness="3 seconds").catch_up()
-        early = job.result(*case.results).count()
-        return early, job.finish().result(*case.results)
-
-    early, result = concurrently(request, run)
     assert early > result.count() / 2
     assert_matches_sql(result, PLANS[name].sql, write_tables(tmp_path, feeds))
 

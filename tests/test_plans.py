@@ -1,40 +1,50 @@
 """Every ready-made query against its SQL, on ordinary, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from eventlens.operators.skew import SAMPLE_EVERY
 from eventlens.plans.catalog import PLANS
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, physical_plan, run_sql
+
+pytestmark = pytest.mark.background
 
 WITH_SQL = [name for name, plan in PLANS.items() if plan.sql]
 
+# Plan nodes that compare all pairs, put everything in one task or call Python row by row.
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython")
+
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_equals_its_sql(name, request, concurrently, data_root):
+def test_plan_equals_its_sql(spark, name, data_root):
     data = data_root / "sf0.01"
-    result = concurrently(request, lambda spark, name: PLANS[name].run(spark, str(data)).toArrow())
+    result = PLANS[name].run(spark, str(data)).toArrow()
     assert result.num_rows > 0
     assert_same_table(result, run_sql(PLANS[name].sql, data))
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_awkward_rows_split_keys_and_another_time_zone_change_nothing(name, request, concurrently, awkward_data):
-    def run(spark, name):
-        spark.conf.set(SAMPLE_EVERY, "1")
-        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        spark.conf.set("spark.sql.shuffle.partitions", "3")
-        return PLANS[name].run(spark, str(awkward_data)).toArrow()
-
-    result = concurrently(request, run)
+def test_awkward_rows_split_keys_and_another_time_zone_change_nothing(spark, name, awkward_data):
+    spark.conf.set(SAMPLE_EVERY, "1")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    query = PLANS[name].run(spark, str(awkward_data))
+    assert not UNSCALABLE.findall(physical_plan(query))
+    result = query.toArrow()
     assert result.num_rows > 0
     if name in WITH_SQL:
         assert_same_table(result, run_sql(PLANS[name].sql, awkward_data))
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_empty_tables_give_an_empty_result(name, request, concurrently, empty_data):
-    def run(spark, name):
-        spark.conf.set("spark.sql.shuffle.partitions", "1")
-        return PLANS[name].run(spark, str(empty_data)).collect()
+def test_empty_tables_give_an_empty_result(spark, name, empty_data):
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    assert PLANS[name].run(spark, str(empty_data)).collect() == []
+
 
-    assert concurrently(request, run) == []
+def test_the_item_ranking_reads_little_and_prunes_before_it_shuffles(spark, data_root):
+    plan = physical_plan(PLANS["hot_items_history"].run(spark, str(data_root / "sf0.001")))
+    assert "EqualTo(behavior,pv)" in plan
+    assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:timestamp_ntz>" in plan
+    assert "partial_count" in plan and re.search(r"WindowGroupLimit .* 3, Partial", plan)
