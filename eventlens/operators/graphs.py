@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventlens.operators.skew import PIECE, find_hot_keys, lookup
-from eventlens.session import cached, checkpoint
+from eventlens.session import Checkpoints, cached, checkpoint
 
-_EDGES_PER_TASK = 100_000
+_EDGES_PER_TASK = 50_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,9 +20,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond" (2014). The edges never grow in number, and long chains need only logarithmically many
     iterations. A node that is linked only to itself gets no row.
     """
-    links = checkpoint(_downhill(edges))
+    checkpoints = Checkpoints()
+    links = checkpoints.save(_downhill(edges))
     while not _are_stars(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
+        for step in (_small_star, _large_star):
+            links = checkpoints.save(step(links))
     centres = links.select(F.col("b").alias("a"), "b").distinct()
     return links.unionByName(centres).toDF("node", "component")
 
@@ -59,8 +61,8 @@ def _are_stars(links: DataFrame) -> bool:
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over distinct ``(source, target, weight)`` edges: ``(node, score)``, adding up to 1.
 
-    The edges are partitioned once and stay where they are; an iteration only shuffles scores. Nodes
-    without outgoing edges spread their score over all nodes, and that total is observed while an
+    The edges are partitioned and sorted once and stay where they are; an iteration only moves scores.
+    Nodes without outgoing edges spread their score over all nodes, and that total is observed while an
     iteration is written, so it needs no pass of its own.
     """
     edges = checkpoint(edges.selectExpr("source", "target", "double(weight) AS weight"))
@@ -74,17 +76,18 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     keys = ["source", PIECE] if hubs else ["source"]
     tasks = min(edges.count() // _EDGES_PER_TASK + 1, int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     scores, stranded = nodes.withColumn("score", F.lit(1 / count)), dead_ends / count
-    with cached((hubs.salt(edges) if hubs else edges).repartition(tasks, *keys)) as placed:
+    checkpoints = Checkpoints()
+    with cached((hubs.salt(edges) if hubs else edges).repartition(tasks, *keys).sortWithinPartitions(*keys)) as placed:
         for _ in range(iterations):
             rates = scores.where("outflow > 0").selectExpr("node AS source", "score / outflow AS rate")
-            rates = (hubs.repeat(rates) if hubs else rates).repartition(tasks, *keys).hint("shuffle_hash")
-            flows = placed.join(rates, keys).selectExpr("target AS node", "weight * rate AS flow")
-            score = F.expr("coalesce(sum(flow), 0)") * damping + (1 - damping + damping * stranded) / count
+            flows = placed.join(hubs.repeat(rates) if hubs else rates, keys)
+            everyone_gets = (1 - damping + damping * stranded) / count
             observed = Observation()
-            scores = checkpoint(
-                flows.unionByName(nodes, allowMissingColumns=True)
+            scores = checkpoints.save(
+                flows.selectExpr("target AS node", "0D AS outflow", f"weight * rate * {damping}D AS flow")
+                .union(nodes.withColumn("flow", F.lit(everyone_gets)))
                 .groupBy("node")
-                .agg(F.max("outflow").alias("outflow"), score.alias("score"))
+                .agg(F.sum("outflow").alias("outflow"), F.sum("flow").alias("score"))
                 .observe(observed, F.expr("sum(if(outflow = 0, score, 0)) AS stranded"))
             )
             stranded = observed.get["stranded"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.skew import lookup
-from eventlens.session import checkpoint
+from eventlens.session import Checkpoints, checkpoint
 
 # Up to this many states, the transition matrix takes at most 2 MB and is simply inverted.
 MOST_DENSE_STATES = 500
@@ -59,6 +59,7 @@ def _walk(counts: DataFrame, states: DataFrame) -> DataFrame:
         "state AS at", "next_state", "moves / visits AS move", "wins / visits AS win"
     )
     walks = states.selectExpr("state", "state AS at", "1D AS mass", "1D AS returns", "0D AS chance")
+    checkpoints = Checkpoints()
     while walks.agg(F.sum("mass")).first()[0] > _NEGLIGIBLE:
         moved = walks.where("mass > 0").join(chain, "at")
         advanced = moved.selectExpr(
@@ -70,5 +71,5 @@ def _walk(counts: DataFrame, states: DataFrame) -> DataFrame:
         )
         so_far = walks.selectExpr("state", "NULL AS at", "0D AS mass", "returns", "chance")
         totals = [F.sum(name).alias(name) for name in ("mass", "returns", "chance")]
-        walks = checkpoint(advanced.unionByName(so_far).groupBy("state", "at").agg(*totals))
+        walks = checkpoints.save(advanced.unionByName(so_far).groupBy("state", "at").agg(*totals))
     return walks.groupBy("state").agg(F.sum("returns").alias("returns"), F.sum("chance").alias("chance"))

@@ -7,18 +7,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.paths import SharedPath
+
 
 def session_builder(name: str = "eventlens") -> SparkSession.Builder:
     """A builder with the library's preferred settings; the cluster supplies master and sizes.
 
-    Iterations clean up their old checkpoints, and a job's generated code stays cached from one
-    micro-batch to the next. Results do not depend on any of this, so any other session works too.
+    They make plans cheaper to build and keep a job's generated code cached from one micro-batch to the
+    next. Results do not depend on them, so any other session works too.
     """
     return (
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
@@ -53,7 +54,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="eventlens-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
@@ -63,10 +63,29 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+class Checkpoints:
+    """Cuts the lineage of a loop's successive results, by writing each as a table in the shared folder.
+
+    A table outlives any executor. Unlike an RDD checkpoint it is also compressed, lets readers skip
+    columns, and gives the planner true sizes. Saving a result removes the one this object saved before.
+    """
+
+    def __init__(self):
+        self._latest: SharedPath | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        path = scratch_path(spark, "checkpoint")
+        rows.write.parquet(path)
+        if self._latest is not None:
+            self._latest.remove()
+        self._latest = SharedPath(spark, path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, for the steps that read them several times."""
+    return Checkpoints().save(rows)
 
 
 @contextmanager

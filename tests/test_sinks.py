@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.paths import SharedPath
-from eventlens.session import scratch_path, shared_folder
+from eventlens.session import Checkpoints, scratch_path, shared_folder
 from eventlens.sinks.console import write_console
 from eventlens.sinks.folders import BatchFolder, Carryover, store
 from eventlens.sinks.upserts import UpsertTable
@@ -86,3 +86,11 @@ def test_scratch_paths_lie_in_the_shared_folder_which_a_cluster_must_name(spark)
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_loop_keeps_only_its_latest_checkpoint(spark):
+    checkpoints = Checkpoints()
+    first = checkpoints.save(spark.range(3))
+    first_file = SharedPath(spark, first.inputFiles()[0])
+    assert_rows(checkpoints.save(first.selectExpr("id + 1 AS id")), [(1,), (2,), (3,)])
+    assert not first_file.exists()
