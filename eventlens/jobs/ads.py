@@ -33,8 +33,8 @@ def click_blacklist(
 
     Results: ``accepted`` with those clicks, and ``blacklist (user_id, ad_id, ts, msg)``.
     """
-    job = Job(spark, output)
-    _filter_clicks(job, source, Quota(CLICKER, limit, period), lateness)
+    job = Job(spark, output, lateness)
+    _filter_clicks(job, source, Quota(CLICKER, limit, period))
     return job
 
 
@@ -53,10 +53,10 @@ def clicks_by_province(
 
     Results: those of ``click_blacklist``, and ``provinces (window_end, province, cnt)``, updated in place.
     """
-    job = Job(spark, output)
-    accepted = job.downstream(_filter_clicks(job, source, Quota(CLICKER, limit, period), lateness))
+    job = Job(spark, output, lateness)
+    accepted = job.downstream(_filter_clicks(job, source, Quota(CLICKER, limit, period)))
     counts = job.table("provinces", "window_end TIMESTAMP_NTZ, province STRING, cnt BIGINT", ["window_end", "province"])
-    return maintain_windows(job, accepted, counting(["province"], Windows(size, slide)), lateness, counts)
+    return maintain_windows(job, accepted, counting(["province"], Windows(size, slide)), counts)
 
 
 @resumable
@@ -72,14 +72,14 @@ def quota_by_arrival_clock(
     Result: ``clicks (seq, user_id, ad_id, quota_day, n, status)``. The clock is each line's stored
     ``received_at`` rather than the time of processing, so a replay gives the same verdicts.
     """
-    job = Job(spark, output)
+    job = Job(spark, output, lateness)
     clicks = job.read(source, AD_CLICKS).select("seq", *CLICKER, F.col("received_at").alias("ts"))
     judged = job.folder("clicks", "seq BIGINT, user_id BIGINT, ad_id BIGINT, quota_day DATE, n BIGINT, status STRING")
 
     def publish(rows: DataFrame, batch_id: int) -> None:
         judged.write(rows.withColumn("quota_day", utc_day(F.col("ts"))), batch_id)
 
-    return apply_quota(job, "quota", clicks, Quota(CLICKER, limit), lateness, publish)
+    return apply_quota(job, "quota", clicks, Quota(CLICKER, limit), publish)
 
 
 @resumable
@@ -96,7 +96,7 @@ def quota_handover(
     Result: ``quotas (user_id, ad_id, day, carried, accepted, dropped, warned)``, updated in place. The
     archive's counts are stored once and kept apart from the stream's, so a restart cannot add them again.
     """
-    job, keys = Job(spark, output), [*CLICKER, "day"]
+    job, keys = Job(spark, output, lateness), [*CLICKER, "day"]
     archived = job.frozen("archived_counts", daily_clicks(archive))
     clicks = with_event_time(job.read(source, AD_CLICKS), lateness)
     streamed = tumble(clicks, CLICKER, "1 day", F.count("*").alias("streamed"))
@@ -141,7 +141,7 @@ def known_offender_filter(
     Result: ``provinces (window_end, province, kept, removed)``, updated in place. The list of offenders
     is stored when the job is first built, and the stream does not change it.
     """
-    job = Job(spark, output)
+    job = Job(spark, output, lateness)
     offenders = job.frozen("offenders", past_offenders(archive, limit))
     clicks = with_event_time(flag_listed(job.read(source, AD_CLICKS), offenders, CLICKER, "listed"), lateness)
     counts = (F.count_if(~F.col("listed")).alias("kept"), F.count_if("listed").alias("removed"))
@@ -155,7 +155,7 @@ def route_clicks(
     return store(quota_status(clicks, limit, period), output, partition_by=["status"])
 
 
-def _filter_clicks(job: Job, source: LineSource, quota: Quota, lateness: Duration | None) -> BatchFolder:
+def _filter_clicks(job: Job, source: LineSource, quota: Quota) -> BatchFolder:
     """Add the quota query with both its results to ``job``, and return the accepted clicks."""
     clicks = job.read(source, AD_CLICKS).drop("received_at")
     accepted = job.folder("accepted", SCHEMAS["ad_clicks"])
@@ -167,5 +167,5 @@ def _filter_clicks(job: Job, source: LineSource, quota: Quota, lateness: Duratio
             accepted.write(kept.where(status == ACCEPTED), batch_id)
             blacklist.write(as_warnings(kept.where(status == WARNED), quota.limit), batch_id)
 
-    apply_quota(job, "quota", clicks, quota, lateness, publish)
+    apply_quota(job, "quota", clicks, quota, publish)
     return accepted

@@ -35,10 +35,10 @@ def hot_items(
 
     Result: ``ranking (window_end, rank, item_id, cnt)``, updated in place as views arrive.
     """
-    job = Job(spark, output)
+    job = Job(spark, output, lateness)
     viewed = views(job.read(source, BEHAVIORS))
     ranking = job.table("ranking", _RANKING, ["window_end", "rank"])
-    return maintain_windows(job, viewed, most_frequent("item_id", Windows(size, slide), n), lateness, ranking)
+    return maintain_windows(job, viewed, most_frequent("item_id", Windows(size, slide), n), ranking)
 
 
 @resumable

@@ -32,12 +32,12 @@ def login_failure_bursts(
 
     Result: ``warnings (user_id, first_fail_ts, last_fail_ts, last_seq, msg)``.
     """
-    job = Job(spark, output)
+    job = Job(spark, output, lateness)
     warnings = job.folder(
         "warnings",
         "user_id BIGINT, first_fail_ts TIMESTAMP_NTZ, last_fail_ts TIMESTAMP_NTZ, last_seq BIGINT, msg STRING",
     )
-    return _detect_bursts(job, source, n, within, lateness, warnings.write)
+    return _detect_bursts(job, source, n, within, warnings.write)
 
 
 @resumable
@@ -55,14 +55,14 @@ def throttled_login_alerts(
     Result: ``alerts (user_id, alert_ts, suppressed)``. An alert appears at once, and its count of
     suppressed bursts is updated in place.
     """
-    job = Job(spark, output)
+    job = Job(spark, output, lateness)
     bursts = BatchFolder(job.internal / "bursts", "user_id BIGINT, ts TIMESTAMP_NTZ, cnt BIGINT")
 
     def count(warnings: DataFrame, batch_id: int) -> None:
         per_time = warnings.groupBy("user_id", F.col("last_fail_ts").alias("ts"))
         bursts.write(per_time.agg(F.count("*").alias("cnt")), batch_id)
 
-    _detect_bursts(job, source, n, within, lateness, count)
+    _detect_bursts(job, source, n, within, count)
     return job.upsert("alerts", throttle(job.downstream(bursts), "user_id", pause), ["user_id", "alert_ts"])
 
 
@@ -86,14 +86,7 @@ def late_logins(spark: SparkSession, source: LineSource, output: str, lateness:
     return job.each_batch("late", logins, report, "append")
 
 
-def _detect_bursts(
-    job: Job,
-    source: LineSource,
-    n: int,
-    within: Duration,
-    lateness: Duration | None,
-    publish: BatchStep,
-) -> Job:
+def _detect_bursts(job: Job, source: LineSource, n: int, within: Duration, publish: BatchStep) -> Job:
     def outcomes(events: DataFrame) -> DataFrame:
         return failure_bursts(events, n, within).withColumn("settled_at", F.col("last_fail_ts"))
 
@@ -101,4 +94,4 @@ def _detect_bursts(
         return events.where(F.col("ts") > stretch.end - interval(within))
 
     logins = job.read(source, LOGINS).select("seq", "user_id", "event_type", "ts")
-    return apply_rule(job, "bursts", [logins], Rule(F.lit(True), [], outcomes, waiting), lateness, publish)
+    return apply_rule(job, "bursts", [logins], Rule(F.lit(True), [], outcomes, waiting), publish)

@@ -48,11 +48,11 @@ def order_timeouts(
         unpaid = outcomes.where(F.col("settled_at") > stretch.end)
         return unpaid.selectExpr("create_seq AS seq", "order_id", f"'{CREATE}' AS event_type", "create_ts AS ts")
 
-    job = Job(spark, output)
+    job = Job(spark, output, lateness)
     events = job.read(source, ORDERS).select("seq", "order_id", "event_type", "ts")
     rule = Rule(is_event(CREATE, PAY), [timeout], outcomes, waiting)
     publish = route(job, f"create_seq BIGINT, {_OUTCOME}", paid=[PAID], timeouts=[TIMEOUT])
-    return apply_rule(job, "orders", [events], rule, lateness, publish)
+    return apply_rule(job, "orders", [events], rule, publish)
 
 
 @resumable
@@ -82,11 +82,11 @@ def order_lifecycle(
         as_events = f"stack(2, '{CREATE}', create_ts, '{PAY}', pay_ts) AS (event_type, ts)"
         return outcomes.where(forgotten_at > stretch.end).selectExpr("order_id", as_events).where(known("ts"))
 
-    job = Job(spark, output)
+    job = Job(spark, output, lateness)
     events = job.read(source, ORDERS).select("order_id", "event_type", "ts")
     rule = Rule(is_event(CREATE, PAY), [grace, as_timedelta(timeout) + as_timedelta(grace)], outcomes, waiting)
     publish = route(job, _OUTCOME, paid=[PAID, PAY_BEFORE_CREATE], alerts=[PAID_LATE, TIMEOUT, PAY_WITHOUT_CREATE])
-    return apply_rule(job, "orders", [events], rule, lateness, publish)
+    return apply_rule(job, "orders", [events], rule, publish)
 
 
 @resumable
@@ -96,7 +96,7 @@ def deduplicate_orders(spark: SparkSession, source: LineSource, output: str, lat
     Result: ``events (order_id, event_type, tx_id, ts)``. Parsed values are compared, not raw lines. A
     ``lateness`` limit bounds the state, at the price of dropping older events whether copies or not.
     """
-    job = Job(spark, output)
+    job = Job(spark, output, lateness)
     return job.append("events", drop_copies(job.read(source, ORDERS), ORDERS.columns, lateness))
 
 

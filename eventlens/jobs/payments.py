@@ -61,7 +61,7 @@ def reconcile_payments(
     def waiting(_: DataFrame, outcomes: DataFrame, stretch: Stretch) -> DataFrame:
         return outcomes.where(F.col("settled_at") > stretch.end)
 
-    job = Job(spark, output)
+    job = Job(spark, output, lateness)
     feeds = (job.read(orders, ORDERS).drop("received_at"), job.read(receipts, RECEIPTS).drop("received_at"))
     sides = [side.withColumn("displaced", F.lit(False)) for side in tagged(*feeds, TRANSACTION)]
     rule = Rule(F.col("is_right") | names_transaction(), [tolerance], outcomes, waiting)
@@ -72,4 +72,4 @@ def reconcile_payments(
     def publish(settled: DataFrame, batch_id: int) -> None:
         split(describe_matches(settled), batch_id)
 
-    return apply_rule(job, "transactions", sides, rule, lateness, publish)
+    return apply_rule(job, "transactions", sides, rule, publish)

@@ -13,7 +13,7 @@ from eventlens.operators.windows import EVENT_TIME, Windows
 from eventlens.sinks.folders import store
 from eventlens.sources.feeds import BEHAVIORS
 from eventlens.sources.lines import LineSource
-from eventlens.streaming.arrival import count_distinct_so_far
+from eventlens.streaming.arrival import running_distinct
 from eventlens.streaming.definition import resumable
 from eventlens.streaming.job import Job
 from eventlens.streaming.panes import maintain_windows
@@ -32,7 +32,7 @@ def page_views(
 
     Result: ``page_views (window_end, pv)``, updated in place as views arrive.
     """
-    job = Job(spark, output)
+    job = Job(spark, output, lateness)
     behaviors = with_event_time(job.read(source, BEHAVIORS), lateness)
     return job.upsert("page_views", traffic.page_views(behaviors, size), ["window_end"])
 
@@ -49,8 +49,8 @@ def unique_visitors(
 
     Result: ``visitors (window_end, uv)``, written once when a window closes.
     """
-    job = Job(spark, output)
-    viewed = job.until_end(views(job.read(source, BEHAVIORS)), lateness)
+    job = Job(spark, output, lateness)
+    viewed = job.until_end(views(job.read(source, BEHAVIORS)))
     return job.append("visitors", window_distinct(viewed, "user_id", size).toDF("window_end", "uv"))
 
 
@@ -68,10 +68,10 @@ def bitmap_visitors(
 
     Result: ``visitors (window_end, uv)``, updated in place while the window is open.
     """
-    job = Job(spark, output)
+    job = Job(spark, output, lateness)
     viewed = with_bits(views(job.read(source, BEHAVIORS)), "user_id", bits, seed)
     visitors = job.table("visitors", "window_end TIMESTAMP_NTZ, uv BIGINT", ["window_end"])
-    return maintain_windows(job, viewed, bits_set(size, "uv"), lateness, visitors)
+    return maintain_windows(job, viewed, bits_set(size, "uv"), visitors)
 
 
 @resumable
@@ -88,14 +88,14 @@ def running_bitmap_visitors(
 
     Result: ``running_visitors (seq, window_end, uv)``, one row per view.
     """
-    job = Job(spark, output)
+    job = Job(spark, output, lateness)
     positioned = views(job.read(source, BEHAVIORS)).withColumn("position", bitmap_position("user_id", bits, seed))
     counts = job.folder("running_visitors", "seq BIGINT, window_end TIMESTAMP_NTZ, uv BIGINT")
 
     def publish(rows: DataFrame, batch_id: int) -> None:
         counts.write(rows.withColumnRenamed("distinct", "uv"), batch_id)
 
-    return count_distinct_so_far(job, "running_visitors", positioned, "position", size, lateness, publish)
+    return running_distinct(job, "running_visitors", positioned, "position", size, publish)
 
 
 @resumable
@@ -111,10 +111,10 @@ def sliding_visitor_estimates(
 
     Result: ``visitors (window_end, pv, uv_estimate)``, updated in place as views arrive.
     """
-    job = Job(spark, output)
+    job = Job(spark, output, lateness)
     viewed = views(job.read(source, BEHAVIORS))
     visitors = job.table("visitors", "window_end TIMESTAMP_NTZ, pv BIGINT, uv_estimate BIGINT", ["window_end"])
-    return maintain_windows(job, viewed, audiences.visitor_estimates(Windows(size, slide)), lateness, visitors)
+    return maintain_windows(job, viewed, audiences.visitor_estimates(Windows(size, slide)), visitors)
 
 
 @resumable
@@ -130,9 +130,9 @@ def visitor_sessions(
     Result: ``sessions (user_id, first_ts, last_ts, event_count, views, buys)``, written once when a
     session closes. Until then a late event may extend it or join it to the next.
     """
-    job = Job(spark, output)
+    job = Job(spark, output, lateness)
     sessions = (
-        job.until_end(job.read(source, BEHAVIORS), lateness)
+        job.until_end(job.read(source, BEHAVIORS))
         .groupBy("user_id", F.session_window(EVENT_TIME, duration_text(gap)))
         .agg(
             F.min("ts").alias("first_ts"),

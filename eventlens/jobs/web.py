@@ -37,7 +37,7 @@ def hot_urls(
     requests = job.read(source, REQUESTS).select("seq", "ts", "url")
     ranking = job.table("ranking", _RANKING, ["window_end", "rank"])
     if lateness is None:
-        return maintain_windows(job, requests, most_frequent("url", windows, n), None, ranking)
+        return maintain_windows(job, requests, most_frequent("url", windows, n), ranking)
 
     def rank(spans: DataFrame, batch_id: int) -> None:
         ranking.write(top_n_per_window(spans, "url", windows, n), batch_id)

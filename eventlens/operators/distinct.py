@@ -57,7 +57,7 @@ def running_distinct(events: DataFrame, value: str, size: Duration, order: Seque
     """
     windowed = events.withColumns({"window_end": period_end(F.col("ts"), size), "_is_event": F.lit(True)})
     markers = top_n(windowed, ["window_end", value], order, 1).drop("rank").withColumn("_is_event", F.lit(False))
-    timeline = Timeline.of(windowed, ["window_end"], [*order, "_is_event"], row_id=order[-1])
+    timeline = Timeline.of(windowed, ["window_end"], [*order, "_is_event"])
     counted = timeline.over(windowed.unionByName(markers)).running(distinct=(F.sum, F.expr("int(NOT _is_event)")))
     return counted.rows.where("_is_event").drop("_is_event")
 

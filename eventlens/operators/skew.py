@@ -53,7 +53,7 @@ class HotKeys:
 
     def _count_cuts(self, precedes: Callable[[Column], Column]) -> Column:
         """Binary search for the number of leading cuts that satisfy ``precedes``."""
-        strides = F.lit([1 << power for power in reversed(range(self.cut_count.bit_length()))])
+        strides = F.lit([1 << power for power in reversed(range(self.cut_count.bit_length() or 1))])
 
         def advance(found: Column, stride: Column) -> Column:
             return F.when(precedes(F.get(self.cuts, found + stride - 1)), found + stride).otherwise(found)
@@ -61,14 +61,12 @@ class HotKeys:
         return F.aggregate(strides, F.lit(0), advance)
 
 
-def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: str | None = None
-) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
     """Cut points for the heavy keys of ``rows``, or ``None`` if there are no such keys.
 
-    ``row_id``, by default the last column of ``order``, should tell rows apart: they are sampled by its
-    hash, a filter that applies right at the scan. A key is heavy from half a shuffle partition's share of
-    the rows, and pieces hold about a quarter. Only the cuts are collected, never more than 65,536.
+    ``order`` should tell a key's rows apart. A key is heavy from half a shuffle partition's share of the
+    rows, and its pieces hold about a quarter. Without ``keys``, all rows form one heavy key. Only the
+    cuts are collected, never more than 65,536.
     """
     settings = rows.sparkSession.conf
     every = int(settings.get(SAMPLE_EVERY, str(_DEFAULT_SAMPLE_EVERY)))
@@ -80,7 +78,7 @@ def find_hot_keys(
     key_hash = f"xxhash64({', '.join(typed_keys) or 0})"
     position = F.struct(F.expr(f"{key_hash} AS _key_hash"), *order)
     sample = (
-        rows.select(F.xxhash64(row_id or order[-1]).alias("lot"), position.alias("position"))
+        rows.select(F.xxhash64(*keys, *order).alias("lot"), position.alias("position"))
         .where(f"lot % {every} = 0")
         .repartition(isqrt(partitions), "lot")
         .orderBy("lot")
@@ -96,15 +94,15 @@ def find_hot_keys(
         .selectExpr("position._key_hash", "to_json(position)")
         .collect()
     )
-    if not cuts:
+    if keys and not cuts:
         return None
-    hashes, positions = zip(*cuts, strict=True)
-    cut_array = F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(sample.schema["position"].dataType))
+    hot_hashes = ", ".join(sorted({f"{value}L" for value, _ in cuts}))
+    positions = F.lit(f"[{','.join(text for _, text in cuts)}]")
     return HotKeys(
         key_hash=F.expr(key_hash),
         position=position,
-        is_hot=F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in sorted(set(hashes)))})"),
-        cuts=F.sort_array(cut_array),
+        is_hot=F.expr(f"{key_hash} IN ({hot_hashes})") if keys else F.lit(True),
+        cuts=F.sort_array(F.from_json(positions, ArrayType(sample.schema["position"].dataType))),
         cut_count=len(cuts),
     )
 

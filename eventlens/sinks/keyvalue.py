@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import batched
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -30,7 +30,7 @@ class KeyValueHash:
 
         def send(partition: Iterator[Row]) -> None:
             with closing(connect()) as client:
-                for pairs in batched(partition, fields_per_call):
-                    client.hset(name, mapping=dict(pairs))
+                while pairs := dict(islice(partition, fields_per_call)):
+                    client.hset(name, mapping=pairs)
 
         rows.select(F.col(self.field).cast("string"), F.col(self.value).cast("string")).foreachPartition(send)

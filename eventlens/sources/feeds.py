@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import known
 from eventlens.functions.text import LOCAL_TIME, UTC_OFFSET, WHOLE_NUMBER, epoch_time, offset_time, stripped
+from eventlens.functions.time import Duration, interval
 
 
 @dataclass(frozen=True)
@@ -53,12 +54,18 @@ class Feed:
         """The well-formed lines as typed events. With ``strict``, a malformed line fails the query."""
         return self.split(lines, strict)[0]
 
-    def split(self, lines: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    def split(
+        self, lines: DataFrame, strict: bool = False, max_lead: Duration | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """A table or stream of lines as typed events, and the malformed ones as ``(feed, seq, reason, line)``.
 
         The reason is the first of ``blank``, ``missing_field``, ``bad_id`` and ``bad_time`` that applies.
+        A line dated more than ``max_lead`` after its ``received_at`` is refused as ``future_time``.
         """
         checked = self._check(lines)
+        if max_lead is not None:
+            ahead = F.when(F.col("ts") > F.col("received_at") + interval(max_lead), "future_time")
+            checked = checked.withColumn("reason", F.coalesce("reason", ahead))
         rejected = checked.where(known("reason")).select(F.lit(self.name).alias("feed"), "seq", "reason", "line")
         accepted = F.isnull("reason")
         if strict:

@@ -2,7 +2,8 @@
 
 Jobs work on numbered lines, ``(seq, received_at, line)``, because several results depend on the order
 of arrival. A Parquet table already has that shape. The other transports yield ``received_at``,
-``line`` and columns that sort their lines by arrival, from which ``number_lines`` makes ``seq``.
+``line`` and any further columns that sort their partitions' lines by arrival. From those,
+``number_lines`` makes ``seq``.
 """
 
 import re
@@ -34,7 +35,10 @@ class ParquetFiles:
 
 @dataclass(frozen=True)
 class TextFiles:
-    """A header-less text file, or a folder that receives such files. Older files arrived first."""
+    """A header-less text file, or a folder that receives such files.
+
+    Lines are received when they are read, those of older files first.
+    """
 
     path: str
     files_per_batch: int | None = None
@@ -49,7 +53,8 @@ class TextFiles:
     @staticmethod
     def _arrivals(text: DataFrame) -> DataFrame:
         return text.select(
-            from_instant(F.col("_metadata.file_modification_time")).alias("received_at"),
+            from_instant(F.current_timestamp()).alias("received_at"),
+            "_metadata.file_modification_time",
             "_metadata.file_path",
             "_metadata.file_block_start",
             F.col("value").alias("line"),
@@ -104,7 +109,8 @@ class KafkaTopic:
     def arrivals(records: DataFrame) -> DataFrame:
         """Lines from rows in the shape of Spark's Kafka source. Keys play no role."""
         received_at = from_instant(F.col("timestamp")).alias("received_at")
-        return records.select(received_at, "partition", "offset", F.col("value").cast("string").alias("line"))
+        line = F.col("value").cast("string").alias("line")
+        return records.select(received_at, "timestamp", "partition", "offset", line)
 
 
 LineSource = ParquetFiles | TextFiles | Socket | KafkaTopic
@@ -131,7 +137,7 @@ def open_source(address: str) -> LineSource:
 def number_lines(arrivals: DataFrame, after: int = 0) -> DataFrame:
     """Number a table or micro-batch of arrivals from ``after + 1``: ``(seq, received_at, line)``."""
     placed = arrivals.withColumn("_place", F.monotonically_increasing_id())
-    order = [column for column in placed.columns if column != "line"]
+    order = [column for column in placed.columns if column not in ("received_at", "line")]
     numbered = Timeline.of(placed, [], order).numbered("seq").rows
     return numbered.select((F.col("seq") + after).alias("seq"), "received_at", "line")
 

@@ -17,25 +17,18 @@ from eventlens.streaming.job import BatchStep, Job
 from eventlens.streaming.watermarks import with_event_time
 
 
-def apply_quota(
-    job: Job,
-    name: str,
-    events: DataFrame,
-    quota: Quota,
-    lateness: Duration | None,
-    publish: BatchStep,
-) -> Job:
+def apply_quota(job: Job, name: str, events: DataFrame, quota: Quota, publish: BatchStep) -> Job:
     """Pass every event to ``publish`` at once, with its number ``n`` by arrival and its ``status``.
 
     The counts are a streaming aggregation, which combines a bot's clicks before the shuffle and forgets
-    a period ``lateness`` after its end; events for a forgotten period are dropped. Each micro-batch
+    a period once it is too late for the job; events for a forgotten period are dropped. Each micro-batch
     carries the events and the new totals, and the numbers follow by counting back from the totals.
     """
     tally = (F.count("*").alias("_weight"), F.max("seq").alias("seq"))
     if quota.period is None:
         totals = events.groupBy(*quota.keys).agg(*tally)
     else:
-        per_period = tumble(with_event_time(events, lateness), quota.keys, quota.period, *tally)
+        per_period = tumble(with_event_time(events, job.lateness), quota.keys, quota.period, *tally)
         totals = per_period.withColumnRenamed("window_end", "period_end")
     both = quota.with_period(events).withColumn("_weight", F.lit(-1)).unionByName(totals, allowMissingColumns=True)
 
@@ -52,22 +45,14 @@ def apply_quota(
     return job.each_batch(name, both, judge, "update")
 
 
-def count_distinct_so_far(
-    job: Job,
-    name: str,
-    events: DataFrame,
-    value: str,
-    size: Duration,
-    lateness: Duration | None,
-    publish: BatchStep,
-) -> Job:
+def running_distinct(job: Job, name: str, events: DataFrame, value: str, size: Duration, publish: BatchStep) -> Job:
     """Pass ``(seq, window_end, distinct)`` to ``publish`` for every event, while its window is still open.
 
     ``distinct`` counts the values in the event's tumbling window up to its ``seq``. The state store
-    remembers each value's first ``seq`` until ``lateness`` after the window's end; later events get the
+    remembers each value's first ``seq`` until the window is too late for the job; later events get its
     final count.
     """
-    firsts = tumble(with_event_time(events, lateness), [value], size, F.min("seq").alias("seq"))
+    firsts = tumble(with_event_time(events, job.lateness), [value], size, F.min("seq").alias("seq"))
     arrivals = events.select(period_end(F.col("ts"), size).alias("window_end"), "seq", F.lit(0).alias("_new"))
     both = arrivals.unionByName(firsts.select("window_end", "seq", F.lit(1).alias("_new")))
     totals = Carryover(job.internal / f"{name}_totals", "window_end TIMESTAMP_NTZ, _new BIGINT")

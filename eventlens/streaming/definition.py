@@ -4,14 +4,17 @@ import inspect
 import json
 from collections.abc import Callable
 from functools import wraps
+from typing import ParamSpec
 
 from eventlens.functions.time import Duration, as_timedelta
 from eventlens.paths import SharedPath
 from eventlens.sources.feeds import Feed
 from eventlens.streaming.job import INTERNAL, Job
 
+P = ParamSpec("P")
 
-def resumable[**P](build: Callable[P, Job]) -> Callable[P, Job]:
+
+def resumable(build: Callable[P, Job]) -> Callable[P, Job]:
     """Record a job function's name and parameters in its ``output`` folder, and hold later calls to them.
 
     Sources may move and a ``lateness`` limit may be tuned. Adding or removing the limit counts as a

@@ -1,6 +1,7 @@
 """A job: the streaming queries that lead from raw feeds to the results in one output folder."""
 
 import logging
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -19,7 +20,7 @@ from eventlens.sinks.upserts import UpsertTable
 from eventlens.sources.feeds import Feed
 from eventlens.sources.lines import LineSource, ParquetFiles, number_lines
 from eventlens.sources.tables import LINE_SCHEMA
-from eventlens.streaming.watermarks import until_end
+from eventlens.streaming.watermarks import MAX_LEAD, until_end
 
 log = logging.getLogger(__name__)
 
@@ -36,24 +37,32 @@ class Job:
     Checkpoints and working tables live in ``<output>/internal``. Building the same job on the same
     folder again resumes it, without losing or repeating results. There are three ways to run it:
     ``follow`` a live feed, ``catch_up`` with what has arrived, or ``finish`` an input that has ended.
+
+    ``lateness`` is how far the job's watermarks trail the newest event; with ``None`` nothing is late.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, lateness: Duration | None = None):
         self.spark = spark
+        self.lateness = lateness
         self.output = SharedPath(spark, output)
         self.internal = self.output / INTERNAL
         self.results: dict[str, BatchFolder | FileSinkFolder | UpsertTable] = {}
         self._stages: list[dict[str, DataStreamWriter]] = [{}]
         self._rejected: DataFrame | None = None
+        self._signals = self.internal / "end"
         self._end_signal: DataFrame | None = None
         self._throttled = False
 
     # Inputs
 
     def read(self, source: LineSource, feed: Feed, strict: bool = False) -> DataFrame:
-        """The stream of a feed's well-formed events. Malformed lines go to the ``rejected`` result."""
+        """The stream of a feed's well-formed events. Malformed lines go to the ``rejected`` result.
+
+        With a lateness limit, so do lines dated far ahead of their arrival. A watermark never moves
+        back, so one of those would make all further lines late.
+        """
         lines = self.records(source, LINE_SCHEMA) if isinstance(source, ParquetFiles) else self._collect(source, feed)
-        events, rejected = feed.split(lines, strict)
+        events, rejected = feed.split(lines, strict, None if self.lateness is None else MAX_LEAD)
         self.quarantine(rejected)
         return events
 
@@ -74,12 +83,14 @@ class Job:
             write_once(rows, path)
         return self.spark.read.schema(rows.schema).parquet(str(path))
 
-    def until_end(self, events: DataFrame, lateness: Duration | None) -> DataFrame:
-        """Watermark ``events`` so that results close after ``lateness``, or at the latest on ``finish``."""
+    def until_end(self, events: DataFrame, further: Duration = "0 seconds") -> DataFrame:
+        """Watermark ``events`` so that results close after the lateness and ``further``, or on ``finish``."""
+        if self.spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == "false":
+            raise ValueError("closing results needs spark.sql.streaming.noDataMicroBatches.enabled")
         if self._end_signal is None:
-            (self.internal / "end").make_folder()
-            self._end_signal = self.spark.readStream.text(str(self.internal / "end"))
-        return until_end(events, self._end_signal, lateness)
+            self._signals.make_folder()
+            self._end_signal = self.spark.readStream.text(str(self._signals))
+        return until_end(events, self._end_signal, self.lateness, further)
 
     # Outputs
 
@@ -139,16 +150,17 @@ class Job:
 
         If the job had anything to close, it takes no further input. Finishing again is harmless.
         """
-        if self._end_signal is not None and not self.is_finished():
+        if self._end_signal is not None:
             if self._throttled:
                 # The signal must not overtake files that are still queued for later micro-batches.
                 self._drain()
-            (self.internal / "end" / "signal").create_text("end of input\n")
+            # Each attempt signals anew: after a crash, Spark only resumes closing if there is new input.
+            (self._signals / uuid.uuid4().hex).create_text("end of input\n")
         return self._drain()
 
     def is_finished(self) -> bool:
         """Whether ``finish`` has closed this job's event time for good."""
-        return (self.internal / "end" / "signal").exists()
+        return any(not name.startswith(".") for name in self._signals.child_names())
 
     @contextmanager
     def live(self, every: Duration = "10 seconds") -> Iterator[dict[str, StreamingQuery]]:

@@ -47,15 +47,13 @@ class Rule:
     waiting: Callable[[DataFrame, DataFrame, Stretch], DataFrame]
 
 
-def in_event_time_order(job: Job, inputs: Sequence[DataFrame], rule: Rule, lateness: Duration | None) -> DataFrame:
+def in_event_time_order(job: Job, inputs: Sequence[DataFrame], rule: Rule) -> DataFrame:
     """A stream of ``(due, event)`` in which a row appears once all ``inputs`` have passed ``due``.
 
     Besides the events there are alarms with a null ``event``, one per distinct deadline. They bring
     about a micro-batch when a wait runs out, even if no event falls due.
     """
     waits = [as_timedelta(wait) for wait in rule.waits]
-    # Alarms run ahead of their events, so the watermark has to trail by as much more.
-    delay = None if lateness is None else max(as_timedelta(lateness), TICK) + max(waits, default=timedelta(0))
 
     def with_alarms(events: DataFrame) -> DataFrame:
         def entry(after: Duration, event: Column) -> Column:
@@ -66,26 +64,20 @@ def in_event_time_order(job: Job, inputs: Sequence[DataFrame], rule: Rule, laten
         # One tick later throughout, or an event at the very epoch would be behind the first watermark.
         own = entry(TICK, event)
         alarms = [entry(TICK + wait, F.lit(None)) for wait in waits]
-        return job.until_end(events.select(F.inline(F.array(own, *alarms))), delay)
+        # Alarms run ahead of their events, so the watermark has to trail by as much more.
+        return job.until_end(events.select(F.inline(F.array(own, *alarms))), max(waits, default=timedelta(0)))
 
     held = reduce(DataFrame.unionByName, map(with_alarms, inputs)).groupBy(EVENT_TIME, "event").count()
     return held.select((from_instant(F.col(EVENT_TIME)) - interval(TICK)).alias("due"), "event")
 
 
-def apply_rule(
-    job: Job,
-    name: str,
-    inputs: Sequence[DataFrame],
-    rule: Rule,
-    lateness: Duration | None,
-    publish: BatchStep,
-) -> Job:
+def apply_rule(job: Job, name: str, inputs: Sequence[DataFrame], rule: Rule, publish: BatchStep) -> Job:
     """Pass each outcome of ``rule`` to ``publish`` once, as soon as event time has settled it.
 
-    An event that is ``lateness`` or more behind the slowest input may be dropped. With ``None`` none is,
-    so nothing is settled before the job is finished.
+    An event that is the job's lateness or more behind the slowest input may be dropped. Without a limit
+    none is, so nothing is settled before the job is finished.
     """
-    released = in_event_time_order(job, inputs, rule, lateness)
+    released = in_event_time_order(job, inputs, rule)
     carried = Carryover(job.internal / f"{name}_waiting", released.schema["event"].dataType)
 
     def settle(batch: DataFrame, batch_id: int) -> None:

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import Duration, as_timedelta, to_epoch
+from eventlens.functions.time import as_timedelta, to_epoch
 from eventlens.operators.windows import PanedQuery, Windows
 from eventlens.sinks.upserts import UpsertTable, WorkingTable
 from eventlens.streaming.job import Job
@@ -16,9 +16,7 @@ from eventlens.streaming.watermarks import with_event_time
 _MOST_STRETCHES = 200
 
 
-def maintain_windows(
-    job: Job, events: DataFrame, query: PanedQuery, lateness: Duration | None, result: UpsertTable
-) -> Job:
+def maintain_windows(job: Job, events: DataFrame, query: PanedQuery, result: UpsertTable) -> Job:
     """Keep ``result`` equal to ``query`` over the events so far.
 
     Spark's state store aggregates the stream to panes, one row per pane and key rather than one per
@@ -26,11 +24,11 @@ def maintain_windows(
     computed again with batch operators. That allows what a streaming plan does not: ranking, and a
     second aggregation while the window is still open.
 
-    An event is accepted until the last window that holds it has been over for ``lateness``.
+    An event is accepted until the last window that holds it has been over for the job's lateness.
     """
     reach = query.windows.size - query.windows.pane
-    delay = None if lateness is None else as_timedelta(lateness) + reach
-    retention = None if lateness is None else delay + query.windows.size
+    delay = None if job.lateness is None else as_timedelta(job.lateness) + reach
+    retention = None if job.lateness is None else delay + query.windows.size
     panes = query.panes(with_event_time(events, delay))
     stored = WorkingTable(job.internal / "panes", panes.schema, ["pane_end", *query.keys], retention)
 

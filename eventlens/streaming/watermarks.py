@@ -13,6 +13,9 @@ from eventlens.operators.windows import EVENT_TIME
 CORRECT_FOR = "3 hours"
 WAIT_FOR = "1 minute"
 
+# How far an event's time may run ahead of its arrival before a watermark has to be protected from it.
+MAX_LEAD = "1 hour"
+
 # A watermark counts in milliseconds. It starts at the epoch and treats its own instant as late.
 TICK = timedelta(milliseconds=1)
 
@@ -34,7 +37,7 @@ def with_event_time(events: DataFrame, lateness: Duration | None, time: Column |
     return events.withColumn(EVENT_TIME, instant).withWatermark(EVENT_TIME, duration_text(delay))
 
 
-def until_end(events: DataFrame, end_signal: DataFrame, lateness: Duration | None) -> DataFrame:
+def until_end(events: DataFrame, end_signal: DataFrame, lateness: Duration | None, further: Duration) -> DataFrame:
     """``with_event_time`` for append mode, where any row in the ``end_signal`` stream closes everything.
 
     Spark has no end of input: the last windows of a stream would stay open for ever. The signal becomes
@@ -43,5 +46,5 @@ def until_end(events: DataFrame, end_signal: DataFrame, lateness: Duration | Non
     """
     end = utc_time(_END_OF_TIME)
     signalled = events.unionByName(end_signal.select(end.alias("ts")), allowMissingColumns=True)
-    watermarked = with_event_time(signalled, _UNLIMITED if lateness is None else lateness)
-    return watermarked.where(F.col(EVENT_TIME) < to_instant(end))
+    delay = _UNLIMITED if lateness is None else max(as_timedelta(lateness), TICK) + as_timedelta(further)
+    return with_event_time(signalled, delay).where(F.col(EVENT_TIME) < to_instant(end))

@@ -20,6 +20,7 @@ from eventlens.sources.tables import LINE_SCHEMA, SCHEMAS, table_path
 
 EPOCH = datetime(1970, 1, 1)
 MIDNIGHT = datetime(2025, 3, 10)
+MONTH_LATER = datetime(2025, 4, 10)
 
 
 def at(seconds: float) -> datetime:
@@ -54,7 +55,7 @@ class Inbox:
         self._files = 0
         self._lines = 0
 
-    def deliver(self, *lines: str | None, received_at: datetime = MIDNIGHT) -> None:
+    def deliver(self, *lines: str | None, received_at: datetime = MONTH_LATER) -> None:
         """Deliver raw lines, numbered on from 1."""
         numbered = [(seq, received_at, line) for seq, line in enumerate(lines, self._lines + 1)]
         self._lines += len(lines)

@@ -11,17 +11,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from eventlens.analytics.items import hot_items
-from eventlens.jobs import ads, ingest, items, logins, orders, payments, traffic, web
+from eventlens.jobs import ads, ingest, items, logins, marketing, orders, payments, traffic, web
 from eventlens.operators.skew import SAMPLE_EVERY
 from eventlens.plans.catalog import PLANS
 from eventlens.sinks.keyvalue import KeyValueHash
 from eventlens.sinks.upserts import UpsertTable
 from eventlens.sources.feeds import BEHAVIORS, ORDERS
 from eventlens.sources.lines import ParquetFiles
-from eventlens.sources.tables import LINE_SCHEMA
+from eventlens.sources.tables import LINE_SCHEMA, SCHEMAS
 from tests.awkward import write_tables
 from tests.helpers import (
     MIDNIGHT,
+    MONTH_LATER,
     Inbox,
     arrow_table,
     assert_matches_sql,
@@ -56,7 +57,9 @@ def nearly_ordered_feeds() -> dict[str, list[tuple]]:
     pick = random.Random(1).choice
 
     def lines(make, step: float, count: int = 240) -> list[tuple]:
-        return [(seq, MIDNIGHT, f"{make(seq)},{epoch(int(seq * step) + pick((0, 0, 1, 2)))}") for seq in range(count)]
+        return [
+            (seq, MONTH_LATER, f"{make(seq)},{epoch(int(seq * step) + pick((0, 0, 1, 2)))}") for seq in range(count)
+        ]
 
     def order(seq: int) -> str:
         order_id = pick((1, seq // 8, seq // 60, 900 + seq))
@@ -325,3 +328,30 @@ def test_a_bulk_delivery_over_many_windows_corrects_them_all(spark, inbox, outpu
         inbox.deliver(*[f"1,5,1,pv,{epoch(hour * 3600)}" for hour in hours])
         job = items.hot_items(spark, inbox.source, str(output), slide="1 hour", lateness=None).catch_up()
     assert_rows(job.result("ranking"), [(at(hour * 3600 + 3600), 1, 5, 1 + (hour == 7)) for hour in range(250)])
+
+
+def test_finishing_again_closes_what_a_crash_right_after_the_end_signal_left_open(spark, inbox, output):
+    inbox.deliver(f"1,create,,{epoch(0)}")
+    job = orders.order_timeouts(spark, inbox.source, str(output))
+    # Without its closing micro-batch, the run ends just where such a crash would.
+    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        assert job.finish().result("timeouts").count() == 0
+        with pytest.raises(ValueError, match="noDataMicroBatches"):
+            orders.order_timeouts(spark, inbox.source, str(output))
+    assert orders.order_timeouts(spark, inbox.source, str(output)).finish().result("timeouts").count() == 1
+
+
+def test_a_line_from_the_future_does_not_make_all_others_late(spark, inbox, output):
+    for seconds in (10**8, 0):
+        inbox.deliver(f"1,1,1,pv,{epoch(seconds)}", received_at=MIDNIGHT)
+        job = traffic.page_views(spark, inbox.source, str(output)).catch_up()
+    assert_rows(job.result("page_views"), [(at(3600), 1)])
+    assert_rows(job.result("rejected").select("seq", "reason"), [(1, "future_time")])
+
+
+def test_nor_does_a_campaign_event_from_the_future(spark, inbox, output):
+    for epoch_ms in (4102444799999, epoch(0) * 1000):
+        inbox.deliver_table(arrow_table([("device", "CLICK", "store", epoch_ms)], SCHEMAS["marketing_events"]))
+        job = marketing.marketing_by_channel(spark, inbox.source, str(output), slide="1 hour").catch_up()
+    assert_rows(job.result("counts"), [(at(0), at(3600), "store", "CLICK", 1)])
+    assert_rows(job.result("rejected").select("reason"), [("future_time",)])

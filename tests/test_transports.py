@@ -8,10 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
-from eventlens.jobs import ingest, items
+from eventlens.jobs import ingest, items, traffic
 from eventlens.sources.feeds import BEHAVIORS, RECEIPTS
 from eventlens.sources.lines import KafkaTopic, ParquetFiles, Socket, TextFiles, number_lines, open_source
-from tests.helpers import assert_rows, at, frame, lose_last_commits, settings
+from tests.helpers import assert_rows, at, epoch, frame, lose_last_commits, settings
 
 
 class FileBackedTopic(KafkaTopic):
@@ -104,6 +104,13 @@ def test_text_files_are_ingested_once_across_restarts_and_crashes(spark, tmp_pat
     assert_rows(job.result("rejected"), [("receipt_lines", 2, "blank", "")])
 
 
+def test_a_file_that_has_lost_its_modification_time_is_not_from_the_future(spark, tmp_path):
+    (tmp_path / "views.csv").write_text(f"1,1,1,pv,{epoch(0)}\n")
+    os.utime(tmp_path / "views.csv", (0, 0))
+    job = traffic.page_views(spark, TextFiles(str(tmp_path / "views.csv")), str(tmp_path / "output"))
+    assert_rows(job.catch_up().result("page_views"), [(at(3600), 1)])
+
+
 def test_a_single_file_can_be_streamed_without_its_neighbours(spark, tmp_path):
     for name in ("receipts, day 1.csv", "other.csv"):
         (tmp_path / name).write_text(f"{name[0]},card,1\n")
