@@ -27,14 +27,24 @@ def succeeded() -> Column:
     return F.col("event_type") == "success"
 
 
+def failures(n: int) -> dict[str, Column]:
+    """The stages ``fail_1`` to ``fail_<n>`` of a pattern."""
+    return {f"fail_{nth}": failed() for nth in range(1, n + 1)}
+
+
 def failure_bursts(logins: DataFrame, n: int = 3, within: Duration = "2 seconds") -> DataFrame:
     """Warn about ``n`` directly consecutive failures of a user in less than ``within``, from any address.
 
-    Bursts overlap: with the defaults, four quick failures give two warnings.
-    Returns ``(user_id, first_fail_ts, last_fail_ts, last_seq, msg)``.
+    Bursts overlap: with the defaults, four quick failures give two warnings. The columns are those of
+    ``describe_bursts``.
     """
     events = _attempts(logins).select("user_id", "event_type", "ts", "seq")
-    return consecutive(events, ["user_id"], _failures(n), within).select(
+    return describe_bursts(consecutive(events, ["user_id"], failures(n), within), n)
+
+
+def describe_bursts(runs: DataFrame, n: int) -> DataFrame:
+    """Runs of ``failures(n)`` as warnings: ``(user_id, first_fail_ts, last_fail_ts, last_seq, msg)``."""
+    return runs.select(
         "user_id",
         F.col("fail_1.ts").alias("first_fail_ts"),
         F.col(f"fail_{n}.ts").alias("last_fail_ts"),
@@ -85,7 +95,7 @@ def account_takeovers(
     Returns ``(success_seq, user_id, ip, first_fail_ts, success_ts, new_ip, buys_after)``.
     """
     attempts = _attempts(logins)
-    runs = consecutive(attempts, ["user_id"], {**_failures(n), "success": succeeded()}, within)
+    runs = consecutive(attempts, ["user_id"], {**failures(n), "success": succeeded()}, within)
     suspects = checkpoint(
         runs.selectExpr("user_id", "success.seq", "success.ip", "success.ts", "fail_1.ts AS first_fail_ts")
     )
@@ -152,7 +162,3 @@ def attack_rings(logins: DataFrame) -> DataFrame:
 
 def _attempts(logins: DataFrame) -> DataFrame:
     return logins.where(known("user_id", "ts"))
-
-
-def _failures(n: int) -> dict[str, Column]:
-    return {f"fail_{nth}": failed() for nth in range(1, n + 1)}

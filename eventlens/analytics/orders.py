@@ -40,12 +40,17 @@ def is_event(*types: str) -> Column:
 
 
 def order_timeouts(orders: DataFrame, timeout: Duration = PAYMENT_TIMEOUT) -> DataFrame:
-    """Each ``create`` as ``paid`` or ``timeout``: ``(create_seq, order_id, status, create_ts, pay_ts, deadline)``.
+    """Each ``create`` as ``paid`` or ``timeout``, with the columns of ``describe_timeouts``.
 
     A repeated create is judged again, and a payment without a create gives no row.
     """
     events = orders.where(known("order_id", "ts"))
-    return followed_by(events, ["order_id"], is_event(CREATE), is_event(PAY), timeout).select(
+    return describe_timeouts(followed_by(events, ["order_id"], is_event(CREATE), is_event(PAY), timeout))
+
+
+def describe_timeouts(creates: DataFrame) -> DataFrame:
+    """Creates ``followed_by`` payments as ``(create_seq, order_id, status, create_ts, pay_ts, deadline)``."""
+    return creates.select(
         F.col("seq").alias("create_seq"),
         "order_id",
         F.when(known("followed_ts"), PAID).otherwise(TIMEOUT).alias("status"),

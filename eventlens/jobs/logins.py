@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.analytics.logins import failure_bursts
+from eventlens.analytics.logins import describe_bursts, failures
 from eventlens.functions.time import Duration, interval, seconds_between
 from eventlens.session import cached
 from eventlens.sinks.folders import BatchFolder
@@ -12,7 +12,8 @@ from eventlens.sources.lines import LineSource
 from eventlens.streaming.clock import FeedClock
 from eventlens.streaming.definition import resumable
 from eventlens.streaming.job import BatchStep, Job
-from eventlens.streaming.ordering import Rule, Stretch, apply_rule
+from eventlens.streaming.ordering import apply_rule
+from eventlens.streaming.rules import consecutive_rule
 from eventlens.streaming.throttle import throttle
 
 # How long the detector waits for logins that arrive out of order.
@@ -87,11 +88,8 @@ def late_logins(spark: SparkSession, source: LineSource, output: str, lateness:
 
 
 def _detect_bursts(job: Job, source: LineSource, n: int, within: Duration, publish: BatchStep) -> Job:
-    def outcomes(events: DataFrame) -> DataFrame:
-        return failure_bursts(events, n, within).withColumn("settled_at", F.col("last_fail_ts"))
-
-    def waiting(events: DataFrame, _: DataFrame, stretch: Stretch) -> DataFrame:
-        return events.where(F.col("ts") > stretch.end - interval(within))
+    def warn(runs: DataFrame, batch_id: int) -> None:
+        publish(describe_bursts(runs, n), batch_id)
 
     logins = job.read(source, LOGINS).select("seq", "user_id", "event_type", "ts")
-    return apply_rule(job, "bursts", [logins], Rule(F.lit(True), [], outcomes, waiting), publish)
+    return apply_rule(job, "bursts", [logins], consecutive_rule(["user_id"], failures(n), within), warn)

@@ -1,6 +1,6 @@
 """Payment deadlines and order states from the order feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.analytics import orders
@@ -22,7 +22,8 @@ from eventlens.sources.lines import LineSource
 from eventlens.streaming.definition import resumable
 from eventlens.streaming.duplicates import drop_copies
 from eventlens.streaming.job import Job
-from eventlens.streaming.ordering import Rule, Stretch, apply_rule, route
+from eventlens.streaming.ordering import Rule, apply_rule, route
+from eventlens.streaming.rules import followed_by_rule
 from eventlens.streaming.watermarks import WAIT_FOR
 
 _OUTCOME = "order_id BIGINT, status STRING, create_ts TIMESTAMP_NTZ, pay_ts TIMESTAMP_NTZ, deadline TIMESTAMP_NTZ"
@@ -40,18 +41,14 @@ def order_timeouts(
 
     Results: ``paid`` and ``timeouts``, both ``(create_seq, order_id, status, create_ts, pay_ts, deadline)``.
     """
-
-    def outcomes(events: DataFrame) -> DataFrame:
-        return orders.order_timeouts(events, timeout).withColumn("settled_at", F.coalesce("pay_ts", "deadline"))
-
-    def waiting(_: DataFrame, outcomes: DataFrame, stretch: Stretch) -> DataFrame:
-        unpaid = outcomes.where(F.col("settled_at") > stretch.end)
-        return unpaid.selectExpr("create_seq AS seq", "order_id", f"'{CREATE}' AS event_type", "create_ts AS ts")
-
     job = Job(spark, output, lateness)
     events = job.read(source, ORDERS).select("seq", "order_id", "event_type", "ts")
-    rule = Rule(is_event(CREATE, PAY), [timeout], outcomes, waiting)
-    publish = route(job, f"create_seq BIGINT, {_OUTCOME}", paid=[PAID], timeouts=[TIMEOUT])
+    rule = followed_by_rule(["order_id"], is_event(CREATE), is_event(PAY), timeout)
+    split = route(job, f"create_seq BIGINT, {_OUTCOME}", paid=[PAID], timeouts=[TIMEOUT])
+
+    def publish(creates: DataFrame, batch_id: int) -> None:
+        split(orders.describe_timeouts(creates), batch_id)
+
     return apply_rule(job, "orders", [events], rule, publish)
 
 
@@ -78,9 +75,9 @@ def order_lifecycle(
         settled_at = F.when(known("create_ts", "pay_ts"), F.greatest("create_ts", "pay_ts")).otherwise(forgotten_at)
         return orders.order_lifecycle(events, timeout, grace).withColumn("settled_at", settled_at)
 
-    def waiting(_: DataFrame, outcomes: DataFrame, stretch: Stretch) -> DataFrame:
+    def waiting(_: DataFrame, outcomes: DataFrame, now: Column) -> DataFrame:
         as_events = f"stack(2, '{CREATE}', create_ts, '{PAY}', pay_ts) AS (event_type, ts)"
-        return outcomes.where(forgotten_at > stretch.end).selectExpr("order_id", as_events).where(known("ts"))
+        return outcomes.where(forgotten_at > now).selectExpr("order_id", as_events).where(known("ts"))
 
     job = Job(spark, output, lateness)
     events = job.read(source, ORDERS).select("order_id", "event_type", "ts")

@@ -12,14 +12,13 @@ from eventlens.analytics.payments import (
     describe_matches,
     names_transaction,
 )
-from eventlens.functions.nulls import known
-from eventlens.functions.time import Duration, interval
-from eventlens.operators.matching import match_one_to_one, tagged
+from eventlens.functions.time import Duration
 from eventlens.sources.feeds import ORDERS, RECEIPTS
 from eventlens.sources.lines import LineSource
 from eventlens.streaming.definition import resumable
 from eventlens.streaming.job import Job
-from eventlens.streaming.ordering import Rule, Stretch, apply_rule, route
+from eventlens.streaming.ordering import apply_rule, route
+from eventlens.streaming.rules import one_to_one_inputs, one_to_one_rule
 from eventlens.streaming.watermarks import WAIT_FOR
 
 _MATCH = (
@@ -44,27 +43,9 @@ def reconcile_payments(
     have passed its ``tolerance``, and a stalled provider causes no false alarms. Spark stores only the
     joint watermark, so after a restart time stands still until each feed has shown a new line.
     """
-    unmatched = ~known("left", "right")
-
-    def outcomes(events: DataFrame) -> DataFrame:
-        # An event that has lost its place to a later one only sits out its wait.
-        displaced = F.col("displaced")
-        matches = match_one_to_one(events.where(~displaced), TRANSACTION, tolerance)
-        settled_at = F.when(unmatched, F.col("ts") + interval(tolerance)).otherwise(F.col("ts"))
-        return (
-            matches.withColumn("displaced", ~F.col("is_last"))
-            .drop("is_last")
-            .unionByName(events.where(displaced))
-            .withColumn("settled_at", settled_at)
-        )
-
-    def waiting(_: DataFrame, outcomes: DataFrame, stretch: Stretch) -> DataFrame:
-        return outcomes.where(F.col("settled_at") > stretch.end)
-
     job = Job(spark, output, lateness)
     feeds = (job.read(orders, ORDERS).drop("received_at"), job.read(receipts, RECEIPTS).drop("received_at"))
-    sides = [side.withColumn("displaced", F.lit(False)) for side in tagged(*feeds, TRANSACTION)]
-    rule = Rule(F.col("is_right") | names_transaction(), [tolerance], outcomes, waiting)
+    rule = one_to_one_rule(TRANSACTION, tolerance, takes_part=F.col("is_right") | names_transaction())
     split = route(
         job, _MATCH, matched=[MATCHED], unmatched_pays=[UNMATCHED_PAY], unmatched_receipts=[UNMATCHED_RECEIPT]
     )
@@ -72,4 +53,4 @@ def reconcile_payments(
     def publish(settled: DataFrame, batch_id: int) -> None:
         split(describe_matches(settled), batch_id)
 
-    return apply_rule(job, "transactions", sides, rule, publish)
+    return apply_rule(job, "transactions", one_to_one_inputs(*feeds, TRANSACTION), rule, publish)

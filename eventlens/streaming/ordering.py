@@ -21,14 +21,6 @@ from eventlens.streaming.job import BatchStep, Job
 from eventlens.streaming.watermarks import TICK
 
 
-@dataclass(frozen=True)
-class Stretch:
-    """The event times that a micro-batch covers. Everything up to ``end`` has arrived, on every input."""
-
-    start: Column
-    end: Column
-
-
 @dataclass(frozen=True)
 class Rule:
     """How outcomes follow from ordered events.
@@ -38,13 +30,13 @@ class Rule:
         waits: How long after an event an outcome may fall due without any further event.
         outcomes: Takes the waiting and the new events. Gives the outcomes as if nothing else were to
             come, each with ``settled_at``, the event time from which nothing can change it.
-        waiting: Takes those events, their outcomes and the stretch. Gives the events still needed.
+        waiting: Takes those events, their outcomes and the time reached. Gives the events still needed.
     """
 
     relevant: Column
     waits: Sequence[Duration]
     outcomes: Callable[[DataFrame], DataFrame]
-    waiting: Callable[[DataFrame, DataFrame, Stretch], DataFrame]
+    waiting: Callable[[DataFrame, DataFrame, Column], DataFrame]
 
 
 def in_event_time_order(job: Job, inputs: Sequence[DataFrame], rule: Rule) -> DataFrame:
@@ -85,11 +77,12 @@ def apply_rule(job: Job, name: str, inputs: Sequence[DataFrame], rule: Rule, pub
             first_due, last_due = batch.agg(F.min("due"), F.max("due")).first()
             if last_due is None:
                 return
-            stretch = Stretch(utc_time(str(first_due)), utc_time(str(last_due)))
+            # Everything up to now has arrived on every input; what settled before the start is published.
+            start, now = utc_time(str(first_due)), utc_time(str(last_due))
             events = batch.where(F.isnotnull("event")).select("event.*").unionByName(carried.read(before=batch_id))
             with cached(rule.outcomes(events)) as outcomes:
-                publish(outcomes.where(F.col("settled_at").between(stretch.start, stretch.end)), batch_id)
-                carried.write(rule.waiting(events, outcomes, stretch), batch_id)
+                publish(outcomes.where(F.col("settled_at").between(start, now)), batch_id)
+                carried.write(rule.waiting(events, outcomes, now), batch_id)
 
     return job.each_batch(name, released, settle, "append")
 

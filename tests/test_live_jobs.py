@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from eventlens.analytics.behaviors import did
 from eventlens.analytics.items import hot_items
 from eventlens.jobs import ads, ingest, items, logins, marketing, orders, payments, traffic, web
 from eventlens.operators.skew import SAMPLE_EVERY
@@ -19,6 +20,9 @@ from eventlens.sinks.upserts import UpsertTable
 from eventlens.sources.feeds import BEHAVIORS, ORDERS
 from eventlens.sources.lines import ParquetFiles
 from eventlens.sources.tables import LINE_SCHEMA, SCHEMAS
+from eventlens.streaming.job import Job
+from eventlens.streaming.ordering import apply_rule
+from eventlens.streaming.rules import consecutive_rule
 from tests.awkward import write_tables
 from tests.helpers import (
     MIDNIGHT,
@@ -355,3 +359,13 @@ def test_nor_does_a_campaign_event_from_the_future(spark, inbox, output):
         job = marketing.marketing_by_channel(spark, inbox.source, str(output), slide="1 hour").catch_up()
     assert_rows(job.result("counts"), [(at(0), at(3600), "store", "CLICK", 1)])
     assert_rows(job.result("rejected").select("reason"), [("future_time",)])
+
+
+def test_a_callers_own_pattern_matches_across_micro_batches(spark, inbox, output):
+    for events in ([(1, "pv", 0), (2, "pv", 0), (3, "fav", 20)], [(1, "buy", 59), (2, "buy", 60), (3, "fav", 99)]):
+        inbox.deliver(*[f"{user},1,1,{behavior},{epoch(seconds)}" for user, behavior, seconds in events])
+        job = Job(spark, str(output), lateness="10 seconds")
+        buys = job.folder("buys", "user_id BIGINT, settled_at TIMESTAMP_NTZ")
+        rule = consecutive_rule(["user_id"], {"view": did("pv"), "buy": did("buy")}, within="1 minute")
+        apply_rule(job, "buys", [job.read(inbox.source, BEHAVIORS)], rule, buys.write).catch_up()
+    assert_rows(job.result("buys"), [(1, at(59))])
