@@ -19,10 +19,10 @@ def bitmap_position(column: str, bits: int = BITMAP_BITS, seed: int = BITMAP_SEE
     """
     if not 0 < bits <= _MOST_BITS:
         raise ValueError(f"bits must lie between 1 and {_MOST_BITS}, got {bits}")
-    digits, signs = [], []
-    for place in range(_MOST_DIGITS):
-        leading = f"`{column}` div {10**place}"
-        digit = f"({ord('0')} + abs({leading} % 10)) * {pow(seed, place, bits)}"
-        digits.append(f"if({leading} = 0, 0, {digit})" if place else digit)
-        signs.append(f"WHEN {leading} < 0 THEN {ord('-') * pow(seed, place + 1, bits)}")
-    return F.expr(f"({' + '.join(digits)} + CASE {' '.join(reversed(signs))} ELSE 0 END) % {bits}")
+    powers = [pow(seed, place, bits) for place in range(_MOST_DIGITS + 1)]
+    digits = " + ".join(f"`{column}` div {10**place} % 10 * {powers[place]}" for place in range(_MOST_DIGITS))
+    # The rest depends only on the text's length: the code of '0' under each digit, and that of a minus sign.
+    zeros = [ord("0") * sum(powers[:length]) for length in range(_MOST_DIGITS + 1)]
+    signed = [0] + [total + ord("-") * power for total, power in zip(zeros, powers, strict=True)]
+    rest = f"if(`{column}` < 0, array{tuple(signed)}, array{tuple(zeros)})[length(string(`{column}`))]"
+    return F.expr(f"(abs({digits}) + {rest}) % {bits}")

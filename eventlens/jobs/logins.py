@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from eventlens.analytics.logins import describe_bursts, failures
 from eventlens.functions.time import Duration, interval, seconds_between
-from eventlens.session import cached
 from eventlens.sinks.folders import BatchFolder
 from eventlens.sources.feeds import LOGINS
 from eventlens.sources.lines import LineSource
@@ -75,16 +74,14 @@ def late_logins(spark: SparkSession, source: LineSource, output: str, lateness:
     the newest before it.
     """
     job = Job(spark, output)
-    clock = FeedClock(job.internal / "clock")
     late = job.folder("late", "seq BIGINT, user_id BIGINT, event_type STRING, ts TIMESTAMP_NTZ, behind_s BIGINT")
 
-    def report(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            behind = clock.stamp(batch, batch_id).where(F.col("ts") + interval(lateness) <= F.col("clock"))
-            late.write(behind.withColumn("behind_s", seconds_between(F.col("ts"), F.col("clock"))), batch_id)
+    def report(stamped: DataFrame, batch_id: int) -> None:
+        behind = stamped.where(F.col("ts") + interval(lateness) <= F.col("clock"))
+        late.write(behind.withColumn("behind_s", seconds_between(F.col("ts"), F.col("clock"))), batch_id)
 
     logins = job.read(source, LOGINS).select("seq", "user_id", "event_type", "ts")
-    return job.each_batch("late", logins, report, "append")
+    return FeedClock(job, LOGINS.name).each_batch("late", logins, report)
 
 
 def _detect_bursts(job: Job, source: LineSource, n: int, within: Duration, publish: BatchStep) -> Job:

@@ -42,4 +42,5 @@ def hot_urls(
     def rank(spans: DataFrame, batch_id: int) -> None:
         ranking.write(top_n_per_window(spans, "url", windows, n), batch_id)
 
-    return count_in_open_windows(job, requests, "url", windows, as_timedelta(delay) + as_timedelta(lateness), rank)
+    patience = as_timedelta(delay) + as_timedelta(lateness)
+    return count_in_open_windows(job, REQUESTS.name, requests, "url", windows, patience, rank)

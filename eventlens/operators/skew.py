@@ -53,7 +53,7 @@ class HotKeys:
 
     def _count_cuts(self, precedes: Callable[[Column], Column]) -> Column:
         """Binary search for the number of leading cuts that satisfy ``precedes``."""
-        strides = F.lit([1 << power for power in reversed(range(self.cut_count.bit_length() or 1))])
+        strides = F.lit([1 << power for power in reversed(range(self.cut_count.bit_length()))])
 
         def advance(found: Column, stride: Column) -> Column:
             return F.when(precedes(F.get(self.cuts, found + stride - 1)), found + stride).otherwise(found)
@@ -65,7 +65,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """Cut points for the heavy keys of ``rows``, or ``None`` if there are no such keys.
 
     ``order`` should tell a key's rows apart. A key is heavy from half a shuffle partition's share of the
-    rows, and its pieces hold about a quarter. Without ``keys``, all rows form one heavy key. Only the
+    rows, and its pieces hold about a quarter. Without ``keys``, all rows form one key. Only the
     cuts are collected, never more than 65,536.
     """
     settings = rows.sparkSession.conf
@@ -94,14 +94,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .selectExpr("position._key_hash", "to_json(position)")
         .collect()
     )
-    if keys and not cuts:
+    if not cuts:
         return None
     hot_hashes = ", ".join(sorted({f"{value}L" for value, _ in cuts}))
     positions = F.lit(f"[{','.join(text for _, text in cuts)}]")
     return HotKeys(
         key_hash=F.expr(key_hash),
         position=position,
-        is_hot=F.expr(f"{key_hash} IN ({hot_hashes})") if keys else F.lit(True),
+        is_hot=F.expr(f"{key_hash} IN ({hot_hashes})"),
         cuts=F.sort_array(F.from_json(positions, ArrayType(sample.schema["position"].dataType))),
         cut_count=len(cuts),
     )

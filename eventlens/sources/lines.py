@@ -48,7 +48,7 @@ class TextFiles:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All lines as a table of numbered lines."""
-        return number_lines(self._arrivals(spark.read.text(self.path)))
+        return number_lines(self._arrivals(spark.read.text(self.path)).withColumn("feed", F.lit("text")))
 
     @staticmethod
     def _arrivals(text: DataFrame) -> DataFrame:
@@ -135,10 +135,10 @@ def open_source(address: str) -> LineSource:
 
 
 def number_lines(arrivals: DataFrame, after: int = 0) -> DataFrame:
-    """Number a table or micro-batch of arrivals from ``after + 1``: ``(seq, received_at, line)``."""
+    """Number one ``feed``'s arrivals, a table or a micro-batch, from ``after + 1``: ``(seq, received_at, line)``."""
     placed = arrivals.withColumn("_place", F.monotonically_increasing_id())
-    order = [column for column in placed.columns if column not in ("received_at", "line")]
-    numbered = Timeline.of(placed, [], order).numbered("seq").rows
+    order = [column for column in placed.columns if column not in ("feed", "received_at", "line")]
+    numbered = Timeline.of(placed, ["feed"], order).numbered("seq").rows
     return numbered.select((F.col("seq") + after).alias("seq"), "received_at", "line")
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import Duration, interval
 from eventlens.operators.timeline import Timeline
 from eventlens.operators.windows import Windows
-from eventlens.paths import SharedPath
 from eventlens.session import cached
 from eventlens.sinks.folders import Carryover
 from eventlens.streaming.job import BatchStep, Job
@@ -19,31 +18,42 @@ from eventlens.streaming.job import BatchStep, Job
 class FeedClock:
     """The greatest event time that a feed has shown, kept across micro-batches and restarts."""
 
-    def __init__(self, path: SharedPath):
-        self._latest = Carryover(path, "ts TIMESTAMP_NTZ")
+    def __init__(self, job: Job, feed: str):
+        self._job = job
+        self._feed = feed
+        self._latest = Carryover(job.internal / "clocks" / feed, "feed STRING, ts TIMESTAMP_NTZ")
 
-    def stamp(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Add ``clock``, the greatest ``ts`` of all lines with a smaller ``seq``; null on the feed's first."""
-        earlier = self._latest.read(before=batch_id)
-        self._latest.write(events.select("ts").unionByName(earlier).agg(F.max("ts").alias("ts")), batch_id)
-        # The carried time has no seq, so it sorts first.
-        timeline = Timeline.of(events, [], ["seq"]).over(events.unionByName(earlier, allowMissingColumns=True))
-        return timeline.running(clock=(F.max, F.col("ts")), inclusive=False).rows.where(F.isnotnull("seq"))
+    def each_batch(self, name: str, events: DataFrame, step: BatchStep) -> Job:
+        """Pass each micro-batch to ``step`` with ``clock``, the greatest ``ts`` of all lines with a smaller ``seq``.
+
+        It is null on the feed's first line.
+        """
+
+        def stamp(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                # The carried time has no seq, so it sorts first.
+                continued = batch.unionByName(self._latest.read(before=batch_id), allowMissingColumns=True)
+                self._latest.write(continued.groupBy("feed").agg(F.max("ts").alias("ts")), batch_id)
+                timeline = Timeline.of(continued, ["feed"], ["seq"])
+                stamped = timeline.running(clock=(F.max, F.col("ts")), inclusive=False).rows
+                step(stamped.where(F.isnotnull("seq")), batch_id)
+
+        return self._job.each_batch(name, events.withColumn("feed", F.lit(self._feed)), stamp, "append")
 
     def reading(self) -> Column:
         """The greatest ``ts`` stamped so far."""
-        return self._latest.read().scalar()
+        return self._latest.read().select("ts").scalar()
 
 
 def count_in_open_windows(
-    job: Job, events: DataFrame, key: str, windows: Windows, patience: Duration, publish: BatchStep
+    job: Job, feed: str, events: DataFrame, key: str, windows: Windows, patience: Duration, publish: BatchStep
 ) -> Job:
     """Count each event in those of its windows whose end the clock has not yet passed by ``patience``.
 
     After each micro-batch, ``publish`` gets the complete counts of all windows that were open during
     it, as spans ``(key, first, last, cnt)``. Those of closed windows are then forgotten.
     """
-    clock = FeedClock(job.internal / "clock")
+    clock = FeedClock(job, feed)
     span = events.select(key).schema.add("first", "long").add("last", "long").add("cnt", "long")
     carried = Carryover(job.internal / "open_spans", span)
 
@@ -51,13 +61,11 @@ def count_in_open_windows(
         clipped = spans.withColumn("first", F.greatest("first", windows.first(now - interval(patience))))
         return clipped.where("first <= last").select(*span.names)
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            own_span = {"first": windows.first(F.col("ts")), "last": windows.last(F.col("ts")), "cnt": F.lit(1)}
-            accepted = still_open(clock.stamp(batch, batch_id).withColumns(own_span), F.col("clock"))
-            together = accepted.unionByName(carried.read(before=batch_id))
-            with cached(together.groupBy(key, "first", "last").agg(F.sum("cnt").alias("cnt"))) as spans:
-                publish(spans, batch_id)
-                carried.write(still_open(spans, clock.reading()), batch_id)
+    def count(stamped: DataFrame, batch_id: int) -> None:
+        own_span = {"first": windows.first(F.col("ts")), "last": windows.last(F.col("ts")), "cnt": F.lit(1)}
+        together = still_open(stamped.withColumns(own_span), F.col("clock")).unionByName(carried.read(before=batch_id))
+        with cached(together.groupBy(key, "first", "last").agg(F.sum("cnt").alias("cnt"))) as spans:
+            publish(spans, batch_id)
+            carried.write(still_open(spans, clock.reading()), batch_id)
 
-    return job.each_batch("open_windows", events, count, "append")
+    return clock.each_batch("open_windows", events, count)

@@ -186,7 +186,8 @@ class Job:
                     previous = collected.read_batches(collected.batch_ids(batch_id)[-1:])
                     collected.write(number_lines(batch, previous.agg(F.max("seq")).first()[0] or 0), batch_id)
 
-        self.each_batch(f"collect_{feed.name}", source.stream(self.spark), store, "append")
+        arrivals = source.stream(self.spark).withColumn("feed", F.lit(feed.name))
+        self.each_batch(f"collect_{feed.name}", arrivals, store, "append")
         return self.downstream(collected)
 
     def _add(self, name: str, writer: DataStreamWriter) -> Self:

@@ -1,3 +1,4 @@
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -52,3 +53,9 @@ def test_bitmap_positions_equal_the_character_by_character_hash(spark, bits, see
     ids = [0, 7, -7, 10, -10, -9, 1000, 1234567, 2**53 + 1, 2**63 - 1, -(2**63)]
     result = frame(spark, [(None,), *zip(ids)], "id BIGINT").select("id", bitmap_position("id", bits, seed))
     assert_rows(result, [(None, None), *[(number, position(number)) for number in ids]])
+
+
+def test_the_bitmap_hash_leaves_room_below_the_8000_bytes_that_the_jvm_will_compile(spark, capsys):
+    ids = spark.range(1).selectExpr("nullif(id, 5) AS id")
+    ids.select(bitmap_position("id")).explain("codegen")
+    assert int(re.search(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)[1]) < 5000

@@ -124,9 +124,8 @@ def test_socket_lines_keep_the_order_of_the_connection(spark):
         "string(9 - id) AS value", "TIMESTAMP'2025-03-10' AS timestamp"
     )
     assert unconnected.isStreaming and unconnected.dtypes == Socket.arrivals(received).dtypes
-    assert_rows(
-        number_lines(Socket.arrivals(received), after=10), [(11 + nth, at(0), str(9 - nth)) for nth in range(5)]
-    )
+    arrivals = Socket.arrivals(received).selectExpr("*", "'orders' AS feed")
+    assert_rows(number_lines(arrivals, after=10), [(11 + nth, at(0), str(9 - nth)) for nth in range(5)])
 
 
 def test_publishing_to_a_text_folder_reports_what_could_not_be_written(spark, tmp_path):
