@@ -48,6 +48,7 @@ JOBS = (
     orders.deduplicate_orders,
     orders.order_states,
     payments.reconcile_payments,
+    payments.unconfirmed_transactions,
 )
 
 

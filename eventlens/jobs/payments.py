@@ -1,6 +1,6 @@
 """Reconciling the order feed with the payment providers' receipt feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.analytics.payments import (
@@ -13,12 +13,13 @@ from eventlens.analytics.payments import (
     names_transaction,
 )
 from eventlens.functions.time import Duration
+from eventlens.operators.matching import tagged
 from eventlens.sources.feeds import ORDERS, RECEIPTS
 from eventlens.sources.lines import LineSource
 from eventlens.streaming.definition import resumable
-from eventlens.streaming.job import Job
+from eventlens.streaming.job import BatchStep, Job
 from eventlens.streaming.ordering import apply_rule, route
-from eventlens.streaming.rules import one_to_one_inputs, one_to_one_rule
+from eventlens.streaming.rules import no_counterpart_rule, one_to_one_inputs, one_to_one_rule
 from eventlens.streaming.watermarks import WAIT_FOR
 
 _MATCH = (
@@ -44,13 +45,40 @@ def reconcile_payments(
     joint watermark, so after a restart time stands still until each feed has shown a new line.
     """
     job = Job(spark, output, lateness)
-    feeds = (job.read(orders, ORDERS).drop("received_at"), job.read(receipts, RECEIPTS).drop("received_at"))
-    rule = one_to_one_rule(TRANSACTION, tolerance, takes_part=F.col("is_right") | names_transaction())
-    split = route(
-        job, _MATCH, matched=[MATCHED], unmatched_pays=[UNMATCHED_PAY], unmatched_receipts=[UNMATCHED_RECEIPT]
-    )
+    sides = one_to_one_inputs(*_feeds(job, orders, receipts), TRANSACTION)
+    publish = _results(job, matched=[MATCHED], unmatched_pays=[UNMATCHED_PAY], unmatched_receipts=[UNMATCHED_RECEIPT])
+    return apply_rule(job, "transactions", sides, one_to_one_rule(TRANSACTION, tolerance, _takes_part()), publish)
 
-    def publish(settled: DataFrame, batch_id: int) -> None:
-        split(describe_matches(settled), batch_id)
 
-    return apply_rule(job, "transactions", one_to_one_inputs(*feeds, TRANSACTION), rule, publish)
+@resumable
+def unconfirmed_transactions(
+    spark: SparkSession,
+    orders: LineSource,
+    receipts: LineSource,
+    output: str,
+    tolerance: Duration = TOLERANCE,
+    lateness: Duration | None = WAIT_FOR,
+) -> Job:
+    """Alert on payments without any close receipt, and on receipts without any close payment.
+
+    Results: ``unmatched_pays`` and ``unmatched_receipts``. Unlike in ``reconcile_payments``, one row may
+    confirm several, so a line that was merely delivered twice raises no alert.
+    """
+    job = Job(spark, output, lateness)
+    sides = tagged(*_feeds(job, orders, receipts), TRANSACTION)
+    publish = _results(job, unmatched_pays=[UNMATCHED_PAY], unmatched_receipts=[UNMATCHED_RECEIPT])
+    return apply_rule(job, "transactions", sides, no_counterpart_rule(TRANSACTION, tolerance, _takes_part()), publish)
+
+
+def _feeds(job: Job, orders: LineSource, receipts: LineSource) -> tuple[DataFrame, DataFrame]:
+    return job.read(orders, ORDERS).drop("received_at"), job.read(receipts, RECEIPTS).drop("received_at")
+
+
+def _takes_part() -> Column:
+    """Every receipt, and the order events that are payments."""
+    return F.col("is_right") | names_transaction()
+
+
+def _results(job: Job, **statuses: list[str]) -> BatchStep:
+    split = route(job, _MATCH, **statuses)
+    return lambda settled, batch_id: split(describe_matches(settled), batch_id)

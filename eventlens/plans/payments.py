@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.analytics import payments
-from eventlens.jobs.payments import reconcile_payments
+from eventlens.jobs.payments import reconcile_payments, unconfirmed_transactions
 from eventlens.plans.feeds import well_formed_sql
 from eventlens.plans.replay import replay
 from eventlens.plans.sql import complete_sql
@@ -87,6 +87,19 @@ PAYMENT_RECEIPT_PAIRS_SQL = f"""
 """
 
 
+def unconfirmed_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feeds' payments and receipts that nothing on the other side confirms within five seconds."""
+    job = replay(unconfirmed_transactions, spark, data_dir, "order_lines", "receipt_lines", lateness=None)
+    return job.result("unmatched_pays", "unmatched_receipts")
+
+
+UNCONFIRMED_TRANSACTIONS_STREAM_SQL = f"""
+    SELECT {_MATCH_COLUMNS_SQL}
+    FROM {complete_sql(well_formed_sql(ORDERS), "tx_id")} p FULL JOIN {well_formed_sql(RECEIPTS)} r ON {_CLOSE_SQL}
+    WHERE p.seq IS NULL OR r.seq IS NULL
+"""
+
+
 def payments_without_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that no receipt confirms within five seconds, with the nearest receipt's time."""
     return payments.payments_without_receipt(*_archives(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import known
 from eventlens.functions.time import Duration, interval
-from eventlens.operators.matching import match_one_to_one, tagged
+from eventlens.operators.matching import has_counterpart, match_one_to_one, nearest_counterpart, tagged
 from eventlens.operators.patterns import consecutive, followed_by
 from eventlens.streaming.ordering import Rule
 
@@ -35,6 +35,22 @@ def followed_by_rule(keys: Sequence[str], first: Column, then: Column, within: D
     return Rule(first | then, [within], outcomes, _unsettled)
 
 
+def no_counterpart_rule(keys: Sequence[str], tolerance: Duration, takes_part: Column) -> Rule:
+    """The events of two ``tagged`` streams with nothing on the other side within ``tolerance``.
+
+    That is settled ``tolerance`` after an event. It then waits as long again, as a counterpart for others.
+    """
+
+    def outcomes(events: DataFrame) -> DataFrame:
+        alone = nearest_counterpart(events, keys).where(~has_counterpart(tolerance))
+        return alone.drop("nearest_ts").withColumn("settled_at", F.col("ts") + interval(tolerance))
+
+    def waiting(events: DataFrame, _: DataFrame, now: Column) -> DataFrame:
+        return events.where(F.col("ts") > now - 2 * interval(tolerance))
+
+    return Rule(takes_part, [tolerance], outcomes, waiting)
+
+
 def one_to_one_inputs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     """Two streams in the shape that ``one_to_one_rule`` takes."""
     return [side.withColumn("may_match", F.lit(True)) for side in tagged(left, right, keys)]

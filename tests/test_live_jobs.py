@@ -92,6 +92,7 @@ def nearly_ordered_feeds() -> dict[str, list[tuple]]:
         "throttled_login_alerts_stream",
         "order_timeouts_job",
         "payment_reconciliation_job",
+        "unconfirmed_transactions_stream",
         "deduplicated_orders_stream",
         "ad_clicks_by_province_job",
         "hot_items_job",
@@ -188,6 +189,18 @@ def test_a_feed_that_is_silent_after_a_restart_delays_matches_but_loses_none(spa
     assert_rows(job().finish().result("matched", "unmatched_pays").select("order_id", "status"), [(1, "matched")])
 
 
+def test_a_receipt_that_is_settled_still_confirms_a_payment_that_is_not(spark, inbox, output, tmp_path):
+    receipts = Inbox(tmp_path / "receipts")
+    inbox.deliver(*[f"{order},pay,a,{epoch(seconds)}" for order, seconds in [(1, 5), (1, 5), (2, 6)]])
+    receipts.deliver(f"a,card,{epoch(0)}")
+    for now in (10, 30):
+        inbox.deliver(f"9,create,,{epoch(now)}")
+        receipts.deliver(f"z,card,{epoch(now)}")
+        job = payments.unconfirmed_transactions(spark, inbox.source, receipts.source, str(output), lateness="1 second")
+        job.catch_up()
+    assert_rows(job.result("unmatched_pays").select("order_id"), [(2,)])
+
+
 def test_a_login_beyond_the_lateness_limit_is_dropped_and_reported(spark, inbox, output, caplog):
     def job():
         return logins.login_failure_bursts(spark, inbox.source, str(output))
