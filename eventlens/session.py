@@ -49,13 +49,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and context.getCheckpointDir() is None:
         if not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="eventlens-")
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
+    return configured or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
