@@ -20,6 +20,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self._location}/{name}")
 
+    def uri(self) -> str:
+        """The absolute form that names the file system, and so means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

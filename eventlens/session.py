@@ -1,9 +1,9 @@
 """Session settings and the shared folder for intermediate data."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,15 +46,15 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Where that is unset, it is a folder on the session's default file system, which a cluster must share.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured and context.getCheckpointDir() is None:
-        if not is_single_machine(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
-    return configured or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    fallback = SharedPath(spark, f"/tmp/eventlens-{spark.sparkContext.sparkUser()}")
+    if fallback.is_on_local_disk() and not is_single_machine(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return fallback.uri()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -87,6 +87,39 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return Checkpoints().save(rows)
 
 
+class Scratch:
+    """Intermediate tables in the shared folder, for the length of a ``with`` block.
+
+    A table replaces the shuffles that produced it, so their files are released as soon as it is written.
+    When the block ends, the tables from ``save`` are removed; those from ``keep`` stay for the caller.
+    """
+
+    _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+    def __init__(self):
+        self._temporary: list[SharedPath] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for path in self._temporary:
+            path.remove()
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        path = scratch_path(rows.sparkSession, "scratch")
+        self._temporary.append(SharedPath(rows.sparkSession, path))
+        return self._write(rows, path)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return self._write(rows, scratch_path(rows.sparkSession, "checkpoint"))
+
+    def _write(self, rows: DataFrame, path: str) -> DataFrame:
+        with default_settings(rows.sparkSession, self._RELEASE_SHUFFLES):
+            rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block that uses them several times."""
