@@ -21,7 +21,8 @@ def visitor_estimates(windows: Windows) -> PanedQuery:
     def merge(panes: DataFrame) -> DataFrame:
         return windows.merge(panes, [], *_merged_summary()).drop("window_start")
 
-    return PanedQuery(windows, [], merge, _view_summary())
+    merges = [F.sum("pv").alias("pv"), F.hll_union_agg("visitors").alias("visitors")]
+    return PanedQuery(windows, [], merge, _view_summary(), merges)
 
 
 def hourly_summaries(behaviors: DataFrame) -> DataFrame:

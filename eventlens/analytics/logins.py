@@ -69,11 +69,13 @@ def attack_episodes(logins: DataFrame, n: int = 3, within: Duration = "2 seconds
         return known(*members) & (F.col(members[-1]) < F.col(members[0]) + interval(within))
 
     # Of the bursts that could hold an event, the first ends with it and the last starts with it.
-    held = timeline.rows.withColumn("_bursts", F.array(*[burst_from(offset) for offset in range(1 - n, 1)]))
-    members = held.where(F.array_contains("_bursts", True)).drop(*names.values())
+    def members(rows: DataFrame) -> DataFrame:
+        held = rows.withColumn("_bursts", F.array(*[burst_from(offset) for offset in range(1 - n, 1)]))
+        return held.where(F.array_contains("_bursts", True)).drop(*names.values())
+
     opens_episode = F.array_position("_bursts", True) == n
     return (
-        timeline.over(members)
+        timeline.each_row(members)
         .running(_opener=(F.max, F.when(opens_episode, F.struct(*EVENT_ORDER))))
         .rows.groupBy(F.col("_opener.seq").alias("first_seq"), "user_id")
         .agg(

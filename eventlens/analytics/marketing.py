@@ -26,10 +26,15 @@ def has_possible_time() -> Column:
     return known("epoch_ms") & F.col("epoch_ms").between(0, LAST_EPOCH_SECOND * 1000 + 999)
 
 
+def event_time() -> Column:
+    """An event's time, or null if it is impossible."""
+    return from_epoch(F.when(has_possible_time(), F.col("epoch_ms")), "1 millisecond")
+
+
 def counted_events(events: DataFrame) -> DataFrame:
     """Everything but uninstalls and impossible times, with an event time ``ts``."""
     counted = events.where(has_possible_time() & ~F.col("behavior").eqNullSafe(UNINSTALL))
-    return counted.withColumn("ts", from_epoch(F.when(has_possible_time(), F.col("epoch_ms")), "1 millisecond"))
+    return counted.withColumn("ts", event_time())
 
 
 def campaign_totals(windows: Windows) -> PanedQuery:

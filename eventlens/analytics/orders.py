@@ -71,15 +71,21 @@ def order_lifecycle(orders: DataFrame, timeout: Duration = PAYMENT_TIMEOUT, grac
     A payment more than ``grace`` before the create or after the deadline is not tied to it: the order is
     then reported twice, as ``timeout`` and as ``pay_without_create``. ``None`` always ties the two.
     """
+    return judge_milestones(milestones(orders), timeout, grace)
+
+
+def judge_milestones(cases: DataFrame, timeout: Duration, grace: Duration | None) -> DataFrame:
+    """``order_lifecycle`` from the orders' ``milestones``. Further columns are passed on."""
+    further = cases.drop("order_id", "create_ts", "pay_ts").columns
     create, pay = F.col("create_ts"), F.col("pay_ts")
     deadline = create + interval(timeout)
-    cases = milestones(orders)
     if grace is not None:
         apart = ~pay.between(create - interval(grace), deadline + interval(grace))
         separately = F.array(
             F.struct(create, F.lit(None).alias("pay_ts")), F.struct(F.lit(None).alias("create_ts"), pay)
         )
-        cases = cases.select("order_id", F.inline(F.when(apart, separately).otherwise(F.array(F.struct(create, pay)))))
+        together = F.array(F.struct(create, pay))
+        cases = cases.select("order_id", *further, F.inline(F.when(apart, separately).otherwise(together)))
     status = (
         F.when(create.isNull(), PAY_WITHOUT_CREATE)
         .when(pay.isNull(), TIMEOUT)
@@ -87,19 +93,20 @@ def order_lifecycle(orders: DataFrame, timeout: Duration = PAYMENT_TIMEOUT, grac
         .when(pay < deadline, PAID)
         .otherwise(PAID_LATE)
     )
-    return cases.select("order_id", status.alias("status"), create, pay, deadline.alias("deadline"))
+    return cases.select("order_id", status.alias("status"), create, pay, deadline.alias("deadline"), *further)
 
 
-def order_states(orders: DataFrame) -> DataFrame:
+def order_states(orders: DataFrame, *more: Column) -> DataFrame:
     """The current state of each order in a table or stream.
 
-    Returns ``(order_id, create_ts, pay_ts, last_event_type, last_ts, event_count)``.
+    Returns ``(order_id, create_ts, pay_ts, last_event_type, last_ts, event_count)`` and ``more`` aggregates.
     """
     return orders.groupBy("order_id").agg(
         *_earliest(),
         F.max(F.struct("ts", "seq", "event_type"))["event_type"].alias("last_event_type"),
         F.max("ts").alias("last_ts"),
         F.count("*").alias("event_count"),
+        *more,
     )
 
 

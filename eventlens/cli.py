@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from eventlens.plans.catalog import PLANS
 from eventlens.session import session_builder
 from eventlens.sinks.console import write_console
 from eventlens.sinks.folders import store
+from eventlens.sinks.keyvalue import KeyValueHash, redis_at
 from eventlens.sources.feeds import FEEDS, Feed
-from eventlens.sources.lines import KafkaTopic, LineSource, ParquetFiles, TextFiles, open_source
+from eventlens.sources.lines import Files, KafkaTopic, LineSource, ParquetFiles, TextFiles, open_source
 from eventlens.streaming.job import Job
 
 JOBS = (
@@ -102,7 +104,8 @@ def build_parser() -> argparse.ArgumentParser:
     )
     query.add_argument("name", choices=PLANS, metavar="NAME", help="one of the queries listed below")
     query.add_argument("--data", required=True, metavar="PATH", help="the folder with the <table>.parquet tables")
-    query.add_argument("--output", metavar="PATH", help="a new Parquet folder; without it the first rows are printed")
+    query.add_argument("--output", metavar="PATH", help="a new Parquet folder; without it the rows are printed")
+    query.add_argument("--show-rows", type=int, metavar="N", help="print at most N rows")
     query.set_defaults(run=_run_query)
     return parser
 
@@ -137,8 +140,14 @@ def _add_job(commands, job: Callable) -> None:
             help="stop after what has arrived (the default), also declare the input complete, or keep running",
         )
         command.add_argument("--every", default="10 seconds", help="time between micro-batches", **_OPTIONS[Duration])
+        command.add_argument("--bytes-per-batch", type=int, help="pace a backlog of files to this much per micro-batch")
+        command.add_argument("--show", action="store_true", help="also print all new and changed rows, labelled")
+        command.add_argument("--show-rows", type=int, metavar="N", help="print at most N rows at a time")
         command.add_argument(
-            "--show", action="store_true", help="also print the first rows of each new piece of output"
+            "--key-value",
+            nargs=4,
+            metavar=("URL", "RESULT", "FIELD", "VALUE"),
+            help="keep two columns of a result current in the Redis hash of its name",
         )
     command.set_defaults(run=_run_job, job=job)
 
@@ -150,7 +159,13 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         given = getattr(arguments, parameter.name)
         if parameter.annotation is DataFrame:
             return spark.read.parquet(given)
-        return dict(given) if parameter.annotation == Mapping[str, LineSource] else given
+        if parameter.annotation == Mapping[str, LineSource]:
+            return {name: paced(source) for name, source in given}
+        return paced(given)
+
+    def paced(given):
+        limit = getattr(arguments, "bytes_per_batch", None)
+        return replace(given, bytes_per_batch=limit) if isinstance(given, Files) else given
 
     outcome = arguments.job(*map(value, inspect.signature(arguments.job).parameters.values()))
     if isinstance(outcome, ingest.Delivery):
@@ -159,7 +174,10 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         return
     if arguments.show:
         for name in outcome.results:
-            outcome.forward(name, "console", partial(write_console, label=name))
+            outcome.forward(name, "console", partial(write_console, label=name, limit=arguments.show_rows))
+    if arguments.key_value:
+        url, name, field, column = arguments.key_value
+        outcome.forward(name, "key_value", KeyValueHash(redis_at(url), name, field, column).write)
     if arguments.mode == "follow":
         outcome.follow(arguments.every)
     elif arguments.mode == "finish":
@@ -173,4 +191,4 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.output:
         store(result, arguments.output)
     else:
-        write_console(result)
+        write_console(result, limit=arguments.show_rows)

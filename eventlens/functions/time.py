@@ -41,9 +41,11 @@ def interval(duration: Duration) -> Column:
     return F.expr(f"INTERVAL {duration_text(duration)}")
 
 
-def utc_time(text: str) -> Column:
+def utc_time(time: str | datetime | None) -> Column:
     """A UTC time such as ``"2025-03-08 00:00:00"`` as a literal."""
-    return F.expr(f"TIMESTAMP_NTZ'{datetime.fromisoformat(text)}'")
+    if time is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ'{datetime.fromisoformat(str(time))}'")
 
 
 def floor_div(value: Column, divisor: int) -> Column:

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.analytics.ads import CLICK_LIMIT, CLICKER, as_warnings, daily_clicks, past_offenders, quota_status
-from eventlens.functions.time import Duration, interval, utc_day
+from eventlens.functions.time import Duration, utc_day
 from eventlens.operators.quota import ACCEPTED, WARNED, Quota
 from eventlens.operators.windows import Windows, counting, tumble
 from eventlens.session import cached
-from eventlens.sinks.folders import BatchFolder, store
+from eventlens.sinks.folders import BatchFolder, frozen, store
 from eventlens.sources.feeds import AD_CLICKS
 from eventlens.sources.lines import LineSource
 from eventlens.sources.tables import SCHEMAS
-from eventlens.streaming.arrival import apply_quota
+from eventlens.streaming.arrival import QuotaCounts
 from eventlens.streaming.definition import resumable
+from eventlens.streaming.intake import MicroBatch
 from eventlens.streaming.job import Job
 from eventlens.streaming.lookups import flag_listed
 from eventlens.streaming.panes import maintain_windows
-from eventlens.streaming.watermarks import CORRECT_FOR, with_event_time
 
 
 @resumable
@@ -27,13 +27,14 @@ def click_blacklist(
     output: str,
     limit: int = CLICK_LIMIT,
     period: Duration | None = "1 day",
-    lateness: Duration | None = CORRECT_FOR,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Accept the first clicks to arrive per user, ad and period, and warn once about the next.
 
     Results: ``accepted`` with those clicks, and ``blacklist (user_id, ad_id, ts, msg)``.
     """
-    job = Job(spark, output, lateness)
+    job = Job(spark, output, lateness, max_lead)
     _filter_clicks(job, source, Quota(CLICKER, limit, period))
     return job
 
@@ -47,39 +48,36 @@ def clicks_by_province(
     period: Duration | None = "1 day",
     size: Duration = "1 hour",
     slide: Duration = "5 seconds",
-    lateness: Duration | None = CORRECT_FOR,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Apply the click quota, then count the accepted clicks per sliding window and province.
 
     Results: those of ``click_blacklist``, and ``provinces (window_end, province, cnt)``, updated in place.
     """
-    job = Job(spark, output, lateness)
-    accepted = job.downstream(_filter_clicks(job, source, Quota(CLICKER, limit, period)))
-    counts = job.table("provinces", "window_end TIMESTAMP_NTZ, province STRING, cnt BIGINT", ["window_end", "province"])
-    return maintain_windows(job, accepted, counting(["province"], Windows(size, slide)), counts)
+    job = Job(spark, output, lateness, max_lead)
+    accepted = _filter_clicks(job, source, Quota(CLICKER, limit, period))
+    counts = job.table("provinces", "window_end TIMESTAMP_NTZ, province STRING, cnt BIGINT", ["province"], "window_end")
+    query = counting(["province"], Windows(size, slide))
+    return maintain_windows(job, lambda batch: accepted.changes([batch.id]), query, counts)
 
 
 @resumable
-def quota_by_arrival_clock(
-    spark: SparkSession,
-    source: LineSource,
-    output: str,
-    limit: int = CLICK_LIMIT,
-    lateness: Duration | None = CORRECT_FOR,
-) -> Job:
+def quota_by_arrival_clock(spark: SparkSession, source: LineSource, output: str, limit: int = CLICK_LIMIT) -> Job:
     """Apply a click quota that resets at midnight on the receiving clock, which a client cannot fake.
 
     Result: ``clicks (seq, user_id, ad_id, quota_day, n, status)``. The clock is each line's stored
     ``received_at`` rather than the time of processing, so a replay gives the same verdicts.
     """
-    job = Job(spark, output, lateness)
-    clicks = job.read(source, AD_CLICKS).select("seq", *CLICKER, F.col("received_at").alias("ts"))
-    judged = job.folder("clicks", "seq BIGINT, user_id BIGINT, ad_id BIGINT, quota_day DATE, n BIGINT, status STRING")
+    job = Job(spark, output).read(source, AD_CLICKS, in_order=True, time="received_at")
+    counts = QuotaCounts(job, Quota(CLICKER, limit))
+    clicks = job.folder("clicks", "seq BIGINT, user_id BIGINT, ad_id BIGINT, quota_day DATE, n BIGINT, status STRING")
 
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        judged.write(rows.withColumn("quota_day", utc_day(F.col("ts"))), batch_id)
+    def judge(batch: MicroBatch) -> None:
+        judged = counts.judge(batch, batch.events.select("seq", *CLICKER, "ts"))
+        clicks.write(judged.withColumn("quota_day", utc_day(F.col("ts"))), batch.id)
 
-    return apply_quota(job, "quota", clicks, Quota(CLICKER, limit), publish)
+    return job.step(judge)
 
 
 @resumable
@@ -89,25 +87,27 @@ def quota_handover(
     output: str,
     archive: DataFrame,
     limit: int = CLICK_LIMIT,
-    lateness: Duration | None = CORRECT_FOR,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Continue the daily quota from an archive's counts, so that starting mid-day grants no second quota.
 
     Result: ``quotas (user_id, ad_id, day, carried, accepted, dropped, warned)``, updated in place. The
-    archive's counts are stored once and kept apart from the stream's, so a restart cannot add them again.
+    archive's counts are stored once, by day, and kept apart from the stream's, so a restart cannot add them
+    again and a micro-batch reads only its own days.
     """
-    job, keys = Job(spark, output, lateness), [*CLICKER, "day"]
-    archived = job.frozen("archived_counts", daily_clicks(archive))
-    clicks = with_event_time(job.read(source, AD_CLICKS), lateness)
-    streamed = tumble(clicks, CLICKER, "1 day", F.count("*").alias("streamed"))
+    job = Job(spark, output, lateness, max_lead).read(source, AD_CLICKS)
+    archived = frozen(daily_clicks(archive), job.internal / "archived_counts", partition_by=["day"])
+    streamed = job.memory("streamed_counts", CLICKER, "day")
     quotas = job.table(
         "quotas",
         "user_id BIGINT, ad_id BIGINT, day DATE, carried BIGINT, accepted BIGINT, dropped BIGINT, warned BOOLEAN",
-        keys,
+        CLICKER,
+        "day",
     )
-    carried = F.coalesce("clicks", F.lit(0))
-    accepted = F.least("streamed", F.greatest(limit - carried, F.lit(0)))
-    dropped = F.col("streamed") - accepted
+    carried = F.coalesce("carried", F.lit(0))
+    accepted = F.least("clicks", F.greatest(limit - carried, F.lit(0)))
+    dropped = F.col("clicks") - accepted
     verdicts = {
         "carried": carried,
         "accepted": accepted,
@@ -115,15 +115,13 @@ def quota_handover(
         "warned": (carried <= limit) & (dropped > 0),
     }
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            first_day = changed.agg(F.min("day")).first()[0]
-            if first_day is not None:
-                recent = archived.where(F.col("day") >= first_day)
-                quotas.write(changed.join(recent, keys, "left").withColumns(verdicts), batch_id)
+    def update(batch: MicroBatch) -> None:
+        days = batch.times.days()
+        changed = streamed.merge(daily_clicks(batch.events), batch.id, days, F.sum("clicks").alias("clicks"))
+        earlier = archived.where(days.contain("day")).withColumnRenamed("clicks", "carried")
+        quotas.write(changed.join(earlier, [*CLICKER, "day"], "left").withColumns(verdicts), batch.id)
 
-    day = utc_day(F.col("window_end") - interval("1 day"))
-    return job.each_batch("quotas", streamed.withColumn("day", day), update, "update")
+    return job.step(update)
 
 
 @resumable
@@ -134,18 +132,26 @@ def known_offender_filter(
     archive: DataFrame,
     limit: int = CLICK_LIMIT,
     size: Duration = "1 hour",
-    lateness: Duration | None = CORRECT_FOR,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Remove the clicks of users on ads whose quota they broke in the archive, and count both kinds.
 
     Result: ``provinces (window_end, province, kept, removed)``, updated in place. The list of offenders
     is stored when the job is first built, and the stream does not change it.
     """
-    job = Job(spark, output, lateness)
-    offenders = job.frozen("offenders", past_offenders(archive, limit))
-    clicks = with_event_time(flag_listed(job.read(source, AD_CLICKS), offenders, CLICKER, "listed"), lateness)
+    job = Job(spark, output, lateness, max_lead).read(source, AD_CLICKS)
+    offenders = frozen(past_offenders(archive, limit), job.internal / "offenders")
+    schema = "window_end TIMESTAMP_NTZ, province STRING, kept BIGINT, removed BIGINT"
+    provinces = job.table("provinces", schema, ["province"], "window_end")
     counts = (F.count_if(~F.col("listed")).alias("kept"), F.count_if("listed").alias("removed"))
-    return job.upsert("provinces", tumble(clicks, ["province"], size, *counts), ["window_end", "province"])
+    sums = (F.sum("kept").alias("kept"), F.sum("removed").alias("removed"))
+
+    def count(batch: MicroBatch) -> None:
+        clicks = flag_listed(batch.events, offenders, CLICKER, "listed")
+        provinces.merge(tumble(clicks, ["province"], size, *counts), batch.id, batch.times.widened(later=size), *sums)
+
+    return job.step(count)
 
 
 def route_clicks(
@@ -156,16 +162,16 @@ def route_clicks(
 
 
 def _filter_clicks(job: Job, source: LineSource, quota: Quota) -> BatchFolder:
-    """Add the quota query with both its results to ``job``, and return the accepted clicks."""
-    clicks = job.read(source, AD_CLICKS).drop("received_at")
+    """Add the feed and the quota with both its results to ``job``, and return the accepted clicks."""
+    counts = QuotaCounts(job, quota)
     accepted = job.folder("accepted", SCHEMAS["ad_clicks"])
     blacklist = job.folder("blacklist", "user_id BIGINT, ad_id BIGINT, ts TIMESTAMP_NTZ, msg STRING")
 
-    def publish(judged: DataFrame, batch_id: int) -> None:
-        status = F.col("status")
+    def judge(batch: MicroBatch) -> None:
+        judged, status = counts.judge(batch, batch.events.select(*accepted.schema.names)), F.col("status")
         with cached(judged.where(status.isin(ACCEPTED, WARNED))) as kept:
-            accepted.write(kept.where(status == ACCEPTED), batch_id)
-            blacklist.write(as_warnings(kept.where(status == WARNED), quota.limit), batch_id)
+            accepted.write(kept.where(status == ACCEPTED), batch.id)
+            blacklist.write(as_warnings(kept.where(status == WARNED), quota.limit), batch.id)
 
-    apply_quota(job, "quota", clicks, quota, publish)
+    job.read(source, AD_CLICKS, in_order=True).step(judge)
     return accepted

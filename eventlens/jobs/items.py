@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.analytics.behaviors import views
-from eventlens.analytics.items import daily_item_views
-from eventlens.functions.time import Duration
+from eventlens.analytics.items import daily_item_views, leaderboards
+from eventlens.functions.time import Duration, utc_day
 from eventlens.operators.ranking import most_frequent
+from eventlens.operators.skew import lookup
 from eventlens.operators.windows import Windows
-from eventlens.session import cached
-from eventlens.sinks.folders import BatchFolder
 from eventlens.sources.feeds import BEHAVIORS
-from eventlens.sources.lines import LineSource
+from eventlens.sources.lines import LineSource, TextFiles
+from eventlens.streaming.clock import report_finished_windows
 from eventlens.streaming.definition import resumable
+from eventlens.streaming.intake import MicroBatch
 from eventlens.streaming.job import Job
 from eventlens.streaming.panes import maintain_windows
-from eventlens.streaming.watermarks import CORRECT_FOR
 
 _RANKING = "window_end TIMESTAMP_NTZ, rank BIGINT, item_id BIGINT, cnt BIGINT"
 _DAILY_VIEWS = "day DATE, item_id BIGINT, views BIGINT, last_view_ts TIMESTAMP_NTZ"
@@ -29,16 +29,19 @@ def hot_items(
     size: Duration = "1 hour",
     slide: Duration = "5 minutes",
     n: int = 3,
-    lateness: Duration | None = CORRECT_FOR,
+    reports: bool = False,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Rank the most viewed items of each sliding window.
 
-    Result: ``ranking (window_end, rank, item_id, cnt)``, updated in place as views arrive.
+    Result: ``ranking (window_end, rank, item_id, cnt)``, updated in place as views arrive. With ``reports``
+    also ``reports (window_end, report)``: one leaderboard text per finished window, which late views correct.
     """
-    job = Job(spark, output, lateness)
-    viewed = views(job.read(source, BEHAVIORS))
-    ranking = job.table("ranking", _RANKING, ["window_end", "rank"])
-    return maintain_windows(job, viewed, most_frequent("item_id", Windows(size, slide), n), ranking)
+    job = Job(spark, output, lateness, max_lead).read(source, BEHAVIORS)
+    ranking = job.table("ranking", _RANKING, ["rank"], "window_end")
+    maintain_windows(job, lambda batch: views(batch.events), most_frequent("item_id", Windows(size, slide), n), ranking)
+    return report_finished_windows(job, ranking, size, leaderboards) if reports else job
 
 
 @resumable
@@ -46,31 +49,37 @@ def merge_daily_views(spark: SparkSession, source: LineSource, output: str, arch
     """Keep the daily views per item current, starting from an archive of behavior events.
 
     Result: ``daily_views (day, item_id, views, last_view_ts)``. The archive is read once, when the table
-    is first built. The ``seq`` of every merged view is recorded, so lines that are delivered again do
-    not count twice, even in another file.
+    is first built. Nothing counts twice if it is delivered again: a numbered line is known by its ``seq``,
+    even in another file, and a text file by a digest of its events, even under another name.
     """
-    job, keys = Job(spark, output), ["day", "item_id"]
-    table = job.table("daily_views", _DAILY_VIEWS, keys)
-    merged_lines = BatchFolder(job.internal / "merged_lines", "seq BIGINT")
+    job, identity = Job(spark, output).read(source, BEHAVIORS), ["day", "id"]
+    table = job.table("daily_views", _DAILY_VIEWS, ["item_id"], "day")
+    merged = job.memory("merged_deliveries", None, "day")
     if not table.batch_ids():
         table.write(daily_item_views(archive), 0)
+        table.compact(before=1)
 
-    def merge(delivery: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        with cached(delivery):
-            extent = delivery.selectExpr("min(seq)", "max(seq)", "date(min(ts))", "date(max(ts))")
-            first_seq, last_seq, first_day, last_day = extent.first()
-            if first_seq is None:
-                return
-            merged_before = merged_lines.read_batches(merged_lines.batch_ids(before=version))
-            repeats = merged_before.where(F.col("seq").between(first_seq, last_seq))
-            added = daily_item_views(delivery.distinct().join(repeats, "seq", "left_anti"))
-            current = table.read(before=version, where=F.col("day").between(first_day, last_day))
-            updated = added.join(current.toDF(*keys, "old_views", "old_ts"), keys, "left").selectExpr(
-                *keys, "views + coalesce(old_views, 0) AS views", "greatest(last_view_ts, old_ts) AS last_view_ts"
-            )
-            table.write(updated, version)
-            merged_lines.write(delivery, version)
+    def merge(batch: MicroBatch) -> None:
+        identified = _by_file(batch.events) if isinstance(source, TextFiles) else _by_line(batch.events)
+        viewed, days = views(identified).withColumn("day", utc_day(F.col("ts"))), batch.times.days()
+        if merged.batch_ids(batch.id):
+            known = merged.read(batch.id, days).withColumn("known", F.lit(True))
+            viewed = lookup(viewed, known, identity, row_id="seq").where(F.isnull("known"))
+        totals = (F.sum("views").alias("views"), F.max("last_view_ts").alias("last_view_ts"))
+        table.merge(daily_item_views(viewed), batch.id + 1, days, *totals)
+        merged.write(viewed.select(*identity).distinct(), batch.id)
 
-    deliveries = views(job.read(source, BEHAVIORS)).select("seq", "item_id", "behavior", "ts")
-    return job.each_batch("daily_views", deliveries, merge, "append")
+    return job.step(merge)
+
+
+def _by_line(events: DataFrame) -> DataFrame:
+    """Each numbered line once, with its ``seq`` as ``id``."""
+    return events.select("seq", "item_id", "behavior", "ts").distinct().withColumn("id", F.col("seq"))
+
+
+def _by_file(events: DataFrame) -> DataFrame:
+    """The events of each distinct file once, with a digest of that file's events as ``id``."""
+    checksum = F.sum(F.xxhash64(*BEHAVIORS.columns).cast("decimal(38, 0)"))
+    digests = events.groupBy("delivery").agg(F.xxhash64(checksum, F.count("*")).alias("id"))
+    originals = digests.groupBy("id").agg(F.min("delivery").alias("delivery"))
+    return lookup(events, originals, ["delivery"], row_id="seq", how="inner")

@@ -1,19 +1,21 @@
 """Warnings about password guessing from the login feed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.analytics.logins import describe_bursts, failures
-from eventlens.functions.time import Duration, interval, seconds_between
-from eventlens.sinks.folders import BatchFolder
+from eventlens.functions.time import Duration
+from eventlens.sinks.upserts import DELETED, Changes
 from eventlens.sources.feeds import LOGINS
 from eventlens.sources.lines import LineSource
-from eventlens.streaming.clock import FeedClock
 from eventlens.streaming.definition import resumable
-from eventlens.streaming.job import BatchStep, Job
-from eventlens.streaming.ordering import apply_rule
+from eventlens.streaming.intake import MicroBatch, times_of
+from eventlens.streaming.job import Job
+from eventlens.streaming.ordering import Outcomes, Publish, apply_rule, into
 from eventlens.streaming.rules import consecutive_rule
-from eventlens.streaming.throttle import throttle
+from eventlens.streaming.throttle import throttle_rule
 
 # How long the detector waits for logins that arrive out of order.
 LOGIN_LATENESS = "3 seconds"
@@ -27,17 +29,18 @@ def login_failure_bursts(
     n: int = 3,
     within: Duration = "2 seconds",
     lateness: Duration | None = LOGIN_LATENESS,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Warn about ``n`` directly consecutive failures of one user in less than ``within``.
 
-    Result: ``warnings (user_id, first_fail_ts, last_fail_ts, last_seq, msg)``.
+    Result: ``warnings (user_id, first_fail_ts, last_fail_ts, last_seq, msg)``. A warning waits for ``lateness``
+    and is then final; later logins go to ``late``. With ``lateness=None`` it appears at once, every login
+    counts, and a late success takes back the warnings that it interrupts.
     """
-    job = Job(spark, output, lateness)
-    warnings = job.folder(
-        "warnings",
-        "user_id BIGINT, first_fail_ts TIMESTAMP_NTZ, last_fail_ts TIMESTAMP_NTZ, last_seq BIGINT, msg STRING",
-    )
-    return _detect_bursts(job, source, n, within, warnings.write)
+    job = Job(spark, output, lateness, max_lead)
+    schema = "user_id BIGINT, first_fail_ts TIMESTAMP_NTZ, last_fail_ts TIMESTAMP_NTZ, last_seq BIGINT, msg STRING"
+    warnings = job.table("warnings", schema, ["last_seq"], "last_fail_ts")
+    return _detect_bursts(job, source, n, within, into(warnings, lambda runs: describe_bursts(runs, n)))
 
 
 @resumable
@@ -48,45 +51,41 @@ def throttled_login_alerts(
     n: int = 3,
     within: Duration = "2 seconds",
     pause: Duration = "5 minutes",
-    lateness: Duration | None = LOGIN_LATENESS,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Raise at most one burst alert per user and ``pause``, so that a long attack does not flood the output.
 
     Result: ``alerts (user_id, alert_ts, suppressed)``. An alert appears at once, and its count of
     suppressed bursts is updated in place.
     """
-    job = Job(spark, output, lateness)
-    bursts = BatchFolder(job.internal / "bursts", "user_id BIGINT, ts TIMESTAMP_NTZ, cnt BIGINT")
+    job = Job(spark, output, lateness, max_lead)
+    alerts = job.table("alerts", "user_id BIGINT, alert_ts TIMESTAMP_NTZ, suppressed BIGINT", ["user_id"], "alert_ts")
+    suppressed = F.aggregate("incidents.cnt", F.lit(-1).cast("long"), lambda total, count: total + count)
+    publish = into(alerts, lambda raised: raised.withColumns({"alert_ts": F.col("ts"), "suppressed": suppressed}))
+    throttled = Outcomes(job, "alerts", throttle_rule("user_id", pause), publish)
 
-    def count(warnings: DataFrame, batch_id: int) -> None:
-        per_time = warnings.groupBy("user_id", F.col("last_fail_ts").alias("ts"))
-        bursts.write(per_time.agg(F.count("*").alias("cnt")), batch_id)
+    def count(runs: Changes, batch: MicroBatch) -> None:
+        counts = runs.marked().selectExpr("user_id", "ts", f"if({DELETED}, -1L, 1L) AS cnt")
+        if times := times_of(counts):
+            throttled.update(replace(batch, times=times), counts)
 
-    _detect_bursts(job, source, n, within, count)
-    return job.upsert("alerts", throttle(job.downstream(bursts), "user_id", pause), ["user_id", "alert_ts"])
+    return _detect_bursts(job, source, n, within, count)
 
 
 @resumable
 def late_logins(spark: SparkSession, source: LineSource, output: str, lateness: Duration = LOGIN_LATENESS) -> Job:
-    """Report the logins that a detector which waits for ``lateness`` may miss.
+    """Report the logins that a detector which waits for ``lateness`` would miss.
 
-    Result: ``late (seq, user_id, event_type, ts, behind_s)``, with the seconds by which a line was behind
-    the newest before it.
+    Result: ``late``, with each such event and ``behind_s``, the seconds by which it was behind the newest
+    before it.
     """
-    job = Job(spark, output)
-    late = job.folder("late", "seq BIGINT, user_id BIGINT, event_type STRING, ts TIMESTAMP_NTZ, behind_s BIGINT")
-
-    def report(stamped: DataFrame, batch_id: int) -> None:
-        behind = stamped.where(F.col("ts") + interval(lateness) <= F.col("clock"))
-        late.write(behind.withColumn("behind_s", seconds_between(F.col("ts"), F.col("clock"))), batch_id)
-
-    logins = job.read(source, LOGINS).select("seq", "user_id", "event_type", "ts")
-    return FeedClock(job, LOGINS.name).each_batch("late", logins, report)
+    return Job(spark, output, lateness).read(source, LOGINS)
 
 
-def _detect_bursts(job: Job, source: LineSource, n: int, within: Duration, publish: BatchStep) -> Job:
-    def warn(runs: DataFrame, batch_id: int) -> None:
-        publish(describe_bursts(runs, n), batch_id)
+def _detect_bursts(job: Job, source: LineSource, n: int, within: Duration, publish: Publish) -> Job:
+    def logins(batch: MicroBatch) -> DataFrame:
+        return batch.events.select("seq", "user_id", "event_type", "ts")
 
-    logins = job.read(source, LOGINS).select("seq", "user_id", "event_type", "ts")
-    return apply_rule(job, "bursts", [logins], consecutive_rule(["user_id"], failures(n), within), warn)
+    rule = consecutive_rule(["user_id"], failures(n), within)
+    return apply_rule(job.read(source, LOGINS), "bursts", rule, logins, publish)

@@ -1,17 +1,15 @@
 """Sliding counts of the app campaign's events."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from eventlens.analytics.marketing import campaign_totals, counted_events, has_possible_time
-from eventlens.functions.time import Duration, interval
+from eventlens.analytics.marketing import campaign_totals, counted_events, event_time
+from eventlens.functions.time import Duration
 from eventlens.operators.windows import PanedQuery, Windows, counting
 from eventlens.sources.lines import ParquetFiles
 from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming.definition import resumable
 from eventlens.streaming.job import Job
 from eventlens.streaming.panes import maintain_windows
-from eventlens.streaming.watermarks import CORRECT_FOR, MAX_LEAD
 
 _COUNTS = "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, channel STRING, behavior STRING, cnt BIGINT"
 
@@ -23,14 +21,16 @@ def marketing_total(
     output: str,
     size: Duration = "1 hour",
     slide: Duration = "10 seconds",
-    lateness: Duration | None = CORRECT_FOR,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Count all campaign events but uninstalls per sliding window.
 
     Results: ``counts (window_start, window_end, channel, behavior, cnt)`` with constant labels, updated
     in place, and ``rejected`` with the events whose time is impossible.
     """
-    return _count(Job(spark, output, lateness), source, campaign_totals(Windows(size, slide)))
+    job = Job(spark, output, lateness, max_lead)
+    return _count(job, source, campaign_totals(Windows(size, slide)))
 
 
 @resumable
@@ -40,22 +40,19 @@ def marketing_by_channel(
     output: str,
     size: Duration = "1 hour",
     slide: Duration = "10 seconds",
-    lateness: Duration | None = CORRECT_FOR,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Count campaign events but uninstalls per sliding window, channel and behavior.
 
     Results: ``counts (window_start, window_end, channel, behavior, cnt)``, updated in place, and
     ``rejected`` with the events whose time is impossible.
     """
-    return _count(Job(spark, output, lateness), source, counting(["channel", "behavior"], Windows(size, slide)))
+    job = Job(spark, output, lateness, max_lead)
+    return _count(job, source, counting(["channel", "behavior"], Windows(size, slide)))
 
 
 def _count(job: Job, source: ParquetFiles, query: PanedQuery) -> Job:
-    reason = F.when(~has_possible_time(), "bad_time")
-    if job.lateness is not None:
-        latest_plausible_ms = F.unix_millis(F.current_timestamp() + interval(MAX_LEAD))
-        reason = reason.when(F.col("epoch_ms") > latest_plausible_ms, "future_time")
-    events = job.records(source, SCHEMAS["marketing_events"]).withColumn("reason", reason)
-    job.quarantine(events.where(F.isnotnull("reason")))
-    counts = job.table("counts", _COUNTS, ["window_end", "channel", "behavior"])
-    return maintain_windows(job, counted_events(events.where(F.isnull("reason"))), query, counts)
+    job.records(source, SCHEMAS["marketing_events"], event_time())
+    counts = job.table("counts", _COUNTS, ["channel", "behavior"], "window_end")
+    return maintain_windows(job, lambda batch: counted_events(batch.events), query, counts)

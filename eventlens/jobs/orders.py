@@ -16,17 +16,20 @@ from eventlens.analytics.orders import (
     is_event,
 )
 from eventlens.functions.nulls import known
-from eventlens.functions.time import Duration, as_timedelta, interval
+from eventlens.functions.time import Duration, interval, utc_time
+from eventlens.session import cached
 from eventlens.sources.feeds import ORDERS
 from eventlens.sources.lines import LineSource
 from eventlens.streaming.definition import resumable
 from eventlens.streaming.duplicates import drop_copies
+from eventlens.streaming.intake import MicroBatch, times_of
 from eventlens.streaming.job import Job
-from eventlens.streaming.ordering import Rule, apply_rule, route
+from eventlens.streaming.ordering import Outcomes, Rule, apply_rule, route
 from eventlens.streaming.rules import followed_by_rule
-from eventlens.streaming.watermarks import WAIT_FOR
 
 _OUTCOME = "order_id BIGINT, status STRING, create_ts TIMESTAMP_NTZ, pay_ts TIMESTAMP_NTZ, deadline TIMESTAMP_NTZ"
+_MILESTONES = "order_id BIGINT, create_ts TIMESTAMP_NTZ, pay_ts TIMESTAMP_NTZ"
+_STATE_COLUMNS = ("order_id", "create_ts", "pay_ts", "ts")
 
 
 @resumable
@@ -35,21 +38,25 @@ def order_timeouts(
     source: LineSource,
     output: str,
     timeout: Duration = PAYMENT_TIMEOUT,
-    lateness: Duration | None = WAIT_FOR,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Report each created order when it is paid, or when event time reaches its deadline.
 
     Results: ``paid`` and ``timeouts``, both ``(create_seq, order_id, status, create_ts, pay_ts, deadline)``.
+    A timely payment whose line arrives late moves its order from the second to the first.
     """
-    job = Job(spark, output, lateness)
-    events = job.read(source, ORDERS).select("seq", "order_id", "event_type", "ts")
-    rule = followed_by_rule(["order_id"], is_event(CREATE), is_event(PAY), timeout)
-    split = route(job, f"create_seq BIGINT, {_OUTCOME}", paid=[PAID], timeouts=[TIMEOUT])
+    job = Job(spark, output, lateness, max_lead).read(source, ORDERS)
+    paid, timeouts = (
+        job.table(name, f"create_seq BIGINT, {_OUTCOME}", ["create_seq"], "create_ts") for name in ("paid", "timeouts")
+    )
 
-    def publish(creates: DataFrame, batch_id: int) -> None:
-        split(orders.describe_timeouts(creates), batch_id)
+    def creates_and_pays(batch: MicroBatch) -> DataFrame:
+        return batch.events.where(is_event(CREATE, PAY)).select("seq", "order_id", "event_type", "ts")
 
-    return apply_rule(job, "orders", [events], rule, publish)
+    rule = followed_by_rule(["order_id"], is_event(CREATE), is_event(PAY), timeout)
+    publish = route(orders.describe_timeouts, (paid, [PAID]), (timeouts, [TIMEOUT]))
+    return apply_rule(job, "orders", rule, creates_and_pays, publish)
 
 
 @resumable
@@ -59,50 +66,94 @@ def order_lifecycle(
     output: str,
     timeout: Duration = PAYMENT_TIMEOUT,
     grace: Duration = "5 minutes",
-    lateness: Duration | None = WAIT_FOR,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Give each order one of five outcomes, including late, early and orphan payments.
 
     Results: ``paid`` with ``paid`` and ``pay_before_create``, and ``alerts`` with the other three, both
     ``(order_id, status, create_ts, pay_ts, deadline)``.
 
-    An order is remembered until ``grace`` after its deadline, or after a lone payment, so repeats up to
-    then are ignored. Events of an order that has been forgotten are judged afresh.
+    A lone create or payment is reported once ``grace`` has passed, and corrected if its counterpart arrives
+    late. A repeat may come at any time, so the state store keeps each order's earliest create and pay.
     """
-    forgotten_at = F.coalesce("deadline", "pay_ts") + interval(grace)
+    job = Job(spark, output, lateness, max_lead).read(source, ORDERS)
+    paid, alerts = (
+        job.table(name, _OUTCOME, ["order_id", "status"], "coalesce(create_ts, pay_ts)") for name in ("paid", "alerts")
+    )
+    alone = ~known("create_ts", "pay_ts")
+    given_up_at = F.coalesce("deadline", "pay_ts") + interval(grace)
+    timing = {"settled_at": F.when(alone, given_up_at).otherwise(F.greatest("create_ts", "pay_ts")), "waits": alone}
 
-    def outcomes(events: DataFrame) -> DataFrame:
-        settled_at = F.when(known("create_ts", "pay_ts"), F.greatest("create_ts", "pay_ts")).otherwise(forgotten_at)
-        return orders.order_lifecycle(events, timeout, grace).withColumn("settled_at", settled_at)
+    def judge(states: DataFrame) -> DataFrame:
+        return orders.judge_milestones(states, timeout, grace).withColumns(timing)
 
-    def waiting(_: DataFrame, outcomes: DataFrame, now: Column) -> DataFrame:
-        as_events = f"stack(2, '{CREATE}', create_ts, '{PAY}', pay_ts) AS (event_type, ts)"
-        return outcomes.where(forgotten_at > now).selectExpr("order_id", as_events).where(known("ts"))
+    # An order's state is complete, so its earlier outcomes have no events to add.
+    rule = Rule(["order_id"], ["status"], "0 seconds", judge, lambda old: old.select(*_STATE_COLUMNS).limit(0))
+    targets = (paid, [PAID, PAY_BEFORE_CREATE]), (alerts, [PAID_LATE, TIMEOUT, PAY_WITHOUT_CREATE])
+    outcomes = Outcomes(job, "orders", rule, route(lambda judged: judged, *targets), patience=lateness)
 
-    job = Job(spark, output, lateness)
-    events = job.read(source, ORDERS).select("order_id", "event_type", "ts")
-    rule = Rule(is_event(CREATE, PAY), [grace, as_timedelta(timeout) + as_timedelta(grace)], outcomes, waiting)
-    publish = route(job, _OUTCOME, paid=[PAID, PAY_BEFORE_CREATE], alerts=[PAID_LATE, TIMEOUT, PAY_WITHOUT_CREATE])
-    return apply_rule(job, "orders", [events], rule, publish)
+    def publish(states: DataFrame, batch_id: int) -> None:
+        with cached(states):
+            clock, changed = states.agg(F.max("clock")).first()[0], states.where(known("order_id"))
+            outcomes.update(MicroBatch(batch_id, {}, times_of(changed), clock), changed.select(*_STATE_COLUMNS))
+
+    schema = f"{_MILESTONES}, delivery BIGINT, clock TIMESTAMP_NTZ"
+    return job.relay("milestones", schema, _new_milestones, _earliest_milestones, publish, on_clock=True)
 
 
 @resumable
-def deduplicate_orders(spark: SparkSession, source: LineSource, output: str, lateness: Duration | None = None) -> Job:
+def deduplicate_orders(
+    spark: SparkSession,
+    source: LineSource,
+    output: str,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
+) -> Job:
     """Write each order event once, however often the sender delivered it.
 
     Result: ``events (order_id, event_type, tx_id, ts)``. Parsed values are compared, not raw lines. A
-    ``lateness`` limit bounds the state, at the price of dropping older events whether copies or not.
+    ``lateness`` limit bounds the state; older events then go to ``late``, whether they are copies or not.
     """
-    job = Job(spark, output, lateness)
-    return job.append("events", drop_copies(job.read(source, ORDERS), ORDERS.columns, lateness))
+    job = Job(spark, output, lateness, max_lead).read(source, ORDERS)
+    return drop_copies(job, job.folder("events", "order_id BIGINT, event_type STRING, tx_id STRING, ts TIMESTAMP_NTZ"))
 
 
 @resumable
 def order_states(spark: SparkSession, source: LineSource, output: str) -> Job:
     """Keep a table with the current state of every order.
 
-    Result: ``orders (order_id, create_ts, pay_ts, last_event_type, last_ts, event_count)``, in which each
-    micro-batch upserts the orders that it changed.
+    Result: ``orders (order_id, create_ts, pay_ts, last_event_type, last_ts, event_count, first_seen_ts)``, in
+    which each micro-batch upserts the orders that it changed. The last column never changes, and files the order.
     """
-    job = Job(spark, output)
-    return job.upsert("orders", orders.order_states(job.read(source, ORDERS)), ["order_id"])
+    job = Job(spark, output).read(source, ORDERS)
+    latest = "last_event_type STRING, last_ts TIMESTAMP_NTZ, event_count BIGINT"
+    table = job.table("orders", f"{_MILESTONES}, {latest}, first_seen_ts TIMESTAMP_NTZ", ["order_id"], "first_seen_ts")
+    return job.relay(
+        "states",
+        "seq BIGINT, order_id BIGINT, event_type STRING, ts TIMESTAMP_NTZ, delivery BIGINT",
+        lambda batch: batch.events.withColumn("delivery", F.lit(batch.id).cast("long")),
+        lambda events: orders.order_states(events, _first_seen(F.col("ts")).alias("first_seen_ts")),
+        table.write,
+    )
+
+
+def _new_milestones(batch: MicroBatch) -> DataFrame:
+    """The earliest create and pay of each order in a micro-batch, and one row without an order for its clock."""
+    clock = batch.events.sparkSession.range(1, numPartitions=1).select(utc_time(batch.clock).alias("clock"))
+    milestones = orders.milestones(batch.events).withColumn("delivery", F.lit(batch.id).cast("long"))
+    return milestones.unionByName(clock, allowMissingColumns=True)
+
+
+def _earliest_milestones(milestones: DataFrame) -> DataFrame:
+    return milestones.groupBy("order_id").agg(
+        F.min("create_ts").alias("create_ts"),
+        F.min("pay_ts").alias("pay_ts"),
+        _first_seen(F.least("create_ts", "pay_ts")).alias("ts"),
+        F.max("clock").alias("clock"),
+    )
+
+
+def _first_seen(ts: Column) -> Column:
+    """The earliest ``ts`` in the first ``delivery`` with the order, under which its rows can always be found again."""
+    return F.min(F.struct("delivery", ts.alias("ts")))["ts"]

@@ -1,7 +1,6 @@
 """Reconciling the order feed with the payment providers' receipt feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.analytics.payments import (
     MATCHED,
@@ -13,14 +12,14 @@ from eventlens.analytics.payments import (
     names_transaction,
 )
 from eventlens.functions.time import Duration
-from eventlens.operators.matching import tagged
+from eventlens.operators.matching import tagged_union
 from eventlens.sources.feeds import ORDERS, RECEIPTS
 from eventlens.sources.lines import LineSource
 from eventlens.streaming.definition import resumable
-from eventlens.streaming.job import BatchStep, Job
-from eventlens.streaming.ordering import apply_rule, route
-from eventlens.streaming.rules import no_counterpart_rule, one_to_one_inputs, one_to_one_rule
-from eventlens.streaming.watermarks import WAIT_FOR
+from eventlens.streaming.intake import MicroBatch
+from eventlens.streaming.job import Job
+from eventlens.streaming.ordering import Publish, apply_rule, route
+from eventlens.streaming.rules import no_counterpart_rule, one_to_one_rule
 
 _MATCH = (
     "tx_id STRING, status STRING, pay_seq BIGINT, order_id BIGINT, event_type STRING, pay_ts TIMESTAMP_NTZ, "
@@ -35,19 +34,19 @@ def reconcile_payments(
     receipts: LineSource,
     output: str,
     tolerance: Duration = TOLERANCE,
-    lateness: Duration | None = WAIT_FOR,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Match payments and receipts one to one, and report what stays unmatched on either side.
 
     Results: ``matched``, ``unmatched_pays`` and ``unmatched_receipts``, which together hold every payment
-    and receipt once. Time advances with the slower feed, so a row is only declared unmatched when both
-    have passed its ``tolerance``, and a stalled provider causes no false alarms. Spark stores only the
-    joint watermark, so after a restart time stands still until each feed has shown a new line.
+    and receipt once. A match appears as soon as both halves have arrived. A row is only declared unmatched
+    when both feeds have passed its ``tolerance``, so a stalled provider causes no false alarms, and it moves
+    to ``matched`` if its counterpart arrives late after all.
     """
-    job = Job(spark, output, lateness)
-    sides = one_to_one_inputs(*_feeds(job, orders, receipts), TRANSACTION)
-    publish = _results(job, matched=[MATCHED], unmatched_pays=[UNMATCHED_PAY], unmatched_receipts=[UNMATCHED_RECEIPT])
-    return apply_rule(job, "transactions", sides, one_to_one_rule(TRANSACTION, tolerance, _takes_part()), publish)
+    job = Job(spark, output, lateness, max_lead).read(orders, ORDERS).read(receipts, RECEIPTS)
+    publish = _results(job, matched=MATCHED, unmatched_pays=UNMATCHED_PAY, unmatched_receipts=UNMATCHED_RECEIPT)
+    return apply_rule(job, "transactions", one_to_one_rule(TRANSACTION, tolerance), _both_sides, publish)
 
 
 @resumable
@@ -57,28 +56,25 @@ def unconfirmed_transactions(
     receipts: LineSource,
     output: str,
     tolerance: Duration = TOLERANCE,
-    lateness: Duration | None = WAIT_FOR,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Alert on payments without any close receipt, and on receipts without any close payment.
 
     Results: ``unmatched_pays`` and ``unmatched_receipts``. Unlike in ``reconcile_payments``, one row may
     confirm several, so a line that was merely delivered twice raises no alert.
     """
-    job = Job(spark, output, lateness)
-    sides = tagged(*_feeds(job, orders, receipts), TRANSACTION)
-    publish = _results(job, unmatched_pays=[UNMATCHED_PAY], unmatched_receipts=[UNMATCHED_RECEIPT])
-    return apply_rule(job, "transactions", sides, no_counterpart_rule(TRANSACTION, tolerance, _takes_part()), publish)
+    job = Job(spark, output, lateness, max_lead).read(orders, ORDERS).read(receipts, RECEIPTS)
+    publish = _results(job, unmatched_pays=UNMATCHED_PAY, unmatched_receipts=UNMATCHED_RECEIPT)
+    return apply_rule(job, "transactions", no_counterpart_rule(TRANSACTION, tolerance), _both_sides, publish)
 
 
-def _feeds(job: Job, orders: LineSource, receipts: LineSource) -> tuple[DataFrame, DataFrame]:
-    return job.read(orders, ORDERS).drop("received_at"), job.read(receipts, RECEIPTS).drop("received_at")
-
-
-def _takes_part() -> Column:
+def _both_sides(batch: MicroBatch) -> DataFrame:
     """Every receipt, and the order events that are payments."""
-    return F.col("is_right") | names_transaction()
+    orders, receipts = (batch.feeds[feed.name].select("seq", *feed.columns) for feed in (ORDERS, RECEIPTS))
+    return tagged_union(orders.where(names_transaction()), receipts, TRANSACTION)
 
 
-def _results(job: Job, **statuses: list[str]) -> BatchStep:
-    split = route(job, _MATCH, **statuses)
-    return lambda settled, batch_id: split(describe_matches(settled), batch_id)
+def _results(job: Job, **statuses: str) -> Publish:
+    keys, time = ["pay_seq", "receipt_seq"], "coalesce(pay_ts, receipt_ts)"
+    return route(describe_matches, *[(job.table(name, _MATCH, keys, time), [statuses[name]]) for name in statuses])

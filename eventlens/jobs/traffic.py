@@ -6,18 +6,22 @@ from pyspark.sql import functions as F
 from eventlens.analytics import audiences, traffic
 from eventlens.analytics.behaviors import BUY, VIEW, did, views
 from eventlens.functions.hashing import BITMAP_BITS, BITMAP_SEED, bitmap_position
-from eventlens.functions.time import Duration, duration_text
-from eventlens.operators.distinct import bits_set, window_distinct, with_bits
+from eventlens.functions.time import Duration
+from eventlens.operators.distinct import bits_set, with_bits
 from eventlens.operators.membership import build_filter
-from eventlens.operators.windows import EVENT_TIME, Windows
+from eventlens.operators.windows import Windows
 from eventlens.sinks.folders import store
 from eventlens.sources.feeds import BEHAVIORS
 from eventlens.sources.lines import LineSource
-from eventlens.streaming.arrival import running_distinct
+from eventlens.streaming.arrival import DistinctCounts
 from eventlens.streaming.definition import resumable
+from eventlens.streaming.intake import MicroBatch
 from eventlens.streaming.job import Job
 from eventlens.streaming.panes import maintain_windows
-from eventlens.streaming.watermarks import CORRECT_FOR, WAIT_FOR, with_event_time
+from eventlens.streaming.sessions import maintain_sessions
+
+_VISITORS = "window_end TIMESTAMP_NTZ, uv BIGINT"
+_SESSION = "user_id BIGINT, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ"
 
 
 @resumable
@@ -26,15 +30,21 @@ def page_views(
     source: LineSource,
     output: str,
     size: Duration = "1 hour",
-    lateness: Duration | None = CORRECT_FOR,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Count the views of each tumbling window.
 
     Result: ``page_views (window_end, pv)``, updated in place as views arrive.
     """
-    job = Job(spark, output, lateness)
-    behaviors = with_event_time(job.read(source, BEHAVIORS), lateness)
-    return job.upsert("page_views", traffic.page_views(behaviors, size), ["window_end"])
+    job = Job(spark, output, lateness, max_lead).read(source, BEHAVIORS)
+    counts = job.table("page_views", "window_end TIMESTAMP_NTZ, pv BIGINT", [], "window_end")
+
+    def count(batch: MicroBatch) -> None:
+        window_ends = batch.times.widened(later=size)
+        counts.merge(traffic.page_views(batch.events, size), batch.id, window_ends, F.sum("pv").alias("pv"))
+
+    return job.step(count)
 
 
 @resumable
@@ -43,15 +53,16 @@ def unique_visitors(
     source: LineSource,
     output: str,
     size: Duration = "1 hour",
-    lateness: Duration | None = WAIT_FOR,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Count the distinct visitors of each tumbling window exactly.
 
-    Result: ``visitors (window_end, uv)``, written once when a window closes.
+    Result: ``visitors (window_end, uv)``, updated in place as views arrive.
     """
-    job = Job(spark, output, lateness)
-    viewed = job.until_end(views(job.read(source, BEHAVIORS)))
-    return job.append("visitors", window_distinct(viewed, "user_id", size).toDF("window_end", "uv"))
+    job = Job(spark, output, lateness, max_lead).read(source, BEHAVIORS)
+    visitors = DistinctCounts(job, "user_id", size, job.table("visitors", _VISITORS, [], "window_end"))
+    return job.step(lambda batch: visitors.add(batch, views(batch.events)))
 
 
 @resumable
@@ -62,16 +73,20 @@ def bitmap_visitors(
     size: Duration = "1 hour",
     bits: int = BITMAP_BITS,
     seed: int = BITMAP_SEED,
-    lateness: Duration | None = CORRECT_FOR,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Count each tumbling window's visitors in a bitmap whose size does not depend on their number.
 
-    Result: ``visitors (window_end, uv)``, updated in place while the window is open.
+    Result: ``visitors (window_end, uv)``, updated in place as views arrive.
     """
-    job = Job(spark, output, lateness)
-    viewed = with_bits(views(job.read(source, BEHAVIORS)), "user_id", bits, seed)
-    visitors = job.table("visitors", "window_end TIMESTAMP_NTZ, uv BIGINT", ["window_end"])
-    return maintain_windows(job, viewed, bits_set(size, "uv"), visitors)
+    job = Job(spark, output, lateness, max_lead).read(source, BEHAVIORS)
+    visitors = job.table("visitors", _VISITORS, [], "window_end")
+
+    def viewers_bits(batch: MicroBatch) -> DataFrame:
+        return with_bits(views(batch.events), "user_id", bits, seed)
+
+    return maintain_windows(job, viewers_bits, bits_set(size, "uv"), visitors)
 
 
 @resumable
@@ -82,20 +97,22 @@ def running_bitmap_visitors(
     size: Duration = "1 hour",
     bits: int = BITMAP_BITS,
     seed: int = BITMAP_SEED,
-    lateness: Duration | None = CORRECT_FOR,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Report the window's bitmap visitor count after every single view.
 
     Result: ``running_visitors (seq, window_end, uv)``, one row per view.
     """
-    job = Job(spark, output, lateness)
-    positioned = views(job.read(source, BEHAVIORS)).withColumn("position", bitmap_position("user_id", bits, seed))
-    counts = job.folder("running_visitors", "seq BIGINT, window_end TIMESTAMP_NTZ, uv BIGINT")
+    job = Job(spark, output, lateness, max_lead).read(source, BEHAVIORS, in_order=True)
+    position = bitmap_position("user_id", bits, seed)
+    visitors = DistinctCounts(job, "position", size, job.memory("totals", [], "window_end"))
+    counts = job.folder("running_visitors", f"seq BIGINT, {_VISITORS}")
 
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        counts.write(rows.withColumnRenamed("distinct", "uv"), batch_id)
+    def count(batch: MicroBatch) -> None:
+        counts.write(visitors.running(batch, views(batch.events).withColumn("position", position)), batch.id)
 
-    return running_distinct(job, "running_visitors", positioned, "position", size, publish)
+    return job.step(count)
 
 
 @resumable
@@ -105,16 +122,17 @@ def sliding_visitor_estimates(
     output: str,
     size: Duration = "1 hour",
     slide: Duration = "5 minutes",
-    lateness: Duration | None = CORRECT_FOR,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Estimate each sliding window's visitors from one small sketch per slide.
 
     Result: ``visitors (window_end, pv, uv_estimate)``, updated in place as views arrive.
     """
-    job = Job(spark, output, lateness)
-    viewed = views(job.read(source, BEHAVIORS))
-    visitors = job.table("visitors", "window_end TIMESTAMP_NTZ, pv BIGINT, uv_estimate BIGINT", ["window_end"])
-    return maintain_windows(job, viewed, audiences.visitor_estimates(Windows(size, slide)), visitors)
+    job = Job(spark, output, lateness, max_lead).read(source, BEHAVIORS)
+    visitors = job.table("visitors", "window_end TIMESTAMP_NTZ, pv BIGINT, uv_estimate BIGINT", [], "window_end")
+    query = audiences.visitor_estimates(Windows(size, slide))
+    return maintain_windows(job, lambda batch: views(batch.events), query, visitors)
 
 
 @resumable
@@ -123,26 +141,18 @@ def visitor_sessions(
     source: LineSource,
     output: str,
     gap: Duration = "30 minutes",
-    lateness: Duration | None = WAIT_FOR,
+    lateness: Duration | None = None,
+    max_lead: Duration | None = None,
 ) -> Job:
     """Cut each user's events into sessions that end after a pause of more than ``gap``.
 
-    Result: ``sessions (user_id, first_ts, last_ts, event_count, views, buys)``, written once when a
-    session closes. Until then a late event may extend it or join it to the next.
+    Result: ``sessions (user_id, first_ts, last_ts, event_count, views, buys)``, updated in place. A session
+    appears with its first event, and a late event may extend it or join it to the next.
     """
-    job = Job(spark, output, lateness)
-    sessions = (
-        job.until_end(job.read(source, BEHAVIORS))
-        .groupBy("user_id", F.session_window(EVENT_TIME, duration_text(gap)))
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("event_count"),
-            F.count_if(did(VIEW)).alias("views"),
-            F.count_if(did(BUY)).alias("buys"),
-        )
-    )
-    return job.append("sessions", sessions.drop("session_window"))
+    job = Job(spark, output, lateness, max_lead).read(source, BEHAVIORS)
+    counts = {"event_count": F.count("*"), "views": F.count_if(did(VIEW)), "buys": F.count_if(did(BUY))}
+    schema = ", ".join([_SESSION, *(f"{name} BIGINT" for name in counts)])
+    return maintain_sessions(job, gap, counts, job.table("sessions", schema, ["user_id"], "last_ts"))
 
 
 def store_visitor_summaries(behaviors: DataFrame, output: str) -> DataFrame:

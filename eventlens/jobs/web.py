@@ -1,14 +1,16 @@
 """URL rankings from the web server's access log, which arrives out of order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from eventlens.analytics.web import leaderboards
 from eventlens.functions.time import Duration, as_timedelta
 from eventlens.operators.ranking import most_frequent, top_n_per_window
 from eventlens.operators.windows import Windows
 from eventlens.sources.feeds import REQUESTS
 from eventlens.sources.lines import LineSource
-from eventlens.streaming.clock import count_in_open_windows
+from eventlens.streaming.clock import OpenWindows, report_finished_windows
 from eventlens.streaming.definition import resumable
+from eventlens.streaming.intake import MicroBatch
 from eventlens.streaming.job import Job
 from eventlens.streaming.panes import maintain_windows
 
@@ -23,24 +25,28 @@ def hot_urls(
     size: Duration = "10 minutes",
     slide: Duration = "5 seconds",
     n: int = 5,
+    reports: bool = False,
     delay: Duration = "1 second",
     lateness: Duration | None = "60 seconds",
+    max_lead: Duration | None = None,
 ) -> Job:
     """Rank the most requested URLs of each sliding window.
 
-    Result: ``ranking (window_end, rank, url, cnt)``. A late line corrects the whole ranking of its
-    windows. A window closes ``delay`` after the log has reached its end and takes late lines for
-    ``lateness`` more; then its counts are forgotten. That is judged line by line, so the result does not
-    depend on where micro-batches are cut. With ``lateness=None`` every line counts in all its windows.
+    Result: ``ranking (window_end, rank, url, cnt)``, and with ``reports`` one leaderboard text per finished
+    window. A late line corrects the whole ranking of its windows. A window closes ``delay`` after the log has
+    reached its end and takes late lines for ``lateness`` more; then its counts are forgotten. A line that finds
+    all its windows closed goes to ``late``. With ``lateness=None`` every line counts in all its windows.
     """
-    job, windows = Job(spark, output), Windows(size, slide)
-    requests = job.read(source, REQUESTS).select("seq", "ts", "url")
-    ranking = job.table("ranking", _RANKING, ["window_end", "rank"])
+    job, windows = Job(spark, output, max_lead=max_lead), Windows(size, slide)
+    ranking = job.table("ranking", _RANKING, ["rank"], "window_end")
     if lateness is None:
-        return maintain_windows(job, requests, most_frequent("url", windows, n), ranking)
+        job.read(source, REQUESTS)
+        maintain_windows(job, lambda batch: batch.events, most_frequent("url", windows, n), ranking)
+    else:
+        open_windows = OpenWindows(job, "url", windows, as_timedelta(delay) + as_timedelta(lateness))
 
-    def rank(spans: DataFrame, batch_id: int) -> None:
-        ranking.write(top_n_per_window(spans, "url", windows, n), batch_id)
+        def rank(batch: MicroBatch) -> None:
+            open_windows.count(batch, lambda spans: ranking.write(top_n_per_window(spans, "url", windows, n), batch.id))
 
-    patience = as_timedelta(delay) + as_timedelta(lateness)
-    return count_in_open_windows(job, REQUESTS.name, requests, "url", windows, patience, rank)
+        job.read(source, REQUESTS, is_late=open_windows.are_all_closed()).step(rank)
+    return report_finished_windows(job, ranking, size, leaderboards) if reports else job

@@ -1,7 +1,5 @@
 """Tomorrow's page views per category and hour."""
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,21 +8,23 @@ from eventlens.functions.time import interval, utc_day, utc_time
 
 
 def category_views_forecast(
-    behaviors: DataFrame, day: str, history_days: int = 28, smoothing: float = 20_000.0
+    behaviors: DataFrame, day: str, fade_days: float = 28.0, smoothing: float = 20_000.0
 ) -> DataFrame:
     """Forecast the 24 hours of ``day``: ``(category_id, window_end, forecast, actual, day_before)``.
 
     A forecast is the category's usual daily views times the hour's share of its day. That rhythm is
     smoothed towards the whole shop's, which weighs as much as ``smoothing`` of the category's own views.
-    Only the ``history_days`` before ``day`` are learned from; the last two columns are for evaluation.
+    All views before ``day`` are learned from. Their weight falls with their age, to a quarter after
+    ``fade_days``, but never to nothing. The last two columns are for evaluation.
     """
     ts, start = F.col("ts"), utc_day(utc_time(day)).cast("timestamp_ntz")
-    in_history = (ts >= start - interval(f"{history_days} days")) & (ts < start)
-    viewed = views(behaviors, "category_id").where(ts < start + interval("1 day")).withColumn("hour", F.hour("ts"))
-    full_days, shop_rhythm = _shop_pattern(viewed.where(in_history))
+    weight = F.when(ts < start, F.pow(1 + F.date_diff(start, ts) / fade_days, -2)).otherwise(0.0)
+    viewed = views(behaviors, "category_id").where(ts < start + interval("1 day"))
+    viewed = viewed.withColumns({"hour": F.hour("ts"), "weight": weight})
+    full_days, shop_rhythm = _shop_pattern(viewed.where(ts < start))
 
     counts = F.struct(
-        F.count_if(in_history).alias("history"),
+        F.sum("weight").alias("history"),
         F.count_if(ts >= start).alias("actual"),
         F.count_if((ts >= start - interval("1 day")) & (ts < start)).alias("day_before"),
     )
@@ -52,15 +52,15 @@ def category_views_forecast(
 
 
 def _shop_pattern(history: DataFrame) -> tuple[float, list[float]]:
-    """How many full days the history is worth, and each hour's share of it, from 24 counts per day.
+    """How many full days the weighted history is worth, and each hour's share of it.
 
-    Days weigh by their own traffic, so an outage or a day with a few stray rows hardly counts.
+    Days also weigh by their own traffic, so an outage or a day with a few stray rows hardly counts.
     """
-    per_day, per_hour = Counter(), Counter()
-    for date, hour, count in history.groupBy(utc_day(F.col("ts")), "hour").count().collect():
-        per_day[date] += count
-        per_hour[hour] += count
-    total = per_day.total()
+    hours = [f"hour_{hour}" for hour in range(24)]
+    at_hours = [F.sum(F.when(F.col("hour") == hour, F.col("weight"))).alias(name) for hour, name in enumerate(hours)]
+    days = history.groupBy(utc_day(F.col("ts"))).agg((F.sum("weight") * F.count("*")).alias("traffic"), *at_hours)
+    traffic, *per_hour = days.agg(*[F.zeroifnull(F.sum(name)) for name in ("traffic", *hours)]).first()
+    total = sum(per_hour)
     if total == 0:
         return 1.0, [1 / 24] * 24
-    return total**2 / sum(count**2 for count in per_day.values()), [per_hour[hour] / total for hour in range(24)]
+    return total**2 / traffic, [weight / total for weight in per_hour]

@@ -17,8 +17,9 @@ def login_anomaly_scores(logins: DataFrame, usual_failure_rate: float = 0.1, smo
 
     Returns ``(seq, user_id, ip, event_type, ts, address_surprise, hour_surprise, failure_surprise, score)``.
     A surprise is in bits and the score is their sum; 0 means nothing unusual. Only successes make an
-    address or a time of day usual, so an attacker's guesses cannot. Until an account has more than
-    ``smoothing`` logins, any address and hour pass and failures are expected at the usual rate.
+    address or a time of day usual, so an attacker's guesses cannot. Each account starts as if it had
+    ``smoothing`` logins that make every address and hour usual and fail at the usual rate. An address or an
+    hour is thus no surprise on the first login, and ever more of one as the real history outweighs those.
     """
     part_of_day = F.floor(F.hour("ts") * _PARTS_OF_DAY / 24)
     attempts = logins.where(known("user_id", "ts")).withColumn("part_of_day", part_of_day)

@@ -15,32 +15,31 @@ _SHARES = {"cart_share": CART, "fav_share": FAVOURITE, "buy_share": BUY}
 def visitor_segments(behaviors: DataFrame, segments: int = 4, attempts: int = 3) -> DataFrame:
     """Cluster shoppers with k-means: ``(user_id, cart_share, fav_share, buy_share, segment)``.
 
-    For training, shoppers whose shares agree to a percent are replaced by their mean, weighted by their
-    number. The iterations then cost the same for any number of shoppers, which leaves room to keep the
-    best of several ``attempts``. Every shopper is assigned by their exact shares.
+    For training, shoppers with exactly the same shares become one point, weighted by their number. That
+    is the same problem on far fewer rows, which leaves room to keep the best of several ``attempts``.
     """
     shoppers = checkpoint(
         behaviors.where(known("user_id") & did(*ALL_BEHAVIORS))
         .groupBy("user_id")
         .agg(*[(F.count_if(did(code)) / F.count("*")).alias(name) for name, code in _SHARES.items()])
     )
-    cells = checkpoint(
-        shoppers.groupBy(*[F.floor(F.col(name) * 100) for name in _SHARES])
-        .agg(array_to_vector(F.array(*map(F.avg, _SHARES))).alias("features"), F.count("*").alias("shoppers"))
-        .select("features", "shoppers")
+    points = checkpoint(
+        shoppers.groupBy(*_SHARES)
+        .agg(F.count("*").alias("shoppers"))
+        .select(array_to_vector(F.array(*_SHARES)).alias("features"), "shoppers")
     )
     distances = [
         sum((F.col(name) - float(value)) ** 2 for name, value in zip(_SHARES, centre, strict=True))
-        for centre in _centres(cells, segments, attempts)
+        for centre in _centres(points, segments, attempts)
     ]
     to_centres = F.array(*distances).cast("array<double>")
     return shoppers.withColumn("segment", (F.array_position(to_centres, F.array_min(to_centres)) - 1).cast("int"))
 
 
-def _centres(cells: DataFrame, k: int, attempts: int) -> list[tuple[float, ...]]:
+def _centres(points: DataFrame, k: int, attempts: int) -> list[tuple[float, ...]]:
     """At most ``k`` cluster centres, from those who mostly view to those who do most else."""
-    centres = [cell.features for cell in cells.take(k + 1)]
+    centres = [point.features for point in points.take(k + 1)]
     if len(centres) > k:
-        models = [KMeans(k=k, weightCol="shoppers", tol=1e-3, seed=seed).fit(cells) for seed in range(attempts)]
+        models = [KMeans(k=k, weightCol="shoppers", tol=1e-3, seed=seed).fit(points) for seed in range(attempts)]
         centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
     return sorted(map(tuple, centres), key=lambda centre: (sum(centre), centre))

@@ -75,6 +75,7 @@ def bits_set(size: Duration, name: str) -> PanedQuery:
     """
 
     def add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(F.col("pane_end").alias("window_end")).agg(F.sum("bits").alias(name))
+        return parts.groupBy(F.col("pane_end").alias("window_end")).agg(F.sum(F.bitmap_count("bits")).alias(name))
 
-    return PanedQuery(Windows(size), ["part"], add_up, [F.bitmap_count(F.bitmap_construct_agg("bit")).alias("bits")])
+    built, merged = F.bitmap_construct_agg("bit").alias("bits"), F.bitmap_or_agg("bits").alias("bits")
+    return PanedQuery(Windows(size), ["part"], add_up, [built], [merged])

@@ -1,20 +1,16 @@
 """Removal effects in a first-order Markov chain of journeys (Anderl et al., "Mapping the Customer Journey", 2016)."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.skew import lookup
 from eventlens.session import Checkpoints, checkpoint
 
-# Up to this many states, the transition matrix takes at most 2 MB and is simply inverted.
-MOST_DENSE_STATES = 500
+# Walks that are less likely than this together no longer show in a double.
+_NEGLIGIBLE = 1e-17
 
-_NEGLIGIBLE = 1e-12
 
-
-def removal_effects(steps: DataFrame, dense_states: int = MOST_DENSE_STATES) -> DataFrame:
+def removal_effects(steps: DataFrame) -> DataFrame:
     """The share of successes lost if journeys ended on entering a state: ``(state, removal_effect)``.
 
     ``steps`` has one row per visit: ``(state, next_state, success)``. On a journey's last visit
@@ -29,47 +25,40 @@ def removal_effects(steps: DataFrame, dense_states: int = MOST_DENSE_STATES) ->
         .groupBy("state", "next_state")
         .agg(F.count("*").alias("moves"), F.count_if(F.isnull("next_state") & F.col("success")).alias("wins"))
     )
-    states = counts.groupBy("state").agg(F.sum("moves").alias("visits"))
-    state_count, wins = counts.agg(F.count_distinct("state"), F.sum("wins")).first()
+    states = counts.groupBy("state").agg(F.sum("moves").alias("visits"), F.sum("wins").alias("wins"))
+    wins = counts.agg(F.sum("wins")).first()[0]
     if not wins:
         return states.select("state", F.lit(None).cast("double").alias("removal_effect"))
-    prospects = _invert(counts) if state_count <= dense_states else _walk(counts, states)
+
+    moves = lookup(counts.where(F.isnotnull("next_state")).drop("wins"), states, ["state"], row_id="next_state")
+    visited = _expected_visits(moves.selectExpr("state", "next_state AS at", "moves / visits AS chance"), states)
+    endings = states.selectExpr("state AS at", "wins / visits AS win")
+    prospects = (
+        lookup(visited, endings, ["at"], row_id="state", how="inner")
+        .groupBy("state")
+        .agg(F.expr("sum(if(at = state, expected, 0)) AS returns"), F.expr("sum(expected * win) AS chance"))
+    )
     lost = F.col("visits") / F.col("returns") * F.col("chance")
     return states.join(prospects, "state").select("state", (lost / wins).alias("removal_effect"))
 
 
-def _invert(counts: DataFrame) -> DataFrame:
-    """``(state, returns, chance)``: from each state, the expected visits to itself and the chance of success."""
-    rows = counts.collect()
-    index = {state: place for place, state in enumerate(sorted({row.state for row in rows}))}
-    moves, visits, wins = np.zeros((len(index), len(index))), np.zeros(len(index)), np.zeros(len(index))
-    for row in rows:
-        visits[index[row.state]] += row.moves
-        wins[index[row.state]] += row.wins
-        if row.next_state is not None:
-            moves[index[row.state], index[row.next_state]] = row.moves
-    expected = np.linalg.inv(np.eye(len(index)) - moves / visits[:, None])
-    solved = {"state": list(index), "returns": expected.diagonal().copy(), "chance": expected @ (wins / visits)}
-    return counts.sparkSession.createDataFrame(pa.table(solved))
-
+def _expected_visits(moves: DataFrame, states: DataFrame) -> DataFrame:
+    """How often a walk from each ``state`` is ``expected`` ``at`` each state that it can reach.
 
-def _walk(counts: DataFrame, states: DataFrame) -> DataFrame:
-    """The same as ``_invert`` for any number of states, by following all walks until they have ended."""
-    chain = lookup(counts, states, ["state"], row_id="next_state").selectExpr(
-        "state AS at", "next_state", "moves / visits AS move", "wins / visits AS win"
-    )
-    walks = states.selectExpr("state", "state AS at", "1D AS mass", "1D AS returns", "0D AS chance")
+    That is the sum of all powers of the matrix of ``moves``. One sparse product doubles the number of powers
+    summed, so walks of length n take about log2(n) iterations.
+    """
     checkpoints = Checkpoints()
-    while walks.agg(F.sum("mass")).first()[0] > _NEGLIGIBLE:
-        moved = walks.where("mass > 0").join(chain, "at")
-        advanced = moved.selectExpr(
-            "state",
-            "next_state AS at",
-            "if(next_state IS NULL, 0, mass * move) AS mass",
-            "if(next_state = state, mass * move, 0) AS returns",
-            "mass * win AS chance",
+    starts = states.selectExpr("state", "state AS at", "0D AS chance", "1D AS expected")
+    walks = checkpoints.save(moves.withColumn("expected", F.lit(0.0)).unionByName(starts))
+    while walks.agg(F.sum("chance")).first()[0] > _NEGLIGIBLE:
+        leaps = walks.where("chance > 0").selectExpr("state AS at", "at AS target", "chance AS leap")
+        longer = lookup(walks, leaps, ["at"], row_id="state", how="inner").selectExpr(
+            "state", "target AS at", "chance * leap AS chance", "expected * leap AS expected"
+        )
+        walks = checkpoints.save(
+            longer.unionByName(walks.withColumn("chance", F.lit(0.0)))
+            .groupBy("state", "at")
+            .agg(F.sum("chance").alias("chance"), F.sum("expected").alias("expected"))
         )
-        so_far = walks.selectExpr("state", "NULL AS at", "0D AS mass", "returns", "chance")
-        totals = [F.sum(name).alias(name) for name in ("mass", "returns", "chance")]
-        walks = checkpoints.save(advanced.unionByName(so_far).groupBy("state", "at").agg(*totals))
-    return walks.groupBy("state").agg(F.sum("returns").alias("returns"), F.sum("chance").alias("chance"))
+    return walks.drop("chance")

@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import known
 from eventlens.functions.time import Duration, as_timedelta, interval, to_epoch
+from eventlens.operators.skew import lookup
 from eventlens.operators.timeline import Timeline
 from eventlens.operators.windows import EVENT_TIME
+from eventlens.session import checkpoint
 
 # By time, the left side before the right, then by arrival.
 MERGED_ORDER = ("ts", "is_right", "seq")
 
+ROWS_PER_SALT = 200
+
 
 def tagged(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Both sides in one shape: ``(*keys, ts, is_right, seq, left, right)``.
@@ -74,8 +78,8 @@ def interval_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], toler
     """The events of one key that lie at most ``tolerance`` apart, as ``(*keys, left, right)``.
 
     The join key includes a time slot. A busy key therefore spreads over many tasks and only compares
-    events that are close in time. Works on two tables or two streams; watermarked streams forget an
-    event once the other side has passed its tolerance.
+    events that are close in time; in tables, a crowded slot is spread further by a salt. Also works on two
+    streams, which if watermarked forget an event once the other side has passed its tolerance.
     """
     reach = interval(tolerance)
     slot = max(2 * as_timedelta(tolerance), timedelta(microseconds=1))
@@ -89,7 +93,27 @@ def interval_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], toler
     lefts = side(left, "left", F.explode(F.sequence(to_epoch(ts - reach, slot), to_epoch(ts + reach, slot))))
     rights = side(right, "right", to_epoch(ts, slot))
     close = F.col("_right_time").between(F.col("_left_time") - reach, F.col("_left_time") + reach)
-    return lefts.join(rights, [*keys, "_slot"]).where(close).select(*keys, "left", "right")
+    joined = lefts.join(rights, [*keys, "_slot"]) if left.isStreaming else _spread_join(lefts, rights, [*keys, "_slot"])
+    return joined.where(close).select(*keys, "left", "right")
+
+
+def _spread_join(lefts: DataFrame, rights: DataFrame, keys: list[str]) -> DataFrame:
+    """Join so that a left row meets only about ``ROWS_PER_SALT`` right rows in any one place.
+
+    Few rows can make many pairs, so the number of tasks is fixed rather than adapted to the rows' size.
+    """
+    salts = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")
+    crowded = checkpoint(rights.where(known(*keys)).groupBy(*keys).agg(salts).where("_salts > 1"))
+    if crowded.isEmpty():
+        return lefts.join(rights, keys)
+    tasks = int(lefts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def salted(rows: DataFrame, side: str, salt: str) -> DataFrame:
+        counted = lookup(rows.withColumn("_lot", F.xxhash64(side)), crowded, keys, row_id="_lot")
+        return counted.withColumn("_salt", F.expr(salt)).drop("_lot", "_salts").repartition(tasks, *keys, "_salt")
+
+    lefts = salted(lefts, "left", "explode(sequence(0L, nvl(_salts, 1) - 1))")
+    return lefts.join(salted(rights, "right", "pmod(_lot, nvl(_salts, 1))"), [*keys, "_salt"])
 
 
 def interval_match(left: DataFrame, right: DataFrame, keys: Sequence[str], tolerance: Duration) -> DataFrame:
@@ -108,8 +132,7 @@ def match_one_to_one(merged: DataFrame, keys: Sequence[str], tolerance: Duration
     That rule reads as sequential but needs no loop. Where sides alternate without too long a gap, the
     events form a chain, and exactly those on the other side than the chain's first complete a match.
 
-    Returns the tagged union with each match folded into its later event, and ``is_last``, which tells
-    whether that event is the latest of its key.
+    Returns the tagged union with each match folded into its later event.
     """
     is_right = F.col("is_right")
     this = F.struct("ts", "is_right")
@@ -128,11 +151,7 @@ def match_one_to_one(merged: DataFrame, keys: Sequence[str], tolerance: Duration
     )
     completes = is_right != F.col("_opener.is_right")
     sides = {side: F.coalesce(side, F.when(completes, previous[side])) for side in ("left", "right")}
-    return (
-        chained.rows.where(completes | ~linked(this, following))
-        .withColumns(sides)
-        .select(*merged.columns, following.isNull().alias("is_last"))
-    )
+    return chained.rows.where(completes | ~linked(this, following)).withColumns(sides).select(*merged.columns)
 
 
 def as_of(events: DataFrame, history: DataFrame, keys: Sequence[str], within: Duration | None = None) -> DataFrame:

@@ -108,7 +108,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key, spreading heavy keys over many tasks.
+    """Join ``rows`` to a ``table`` with one or few rows per key, spreading heavy keys over many tasks.
 
     ``row_id`` names a column that varies among the rows of a key. The table's row for a heavy key is
     repeated once per piece, so neither side has to be small. ``how`` is ``left`` or ``inner``.

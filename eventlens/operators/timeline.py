@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventlens.operators.skew import PIECE, HotKeys, find_hot_keys
+from eventlens.session import checkpoint
 
 # Event time, with ties settled by arrival.
 EVENT_ORDER = ("ts", "seq")
@@ -22,24 +23,38 @@ Fold = tuple[Callable[[Column | str], Column], Column]
 class Timeline:
     """The rows of each key in a total order.
 
-    Ordinary keys go through a plain window function. A heavy key is cut into pieces that are sorted
-    by different tasks, and each piece borrows a few rows that stand in for the rest of the key: its
-    neighbours' edge rows, or one row with the total so far. The result is exact either way.
+    Ordinary keys stay ``whole`` and go through plain window functions, where chained steps share one shuffle.
+    The rows of heavy keys are set apart and cut into ``pieces`` that are sorted by different tasks. Each piece
+    borrows a few rows that stand in for the rest of the key: its neighbours' edge rows, or one row with the
+    total so far. Those come from a stored copy of the pieces, so the input is read twice however many steps
+    follow. The result is exact either way.
     """
 
-    rows: DataFrame
+    whole: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     hot: HotKeys | None
+    pieces: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> Self:
         """Look for heavy keys, which runs one light Spark job. ``order`` must not tie within a key."""
         return cls(rows, keys, order, find_hot_keys(rows, keys, order))
 
+    @property
+    def rows(self) -> DataFrame:
+        return self.whole if self.pieces is None else self.whole.unionByName(self.pieces.drop(PIECE))
+
     def over(self, rows: DataFrame) -> Self:
-        """The same order and cuts applied to ``rows`` derived from this timeline's, without sampling again."""
-        return replace(self, rows=rows)
+        """The same order and cuts applied to ``rows`` derived from this timeline's, without sampling again.
+
+        If there are heavy keys to set apart, ``rows`` are stored first, rather than computed twice.
+        """
+        return replace(self, whole=rows if self.hot is None else checkpoint(rows), pieces=None)
+
+    def each_row(self, change: Callable[[DataFrame], DataFrame]) -> Self:
+        """Filter rows or add columns between two steps, without disturbing where the rows lie."""
+        return replace(self, whole=change(self.whole), pieces=None if self.pieces is None else change(self.pieces))
 
     def numbered(self, name: str) -> Self:
         """Add each row's position within its key, counted from 1."""
@@ -50,25 +65,22 @@ class Timeline:
 
         ``running(clock=(F.max, F.col("ts")), inclusive=False)`` adds the greatest earlier ``ts``.
         """
-        rows = self.rows.withColumns({name: values for name, (_, values) in folds.items()})
 
         def folded(window: WindowSpec, through: int) -> dict[str, Column]:
             frame = window.rowsBetween(Window.unboundedPreceding, through)
             return {name: fold(name).over(frame) for name, (fold, _) in folds.items()}
 
-        order = _sorted_by(self.order, reverse)
-        through = Window.currentRow if inclusive else -1
-        if self.hot is None:
-            return self.over(rows.withColumns(folded(self._per_key().orderBy(*order), through)))
+        def totals_so_far(pieces: DataFrame) -> list[DataFrame]:
+            aggregates = [fold(name).alias(name) for name, (fold, _) in folds.items()]
+            totals = pieces.groupBy(*self.keys, PIECE).agg(*aggregates)
+            return [totals.withColumns(folded(self._per_key().orderBy(*_sorted_by([PIECE], reverse)), -1))]
 
-        totals_so_far = (
-            self._hot_pieces(rows)
-            .groupBy(*self.keys, PIECE)
-            .agg(*[fold(name).alias(name) for name, (fold, _) in folds.items()])
-            .withColumns(folded(self._per_key().orderBy(*_sorted_by([PIECE], reverse)), -1))
-        )
-        per_piece = self._per_key(PIECE).orderBy(F.desc(_BORROWED), *order)
-        return self._by_piece(rows, [totals_so_far], folded(per_piece, through))
+        def columns(window: WindowSpec, *borrowed_first: Column) -> dict[str, Column]:
+            in_order = window.orderBy(*borrowed_first, *_sorted_by(self.order, reverse))
+            return folded(in_order, Window.currentRow if inclusive else -1)
+
+        started = self.each_row(lambda rows: rows.withColumns({name: values for name, (_, values) in folds.items()}))
+        return started._step(columns, totals_so_far)
 
     def shifted(self, value: Column, **offsets: int) -> Self:
         """Add ``value`` as it stands some rows earlier (negative offset) or later, else null.
@@ -76,38 +88,43 @@ class Timeline:
         ``shifted(F.col("ts"), previous_ts=-1, next_ts=1)`` adds both neighbours' times.
         """
 
-        def neighbours(window: WindowSpec) -> dict[str, Column]:
+        def neighbours(window: WindowSpec, *_: Column) -> dict[str, Column]:
             return {name: F.lead(value, offset).over(window.orderBy(*self.order)) for name, offset in offsets.items()}
 
-        if self.hot is None:
-            return self.over(self.rows.withColumns(neighbours(self._per_key())))
+        def edges(pieces: DataFrame) -> list[DataFrame]:
+            reaches = ((-min(offsets.values(), default=0), False), (max(offsets.values(), default=0), True))
+            return [self._edge_rows(pieces, reach, reverse) for reach, reverse in reaches if reach > 0]
+
+        return self._step(neighbours, edges)
 
-        reaches = ((-min(offsets.values(), default=0), False), (max(offsets.values(), default=0), True))
-        edges = [self._edge_rows(reach, reverse) for reach, reverse in reaches if reach > 0]
-        return self._by_piece(self.rows, edges, neighbours(self._per_key(PIECE)))
+    def _step(self, columns: Callable[..., dict[str, Column]], borrow: Callable[[DataFrame], list[DataFrame]]) -> Self:
+        """Add the window ``columns`` to whole keys, and to pieces that have been joined by what they ``borrow``."""
+        if self.hot is None:
+            return replace(self, whole=self.whole.withColumns(columns(self._per_key())))
+        whole, pieces = self.whole, self.pieces
+        if pieces is None:
+            pieces = whole.where(self.hot.is_hot).withColumn(PIECE, self.hot.piece())
+            whole = whole.where(~self.hot.is_hot)
+        pieces = checkpoint(pieces)
+        together = pieces.withColumn(_BORROWED, F.lit(False))
+        for extra in borrow(pieces):
+            together = together.unionByName(extra.withColumn(_BORROWED, F.lit(True)), allowMissingColumns=True)
+        together = together.withColumns(columns(self._per_key(PIECE), F.desc(_BORROWED)))
+        own = together.where(~F.col(_BORROWED)).drop(_BORROWED)
+        return replace(self, whole=whole.withColumns(columns(self._per_key())), pieces=own)
 
-    def _edge_rows(self, reach: int, reverse: bool) -> DataFrame:
+    def _edge_rows(self, pieces: DataFrame, reach: int, reverse: bool) -> DataFrame:
         """For each piece, the ``reach`` rows of its key just before it, or in ``reverse`` just after it."""
         from_edge = self._per_key(PIECE).orderBy(*_sorted_by(self.order, not reverse))
         along_key = self._per_key().orderBy(*_sorted_by(self.order, reverse))
         within_reach = F.array_compact(F.array(*[F.lead(PIECE, step + 1).over(along_key) for step in range(reach)]))
         return (
-            self._hot_pieces(self.rows)
-            .withColumn("_depth", F.row_number().over(from_edge))
+            pieces.withColumn("_depth", F.row_number().over(from_edge))
             .where(F.col("_depth") <= reach)
             .withColumn("_borrowers", F.array_remove(F.array_distinct(within_reach), F.col(PIECE)))
-            .select(*self.rows.columns, F.explode("_borrowers").alias(PIECE))
+            .select(*pieces.drop(PIECE).columns, F.explode("_borrowers").alias(PIECE))
         )
 
-    def _by_piece(self, rows: DataFrame, borrowed: Sequence[DataFrame], columns: dict[str, Column]) -> Self:
-        together = rows.withColumns({PIECE: self.hot.piece(), _BORROWED: F.lit(False)})
-        for extra in borrowed:
-            together = together.unionByName(extra.withColumn(_BORROWED, F.lit(True)), allowMissingColumns=True)
-        return self.over(together.withColumns(columns).where(~F.col(_BORROWED)).drop(PIECE, _BORROWED))
-
-    def _hot_pieces(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.hot.is_hot).withColumn(PIECE, self.hot.piece())
-
     def _per_key(self, *more: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *more)
 

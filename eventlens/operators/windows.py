@@ -73,13 +73,15 @@ class PanedQuery:
     """A window result in two steps, so that one definition serves tables and streams.
 
     Events are reduced to ``aggregates`` per pane and ``keys``, by default their count ``cnt``. From
-    those panes ``finish`` makes the result, which has a ``window_end``.
+    those panes ``finish`` makes the result, which has a ``window_end``. A stream also needs
+    ``merges``, the aggregates that combine two rows of one pane.
     """
 
     windows: Windows
     keys: Sequence[str]
     finish: Callable[[DataFrame], DataFrame]
     aggregates: Sequence[Column] = field(default_factory=lambda: [F.count("*").alias("cnt")])
+    merges: Sequence[Column] = field(default_factory=lambda: [F.sum("cnt").alias("cnt")])
 
     def panes(self, events: DataFrame) -> DataFrame:
         """The first step on a table or stream: ``(pane_end, *keys, *aggregates)``."""

@@ -6,6 +6,9 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
+# By default a file stream silently skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "1000000d"
+
 
 class SharedPath:
     """A path on HDFS, an object store or local disk, reached with the session's Hadoop settings."""

@@ -39,7 +39,7 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_clicks_by_province_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks within the daily quota per province over the past hour, every five seconds, from the raw feed."""
-    return replay(jobs.clicks_by_province, spark, data_dir, "ad_click_lines", lateness=None).result("provinces")
+    return replay(jobs.clicks_by_province, spark, data_dir, "ad_click_lines").result("provinces")
 
 
 def ad_clicks_by_province_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ AD_CLICKS_BY_PROVINCE_HISTORY_SQL = _provinces_sql(_ARCHIVE_SQL)
 
 def ad_click_blacklist_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One warning a day for each user who clicks one ad more than 50 times in the raw feed."""
-    return replay(jobs.click_blacklist, spark, data_dir, "ad_click_lines", lateness=None).result("blacklist")
+    return replay(jobs.click_blacklist, spark, data_dir, "ad_click_lines").result("blacklist")
 
 
 def ad_click_blacklist_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ AD_CLICK_QUOTA_STATUS_SQL = f"SELECT seq, user_id, ad_id, ts, n, status FROM {_A
 
 def ad_quota_arrival_clock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click of the raw feed, judged by a quota that resets at midnight on the receiving clock."""
-    return replay(jobs.quota_by_arrival_clock, spark, data_dir, "ad_click_lines", lateness=None).result("clicks")
+    return replay(jobs.quota_by_arrival_clock, spark, data_dir, "ad_click_lines").result("clicks")
 
 
 AD_QUOTA_ARRIVAL_CLOCK_STREAM_SQL = f"""
@@ -87,9 +87,7 @@ AD_QUOTA_ARRIVAL_CLOCK_STREAM_SQL = f"""
 
 def ad_quota_handover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed's daily quotas, continued from the archive's counts."""
-    job = replay(
-        jobs.quota_handover, spark, data_dir, "ad_click_lines", archive=_archive(spark, data_dir), lateness=None
-    )
+    job = replay(jobs.quota_handover, spark, data_dir, "ad_click_lines", archive=_archive(spark, data_dir))
     return job.result("quotas")
 
 
@@ -106,7 +104,7 @@ AD_QUOTA_HANDOVER_STREAM_SQL = f"""
 def known_offender_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed's clicks per hour and province, split by whether the archive knows them as offenders."""
     archive = _archive(spark, data_dir)
-    job = replay(jobs.known_offender_filter, spark, data_dir, "ad_click_lines", archive=archive, lateness=None)
+    job = replay(jobs.known_offender_filter, spark, data_dir, "ad_click_lines", archive=archive)
     return job.result("provinces")
 
 

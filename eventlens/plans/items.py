@@ -1,12 +1,16 @@
 """Plans about items and the way from a view to a purchase."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.analytics import items, shopping
 from eventlens.jobs import items as jobs
 from eventlens.plans.feeds import well_formed_sql
-from eventlens.plans.replay import replay
+from eventlens.plans.replay import replay, stored_feed
 from eventlens.plans.sql import complete_sql, in_windows_sql, ranking_sql, report_sql, views_sql, window_end_sql
+from eventlens.session import scratch_path
+from eventlens.sinks.console import write_console
 from eventlens.sources.feeds import BEHAVIORS
 from eventlens.sources.tables import read_table
 
@@ -17,12 +21,24 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most viewed items of the past hour, every five minutes, from the raw feed."""
-    return replay(jobs.hot_items, spark, data_dir, "behavior_lines", lateness=None).result("ranking")
+    return replay(jobs.hot_items, spark, data_dir, "behavior_lines").result("ranking")
 
 
 HOT_ITEMS_JOB_SQL = ranking_sql(in_windows_sql(views_sql(well_formed_sql(BEHAVIORS)), 3600, 300), "item_id", 3)
 
 
+def hot_items_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One leaderboard text for each finished window of the raw feed, stored and also printed."""
+    source, output = stored_feed(data_dir, "behavior_lines"), scratch_path(spark, "leaderboards")
+    job = jobs.hot_items(spark, source, output, reports=True)
+    return job.forward("reports", "console", partial(write_console, label="hot items")).finish().result("reports")
+
+
+_REPORT_LINE_SQL = "concat('top', rank, ': item=', item_id, ' views=', cnt)"
+
+HOT_ITEMS_LEADERBOARD_STREAM_SQL = report_sql(HOT_ITEMS_JOB_SQL, _REPORT_LINE_SQL)
+
+
 def hot_items_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ranking over the whole archive."""
     return items.hot_items(_archive(spark, data_dir))
@@ -36,7 +52,7 @@ def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.leaderboards(hot_items_history(spark, data_dir))
 
 
-HOT_ITEMS_REPORT_SQL = report_sql(HOT_ITEMS_HISTORY_SQL, "concat('top', rank, ': item=', item_id, ' views=', cnt)")
+HOT_ITEMS_REPORT_SQL = report_sql(HOT_ITEMS_HISTORY_SQL, _REPORT_LINE_SQL)
 
 
 def item_daily_views_merge(spark: SparkSession, data_dir: str) -> DataFrame:

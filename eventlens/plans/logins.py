@@ -55,7 +55,7 @@ LOGIN_FAILURE_BURSTS_HISTORY_SQL = _bursts_sql(_ATTEMPTS_SQL)
 
 def throttled_login_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one burst alert per user in five minutes, with the bursts that each suppressed."""
-    return replay(jobs.throttled_login_alerts, spark, data_dir, "login_lines", lateness=None).result("alerts")
+    return replay(jobs.throttled_login_alerts, spark, data_dir, "login_lines").result("alerts")
 
 
 THROTTLED_LOGIN_ALERTS_STREAM_SQL = f"""
@@ -73,7 +73,8 @@ THROTTLED_LOGIN_ALERTS_STREAM_SQL = f"""
 
 def late_logins_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed's logins that come too late for a detector that waits three seconds."""
-    return replay(jobs.late_logins, spark, data_dir, "login_lines").result("late")
+    late = replay(jobs.late_logins, spark, data_dir, "login_lines").result("late")
+    return late.select("seq", "user_id", "event_type", "ts", "behind_s")
 
 
 LATE_LOGINS_STREAM_SQL = f"""

@@ -23,7 +23,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketing_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All campaign events but uninstalls over the past hour, every ten seconds, read as a stream."""
-    return replay(jobs.marketing_total, spark, data_dir, "marketing_events", lateness=None).result("counts")
+    return replay(jobs.marketing_total, spark, data_dir, "marketing_events").result("counts")
 
 
 def marketing_total_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ MARKETING_TOTAL_HISTORY_SQL = MARKETING_TOTAL_JOB_SQL
 
 def marketing_by_channel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign events per channel and behavior over the past hour, every ten seconds, read as a stream."""
-    return replay(jobs.marketing_by_channel, spark, data_dir, "marketing_events", lateness=None).result("counts")
+    return replay(jobs.marketing_by_channel, spark, data_dir, "marketing_events").result("counts")
 
 
 def marketing_by_channel_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_timeouts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order created in the raw feed, as paid within 15 minutes or timed out."""
-    return replay(jobs.order_timeouts, spark, data_dir, "order_lines", lateness=None).result("paid", "timeouts")
+    return replay(jobs.order_timeouts, spark, data_dir, "order_lines").result("paid", "timeouts")
 
 
 def order_timeouts_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ ORDER_TIMEOUTS_HISTORY_SQL = _timeouts_sql(_ARCHIVE_SQL)
 
 def order_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One of five outcomes for each order of the raw feed, with five minutes of grace."""
-    return replay(jobs.order_lifecycle, spark, data_dir, "order_lines", lateness=None).result("paid", "alerts")
+    return replay(jobs.order_lifecycle, spark, data_dir, "order_lines").result("paid", "alerts")
 
 
 ORDER_LIFECYCLE_JOB_SQL = f"""
@@ -83,7 +83,7 @@ ORDER_LIFECYCLE_HISTORY_SQL = f"""
 
 def deduplicated_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed's order events without repeated deliveries."""
-    return replay(jobs.deduplicate_orders, spark, data_dir, "order_lines", lateness=None).result("events")
+    return replay(jobs.deduplicate_orders, spark, data_dir, "order_lines").result("events")
 
 
 DEDUPLICATED_ORDERS_STREAM_SQL = f"SELECT DISTINCT order_id, event_type, tx_id, ts FROM {_FEED_SQL}"
@@ -91,7 +91,7 @@ DEDUPLICATED_ORDERS_STREAM_SQL = f"SELECT DISTINCT order_id, event_type, tx_id,
 
 def order_state_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of every order's current state after the raw feed."""
-    return replay(jobs.order_states, spark, data_dir, "order_lines").result("orders")
+    return replay(jobs.order_states, spark, data_dir, "order_lines").result("orders").drop("first_seen_ts")
 
 
 ORDER_STATE_UPSERT_STREAM_SQL = f"""

@@ -49,7 +49,7 @@ def _archives(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 def payment_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feeds' payments and receipts, matched one to one within five seconds."""
-    job = replay(reconcile_payments, spark, data_dir, "order_lines", "receipt_lines", lateness=None)
+    job = replay(reconcile_payments, spark, data_dir, "order_lines", "receipt_lines")
     return job.result("matched", "unmatched_pays", "unmatched_receipts")
 
 
@@ -89,7 +89,7 @@ PAYMENT_RECEIPT_PAIRS_SQL = f"""
 
 def unconfirmed_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feeds' payments and receipts that nothing on the other side confirms within five seconds."""
-    job = replay(unconfirmed_transactions, spark, data_dir, "order_lines", "receipt_lines", lateness=None)
+    job = replay(unconfirmed_transactions, spark, data_dir, "order_lines", "receipt_lines")
     return job.result("unmatched_pays", "unmatched_receipts")
 
 

@@ -29,7 +29,7 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per hour, from the raw feed."""
-    return replay(jobs.page_views, spark, data_dir, "behavior_lines", lateness=None).result("page_views")
+    return replay(jobs.page_views, spark, data_dir, "behavior_lines").result("page_views")
 
 
 def page_views_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ PAGE_VIEWS_HISTORY_SQL = f"SELECT {_HOUR_SQL}, count(*) AS pv FROM {views_sql('b
 
 def unique_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct visitors per hour, from the raw feed."""
-    return replay(jobs.unique_visitors, spark, data_dir, "behavior_lines", lateness=None).result("visitors")
+    return replay(jobs.unique_visitors, spark, data_dir, "behavior_lines").result("visitors")
 
 
 def unique_visitors_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ UNIQUE_VISITORS_HISTORY_SQL = f"SELECT {_HOUR_SQL}, count(DISTINCT user_id) AS u
 
 def visitor_bitmap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors per hour as counted in a fixed-size bitmap, from the raw feed."""
-    return replay(jobs.bitmap_visitors, spark, data_dir, "behavior_lines", lateness=None).result("visitors")
+    return replay(jobs.bitmap_visitors, spark, data_dir, "behavior_lines").result("visitors")
 
 
 def visitor_bitmap_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ VISITOR_BITMAP_HISTORY_SQL = f"SELECT {_HOUR_SQL}, {_BITS_SET_SQL} FROM {_VISITS
 
 def running_visitor_bitmap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour's bitmap visitor count after every view of the raw feed."""
-    job = replay(jobs.running_bitmap_visitors, spark, data_dir, "behavior_lines", lateness=None)
+    job = replay(jobs.running_bitmap_visitors, spark, data_dir, "behavior_lines")
     return job.result("running_visitors")
 
 
@@ -150,7 +150,7 @@ VISITOR_RETENTION_SQL = f"""
 
 def visitor_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shopper's sessions in the raw feed, closed by thirty idle minutes."""
-    return replay(jobs.visitor_sessions, spark, data_dir, "behavior_lines", lateness=None).result("sessions")
+    return replay(jobs.visitor_sessions, spark, data_dir, "behavior_lines").result("sessions")
 
 
 VISITOR_SESSIONS_STREAM_SQL = f"""
@@ -190,7 +190,7 @@ WINDOW_VALUE_SUM_MEAN_SQL = f"""
 
 def approx_sliding_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and estimated visitors of the past hour, every five minutes, from the raw feed."""
-    return replay(jobs.sliding_visitor_estimates, spark, data_dir, "behavior_lines", lateness=None).result("visitors")
+    return replay(jobs.sliding_visitor_estimates, spark, data_dir, "behavior_lines").result("visitors")
 
 
 def visitor_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

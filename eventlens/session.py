@@ -3,12 +3,17 @@
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlens.paths import SharedPath
 
+_TEMPORARY_CHECKPOINTS: ContextVar[list[SharedPath]] = ContextVar("temporary_checkpoints")
+
 
 def session_builder(name: str = "eventlens") -> SparkSession.Builder:
     """A builder with the library's preferred settings; the cluster supplies master and sizes.
@@ -38,6 +43,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -79,6 +90,7 @@ class Checkpoints:
         if self._latest is not None:
             self._latest.remove()
         self._latest = SharedPath(spark, path)
+        _TEMPORARY_CHECKPOINTS.get([]).append(self._latest)
         return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -87,6 +99,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return Checkpoints().save(rows)
 
 
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints made within a block when it ends, by which time its results must be stored."""
+    made: list[SharedPath] = []
+    outer = _TEMPORARY_CHECKPOINTS.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY_CHECKPOINTS.reset(outer)
+        for path in made:
+            path.remove()
+
+
 class Scratch:
     """Intermediate tables in the shared folder, for the length of a ``with`` block.
 

@@ -1,21 +1,24 @@
 """Printing results for a person to look at."""
 
+import sys
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.session import scratch_path
 
 
-def write_console(rows: DataFrame, label: str | None = None, limit: int = 20) -> StreamingQuery | None:
-    """Print the first rows of a table, or start a query that prints those of each micro-batch.
+def write_console(rows: DataFrame, label: str | None = None, limit: int | None = None) -> StreamingQuery | None:
+    """Print a table's rows in full, or start a query that prints those of each micro-batch.
 
-    A ``label`` becomes the first column, which tells several outputs on one console apart.
+    A ``label`` leads every row, which tells several outputs on one console apart. Rows are fetched one
+    partition at a time; a ``limit`` prints only so many.
     """
-    if label is not None:
-        rows = rows.select(F.lit(label).alias("output"), "*")
-    if not rows.isStreaming:
-        rows.show(limit, truncate=False)
-        return None
-    checkpoint = scratch_path(rows.sparkSession, "console")
-    return rows.writeStream.start(format="console", numRows=limit, truncate=False, checkpointLocation=checkpoint)
+    if rows.isStreaming:
+        writer = rows.writeStream.foreachBatch(lambda batch, _: write_console(batch, label, limit))
+        return writer.start(checkpointLocation=scratch_path(rows.sparkSession, "console"))
+    prefix = "" if label is None else f"{label}> "
+    for row in (rows if limit is None else rows.limit(limit)).toLocalIterator():
+        # One write per row, so that the rows of concurrent queries do not run into each other.
+        sys.stdout.write(prefix + ", ".join(f"{name}={value}" for name, value in row.asDict().items()) + "\n")
+    return None

@@ -5,14 +5,14 @@ of it or none. A batch that is replayed after a failure finds its name taken and
 Like a streaming checkpoint, this needs a file system with atomic renames and a single writer.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
-from eventlens.paths import SharedPath
+from eventlens.paths import ANY_FILE_AGE, SharedPath
+from eventlens.session import no_rows
 
 BATCH = "batch"
 
@@ -23,14 +23,14 @@ def store(rows: DataFrame, output: str, partition_by: Sequence[str] = ()) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(str(output))
 
 
-def write_once(rows: DataFrame, target: SharedPath) -> bool:
+def write_once(rows: DataFrame, target: SharedPath, partition_by: Sequence[str] = ()) -> bool:
     """Publish ``rows`` as the folder ``target`` unless it exists, and tell whether this call did.
 
     The rows are computed either way, because that is what commits a replayed micro-batch's state.
     """
     draft = target.draft()
     try:
-        rows.write.parquet(str(draft))
+        rows.write.partitionBy(*partition_by).parquet(str(draft))
         if target.exists():
             return False
         draft.rename(target)
@@ -39,66 +39,93 @@ def write_once(rows: DataFrame, target: SharedPath) -> bool:
         draft.remove()
 
 
-class FileSinkFolder:
-    """A folder that Spark's own file sink writes exactly once, for streams that need no ``foreachBatch``."""
+def frozen(rows: DataFrame, path: SharedPath, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``rows`` as they were when first stored at ``path``; later calls read that copy."""
+    if not path.exists():
+        write_once(rows, path, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
-    def __init__(self, path: SharedPath, schema: StructType):
-        self.path = path
-        self.schema = schema
 
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", str(self.path))
+def numbered_children(folder: SharedPath, prefix: str) -> list[int]:
+    """The numbers that follow ``prefix`` in a folder's names, in ascending order."""
+    return sorted(int(name.removeprefix(prefix)) for name in folder.child_names() if name.startswith(prefix))
 
-    def read(self) -> DataFrame:
-        return self.path.spark.read.schema(self.schema).parquet(self._location())
 
-    def stream(self) -> DataFrame:
-        """The folder as the source of a further streaming query."""
-        return self.path.spark.readStream.schema(self.schema).parquet(self._location())
+class Notes:
+    """One short text per micro-batch, written once. Of those from this run, only the last two are kept."""
+
+    def __init__(self, path: SharedPath):
+        self._path = path
+        self._written_here: list[int] = []
+
+    def write(self, text: str, batch_id: int) -> None:
+        if not self._note(batch_id).exists():
+            self._note(batch_id).create_text(text)
+            self._written_here.append(batch_id)
+            if len(self._written_here) > 2:
+                self._note(self._written_here.pop(0)).remove()
 
-    def _location(self) -> str:
-        self.path.make_folder()
-        return str(self.path)
+    def read(self, batch_id: int) -> str:
+        return self._note(batch_id).read_text()
+
+    def last_id(self) -> int:
+        """The latest micro-batch with a note, or -1."""
+        return max(self._written_here or numbered_children(self._path, f"{BATCH}="), default=-1)
+
+    def _note(self, batch_id: int) -> SharedPath:
+        return self._path / f"{BATCH}={batch_id}"
 
 
 class BatchFolder:
-    """A folder that grows by whole micro-batches. Any Parquet reader can read it."""
+    """A folder that grows by whole micro-batches. Any Parquet reader can read it.
+
+    Its writer lists it once and keeps track from then on, so a micro-batch's work does not grow with it.
+    """
 
     def __init__(self, path: SharedPath, schema: StructType | str):
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._written_here: set[int] = set()
+        self._tracked: list[int] | None = None
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        self._tracked = self.batch_ids()
         if write_once(rows.select(*self.schema.names), self.path / f"{BATCH}={batch_id}"):
             self._written_here.add(batch_id)
+            self._tracked.append(batch_id)
 
     def discard_own(self, before: int) -> None:
         """Remove the earlier batches that this very object wrote. Those of other runs stay."""
         for batch_id in [batch_id for batch_id in self._written_here if batch_id < before]:
             (self.path / f"{BATCH}={batch_id}").remove()
             self._written_here.remove(batch_id)
+            self._tracked.remove(batch_id)
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches written so far, in order."""
-        ids = (int(name.partition("=")[2]) for name in self.path.child_names() if name.startswith(f"{BATCH}="))
-        return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
+        ids = numbered_children(self.path, f"{BATCH}=") if self._tracked is None else self._tracked
+        return ids[: None if before is None else bisect_left(ids, before)]
 
     def read(self) -> DataFrame:
-        return self.read_batches(self.batch_ids()).drop(BATCH)
+        return self.changes(self.batch_ids())
+
+    def changes(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows that some batches added."""
+        return self.read_batches(batch_ids).drop(BATCH)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of some batches, with their ``batch``."""
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
         spark = self.path.spark
         if not batch_ids:
-            return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+            return no_rows(spark, schema)
         folders = [f"{self.path}/{BATCH}={batch_id}" for batch_id in batch_ids]
         return spark.read.schema(schema).option("basePath", str(self.path)).parquet(*folders)
 
     def stream(self) -> DataFrame:
         """The folder as the source of a further streaming query."""
-        return self.path.spark.readStream.schema(self.schema).parquet(f"{self.path}/{BATCH}=*")
+        reader = self.path.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+        return reader.schema(self.schema).parquet(f"{self.path}/{BATCH}=*")
 
 
 class Carryover(BatchFolder):
@@ -112,4 +139,4 @@ class Carryover(BatchFolder):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest rows, or those that were the latest when batch ``before`` began."""
-        return self.read_batches(self.batch_ids(before)[-1:]).drop(BATCH)
+        return self.changes(self.batch_ids(before)[-1:])

@@ -3,19 +3,22 @@
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
+from importlib import import_module
 from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from eventlens.sinks.upserts import DELETED
+
 
 @dataclass(frozen=True)
 class KeyValueHash:
     """A hash called ``name`` that maps the ``field`` column to the ``value`` column, both as text.
 
-    ``connect`` is called on the executors. It returns a client with ``hset(name, mapping=...)`` and
-    ``close()``, as ``lambda: redis.Redis(host)`` does.
+    ``connect`` is called on the executors. It returns a client with ``hset(name, mapping=...)``,
+    ``hdel(name, *fields)`` and ``close()``, as ``redis_at`` does.
     """
 
     connect: Callable[[], Any]
@@ -25,12 +28,24 @@ class KeyValueHash:
     fields_per_call: int = 1000
 
     def write(self, rows: DataFrame) -> None:
-        """Set the fields of ``rows``, which hold each field at most once. Repeating this is harmless."""
+        """Set the fields of ``rows``, which hold each at most once, or remove those marked as ``deleted``.
+
+        Repeating this is harmless.
+        """
         connect, name, fields_per_call = self.connect, self.name, self.fields_per_call
 
         def send(partition: Iterator[Row]) -> None:
             with closing(connect()) as client:
-                while pairs := dict(islice(partition, fields_per_call)):
-                    client.hset(name, mapping=pairs)
+                while some := list(islice(partition, fields_per_call)):
+                    if removed := [field for field, _, is_deleted in some if is_deleted]:
+                        client.hdel(name, *removed)
+                    if pairs := {field: value for field, value, is_deleted in some if not is_deleted}:
+                        client.hset(name, mapping=pairs)
+
+        texts = (F.col(self.field).cast("string"), F.col(self.value).cast("string"))
+        rows.select(*texts, F.col(DELETED) if DELETED in rows.columns else F.lit(False)).foreachPartition(send)
+
 
-        rows.select(F.col(self.field).cast("string"), F.col(self.value).cast("string")).foreachPartition(send)
+def redis_at(url: str) -> Callable[[], Any]:
+    """The ``connect`` function for a Redis server. The ``redis`` package must be installed on the executors."""
+    return lambda: import_module("redis").Redis.from_url(url)

@@ -1,97 +1,213 @@
 """Keyed tables on plain Parquet, for clusters without a table format that offers ``MERGE``."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from eventlens.functions.time import Duration, interval
+from eventlens.functions.ranges import TimeRanges
+from eventlens.functions.time import to_epoch
+from eventlens.operators.skew import lookup
 from eventlens.paths import SharedPath
-from eventlens.sinks.folders import BATCH, BatchFolder, Carryover
+from eventlens.sinks.folders import BATCH, BatchFolder, numbered_children, write_once
+
+DELETED = "deleted"
+
+_EPOCH, _HOUR = datetime(1970, 1, 1), timedelta(hours=1)
+
+# The hours that each snapshot holds, by the last upsert that went into it.
+_Snapshots = dict[int, list[int]]
+
+
+@dataclass(frozen=True)
+class Changes:
+    """Rows to add to a table, and rows to take out of it."""
+
+    added: DataFrame
+    removed: DataFrame | None = None
+
+    @classmethod
+    def from_marked(cls, rows: DataFrame) -> Self:
+        return cls(rows.where(~F.col(DELETED)).drop(DELETED), rows.where(DELETED).drop(DELETED))
+
+    def marked(self) -> DataFrame:
+        """Both kinds of rows, told apart by the column ``deleted``."""
+        rows = self.added.withColumn(DELETED, F.lit(False))
+        return rows if self.removed is None else rows.unionByName(self.removed.withColumn(DELETED, F.lit(True)))
+
+    def map(self, transform: Callable[[DataFrame], DataFrame]) -> Self:
+        return type(self)(transform(self.added), None if self.removed is None else transform(self.removed))
+
+
+def difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one of two tables without repeated rows has, marked as ``deleted`` if that is ``old``."""
+    sides = Changes(new, old).marked().groupBy(*new.columns)
+    return sides.agg(F.max(DELETED).alias(DELETED), F.count("*").alias("_sides")).where("_sides = 1").drop("_sides")
 
 
 class UpsertTable:
-    """A table in which the latest row of each key counts.
+    """A table in which the latest row for each time and ``keys`` counts; with ``keys=None``, every row does.
 
-    An upsert only appends its own rows, so its cost does not grow with the table. To keep reads short,
-    every ``snapshot_every`` upserts are folded into a snapshot.
+    An upsert only appends its own rows. Every ``snapshot_every`` upserts are folded into a snapshot that holds
+    just the hours they changed, by the SQL expression ``time``. Reading some stretches of time thus opens the
+    recent upserts and those hours, however old the table is. Without a ``schema``, the first upsert sets it.
     """
 
-    snapshot_every = 100
+    snapshot_every = 30
 
-    def __init__(self, path: SharedPath, schema: StructType | str, keys: Sequence[str]):
+    def __init__(self, path: SharedPath, schema: StructType | str | None, keys: Sequence[str] | None, time: str):
+        self.path = path
         self.keys = keys
-        self._changes = BatchFolder(path / "changes", schema)
-        self._snapshots = Carryover(path / "snapshots", self._changes.schema)
+        self.time = time
+        self._description = path / "table.json"
+        if schema is None and self._description.exists():
+            schema = StructType.fromJson(json.loads(self._description.read_text())["schema"])
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._upserts = BatchFolder(path / "changes", self._stored_schema())
+        self._snapshots: _Snapshots | None = None
+        self._own_snapshots: set[int] = set()
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str, keys: Sequence[str]) -> Self:
+    def open(cls, spark: SparkSession, location: str) -> Self:
         """A table that a job has written, for reading it from elsewhere."""
-        schema = spark.read.parquet(f"{location}/changes").drop(BATCH).schema
-        return cls(SharedPath(spark, location), schema, keys)
+        path = SharedPath(spark, location)
+        description = json.loads((path / "table.json").read_text())
+        return cls(path, None, description["keys"], description["time"])
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
-        self._changes.write(rows, batch_id)
-        if len(self._parts(batch_id + 1)[1]) >= self.snapshot_every:
-            self._take_snapshot(batch_id)
+        """Insert or replace ``rows``, and remove those marked as ``deleted``, unless their key is also inserted."""
+        if self._snapshots is None:
+            self._start_writing(rows)
+        if len(self._recent(self._snapshots, batch_id)) >= self.snapshot_every:
+            self.compact(batch_id)
+        self._upserts.write(rows if DELETED in rows.columns else Changes(rows).marked(), batch_id)
+
+    def merge(self, rows: DataFrame, batch_id: int, times: TimeRanges, *aggregates: Column) -> DataFrame:
+        """Upsert and return ``rows``, which lie in ``times``, combined by ``aggregates`` with their stored rows."""
+        if self.batch_ids(batch_id):
+            identity = [self.time, *self.keys]
+            stored = self.read(batch_id, times, like=rows.select(*identity))
+            rows = rows.unionByName(stored).groupBy(*identity).agg(*aggregates)
+        self.write(rows, batch_id)
+        return self.upserted([batch_id]).drop(DELETED)
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The upserts on record, in order."""
-        return self._changes.batch_ids(before)
-
-    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
-        """The table now, or when batch ``before`` began. ``where`` selects keys and reaches the scan."""
-        snapshot, changes = self._parts(before)
-        rows = self._changes.read_batches(changes)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read_batches(snapshot))
-        if where is not None:
-            rows = rows.where(where)
-        return self.latest(rows) if len(snapshot) + len(changes) > 1 else rows.drop(BATCH)
-
-    def changes(self, batch_id: int) -> DataFrame:
-        """The rows of one upsert."""
-        return self._changes.read_batches([batch_id]).drop(BATCH)
+        return self._upserts.batch_ids(before)
+
+    def read(
+        self, before: int | None = None, times: TimeRanges | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
+        """The table now, or without the upsert ``before``, which must be the latest.
+
+        ``times`` and ``like`` narrow it to some stretches of time, and to the values that ``like`` has in some
+        of the key columns.
+        """
+        snapshots = self._list_snapshots() if self._snapshots is None else self._snapshots
+        hours, recent = _current(snapshots), self._recent(snapshots, before)
+        if times is not None:
+            hours = {hour: hours[hour] for hour in hours if times.overlap(_start(hour), _start(hour + 1))}
+        rows = self._versions(hours, recent)
+        if times is not None:
+            rows = rows.where(times.contain(self.time))
+        if like is not None:
+            rows = self._matching(rows, like)
+        if len(recent) + bool(hours) > 1:
+            rows = self._latest(rows)
+        return rows.where(~F.col(DELETED)).select(*self.schema.names)
+
+    def upserted(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of some upserts as they were written, each with whether it was ``deleted``."""
+        return self._upserts.changes(batch_ids)
+
+    def changes(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The net effect of some consecutive upserts: each changed key's last row, and whether it was ``deleted``."""
+        return self._latest(self._upserts.read_batches(batch_ids)).drop(BATCH)
+
+    def compact(self, before: int) -> None:
+        """Fold the recent upserts of a table that is being written into new copies of the hours that they changed.
+
+        Their delete markers are kept, so that an emptied hour is replaced too. Copies that this run wrote and
+        that the previous snapshot replaced are removed.
+        """
+        current, recent = _current(self._snapshots), self._recent(self._snapshots, before)
+        for batch_id in self._own_snapshots:
+            for hour in [hour for hour in self._snapshots[batch_id] if current[hour] != batch_id]:
+                (self._snapshot(batch_id) / f"hour={hour}").remove()
+                self._snapshots[batch_id].remove(hour)
+
+        hour_of_row = to_epoch(F.expr(self.time).cast("timestamp_ntz"), _HOUR)
+        changed = [hour for [hour] in self.upserted(recent).select(hour_of_row).distinct().collect()]
+        rows = self._latest(self._versions({hour: current[hour] for hour in changed if hour in current}, recent))
+        rows = rows.drop(BATCH).withColumn("hour", hour_of_row).hint("rebalance", "hour")
+        if write_once(rows.sortWithinPartitions("hour", F.expr(self.time)), self._snapshot(recent[-1]), ["hour"]):
+            self._own_snapshots.add(recent[-1])
+        self._snapshots[recent[-1]] = changed
+
+    def _stored_schema(self) -> StructType:
+        return StructType([*(self.schema or []), StructField(DELETED, BooleanType())])
+
+    def _start_writing(self, rows: DataFrame) -> None:
+        """The only writer lists the table's folders once, and keeps track of them from then on."""
+        self.schema = self.schema or rows.drop(DELETED).schema
+        self._upserts.schema = self._stored_schema()
+        if not self._description.exists():
+            description = {"keys": self.keys and list(self.keys), "time": self.time, "schema": self.schema.jsonValue()}
+            self._description.create_text(json.dumps(description))
+        self._snapshots = self._list_snapshots()
+
+    def _list_snapshots(self) -> _Snapshots:
+        batch_ids = numbered_children(self.path / "snapshots", f"{BATCH}=")
+        return {batch_id: numbered_children(self._snapshot(batch_id), "hour=") for batch_id in batch_ids}
+
+    def _snapshot(self, batch_id: int) -> SharedPath:
+        return self.path / "snapshots" / f"{BATCH}={batch_id}"
+
+    def _recent(self, snapshots: _Snapshots, before: int | None) -> list[int]:
+        """The upserts that no snapshot holds yet."""
+        folded = max(snapshots, default=-1)
+        return [batch_id for batch_id in self.batch_ids(before) if batch_id > folded]
+
+    def _versions(self, hours: dict[int, int], batch_ids: Sequence[int]) -> DataFrame:
+        rows = self._upserts.read_batches(batch_ids)
+        if not hours:
+            return rows
+        folders = [str(self._snapshot(batch_id) / f"hour={hour}") for hour, batch_id in hours.items()]
+        folded = self.path.spark.read.schema(self._stored_schema()).parquet(*folders)
+        return rows.unionByName(folded.where(~F.col(DELETED)).withColumn(BATCH, F.lit(-1)))
+
+    def _matching(self, rows: DataFrame, like: DataFrame) -> DataFrame:
+        """Structs compare nulls as equal. Where a value may have any number of rows at a time, the join is salted."""
+        wanted = like.select(F.struct(*like.columns).alias("_like")).distinct()
+        rows = rows.withColumn("_like", F.struct(*like.columns))
+        if self.keys is not None and set(self.keys) <= set(like.columns):
+            return rows.join(wanted, "_like", "left_semi")
+        return lookup(rows.withColumn("_lot", F.hash(*self.schema.names)), wanted, ["_like"], "_lot", "inner")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        if self.keys is None:
+            return versions
+        newest_first = Window.partitionBy(F.expr(self.time), *self.keys).orderBy(F.desc(BATCH), DELETED)
+        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
-    def stream(self) -> DataFrame:
-        """The upserted rows with their ``batch``, as the source of a further streaming query."""
-        batch_id = F.regexp_extract("_metadata.file_path", rf"{BATCH}=(\d+)/[^/]*$", 1).cast("bigint")
-        return self._changes.stream().withColumn(BATCH, batch_id)
 
-    def latest(self, versions: DataFrame) -> DataFrame:
-        """Each key's row with the greatest ``batch``."""
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
-        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop(BATCH, "_age")
-
-    def _take_snapshot(self, batch_id: int) -> None:
-        self._snapshots.write(self.read(before=batch_id + 1), batch_id)
+class WorkingTable(UpsertTable):
+    """An upsert table that only its own job reads: upserts of this run are dropped once a snapshot holds them."""
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the upserts since."""
-        snapshot = self._snapshots.batch_ids(before)[-1:]
-        return snapshot, [batch_id for batch_id in self.batch_ids(before) if not snapshot or batch_id > snapshot[0]]
+    def compact(self, before: int) -> None:
+        self._upserts.discard_own(before=max(self._snapshots, default=0))
+        super().compact(before)
 
 
-class WorkingTable(UpsertTable):
-    """An upsert table that only its own job reads, and that need not grow with the job's age.
+def _current(snapshots: _Snapshots) -> dict[int, int]:
+    """The newest snapshot of each hour."""
+    return {hour: batch_id for batch_id, hours in sorted(snapshots.items()) for hour in hours}
 
-    Its first key is a time. Snapshots leave out rows more than ``retention`` behind the newest, and the
-    upserts that this run wrote are dropped once snapshots have replaced them.
-    """
 
-    def __init__(self, path: SharedPath, schema: StructType | str, keys: Sequence[str], retention: Duration | None):
-        super().__init__(path, schema, keys)
-        self._retention = retention
-
-    def _take_snapshot(self, batch_id: int) -> None:
-        rows, time = self.read(before=batch_id + 1), self.keys[0]
-        # Both go by the previous snapshot, because a replay and the watermark lag behind this batch.
-        for previous in self._snapshots.batch_ids(before=batch_id)[-1:]:
-            self._changes.discard_own(before=previous)
-            if self._retention is not None:
-                newest = self._snapshots.read(before=batch_id).agg(F.max(time)).scalar()
-                rows = rows.where(F.coalesce(F.col(time) >= newest - interval(self._retention), F.lit(True)))
-        self._snapshots.write(rows, batch_id)
+def _start(hour: int) -> datetime:
+    return _EPOCH + hour * _HOUR

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import known
 from eventlens.functions.text import LOCAL_TIME, UTC_OFFSET, WHOLE_NUMBER, epoch_time, offset_time, stripped
-from eventlens.functions.time import Duration, interval
+
+REJECTED_COLUMNS = ("feed", "seq", "reason", "line")
 
 
 @dataclass(frozen=True)
@@ -54,26 +55,26 @@ class Feed:
         """The well-formed lines as typed events. With ``strict``, a malformed line fails the query."""
         return self.split(lines, strict)[0]
 
-    def split(
-        self, lines: DataFrame, strict: bool = False, max_lead: Duration | None = None
-    ) -> tuple[DataFrame, DataFrame]:
-        """A table or stream of lines as typed events, and the malformed ones as ``(feed, seq, reason, line)``.
+    def split(self, lines: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+        """A table or stream of lines as typed events, and the malformed ones as ``(feed, seq, reason, line)``."""
+        parsed = self.parse(lines, strict)
+        events = parsed.where(F.isnull("reason")).drop("feed", "reason", "line")
+        return events, parsed.where(known("reason")).select(*REJECTED_COLUMNS)
+
+    def parse(self, lines: DataFrame, strict: bool = False) -> DataFrame:
+        """Every line with its typed columns, the ``feed``'s name, and a ``reason`` if it is malformed.
 
         The reason is the first of ``blank``, ``missing_field``, ``bad_id`` and ``bad_time`` that applies.
-        A line dated more than ``max_lead`` after its ``received_at`` is refused as ``future_time``.
         """
-        checked = self._check(lines)
-        if max_lead is not None:
-            ahead = F.when(F.col("ts") > F.col("received_at") + interval(max_lead), "future_time")
-            checked = checked.withColumn("reason", F.coalesce("reason", ahead))
-        rejected = checked.where(known("reason")).select(F.lit(self.name).alias("feed"), "seq", "reason", "line")
-        accepted = F.isnull("reason")
+        reason = F.col("reason")
         if strict:
             complaint = F.format_string(f"malformed line %d of {self.name}: %s", "seq", "reason")
-            accepted = F.when(accepted, True).otherwise(F.raise_error(complaint))
+            reason = F.when(known("reason"), F.raise_error(complaint)).otherwise(reason)
         typed = (*self.numbers, "ts")
         columns = [name if name in typed else stripped(self._raw(name)).alias(name) for name in self.columns]
-        return checked.where(accepted).select(*[name for name in lines.columns if name != "line"], *columns), rejected
+        passed = [name for name in lines.columns if name != "line"]
+        feed = F.lit(self.name).alias("feed")
+        return self._check(lines).select(feed, *passed, *columns, reason.alias("reason"), "line")
 
     def _check(self, lines: DataFrame) -> DataFrame:
         """Add the raw fields, the numbers, ``ts`` and ``reason``. Only bad lines are examined field by field."""

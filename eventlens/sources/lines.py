@@ -18,44 +18,54 @@ from pyspark.sql.streaming import DataStreamReader
 
 from eventlens.functions.time import from_instant
 from eventlens.operators.timeline import Timeline
-from eventlens.paths import SharedPath
+from eventlens.paths import ANY_FILE_AGE, SharedPath
 from eventlens.sources.tables import LINE_SCHEMA
 
 
 @dataclass(frozen=True)
-class ParquetFiles:
-    """A Parquet file, or a folder that receives Parquet files in the order of their rows' arrival."""
+class Files:
+    """A file, or a folder that receives files. No file is too old to be read.
+
+    The limits pace a backlog over several micro-batches; they drop nothing, and only one may be set.
+    """
 
     path: str
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
-    def stream(self, spark: SparkSession, schema: str = LINE_SCHEMA) -> DataFrame:
-        return _file_reader(spark, self.files_per_batch).schema(schema).parquet(_watched(spark, self.path))
+    @property
+    def is_paced(self) -> bool:
+        return (self.files_per_batch, self.bytes_per_batch) != (None, None)
 
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        limits = {"maxFilesPerTrigger": self.files_per_batch, "maxBytesPerTrigger": self.bytes_per_batch}
+        chosen = {name: limit for name, limit in limits.items() if limit is not None}
+        return spark.readStream.options(maxFileAge=ANY_FILE_AGE, **chosen)
 
-@dataclass(frozen=True)
-class TextFiles:
-    """A header-less text file, or a folder that receives such files.
 
-    Lines are received when they are read, those of older files first.
-    """
+class ParquetFiles(Files):
+    """Parquet files, delivered in the order of their rows' arrival."""
 
-    path: str
-    files_per_batch: int | None = None
+    def stream(self, spark: SparkSession, schema: str = LINE_SCHEMA) -> DataFrame:
+        return self._reader(spark).schema(schema).parquet(_watched(spark, self.path))
+
+
+class TextFiles(Files):
+    """Header-less text files. Lines are received when they are read, those of older files first."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._arrivals(_file_reader(spark, self.files_per_batch).text(_watched(spark, self.path)))
+        return self._arrivals(self._reader(spark).text(_watched(spark, self.path)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All lines as a table of numbered lines."""
-        return number_lines(self._arrivals(spark.read.text(self.path)).withColumn("feed", F.lit("text")))
+        return number_lines(self._arrivals(spark.read.text(self.path))).drop("delivery")
 
     @staticmethod
     def _arrivals(text: DataFrame) -> DataFrame:
         return text.select(
             from_instant(F.current_timestamp()).alias("received_at"),
             "_metadata.file_modification_time",
-            "_metadata.file_path",
+            F.col("_metadata.file_path").alias("delivery"),
             "_metadata.file_block_start",
             F.col("value").alias("line"),
         )
@@ -107,8 +117,11 @@ class KafkaTopic:
 
     @staticmethod
     def arrivals(records: DataFrame) -> DataFrame:
-        """Lines from rows in the shape of Spark's Kafka source. Keys play no role."""
-        received_at = from_instant(F.col("timestamp")).alias("received_at")
+        """Lines from rows in the shape of Spark's Kafka source. Keys play no role.
+
+        A record's own time is set by its producer, so it is received when it is collected.
+        """
+        received_at = from_instant(F.current_timestamp()).alias("received_at")
         line = F.col("value").cast("string").alias("line")
         return records.select(received_at, "timestamp", "partition", "offset", line)
 
@@ -135,16 +148,19 @@ def open_source(address: str) -> LineSource:
 
 
 def number_lines(arrivals: DataFrame, after: int = 0) -> DataFrame:
-    """Number one ``feed``'s arrivals, a table or a micro-batch, from ``after + 1``: ``(seq, received_at, line)``."""
-    placed = arrivals.withColumn("_place", F.monotonically_increasing_id())
-    order = [column for column in placed.columns if column not in ("feed", "received_at", "line")]
-    numbered = Timeline.of(placed, ["feed"], order).numbered("seq").rows
-    return numbered.select((F.col("seq") + after).alias("seq"), "received_at", "line")
-
+    """Number arrivals, a table or a micro-batch, from ``after + 1``: ``(seq, received_at, line, delivery)``.
 
-def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+    ``delivery`` names the file that a line came in, if any. A topic's partitions are interleaved by their
+    records' times, but a producer's clock may go back, so within a partition the offsets decide.
+    """
+    if "offset" in arrivals.columns:
+        arrivals = Timeline.of(arrivals, ["partition"], ["offset"]).running(timestamp=(F.max, F.col("timestamp"))).rows
+    else:
+        arrivals = arrivals.withColumn("_place", F.monotonically_increasing_id())
+    order = [column for column in arrivals.columns if column not in ("received_at", "line")]
+    numbered = Timeline.of(arrivals, [], order).numbered("seq").rows
+    delivery = F.col("delivery") if "delivery" in order else F.lit(None).cast("string")
+    return numbered.select((F.col("seq") + after).alias("seq"), "received_at", "line", delivery.alias("delivery"))
 
 
 def _watched(spark: SparkSession, path: str) -> str:

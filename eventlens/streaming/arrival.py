@@ -1,7 +1,7 @@
-"""Results that depend on the order in which a stream's lines arrived.
+"""Counts that continue from one micro-batch to the next.
 
-Micro-batches must come in ``seq`` order; within one, the order of rows does not matter. What earlier
-micro-batches contribute is carried as an aggregate, so where they were cut makes no difference.
+What earlier micro-batches contribute is remembered as an aggregate per period, so where they were cut makes no
+difference. A result that numbers events by their arrival needs its feed to be read ``in_order``.
 """
 
 from pyspark.sql import DataFrame
@@ -10,63 +10,64 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import Duration, period_end
 from eventlens.operators.quota import Quota
 from eventlens.operators.timeline import Timeline
-from eventlens.operators.windows import tumble
-from eventlens.session import cached
-from eventlens.sinks.folders import Carryover
-from eventlens.streaming.job import BatchStep, Job
-from eventlens.streaming.watermarks import with_event_time
+from eventlens.sinks.upserts import UpsertTable
+from eventlens.streaming.intake import MicroBatch
+from eventlens.streaming.job import Job
 
 
-def apply_quota(job: Job, name: str, events: DataFrame, quota: Quota, publish: BatchStep) -> Job:
-    """Pass every event to ``publish`` at once, with its number ``n`` by arrival and its ``status``.
+class QuotaCounts:
+    """The number of events so far per key and period of a quota."""
 
-    The counts are a streaming aggregation, which combines a bot's clicks before the shuffle and forgets
-    a period once it is too late for the job; events for a forgotten period are dropped. Each micro-batch
-    carries the events and the new totals, and the numbers follow by counting back from the totals.
-    """
-    tally = (F.count("*").alias("_weight"), F.max("seq").alias("seq"))
-    if quota.period is None:
-        totals = events.groupBy(*quota.keys).agg(*tally)
-    else:
-        per_period = tumble(with_event_time(events, job.lateness), quota.keys, quota.period, *tally)
-        totals = per_period.withColumnRenamed("window_end", "period_end")
-    both = quota.with_period(events).withColumn("_weight", F.lit(-1)).unionByName(totals, allowMissingColumns=True)
+    def __init__(self, job: Job, quota: Quota):
+        self._quota = quota
+        time = "TIMESTAMP_NTZ'1970-01-01'" if quota.period is None else "period_end"
+        self._totals = job.memory("quota_totals", quota.keys, time)
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if batch.count() == 0:
-                return
-            timeline = Timeline.of(batch, quota.scope, ["_weight", "seq"])
-            counted_back = timeline.running(_earlier=(F.sum, F.col("_weight")), reverse=True).rows
-            n = F.col("_earlier") + 1
-            judged = counted_back.where("_weight < 0 AND _earlier >= 0")
-            publish(judged.select(*events.columns, n.alias("n"), quota.status(n).alias("status")), batch_id)
+    def judge(self, batch: MicroBatch, events: DataFrame) -> DataFrame:
+        """Count the batch's ``events``, and give each its number ``n`` by arrival and its ``status``."""
+        quota = self._quota
+        counted = quota.with_period(events).withColumn("n", F.lit(1).cast("long"))
+        timeline = Timeline.of(counted, quota.scope, ["seq"])
+        if self._totals.batch_ids(batch.id):
+            periods = None if quota.period is None else batch.times.widened(later=quota.period)
+            carried = self._totals.read(batch.id, periods, like=counted.select(*quota.scope))
+            # A carried total has no seq, so it sorts first.
+            timeline = timeline.over(counted.unionByName(carried, allowMissingColumns=True))
+        self._totals.write(timeline.rows.groupBy(*quota.scope).agg(F.sum("n").alias("n")), batch.id)
+        numbered = timeline.running(n=(F.sum, F.col("n"))).rows.where(F.isnotnull("seq"))
+        return numbered.select(*events.columns, "n", quota.status(F.col("n")).alias("status"))
 
-    return job.each_batch(name, both, judge, "update")
 
+class DistinctCounts:
+    """The distinct values of each tumbling window so far, and their number as ``(window_end, uv)`` in ``totals``."""
 
-def running_distinct(job: Job, name: str, events: DataFrame, value: str, size: Duration, publish: BatchStep) -> Job:
-    """Pass ``(seq, window_end, distinct)`` to ``publish`` for every event, while its window is still open.
+    def __init__(self, job: Job, value: str, size: Duration, totals: UpsertTable):
+        self._value = value
+        self._size = size
+        self._totals = totals
+        self._seen = job.memory("seen_values", None, "window_end")
 
-    ``distinct`` counts the values in the event's tumbling window up to its ``seq``. The state store
-    remembers each value's first ``seq`` until the window is too late for the job; later events get its
-    final count.
-    """
-    firsts = tumble(with_event_time(events, job.lateness), [value], size, F.min("seq").alias("seq"))
-    arrivals = events.select(period_end(F.col("ts"), size).alias("window_end"), "seq", F.lit(0).alias("_new"))
-    both = arrivals.unionByName(firsts.select("window_end", "seq", F.lit(1).alias("_new")))
-    totals = Carryover(job.internal / f"{name}_totals", "window_end TIMESTAMP_NTZ, _new BIGINT")
+    def add(self, batch: MicroBatch, events: DataFrame) -> DataFrame:
+        """Count the batch's ``events``, and return ``(window_end, seq)`` of those that brought a new value."""
+        keys, window_ends = ["window_end", self._value], batch.times.widened(later=self._size)
+        firsts = self._in_windows(events).groupBy(*keys).agg(F.min("seq").alias("seq"))
+        if self._seen.batch_ids(batch.id):
+            firsts = firsts.join(self._seen.read(batch.id, window_ends), keys, "left_anti")
+        self._seen.write(firsts, batch.id)
+        new = self._seen.upserted([batch.id]).select("window_end", "seq")
+        gains = new.groupBy("window_end").agg(F.count("*").alias("uv"))
+        self._totals.merge(gains, batch.id, window_ends, F.sum("uv").alias("uv"))
+        return new
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        # An event is new if the state names its own seq; a first seq from an earlier micro-batch has no event here.
-        per_seq = batch.groupBy("window_end", "seq").agg(F.max("_new").alias("_new"), F.min("_new").alias("_stale"))
-        with cached(per_seq.where("_stale = 0").drop("_stale")) as marked:
-            if marked.count() == 0:
-                return
-            # A window's carried total has no seq, so it sorts first.
-            continued = marked.unionByName(totals.read(before=batch_id), allowMissingColumns=True)
-            counted = Timeline.of(continued, ["window_end"], ["seq"]).running(distinct=(F.sum, F.col("_new"))).rows
-            publish(counted.where(F.isnotnull("seq")).select("seq", "window_end", "distinct"), batch_id)
-            totals.write(continued.groupBy("window_end").agg(F.sum("_new").alias("_new")), batch_id)
+    def running(self, batch: MicroBatch, events: DataFrame) -> DataFrame:
+        """``add`` the events, and give each the count of its window up to it: ``(seq, window_end, uv)``."""
+        arrivals = self._in_windows(events).select("window_end", "seq")
+        steps = arrivals.join(self.add(batch, events).withColumn("uv", F.lit(1)), ["window_end", "seq"], "left")
+        carried = self._totals.read(batch.id, batch.times.widened(later=self._size))
+        # A window's carried total has no seq, so it sorts first.
+        continued = steps.unionByName(carried, allowMissingColumns=True)
+        counted = Timeline.of(arrivals, ["window_end"], ["seq"]).over(continued).running(uv=(F.sum, F.col("uv")))
+        return counted.rows.where(F.isnotnull("seq")).select("seq", "window_end", "uv")
 
-    return job.each_batch(name, both, count, "update")
+    def _in_windows(self, events: DataFrame) -> DataFrame:
+        return events.withColumn("window_end", period_end(F.col("ts"), self._size))

@@ -1,71 +1,70 @@
-"""Lateness judged line by line.
+"""Windows that the feed's clock closes."""
 
-Spark's watermark moves between micro-batches, so what it drops depends on where they were cut. The
-clock here moves with every line in ``seq`` order, which makes lateness a property of the feed itself.
-"""
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import Duration, interval
-from eventlens.operators.timeline import Timeline
+from eventlens.functions.ranges import TimeRanges
+from eventlens.functions.time import Duration, interval, utc_time
 from eventlens.operators.windows import Windows
 from eventlens.session import cached
 from eventlens.sinks.folders import Carryover
-from eventlens.streaming.job import BatchStep, Job
+from eventlens.sinks.upserts import UpsertTable
+from eventlens.streaming.intake import MicroBatch
+from eventlens.streaming.job import Job
 
 
-class FeedClock:
-    """The greatest event time that a feed has shown, kept across micro-batches and restarts."""
+class OpenWindows:
+    """Counts of a text ``key`` in the sliding windows whose end the clock has not yet passed by ``patience``."""
 
-    def __init__(self, job: Job, feed: str):
-        self._job = job
-        self._feed = feed
-        self._latest = Carryover(job.internal / "clocks" / feed, "feed STRING, ts TIMESTAMP_NTZ")
+    def __init__(self, job: Job, key: str, windows: Windows, patience: Duration):
+        self._key = key
+        self._windows = windows
+        self._patience = patience
+        self._open = Carryover(job.internal / "open_spans", f"`{key}` STRING, first BIGINT, last BIGINT, cnt BIGINT")
 
-    def each_batch(self, name: str, events: DataFrame, step: BatchStep) -> Job:
-        """Pass each micro-batch to ``step`` with ``clock``, the greatest ``ts`` of all lines with a smaller ``seq``.
+    def are_all_closed(self) -> Column:
+        """Whether an event came too late for every one of its windows."""
+        return self._windows.last(F.col("ts")) < self._first_open(F.col("clock"))
 
-        It is null on the feed's first line.
-        """
+    def count(self, batch: MicroBatch, publish: Callable[[DataFrame], object]) -> None:
+        """Count each event in those of its windows that were open when it arrived.
 
-        def stamp(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                # The carried time has no seq, so it sorts first.
-                continued = batch.unionByName(self._latest.read(before=batch_id), allowMissingColumns=True)
-                self._latest.write(continued.groupBy("feed").agg(F.max("ts").alias("ts")), batch_id)
-                timeline = Timeline.of(continued, ["feed"], ["seq"])
-                stamped = timeline.running(clock=(F.max, F.col("ts")), inclusive=False).rows
-                step(stamped.where(F.isnotnull("seq")), batch_id)
+        ``publish`` gets the complete counts of all windows that were open during the micro-batch, as spans
+        ``(key, first, last, cnt)``. Those of closed windows are then forgotten.
+        """
+        ts = F.col("ts")
+        own_span = {"first": self._windows.first(ts), "last": self._windows.last(ts), "cnt": F.lit(1)}
+        arrived = self._still_open(batch.events.withColumns(own_span), F.col("clock"))
+        together = arrived.unionByName(self._open.read(before=batch.id))
+        with cached(together.groupBy(self._key, "first", "last").agg(F.sum("cnt").alias("cnt"))) as spans:
+            publish(spans)
+            self._open.write(self._still_open(spans, utc_time(batch.clock)), batch.id)
 
-        return self._job.each_batch(name, events.withColumn("feed", F.lit(self._feed)), stamp, "append")
+    def _first_open(self, clock: Column) -> Column:
+        return self._windows.first(clock - interval(self._patience))
 
-    def reading(self) -> Column:
-        """The greatest ``ts`` stamped so far."""
-        return self._latest.read().select("ts").scalar()
+    def _still_open(self, spans: DataFrame, clock: Column) -> DataFrame:
+        clipped = spans.withColumn("first", F.greatest("first", self._first_open(clock)))
+        return clipped.where("first <= last").select(*self._open.schema.names)
 
 
-def count_in_open_windows(
-    job: Job, feed: str, events: DataFrame, key: str, windows: Windows, patience: Duration, publish: BatchStep
+def report_finished_windows(
+    job: Job, ranking: UpsertTable, size: Duration, render: Callable[[DataFrame], DataFrame]
 ) -> Job:
-    """Count each event in those of its windows whose end the clock has not yet passed by ``patience``.
+    """Add the result ``reports (window_end, report)``, which renders each window of ``ranking`` once it is over.
 
-    After each micro-batch, ``publish`` gets the complete counts of all windows that were open during
-    it, as spans ``(key, first, last, cnt)``. Those of closed windows are then forgotten.
+    A window is over when the clock reaches its end. A late line renders its finished windows again, and the
+    reports that come out different are replaced.
     """
-    clock = FeedClock(job, feed)
-    span = events.select(key).schema.add("first", "long").add("last", "long").add("cnt", "long")
-    carried = Carryover(job.internal / "open_spans", span)
-
-    def still_open(spans: DataFrame, now: Column) -> DataFrame:
-        clipped = spans.withColumn("first", F.greatest("first", windows.first(now - interval(patience))))
-        return clipped.where("first <= last").select(*span.names)
-
-    def count(stamped: DataFrame, batch_id: int) -> None:
-        own_span = {"first": windows.first(F.col("ts")), "last": windows.last(F.col("ts")), "cnt": F.lit(1)}
-        together = still_open(stamped.withColumns(own_span), F.col("clock")).unionByName(carried.read(before=batch_id))
-        with cached(together.groupBy(key, "first", "last").agg(F.sum("cnt").alias("cnt"))) as spans:
-            publish(spans, batch_id)
-            carried.write(still_open(spans, clock.reading()), batch_id)
-
-    return clock.each_batch("open_windows", events, count)
+    reports = job.table("reports", "window_end TIMESTAMP_NTZ, report STRING", [], "window_end")
+
+    def report(batch: MicroBatch) -> None:
+        passed = (batch.previous_clock or datetime(1970, 1, 1), batch.clock)
+        ends = TimeRanges.covering([*batch.times.widened(later=size).stretches, passed])
+        rendered = render(ranking.read(times=ends).where(F.col("window_end") <= utc_time(batch.clock)))
+        reports.write(rendered.join(reports.read(batch.id, ends), ["window_end", "report"], "left_anti"), batch.id)
+
+    return job.step(report, on_clock=True)

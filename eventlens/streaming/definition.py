@@ -17,8 +17,8 @@ P = ParamSpec("P")
 def resumable(build: Callable[P, Job]) -> Callable[P, Job]:
     """Record a job function's name and parameters in its ``output`` folder, and hold later calls to them.
 
-    Sources may move and a ``lateness`` limit may be tuned. Adding or removing the limit counts as a
-    change, because it changes what the job's state looks like.
+    Sources may move, and ``lateness`` and ``max_lead`` may be tuned. Adding or removing the lateness limit
+    counts as a change, because it changes what the job's state looks like.
     """
     signature = inspect.signature(build)
 
@@ -31,9 +31,9 @@ def resumable(build: Callable[P, Job]) -> Callable[P, Job]:
             kind = signature.parameters[name].annotation
             if name == "lateness":
                 definition["limits_lateness"] = value is not None
-            elif kind in (Duration, Duration | None):
+            elif kind in (Duration, Duration | None) and name != "max_lead":
                 definition[name] = None if value is None else str(as_timedelta(value))
-            elif kind in (int, Feed):
+            elif kind in (int, Feed) or name == "reports":
                 definition[name] = value.name if kind is Feed else value
 
         record = SharedPath(call.arguments["spark"], call.arguments["output"]) / INTERNAL / "definition.json"

@@ -1,20 +1,26 @@
 """Removing repeated deliveries from a stream."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import Duration, interval
+from eventlens.functions.time import interval
+from eventlens.sinks.folders import BatchFolder
+from eventlens.streaming.intake import MicroBatch
+from eventlens.streaming.job import Job
 from eventlens.streaming.watermarks import TICK, with_event_time
 
 
-def drop_copies(events: DataFrame, columns: Sequence[str], lateness: Duration | None, salts: int = 256) -> DataFrame:
-    """Pass each distinct combination of ``columns``, which must include ``ts``, on its first arrival.
+def drop_copies(job: Job, result: BatchFolder) -> Job:
+    """Write each distinct combination of the ``result``'s columns, which include ``ts``, on its first arrival.
 
-    Streaming deduplication does not combine rows before its shuffle, so a sender stuck in a retry loop
-    would fill one task. Copies are therefore first thinned out to at most ``salts``, by all tasks.
+    A micro-batch's own copies are combined before the shuffle, and the state store has one row per distinct
+    event. If the job limits lateness, a watermark frees those whose copies would be refused as late anyway.
     """
-    salted = events.select(*columns, F.pmod(F.hash("seq"), salts).alias("_salt"))
-    thinned = with_event_time(salted, lateness, F.col("ts") + interval(TICK)).dropDuplicates()
-    return thinned.drop("_salt").dropDuplicates().select(*columns)
+
+    def distinct(batch: MicroBatch) -> DataFrame:
+        return batch.events.select(*result.schema.names).distinct()
+
+    def first_arrivals(events: DataFrame) -> DataFrame:
+        return with_event_time(events, job.lateness, F.col("ts") + interval(TICK)).dropDuplicates()
+
+    return job.relay("first_arrivals", result.schema, distinct, first_arrivals, result.write)

@@ -1,138 +1,171 @@
-"""A job: the streaming queries that lead from raw feeds to the results in one output folder."""
+"""A job: the way from raw feeds to the results in one output folder."""
 
-import logging
-import uuid
+import json
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from datetime import datetime
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from eventlens.functions.time import Duration, duration_text
+from eventlens.functions.ranges import TimeRanges
+from eventlens.functions.time import Duration, duration_text, from_instant
 from eventlens.paths import SharedPath
-from eventlens.session import cached, default_settings, is_single_machine
-from eventlens.sinks.folders import BatchFolder, FileSinkFolder, write_once
-from eventlens.sinks.upserts import UpsertTable
-from eventlens.sources.feeds import Feed
-from eventlens.sources.lines import LineSource, ParquetFiles, number_lines
+from eventlens.session import cached, default_settings, is_single_machine, no_rows, temporary_checkpoints
+from eventlens.sinks.folders import BatchFolder, Notes
+from eventlens.sinks.upserts import UpsertTable, WorkingTable
+from eventlens.sources.feeds import REJECTED_COLUMNS, Feed
+from eventlens.sources.lines import Files, LineSource, ParquetFiles, number_lines
 from eventlens.sources.tables import LINE_SCHEMA
-from eventlens.streaming.watermarks import MAX_LEAD, until_end
-
-log = logging.getLogger(__name__)
+from eventlens.streaming.intake import END_OF_TIME, LATE, Gate, MicroBatch, Position, behind_by
 
 INTERNAL = "internal"
 REJECTED = "rejected"
 
-# What ``foreachBatch`` calls with a micro-batch and its id. It must be safe to repeat.
-BatchStep = Callable[[DataFrame, int], None]
+# The name of the streaming query that reads the job's feeds.
+MAIN = "main"
+
+# Work on a micro-batch. It must be safe to repeat.
+Step = Callable[[MicroBatch], object]
 
 
 class Job:
-    """Streaming queries that share an output folder, and the named results they write there.
+    """One streaming query that parses the job's feeds and hands each micro-batch to the job's steps.
+
+    Steps use the batch operators, and remember what they need in tables that are partitioned by event time.
+    A late line therefore corrects the results it belongs to, at a cost that does not depend on the job's age.
+    What must be found by key rather than by time goes through a ``relay`` to Spark's state store.
 
-    Checkpoints and working tables live in ``<output>/internal``. Building the same job on the same
-    folder again resumes it, without losing or repeating results. There are three ways to run it:
-    ``follow`` a live feed, ``catch_up`` with what has arrived, or ``finish`` an input that has ended.
+    Checkpoints and working tables live in ``<output>/internal``. Building the same job on the same folder
+    again resumes it, without losing or repeating results. There are three ways to run it: ``follow`` a live
+    feed, ``catch_up`` with what has arrived, or ``finish`` an input that has ended.
 
-    ``lateness`` is how far the job's watermarks trail the newest event; with ``None`` nothing is late.
+    By default every well-formed line is used. Lines that are ``lateness`` or more behind their feed's clock go
+    to the result ``late`` instead, and those dated more than ``max_lead`` after their arrival to ``rejected``.
     """
 
-    def __init__(self, spark: SparkSession, output: str, lateness: Duration | None = None):
+    def __init__(
+        self, spark: SparkSession, output: str, lateness: Duration | None = None, max_lead: Duration | None = None
+    ):
         self.spark = spark
         self.lateness = lateness
+        self.max_lead = max_lead
         self.output = SharedPath(spark, output)
         self.internal = self.output / INTERNAL
-        self.results: dict[str, BatchFolder | FileSinkFolder | UpsertTable] = {}
-        self._stages: list[dict[str, DataStreamWriter]] = [{}]
-        self._rejected: DataFrame | None = None
-        self._signals = self.internal / "end"
-        self._end_signal: DataFrame | None = None
-        self._throttled = False
+        self.results: dict[str, BatchFolder | UpsertTable] = {}
+        self._gates: dict[str, Gate] = {}
+        self._streams: dict[str, DataFrame] = {}
+        self._collected: dict[str, BatchFolder] = {}
+        self._steps: list[tuple[Step, bool]] = []
+        self._relayed: dict[str, DataStreamWriter] = {}
+        self._forwarders: list[Callable[[], None]] = []
+        self._progress = Notes(self.internal / "progress")
+        self._end_mark = self.internal / "finished"
+        self._paced = False
 
     # Inputs
 
-    def read(self, source: LineSource, feed: Feed, strict: bool = False) -> DataFrame:
-        """The stream of a feed's well-formed events. Malformed lines go to the ``rejected`` result.
+    def read(
+        self,
+        source: LineSource,
+        feed: Feed,
+        *,
+        strict: bool = False,
+        in_order: bool = False,
+        time: str = "ts",
+        is_late: Column | None = None,
+    ) -> Self:
+        """Add a feed of lines. Malformed ones go to the ``rejected`` result, or with ``strict`` fail the job.
+
+        With ``in_order``, a delivery that goes back in ``seq`` fails the job. ``time`` names the column that
+        serves as ``ts``, and ``is_late`` replaces the job's own test of lateness.
+        """
+
+        def parse(lines: DataFrame) -> DataFrame:
+            return feed.parse(lines, strict).withColumn("ts", F.col(time))
+
+        if not isinstance(source, ParquetFiles):
+            numbered = f"{LINE_SCHEMA}, delivery STRING"
+            self._collected[feed.name] = BatchFolder(self.internal / "collected" / feed.name, numbered)
+        self.folder(REJECTED, "feed STRING, seq BIGINT, reason STRING, line STRING")
+        gate = Gate(feed.name, parse, REJECTED_COLUMNS, self._late_test(is_late), self.max_lead, in_order)
+        return self._add_input(gate, source, source.stream(self.spark), LINE_SCHEMA)
 
-        With a lateness limit, so do lines dated far ahead of their arrival. A watermark never moves
-        back, so one of those would make all further lines late.
+    def records(self, source: ParquetFiles, schema: str, time: Column) -> Self:
+        """Add a feed of typed records. Those whose event ``time`` is null go to the ``rejected`` result."""
+
+        def parse(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("ts", time).withColumn("reason", F.when(F.isnull("ts"), "bad_time"))
+
+        rejected = self.folder(REJECTED, f"{schema}, reason STRING")
+        gate = Gate("records", parse, rejected.schema.names, self._late_test(None), self.max_lead)
+        # Spark logs a micro-batch's time with its offsets, so a replay sees the same one.
+        stamped = source.stream(self.spark, schema).withColumn("received_at", from_instant(F.current_timestamp()))
+        return self._add_input(gate, source, stamped, stamped.schema)
+
+    # Steps and their tables
+
+    def step(self, step: Step, on_clock: bool = False) -> Self:
+        """Call ``step`` for each micro-batch with events, after the steps added before.
+
+        With ``on_clock`` it waits for event time, so it is also called, without events, when the input ends.
         """
-        lines = self.records(source, LINE_SCHEMA) if isinstance(source, ParquetFiles) else self._collect(source, feed)
-        events, rejected = feed.split(lines, strict, None if self.lateness is None else MAX_LEAD)
-        self.quarantine(rejected)
-        return events
-
-    def records(self, source: ParquetFiles, schema: str) -> DataFrame:
-        """The stream of a Parquet source's rows."""
-        self._throttled |= source.files_per_batch is not None
-        return source.stream(self.spark, schema)
-
-    def downstream(self, written: BatchFolder | FileSinkFolder | UpsertTable) -> DataFrame:
-        """The stream of what an earlier query writes. Queries added from here on catch up after it."""
-        self._stages.append({})
-        return written.stream()
-
-    def frozen(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` as they were when the job was first built; a restart reads the stored copy."""
-        path = self.internal / name
-        if not path.exists():
-            write_once(rows, path)
-        return self.spark.read.schema(rows.schema).parquet(str(path))
-
-    def until_end(self, events: DataFrame, further: Duration = "0 seconds") -> DataFrame:
-        """Watermark ``events`` so that results close after the lateness and ``further``, or on ``finish``."""
-        if self.spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == "false":
-            raise ValueError("closing results needs spark.sql.streaming.noDataMicroBatches.enabled")
-        if self._end_signal is None:
-            self._signals.make_folder()
-            self._end_signal = self.spark.readStream.text(str(self._signals))
-        return until_end(events, self._end_signal, self.lateness, further)
-
-    # Outputs
-
-    def append(self, name: str, rows: DataFrame) -> Self:
-        """Write a stream of final rows to the result ``name``."""
-        folder = self.results[name] = FileSinkFolder(self.output / name, rows.schema)
-        return self._add(name, folder.writer(rows))
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Keep the result ``name`` current with a stream of updated rows."""
-        return self.each_batch(name, rows, self.table(name, rows.schema, keys).write, "update")
-
-    def each_batch(self, name: str, rows: DataFrame, step: BatchStep, mode: str) -> Self:
-        """Add a query that passes each micro-batch of ``rows``, in the given output mode, to ``step``."""
-        return self._add(name, rows.writeStream.outputMode(mode).foreachBatch(step))
+        self._steps.append((step, on_clock))
+        return self
 
     def folder(self, name: str, schema: StructType | str) -> BatchFolder:
-        """Declare an append-only result that an ``each_batch`` step writes."""
+        """Declare an append-only result."""
         folder = self.results[name] = BatchFolder(self.output / name, schema)
         return folder
 
-    def table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> UpsertTable:
-        """Declare a keyed result that an ``each_batch`` step updates."""
-        table = self.results[name] = UpsertTable(self.output / name, schema, keys)
+    def table(self, name: str, schema: StructType | str, keys: Sequence[str], time: str) -> UpsertTable:
+        """Declare a result that is updated in place."""
+        table = self.results[name] = UpsertTable(self.output / name, schema, keys, time)
         return table
 
-    def quarantine(self, rejected: DataFrame) -> Self:
-        """Add a stream to the ``rejected`` result."""
-        self._rejected = rejected if self._rejected is None else self._rejected.unionByName(rejected)
-        return self.append(REJECTED, self._rejected)
+    def memory(self, name: str, keys: Sequence[str] | None, time: str) -> WorkingTable:
+        """A table in which steps remember something from one micro-batch to the next."""
+        return WorkingTable(self.internal / name, None, keys, time)
+
+    def relay(
+        self,
+        name: str,
+        schema: StructType | str,
+        summarise: Callable[[MicroBatch], DataFrame],
+        stateful: Callable[[DataFrame], DataFrame],
+        publish: Callable[[DataFrame, int], object],
+        on_clock: bool = False,
+    ) -> Self:
+        """Add a query that streams each micro-batch's summary through ``stateful`` and publishes the updates.
+
+        The summary can combine a heavy key's rows, which not all of Spark's stateful operators do themselves.
+        """
+        summaries = BatchFolder(self.internal / "relayed" / name, schema)
+        self._relayed[name] = self._writer(name, stateful(summaries.stream()), publish)
+        return self.step(lambda batch: summaries.write(summarise(batch), batch.id), on_clock)
+
+    # Results
 
     def forward(self, name: str, destination: str, send: Callable[[DataFrame], object]) -> Self:
-        """Pass the new and changed rows of a result to ``send``, at least once, soon after they are stored.
+        """Pass the new and changed rows of a result to ``send``, at least once, right after they are stored.
 
-        ``destination`` names the checkpoint, so each one resumes where it stopped.
+        Rows of a result that is updated in place say whether they were ``deleted``. Each ``destination``
+        resumes where it stopped, and a new one starts with all that has been written.
         """
-        result = self.results[name]
+        result, sent = self.results[name], Notes(self.internal / "forwarded" / f"{name}_to_{destination}")
 
-        def step(rows: DataFrame, _: int) -> None:
-            send(result.latest(rows) if isinstance(result, UpsertTable) else rows)
+        def send_new() -> None:
+            last_sent = sent.last_id()
+            if unsent := [batch_id for batch_id in result.batch_ids() if batch_id > last_sent]:
+                send(result.changes(unsent))
+                sent.write("sent\n", unsent[-1])
 
-        return self.each_batch(f"{name}_to_{destination}", self.downstream(result), step, "append")
+        self._forwarders.append(send_new)
+        return self
 
     def result(self, *names: str) -> DataFrame:
         """What has been written so far to a result, or to several that have the same columns."""
@@ -141,33 +174,31 @@ class Job:
     # Running
 
     def catch_up(self) -> Self:
-        """Process all input that has arrived, then stop. Open windows and waiting events stay open."""
+        """Process all input that has arrived, then stop. What waits for a later event time goes on waiting."""
         self._require_unfinished()
         return self._drain()
 
     def finish(self) -> Self:
-        """Process all input and declare it complete, so that everything still open is reported.
+        """Process all input and declare it complete, so that everything still waiting is reported.
 
-        If the job had anything to close, it takes no further input. Finishing again is harmless.
+        If the job waits for event time at all, it takes no further input. Finishing again is harmless.
         """
-        if self._end_signal is not None:
-            if self._throttled:
-                # The signal must not overtake files that are still queued for later micro-batches.
+        if any(on_clock for _, on_clock in self._steps) and not self.is_finished():
+            if self._paced:
+                # Alerts must not be raised for want of lines that are still queued for later micro-batches.
                 self._drain()
-            # Each attempt signals anew: after a crash, Spark only resumes closing if there is new input.
-            (self._signals / uuid.uuid4().hex).create_text("end of input\n")
+            self._end_mark.create_text("end of input\n")
         return self._drain()
 
     def is_finished(self) -> bool:
         """Whether ``finish`` has closed this job's event time for good."""
-        return any(not name.startswith(".") for name in self._signals.child_names())
+        return self._end_mark.exists()
 
     @contextmanager
     def live(self, every: Duration = "10 seconds") -> Iterator[dict[str, StreamingQuery]]:
         """Run all queries in the background for the length of a block, which gets them by name."""
         self._require_unfinished()
-        writers = {name: writer for stage in self._stages for name, writer in stage.items()}
-        with self._running(writers, processingTime=duration_text(every)) as queries:
+        with self._running(self._main() | self._relayed, processingTime=duration_text(every)) as queries:
             yield queries
 
     def follow(self, every: Duration = "10 seconds") -> None:
@@ -176,39 +207,116 @@ class Job:
             while not any(query.awaitTermination(1) for query in queries.values()):
                 pass
 
-    def _collect(self, source: LineSource, feed: Feed) -> DataFrame:
-        """Store a transport's lines with arrival numbers, so that all queries and replays see the same ones."""
-        collected = BatchFolder(self.internal / "collected" / feed.name, LINE_SCHEMA)
-
-        def store(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                if not batch.isEmpty():
-                    previous = collected.read_batches(collected.batch_ids(batch_id)[-1:])
-                    collected.write(number_lines(batch, previous.agg(F.max("seq")).first()[0] or 0), batch_id)
-
-        arrivals = source.stream(self.spark).withColumn("feed", F.lit(feed.name))
-        self.each_batch(f"collect_{feed.name}", arrivals, store, "append")
-        return self.downstream(collected)
-
-    def _add(self, name: str, writer: DataStreamWriter) -> Self:
-        for stage in self._stages:
-            stage.pop(name, None)
-        checkpoint = str(self.internal / "checkpoints" / name)
-        self._stages[-1][name] = writer.queryName(f"{self.output}/{name}").option("checkpointLocation", checkpoint)
+    def _late_test(self, own: Column | None) -> Column | None:
+        return own if own is not None or self.lateness is None else behind_by(self.lateness)
+
+    def _add_input(self, gate: Gate, source: LineSource, stream: DataFrame, schema: StructType | str) -> Self:
+        self._gates[gate.name], self._streams[gate.name] = gate, stream
+        self._paced |= isinstance(source, Files) and source.is_paced
+        if gate.is_late is not None:
+            shape = gate.late(gate.parse(no_rows(self.spark, schema)).withColumn("clock", F.col("ts")))
+            of_other_feeds = [self.results[LATE].changes([])] if LATE in self.results else []
+            self.folder(LATE, _union([*of_other_feeds, shape]).schema)
         return self
 
+    def _main(self) -> dict[str, DataStreamWriter]:
+        if len(self._streams) == 1:
+            [(name, stream)] = self._streams.items()
+            return {MAIN: self._writer(MAIN, stream, lambda raw, batch_id: self._process({name: raw}, batch_id))}
+
+        def process(raw: DataFrame, batch_id: int) -> None:
+            with cached(raw):
+                feeds = {name: raw.where(F.isnotnull(name)).select(f"{name}.*") for name in self._streams}
+                self._process(feeds, batch_id)
+
+        together = _union([stream.select(F.struct("*").alias(name)) for name, stream in self._streams.items()])
+        return {MAIN: self._writer(MAIN, together, process)}
+
+    def _writer(self, name: str, rows: DataFrame, process: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+        def run(batch: DataFrame, batch_id: int) -> None:
+            with temporary_checkpoints():
+                process(batch, batch_id)
+            if name == [MAIN, *self._relayed][-1]:
+                self._forward()
+
+        writer = rows.writeStream.outputMode("update").foreachBatch(run).queryName(f"{self.output}/{name}")
+        return writer.option("checkpointLocation", str(self.internal / "checkpoints" / name))
+
+    def _process(self, raw: dict[str, DataFrame], batch_id: int) -> None:
+        previous_clock, positions = self._read_progress(batch_id - 1)
+        with ExitStack() as held:
+            intakes = {}
+            for name, gate in self._gates.items():
+                before = positions.get(name, Position())
+                rows = self._collect(name, raw[name], batch_id, before) if name in self._collected else raw[name]
+                intakes[name] = held.enter_context(gate.admit(rows, before))
+            self._set_aside(REJECTED, [intake.rejected for intake in intakes.values()], batch_id)
+            self._set_aside(LATE, [intake.late for intake in intakes.values()], batch_id)
+
+            clock = self._record_progress(batch_id, {name: intake.position for name, intake in intakes.items()})
+            times = TimeRanges.covering(stretch for intake in intakes.values() for stretch in intake.stretches)
+            feeds = {name: intake.events for name, intake in intakes.items()}
+            for step, on_clock in self._steps:
+                if times or (on_clock and clock != previous_clock):
+                    step(MicroBatch(batch_id, feeds, times, clock, previous_clock))
+
+    def _collect(self, name: str, arrivals: DataFrame, batch_id: int, before: Position) -> DataFrame:
+        """Store a transport's lines with arrival numbers, so that a replay sees the same ones."""
+        with cached(arrivals):
+            self._collected[name].write(number_lines(arrivals, before.seq or 0), batch_id)
+        return self._collected[name].changes([batch_id])
+
+    def _set_aside(self, name: str, per_feed: Sequence[DataFrame | None], batch_id: int) -> None:
+        if refused := [rows for rows in per_feed if rows is not None]:
+            all_columns = [self.results[name].changes([])] if len(refused) < len(per_feed) else []
+            self.results[name].write(_union([*refused, *all_columns]), batch_id)
+
+    def _record_progress(self, batch_id: int, positions: dict[str, Position]) -> datetime | None:
+        """Note where the feeds stand, and return the job's clock. A replay gets the clock of its first attempt."""
+        clocks = [END_OF_TIME] if self.is_finished() else [position.clock for position in positions.values()]
+        clock = None if None in clocks else min(clocks)
+        self._progress.write(json.dumps({"clock": clock, "feeds": positions}, default=str), batch_id)
+        return self._read_progress(batch_id)[0]
+
+    def _read_progress(self, batch_id: int) -> tuple[datetime | None, dict[str, Position]]:
+        if batch_id < 0:
+            return None, {}
+        noted = json.loads(self._progress.read(batch_id))
+        positions = {name: Position(_time(clock), seq) for name, (clock, seq) in noted["feeds"].items()}
+        return _time(noted["clock"]), positions
+
+    def _forward(self) -> None:
+        for send_new in self._forwarders:
+            send_new()
+
     def _require_unfinished(self) -> None:
         if self.is_finished():
             raise ValueError(f"the job in {self.output} has been finished; further input needs a new output folder")
 
     def _drain(self) -> Self:
-        for stage in self._stages:
-            with self._running(stage, availableNow=True) as queries:
-                for query in queries.values():
-                    query.awaitTermination()
-                    _report_late_rows(query)
+        """Run the queries until they have caught up.
+
+        If the input ends without new lines, no micro-batch of Spark's takes that news to the steps, so one more
+        is made here. Its id is noted first: from then on the feeds are not read again, and it can be repeated.
+        """
+        closing = Notes(self.internal / "closing")
+        if closing.last_id() < 0:
+            self._run_available(self._main())
+            last_id = self._progress.last_id()
+            if self.is_finished() and self._read_progress(last_id)[0] != END_OF_TIME:
+                closing.write("closing\n", last_id + 1)
+        if closing.last_id() >= 0:
+            nothing = {name: no_rows(self.spark, stream.schema) for name, stream in self._streams.items()}
+            self._process(nothing, closing.last_id())
+        self._run_available(self._relayed)
+        self._forward()
         return self
 
+    def _run_available(self, writers: dict[str, DataStreamWriter]) -> None:
+        with self._running(writers, availableNow=True) as queries:
+            for query in queries.values():
+                query.awaitTermination()
+
     @contextmanager
     def _running(self, writers: dict[str, DataStreamWriter], **trigger) -> Iterator[dict[str, StreamingQuery]]:
         queries = {}
@@ -229,8 +337,6 @@ class Job:
             # State lives off the heap, and a micro-batch uploads only what it changed.
             "spark.sql.streaming.stateStore.providerClass": f"{streaming}.state.RocksDBStateStoreProvider",
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            # A heavy key's events are merged into sessions before the shuffle.
-            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
             # Each partition has a state store, and their number is fixed at the first start.
             "spark.sql.shuffle.partitions": str(cores if is_single_machine(self.spark) else max(cores, 200)),
         }
@@ -241,7 +347,9 @@ class Job:
         return settings
 
 
-def _report_late_rows(query: StreamingQuery) -> None:
-    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    if dropped:
-        log.warning("%s dropped at least %d rows that came too late", query.name, dropped)
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def _time(text: str | None) -> datetime | None:
+    return None if text is None else datetime.fromisoformat(text)

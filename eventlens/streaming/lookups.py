@@ -20,7 +20,7 @@ def flag_listed(
     """Add a flag that tells whether an event's keys are in ``listed``, a table of distinct keys.
 
     The list is counted first. A short one is broadcast. A longer one is joined with a salt, because the
-    listed keys tend to be the heavy ones and stateful streaming plans do not adapt to skew.
+    listed keys tend to be the heavy ones.
     """
     flagged = listed.select(*keys, F.lit(True).alias(name))
     if listed.count() <= broadcast_rows:

@@ -1,98 +1,148 @@
 """Rules over ordered events with deadlines, applied to streams that arrive out of order.
 
-A keyed stateful processor would send all events of a heavy key to one task and sort them there. Here
-Spark's state store holds each event under its own key until the watermark has passed it. Every
-micro-batch is then a complete stretch of event time, to which the skew-safe batch operators apply.
+A rule is a batch operator. Each micro-batch runs it again on just the keys and stretches of time that the
+new events touch, and compares the outcomes with those on record. Only the differences are published, so
+results are live, and a late line corrects them. No state store holds the feed, and a heavy key is split
+like in any batch job.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import Duration, as_timedelta, from_instant, interval, utc_time
-from eventlens.operators.windows import EVENT_TIME
+from eventlens.functions.ranges import TimeRanges
+from eventlens.functions.time import Duration, as_timedelta, interval, utc_time
 from eventlens.session import cached
 from eventlens.sinks.folders import Carryover
-from eventlens.streaming.job import BatchStep, Job
-from eventlens.streaming.watermarks import TICK
+from eventlens.sinks.upserts import Changes, UpsertTable, difference
+from eventlens.streaming.intake import END_OF_TIME, MicroBatch
+from eventlens.streaming.job import Job
+
+# Takes the changes to the published outcomes, and the micro-batch that caused them.
+Publish = Callable[[Changes, MicroBatch], object]
 
 
 @dataclass(frozen=True)
 class Rule:
-    """How outcomes follow from ordered events.
+    """How outcomes follow from each key's ordered events.
 
     Attributes:
-        relevant: The events that the rule looks at. The others only move time forward.
-        waits: How long after an event an outcome may fall due without any further event.
-        outcomes: Takes the waiting and the new events. Gives the outcomes as if nothing else were to
-            come, each with ``settled_at``, the event time from which nothing can change it.
-        waiting: Takes those events, their outcomes and the time reached. Gives the events still needed.
+        keys: Events of different keys do not affect each other.
+        identity: The columns that tell apart a key's outcomes with the same ``ts``.
+        reach: How far from its own time an event takes part in an outcome.
+        outcomes: Takes events and gives their outcomes as if nothing else were to come. Each has the keys, a
+            ``ts``, the event time ``settled_at`` from which only a late line can change it, and ``waits``, which
+            is true if it reports that something did not happen.
+        events_of: For a rule in which one changed outcome may change the next, and so on: gives back the events
+            that outcomes consist of.
     """
 
-    relevant: Column
-    waits: Sequence[Duration]
+    keys: Sequence[str]
+    identity: Sequence[str]
+    reach: Duration
     outcomes: Callable[[DataFrame], DataFrame]
-    waiting: Callable[[DataFrame, DataFrame, Column], DataFrame]
+    events_of: Callable[[DataFrame], DataFrame] | None = None
 
 
-def in_event_time_order(job: Job, inputs: Sequence[DataFrame], rule: Rule) -> DataFrame:
-    """A stream of ``(due, event)`` in which a row appears once all ``inputs`` have passed ``due``.
+class Outcomes:
+    """Keeps a rule's published outcomes current.
 
-    Besides the events there are alarms with a null ``event``, one per distinct deadline. They bring
-    about a micro-batch when a wait runs out, even if no event falls due.
+    What has happened is published at once, and what has not when the job's clock reaches its ``settled_at``.
+    With ``patience``, all outcomes wait until that long after they are settled. If lines that late are refused,
+    none is ever taken back.
     """
-    waits = [as_timedelta(wait) for wait in rule.waits]
-
-    def with_alarms(events: DataFrame) -> DataFrame:
-        def entry(after: Duration, event: Column) -> Column:
-            return F.struct((F.col("ts") + interval(after)).alias("ts"), event.alias("event"))
-
-        # The test on ts keeps the struct nullable in every micro-batch's plan, as a state key must stay.
-        event = F.when(rule.relevant & F.isnotnull("ts"), F.struct(*events.columns))
-        # One tick later throughout, or an event at the very epoch would be behind the first watermark.
-        own = entry(TICK, event)
-        alarms = [entry(TICK + wait, F.lit(None)) for wait in waits]
-        # Alarms run ahead of their events, so the watermark has to trail by as much more.
-        return job.until_end(events.select(F.inline(F.array(own, *alarms))), max(waits, default=timedelta(0)))
-
-    held = reduce(DataFrame.unionByName, map(with_alarms, inputs)).groupBy(EVENT_TIME, "event").count()
-    return held.select((from_instant(F.col(EVENT_TIME)) - interval(TICK)).alias("due"), "event")
 
-
-def apply_rule(job: Job, name: str, inputs: Sequence[DataFrame], rule: Rule, publish: BatchStep) -> Job:
-    """Pass each outcome of ``rule`` to ``publish`` once, as soon as event time has settled it.
-
-    An event that is the job's lateness or more behind the slowest input may be dropped. Without a limit
-    none is, so nothing is settled before the job is finished.
-    """
-    released = in_event_time_order(job, inputs, rule)
-    carried = Carryover(job.internal / f"{name}_waiting", released.schema["event"].dataType)
-
-    def settle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            first_due, last_due = batch.agg(F.min("due"), F.max("due")).first()
-            if last_due is None:
-                return
-            # Everything up to now has arrived on every input; what settled before the start is published.
-            start, now = utc_time(str(first_due)), utc_time(str(last_due))
-            events = batch.where(F.isnotnull("event")).select("event.*").unionByName(carried.read(before=batch_id))
-            with cached(rule.outcomes(events)) as outcomes:
-                publish(outcomes.where(F.col("settled_at").between(start, now)), batch_id)
-                carried.write(rule.waiting(events, outcomes, now), batch_id)
-
-    return job.each_batch(name, released, settle, "append")
-
-
-def route(job: Job, schema: str, **statuses: Sequence[str]) -> BatchStep:
-    """Declare one result per entry of ``statuses``, and return a step that splits rows among them by ``status``."""
-    folders = {name: job.folder(name, schema) for name in statuses}
-
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        for name, folder in folders.items():
-            folder.write(rows.where(F.col("status").isin(*statuses[name])), batch_id)
+    def __init__(self, job: Job, name: str, rule: Rule, publish: Publish, patience: Duration | None = None):
+        self._rule = rule
+        self._publish = publish
+        self._patience = patience
+        self._events = job.memory(f"{name}_events", None, "ts")
+        self._outcomes = job.memory(f"{name}_outcomes", [*rule.keys, *rule.identity], "ts")
+        self._waiting_path = job.internal / f"{name}_waiting"
+        self._waiting: Carryover | None = None
+
+    def update(self, batch: MicroBatch, events: DataFrame) -> None:
+        """Take in the ``events`` of a micro-batch, which lie in its times, and let its clock take effect."""
+        is_first = not self._outcomes.batch_ids(batch.id)
+        if batch.times:
+            self._record(batch, events, is_first)
+        elif is_first:
+            return
+        self._waiting = self._waiting or Carryover(self._waiting_path, self._outcomes.schema)
+        with self._unpublished(batch, is_first) as changes:
+            is_due = self._is_due(batch)
+            self._publish(Changes(changes.added.where(is_due), changes.removed), batch)
+            if not (is_first and batch.clock == END_OF_TIME):
+                self._waiting.write(changes.added.where(~is_due), batch.id)
+
+    def _record(self, batch: MicroBatch, events: DataFrame, is_first: bool) -> None:
+        rule, reach = self._rule, as_timedelta(self._rule.reach)
+        if is_first:
+            self._outcomes.write(rule.outcomes(events), batch.id)
+        elif rule.events_of is None:
+            near, keys = batch.times.widened(reach, reach), events.select(*rule.keys)
+            earlier = self._events.read(batch.id, near.widened(reach, reach), keys)
+            with cached(events.unionByName(earlier)) as together:
+                revised = rule.outcomes(together).where(near.contain("ts"))
+                self._outcomes.write(difference(self._outcomes.read(batch.id, near, keys), revised), batch.id)
+        else:
+            horizon = 4 * reach
+            while not self._record_within(batch, events, batch.times.widened(2 * reach, horizon)):
+                horizon *= 8
+        if rule.events_of is None:
+            self._events.write(events, batch.id)
+
+    def _record_within(self, batch: MicroBatch, events: DataFrame, times: TimeRanges) -> bool:
+        """Revise the outcomes in ``times``, unless the changes run on beyond them."""
+        rule = self._rule
+        with_margin = times.widened(later=2 * as_timedelta(rule.reach))
+        with (
+            cached(self._outcomes.read(batch.id, with_margin, events.select(*rule.keys))) as old,
+            cached(difference(old, rule.outcomes(events.unionByName(rule.events_of(old))))) as changes,
+        ):
+            is_contained = changes.where(~times.contain("ts")).count() == 0
+            if is_contained:
+                self._outcomes.write(changes, batch.id)
+            return is_contained
+
+    @contextmanager
+    def _unpublished(self, batch: MicroBatch, is_first: bool) -> Iterator[Changes]:
+        """This batch's changes and the waiting outcomes; one that is taken back while it waits cancels out."""
+        if is_first:
+            yield Changes(self._outcomes.read())
+            return
+        recorded = Changes.from_marked(self._outcomes.upserted([batch.id] if batch.times else []))
+        candidates = recorded.added.unionByName(self._waiting.read(before=batch.id))
+        with cached(difference(recorded.removed, candidates)) as changes:
+            yield Changes.from_marked(changes)
+
+    def _is_due(self, batch: MicroBatch) -> Column:
+        settled_at, clock = F.col("settled_at"), utc_time(batch.clock)
+        if self._patience is None:
+            return ~F.col("waits") | F.coalesce(settled_at <= clock, F.lit(False))
+        return F.coalesce(settled_at + interval(self._patience) <= clock, F.lit(False))
+
+
+def apply_rule(job: Job, name: str, rule: Rule, events: Callable[[MicroBatch], DataFrame], publish: Publish) -> Job:
+    """Apply ``rule`` to the ``events`` of each micro-batch, and ``publish`` its outcomes as ``Outcomes`` says."""
+    outcomes = Outcomes(job, name, rule, publish, patience=job.lateness)
+    return job.step(lambda batch: outcomes.update(batch, events(batch)), on_clock=True)
+
+
+def into(table: UpsertTable, describe: Callable[[DataFrame], DataFrame] = lambda outcomes: outcomes) -> Publish:
+    """Publish outcomes in ``table``, as ``describe`` presents them."""
+    return lambda changes, batch: table.write(changes.map(describe).marked(), batch.id)
+
+
+def route(describe: Callable[[DataFrame], DataFrame], *targets: tuple[UpsertTable, Sequence[str]]) -> Publish:
+    """Publish outcomes as ``describe`` presents them, each in the table that is listed with its ``status``."""
+
+    def publish(changes: Changes, batch: MicroBatch) -> None:
+        described = changes.map(describe).marked()
+        for table, statuses in targets:
+            table.write(described.where(F.col("status").isin(*statuses)), batch.id)
 
     return publish

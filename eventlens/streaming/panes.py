@@ -1,63 +1,42 @@
 """Window results on a stream that every new event corrects, however many windows it lies in."""
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from eventlens.functions.time import as_timedelta, to_epoch
-from eventlens.operators.windows import PanedQuery, Windows
-from eventlens.sinks.upserts import UpsertTable, WorkingTable
+from eventlens.operators.windows import PanedQuery
+from eventlens.sinks.upserts import UpsertTable
+from eventlens.streaming.intake import MicroBatch
 from eventlens.streaming.job import Job
-from eventlens.streaming.watermarks import with_event_time
 
-# A micro-batch that touches more stretches of time than this is a bulk load: all windows between are redone.
-_MOST_STRETCHES = 200
 
+def maintain_windows(
+    job: Job, events: Callable[[MicroBatch], DataFrame], query: PanedQuery, result: UpsertTable
+) -> Job:
+    """Keep ``result`` equal to ``query`` over the ``events`` of all micro-batches so far.
 
-def maintain_windows(job: Job, events: DataFrame, query: PanedQuery, result: UpsertTable) -> Job:
-    """Keep ``result`` equal to ``query`` over the events so far.
+    Events are merged into a working table of panes, one row per pane and key rather than one per window and
+    key, and the windows that hold a changed pane are computed again with batch operators. That allows what a
+    streaming plan does not: ranking, and a second aggregation while the window is still open.
 
-    Spark's state store aggregates the stream to panes, one row per pane and key rather than one per
-    window and key. Changed panes are upserted into a working table, and the windows that hold them are
-    computed again with batch operators. That allows what a streaming plan does not: ranking, and a
-    second aggregation while the window is still open.
-
-    An event is accepted until the last window that holds it has been over for the job's lateness.
+    If the result shows the panes' keys, only the changed keys are read. A ranking also reads the keys that it
+    holds so far; counts only rise, so no other key can enter it.
     """
-    reach = query.windows.size - query.windows.pane
-    delay = None if job.lateness is None else as_timedelta(job.lateness) + reach
-    retention = None if job.lateness is None else delay + query.windows.size
-    panes = query.panes(with_event_time(events, delay))
-    stored = WorkingTable(job.internal / "panes", panes.schema, ["pane_end", *query.keys], retention)
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        stored.write(batch, batch_id)
-        if batch_id == 0:
-            result.write(query.finish(stored.read()), batch_id)
-        elif stretches := _stretches(stored.changes(batch_id), query.windows):
-            nearby = stored.read(where=_within("pane_end", stretches, reach, reach))
-            result.write(query.finish(nearby).where(_within("window_end", stretches, timedelta(0), reach)), batch_id)
-
-    return job.each_batch("windows", panes, refresh, "update")
-
-
-def _stretches(panes: DataFrame, windows: Windows) -> list[tuple[datetime, datetime]]:
-    """The first and last pane of each window length with changes, so that one stray old event redoes little."""
-    ends = (F.min("pane_end").alias("first"), F.max("pane_end").alias("last"))
-    per_length = panes.groupBy(to_epoch(F.col("pane_end"), windows.size)).agg(*ends).select("first", "last")
-    found = per_length.orderBy("first").take(_MOST_STRETCHES + 1)
-    return found if len(found) <= _MOST_STRETCHES else [panes.agg(*ends).first()]
-
-
-def _within(column: str, stretches: Sequence[tuple[datetime, datetime]], before: timedelta, after: timedelta) -> Column:
-    """Whether ``column`` lies in one of the widened stretches, as plain ranges that reach the Parquet scan."""
-    ranges: list[list[datetime]] = []
-    for first, last in stretches:
-        if ranges and first - before <= ranges[-1][1]:
-            ranges[-1][1] = last + after
-        else:
-            ranges.append([first - before, last + after])
-    tests = [f"({column} >= TIMESTAMP_NTZ'{low}' AND {column} <= TIMESTAMP_NTZ'{high}')" for low, high in ranges]
-    return F.expr(" OR ".join(tests))
+    panes, size = job.memory("panes", query.keys, "pane_end"), query.windows.size
+    shows_keys = bool(query.keys) and set(query.keys) <= set(result.schema.names)
+    is_ranking = shows_keys and not set(query.keys) <= set(result.keys)
+
+    def refresh(batch: MicroBatch) -> None:
+        pane_ends = batch.times.widened(later=query.windows.pane)
+        changed = panes.merge(query.panes(events(batch)), batch.id, pane_ends, *query.merges)
+        if not panes.batch_ids(batch.id):
+            result.write(query.finish(changed), batch.id)
+            return
+        window_ends = batch.times.widened(later=size)
+        keys = changed.select(*query.keys) if shows_keys else None
+        if is_ranking:
+            keys = keys.union(result.read(batch.id, window_ends).select(*query.keys))
+        nearby = panes.read(times=window_ends.widened(earlier=size - query.windows.pane), like=keys)
+        result.write(query.finish(nearby).where(window_ends.contain("window_end")), batch.id)
+
+    return job.step(refresh)

@@ -7,72 +7,55 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import known
 from eventlens.functions.time import Duration, interval
-from eventlens.operators.matching import has_counterpart, match_one_to_one, nearest_counterpart, tagged
+from eventlens.operators.matching import has_counterpart, match_one_to_one, nearest_counterpart, tagged_union
 from eventlens.operators.patterns import consecutive, followed_by
 from eventlens.streaming.ordering import Rule
 
 
 def consecutive_rule(keys: Sequence[str], stages: Mapping[str, Column], within: Duration) -> Rule:
-    """``consecutive``: a run is settled by its last event, and events wait for as long as a run can take."""
-    last_stage = F.col(list(stages)[-1])
+    """``consecutive``: a run takes its ``ts`` and ``seq`` from its last event, which also settles it."""
+    last = F.col(list(stages)[-1])
 
     def outcomes(events: DataFrame) -> DataFrame:
-        return consecutive(events, keys, stages, within).withColumn("settled_at", last_stage["ts"])
+        timing = {"ts": last["ts"], "seq": last["seq"], "settled_at": last["ts"], "waits": F.lit(False)}
+        return consecutive(events, keys, stages, within).withColumns(timing)
 
-    def waiting(events: DataFrame, _: DataFrame, now: Column) -> DataFrame:
-        return events.where(F.col("ts") > now - interval(within))
-
-    return Rule(F.lit(True), [], outcomes, waiting)
+    return Rule(keys, ["seq"], within, outcomes)
 
 
 def followed_by_rule(keys: Sequence[str], first: Column, then: Column, within: Duration) -> Rule:
-    """``followed_by``: a start is settled by its follower or its deadline, and waits until then."""
+    """``followed_by``: a start is settled by its follower, or waits for its deadline."""
 
     def outcomes(events: DataFrame) -> DataFrame:
-        starts = followed_by(events, keys, first, then, within)
-        return starts.withColumn("settled_at", F.coalesce("followed_ts", "deadline"))
-
-    return Rule(first | then, [within], outcomes, _unsettled)
+        timing = {"settled_at": F.coalesce("followed_ts", "deadline"), "waits": F.isnull("followed_ts")}
+        return followed_by(events, keys, first, then, within).withColumns(timing)
 
+    return Rule(keys, ["seq"], within, outcomes)
 
-def no_counterpart_rule(keys: Sequence[str], tolerance: Duration, takes_part: Column) -> Rule:
-    """The events of two ``tagged`` streams with nothing on the other side within ``tolerance``.
 
-    That is settled ``tolerance`` after an event. It then waits as long again, as a counterpart for others.
-    """
+def no_counterpart_rule(keys: Sequence[str], tolerance: Duration) -> Rule:
+    """The events of a ``tagged_union`` with nothing on the other side within ``tolerance``, after that wait."""
 
     def outcomes(events: DataFrame) -> DataFrame:
-        alone = nearest_counterpart(events, keys).where(~has_counterpart(tolerance))
-        return alone.drop("nearest_ts").withColumn("settled_at", F.col("ts") + interval(tolerance))
-
-    def waiting(events: DataFrame, _: DataFrame, now: Column) -> DataFrame:
-        return events.where(F.col("ts") > now - 2 * interval(tolerance))
+        alone = nearest_counterpart(events, keys).where(~has_counterpart(tolerance)).drop("nearest_ts")
+        return alone.withColumns({"settled_at": F.col("ts") + interval(tolerance), "waits": F.lit(True)})
 
-    return Rule(takes_part, [tolerance], outcomes, waiting)
+    return Rule(keys, ["is_right", "seq"], tolerance, outcomes)
 
 
-def one_to_one_inputs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """Two streams in the shape that ``one_to_one_rule`` takes."""
-    return [side.withColumn("may_match", F.lit(True)) for side in tagged(left, right, keys)]
+def one_to_one_rule(keys: Sequence[str], tolerance: Duration) -> Rule:
+    """``match_one_to_one``: a match is settled by its later event, and an unmatched event waits for ``tolerance``.
 
-
-def one_to_one_rule(keys: Sequence[str], tolerance: Duration, takes_part: Column) -> Rule:
-    """``match_one_to_one``: a match is settled by its later event, an unmatched event after ``tolerance``.
-
-    An event that has lost its place to a later one can no longer match, and only sits out its wait.
+    A late event can take the partner of an earlier match, whose other half then takes the next, and so on.
     """
-    settled_at = F.when(known("left", "right"), F.col("ts")).otherwise(F.col("ts") + interval(tolerance))
+    alone = ~known("left", "right")
+    settled_at = F.when(alone, F.col("ts") + interval(tolerance)).otherwise(F.col("ts"))
 
     def outcomes(events: DataFrame) -> DataFrame:
-        return (
-            match_one_to_one(events.where("may_match").drop("may_match"), keys, tolerance)
-            .withColumnRenamed("is_last", "may_match")
-            .unionByName(events.where("NOT may_match"))
-            .withColumn("settled_at", settled_at)
-        )
-
-    return Rule(takes_part, [tolerance], outcomes, _unsettled)
+        return match_one_to_one(events, keys, tolerance).withColumns({"settled_at": settled_at, "waits": alone})
 
+    def events_of(outcomes: DataFrame) -> DataFrame:
+        left, right = (outcomes.where(known(side)).select(f"{side}.*") for side in ("left", "right"))
+        return tagged_union(left, right, keys)
 
-def _unsettled(_: DataFrame, outcomes: DataFrame, now: Column) -> DataFrame:
-    return outcomes.where(F.col("settled_at") > now)
+    return Rule(keys, ["is_right", "seq"], tolerance, outcomes, events_of)

@@ -2,58 +2,53 @@
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventlens.functions.time import Duration, from_epoch, interval, micros, to_epoch
-from eventlens.streaming.watermarks import TICK, with_event_time
+from eventlens.functions.time import Duration, from_epoch, micros, to_epoch
+from eventlens.streaming.ordering import Rule
 
 
 def throttle(incidents: DataFrame, key: str, pause: Duration) -> DataFrame:
-    """Turn a stream of ``(key, ts, cnt)`` into updates of ``(key, alert_ts, suppressed)``.
+    """Turn counts ``(key, ts, cnt)``, where negative ones take incidents back, into ``(key, ts, incidents)``.
 
-    A key's first incident raises an alert, and so does the first one at least ``pause`` after the last
-    alert; those in between are counted as suppressed. An alert appears at once and is updated as its
-    count grows.
+    A key's first incident raises an alert, and so does the first one at least ``pause`` after the last alert.
+    ``incidents`` lists the ``(ts, cnt)`` that an alert stands for, at most one per distinct time in the pause.
 
-    Each alert depends on the one before, so this needs keyed state: two numbers, cleared by an
-    event-time timeout when the pause is over. The input must be counted per key and time, which bounds
-    a key's rows by the time that a micro-batch covers, and micro-batches must be in event-time order.
+    Each alert depends on the one before, so a key's times are walked in order. They are added up before the
+    shuffle and sorted by Spark, and the walk holds only one Arrow batch.
     """
     pause_us = micros(pause)
-    if pause_us == 0:
-        raise ValueError("the pause must be positive")
 
-    def step(group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        alert_us, suppressed = state.get if state.exists else (None, 0)
-        changed = {}
-        for time_us, count in sorted(pair for chunk in chunks for pair in zip(chunk["time_us"], chunk["cnt"])):
-            if alert_us is None or time_us >= alert_us + pause_us:
-                alert_us, suppressed = time_us, count - 1
-            else:
-                suppressed += count
-            changed[alert_us] = suppressed
-        state.update((alert_us, suppressed))
-        state.setTimeoutTimestamp((alert_us + pause_us) // 1000 + 1)
-        yield pd.DataFrame({key: group[0], "alert_us": list(changed), "suppressed": list(changed.values())})
-
-    key_type = incidents.schema[key].dataType.simpleString()
-    timed = incidents.select(key, "ts", "cnt", to_epoch(F.col("ts"), "1 microsecond").alias("time_us"))
-    alerts = (
-        with_event_time(timed, TICK, F.col("ts") + interval(TICK))
-        .drop("ts")
-        .groupBy(key)
-        .applyInPandasWithState(
-            step,
-            outputStructType=f"`{key}` {key_type}, alert_us BIGINT, suppressed BIGINT",
-            stateStructType="alert_us BIGINT, suppressed BIGINT",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current_key, alert_us = object(), 0
+        for batch in batches:
+            alerts = []
+            for row_key, time_us in zip(batch[key].to_pylist(), batch["time_us"].to_pylist(), strict=True):
+                if row_key != current_key or time_us >= alert_us + pause_us:
+                    current_key, alert_us = row_key, time_us
+                alerts.append(alert_us)
+            yield batch.append_column("alert_us", pa.array(alerts, pa.int64()))
+
+    counts = incidents.groupBy(key, "ts").agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
+    counts = counts.withColumn("time_us", to_epoch(F.col("ts"), "1 microsecond"))
+    return (
+        counts.repartition(key)
+        .sortWithinPartitions(key, "ts")
+        .mapInArrow(walk, counts.withColumn("alert_us", F.col("time_us")).schema)
+        .groupBy(key, "alert_us")
+        .agg(F.sort_array(F.collect_list(F.struct("ts", "cnt"))).alias("incidents"))
+        .select(key, from_epoch(F.col("alert_us"), "1 microsecond").alias("ts"), "incidents")
     )
-    return alerts.select(key, from_epoch(F.col("alert_us"), "1 microsecond").alias("alert_ts"), "suppressed")
+
+
+def throttle_rule(key: str, pause: Duration) -> Rule:
+    """``throttle`` for streams. A late incident can move an alert, and with it all that follow closely."""
+    if micros(pause) == 0:
+        raise ValueError("the pause must be positive")
+
+    def outcomes(incidents: DataFrame) -> DataFrame:
+        return throttle(incidents, key, pause).withColumns({"settled_at": F.col("ts"), "waits": F.lit(False)})
+
+    return Rule([key], [], pause, outcomes, events_of=lambda alerts: alerts.select(key, F.inline("incidents")))

@@ -1,21 +1,13 @@
-"""Event time and lateness limits for streams."""
+"""Watermarks, for Spark's own stateful operators."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import Duration, as_timedelta, duration_text, to_instant, utc_time
+from eventlens.functions.time import Duration, as_timedelta, duration_text, to_instant
 from eventlens.operators.windows import EVENT_TIME
 
-# Default lateness limits. A result that is updated in place only pays with state for a long one,
-# while a result that is written once has to wait it out.
-CORRECT_FOR = "3 hours"
-WAIT_FOR = "1 minute"
-
-# How far an event's time may run ahead of its arrival before a watermark has to be protected from it.
-MAX_LEAD = "1 hour"
-
 # A watermark counts in milliseconds. It starts at the epoch and treats its own instant as late.
 TICK = timedelta(milliseconds=1)
 
@@ -35,16 +27,3 @@ def with_event_time(events: DataFrame, lateness: Duration | None, time: Column |
     instant = to_instant(F.col("ts") if time is None else time)
     delay = max(as_timedelta(lateness), TICK)
     return events.withColumn(EVENT_TIME, instant).withWatermark(EVENT_TIME, duration_text(delay))
-
-
-def until_end(events: DataFrame, end_signal: DataFrame, lateness: Duration | None, further: Duration) -> DataFrame:
-    """``with_event_time`` for append mode, where any row in the ``end_signal`` stream closes everything.
-
-    Spark has no end of input: the last windows of a stream would stay open for ever. The signal becomes
-    an event in the far future, which moves the watermark and is then removed. Filter and join before
-    this step, or the optimizer removes the signal before the watermark has seen it.
-    """
-    end = utc_time(_END_OF_TIME)
-    signalled = events.unionByName(end_signal.select(end.alias("ts")), allowMissingColumns=True)
-    delay = _UNLIMITED if lateness is None else max(as_timedelta(lateness), TICK) + as_timedelta(further)
-    return with_event_time(signalled, delay).where(F.col(EVENT_TIME) < to_instant(end))

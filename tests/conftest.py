@@ -17,7 +17,7 @@ from eventlens.operators.skew import SAMPLE_EVERY
 from eventlens.session import session_builder
 from eventlens.sources.tables import SCHEMAS
 from tests.awkward import awkward_tables, write_tables
-from tests.helpers import settings
+from tests.helpers import recording_writer, settings
 
 # Every example runs Spark jobs, so there are few of them, the same ones each time, and no shrinking.
 hypothesis.settings.register_profile(
@@ -44,7 +44,9 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(session.range(0)), "write", property(recording_writer))
+        yield session
     session.stop()
 
 

@@ -3,7 +3,8 @@
 import math
 import os
 import time
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -11,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -111,6 +112,25 @@ def physical_plan(query: DataFrame) -> str:
     return query._jdf.queryExecution().executedPlan().toString()
 
 
+_RECORDING = "spark.eventlens.tests.recording"
+_RECORDED: dict[str, list[str]] = {}
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of all that a session writes within a block, inside ``foreachBatch`` too."""
+    name = uuid.uuid4().hex
+    with settings(spark, {_RECORDING: name}):
+        yield _RECORDED.setdefault(name, [])
+
+
+def recording_writer(rows: DataFrame) -> DataFrameWriter:
+    """Stands in for ``DataFrame.write``. A stream's own session inherits the setting that names the record."""
+    if name := rows.sparkSession.conf.get(_RECORDING, None):
+        _RECORDED[name].append(physical_plan(rows))
+    return DataFrameWriter(rows)
+
+
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
     """Run DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:

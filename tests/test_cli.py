@@ -5,8 +5,10 @@ from importlib import import_module
 import pytest
 
 import eventlens.jobs
+from eventlens import cli
 from eventlens.cli import JOBS, main
-from tests.helpers import assert_rows, at, epoch
+from eventlens.sinks.upserts import UpsertTable
+from tests.helpers import Inbox, assert_rows, at, epoch
 
 
 def test_every_job_has_a_command():
@@ -24,8 +26,27 @@ def test_a_job_runs_from_text_files_with_its_parameters(spark, tmp_path, capsys)
     source, output = f"text:{tmp_path}/orders.csv", tmp_path / "out"
     options = ["--timeout", "1 minute", "--lateness", "none", "--mode", "finish", "--show"]
     main(["order-timeouts", "--source", source, "--output", str(output), *options])
-    assert_rows(spark.read.parquet(str(output / "timeouts")).select("order_id", "deadline"), [(2, at(60))])
-    assert "|paid  |1 " in capsys.readouterr().out
+    timeouts = UpsertTable.open(spark, str(output / "timeouts")).read()
+    assert_rows(timeouts.select("order_id", "deadline"), [(2, at(60))])
+    assert "paid> create_seq=1, order_id=1, status=paid" in capsys.readouterr().out
+
+
+def test_a_paced_backlog_keeps_a_key_value_store_current(spark, tmp_path, monkeypatch):
+    class LoggingClient:
+        def hset(self, name, mapping):
+            with (tmp_path / "store.log").open("a") as log:
+                log.writelines(f"{name} {field} {value}\n" for field, value in mapping.items())
+
+        def close(self):
+            pass
+
+    monkeypatch.setattr(cli, "redis_at", {"redis://cache": LoggingClient}.get)
+    inbox = Inbox(tmp_path / "inbox")
+    for user in (1, 2):
+        inbox.deliver(f"{user},1,1,pv,{epoch(0)}")
+    options = ["--bytes-per-batch", "1", "--key-value", "redis://cache", "visitors", "window_end", "uv"]
+    main(["bitmap-visitors", "--source", str(inbox.folder), "--output", str(tmp_path / "out"), *options])
+    assert (tmp_path / "store.log").read_text().splitlines() == [f"visitors {at(3600)} {count}" for count in (1, 2)]
 
 
 def test_batch_jobs_and_several_sources(spark, data_root, tmp_path, capsys):

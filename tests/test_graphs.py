@@ -55,15 +55,14 @@ def visits(spark, journeys):
     return frame(spark, rows, "state STRING, next_state STRING, success BOOLEAN")
 
 
-@pytest.mark.parametrize("dense_states", [10, 0], ids=["matrix", "distributed"])
-def test_removal_effects_equal_solving_the_chain_without_each_state(spark, dense_states):
+def test_removal_effects_equal_solving_the_chain_without_each_state(spark):
     journeys = [
         ("aab", True),
         ("bca", False),
         ("d", False),
         *[("a", True), ("b", False), ("c", True), ("c", False)] * 30,
     ]
-    result = removal_effects(visits(spark, journeys), dense_states)
+    result = removal_effects(visits(spark, journeys))
     assert_rows(result, effects_by_removing_each_state(journeys).items())
 
 

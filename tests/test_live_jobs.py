@@ -1,10 +1,11 @@
-"""Jobs with a lateness limit: when results appear, what is dropped, and what survives a restart.
+"""Running jobs: when results appear, how late lines correct them, and what survives a restart.
 
 Every ``catch_up`` here builds the job anew, so each step is also a restart.
 """
 
-import logging
+import os
 import random
+from datetime import date
 
 import pyarrow as pa
 import pytest
@@ -12,16 +13,17 @@ from pyspark.errors import StreamingQueryException
 
 from eventlens.analytics.behaviors import did
 from eventlens.analytics.items import hot_items
+from eventlens.analytics.payments import reconcile
 from eventlens.jobs import ads, ingest, items, logins, marketing, orders, payments, traffic, web
 from eventlens.operators.skew import SAMPLE_EVERY
-from eventlens.plans.catalog import PLANS
+from eventlens.paths import SharedPath
 from eventlens.sinks.keyvalue import KeyValueHash
 from eventlens.sinks.upserts import UpsertTable
-from eventlens.sources.feeds import BEHAVIORS, ORDERS
+from eventlens.sources.feeds import BEHAVIORS, ORDERS, RECEIPTS
 from eventlens.sources.lines import ParquetFiles
 from eventlens.sources.tables import LINE_SCHEMA, SCHEMAS
-from eventlens.streaming.job import Job
-from eventlens.streaming.ordering import apply_rule
+from eventlens.streaming.job import MAIN, Job
+from eventlens.streaming.ordering import apply_rule, into
 from eventlens.streaming.rules import consecutive_rule
 from tests.awkward import write_tables
 from tests.helpers import (
@@ -29,7 +31,6 @@ from tests.helpers import (
     MONTH_LATER,
     Inbox,
     arrow_table,
-    assert_matches_sql,
     assert_rows,
     at,
     epoch,
@@ -91,6 +92,7 @@ def nearly_ordered_feeds() -> dict[str, list[tuple]]:
         "login_failure_bursts_job",
         "throttled_login_alerts_stream",
         "order_timeouts_job",
+        "order_lifecycle_job",
         "payment_reconciliation_job",
         "unconfirmed_transactions_stream",
         "deduplicated_orders_stream",
@@ -105,12 +107,12 @@ def nearly_ordered_feeds() -> dict[str, list[tuple]]:
 )
 def test_disorder_within_the_lateness_limit_loses_nothing(spark, name, tmp_path):
     feeds = nearly_ordered_feeds()
-    spark.conf.set(SAMPLE_EVERY, "1")
     spark.conf.set("spark.sql.shuffle.partitions", "2")
     case, output = CASES[name], tmp_path / "output"
     inboxes = [Inbox(tmp_path / table) for table in case.tables]
     sources = [ParquetFiles(str(inbox.folder), files_per_batch=1) for inbox in inboxes]
-    for deliveries in ((0, 1), (2, 3)):
+    for deliveries, sample_every in (((0, 1), 1), ((2, 3), 10_000)):
+        spark.conf.set(SAMPLE_EVERY, sample_every)
         # A second feed comes in smaller files, so it falls behind the first.
         for table, inbox, length in zip(case.tables, inboxes, (62, 50)):
             for nth in deliveries:
@@ -122,7 +124,8 @@ def test_disorder_within_the_lateness_limit_loses_nothing(spark, name, tmp_path)
     result = job.finish().result(*case.results)
 
     assert early > result.count() / 2
-    assert_matches_sql(result, PLANS[name].sql, write_tables(tmp_path, feeds))
+    assert job.result("late").isEmpty()
+    case.assert_result(job, name, write_tables(tmp_path, feeds))
 
 
 def test_an_order_times_out_when_other_orders_move_time_past_its_deadline(spark, inbox, output):
@@ -167,26 +170,88 @@ def test_a_payment_is_unmatched_only_when_both_feeds_have_passed_its_wait(spark,
     inbox.deliver(f"1,pay,a,{epoch(0)}", f"2,pay,b,{epoch(0)}", f"3,pay,b,{epoch(1)}", f"4,create,,{epoch(500)}")
     receipts.deliver(f"z,card,{epoch(3)}")
     with job.live(every="50 milliseconds") as queries:
-        queries["transactions"].processAllAvailable()
+        queries[MAIN].processAllAvailable()
         assert_rows(job.result("matched", "unmatched_pays", "unmatched_receipts"), [])
         receipts.deliver(f"b,card,{epoch(4)}", f"b,card,{epoch(4)}", f"y,card,{epoch(6)}")
-        queries["transactions"].processAllAvailable()
+        queries[MAIN].processAllAvailable()
     assert_rows(job.result("matched").select("order_id", "receipt_seq"), [(3, 2)])
     assert_rows(job.result("unmatched_pays").select("order_id"), [(1,), (2,)])
     assert_rows(job.result("unmatched_receipts"), [])
 
 
-def test_a_feed_that_is_silent_after_a_restart_delays_matches_but_loses_none(spark, inbox, output, tmp_path):
-    receipts = Inbox(tmp_path / "receipts")
+def test_a_payment_two_hours_late_corrects_its_timeout(spark, inbox, output):
+    def orders_after(*lines):
+        inbox.deliver(*[f"{order},{kind},,{epoch(seconds)}" for order, kind, seconds in lines])
+        job = orders.order_timeouts(spark, inbox.source, str(output))
+        job.forward(
+            "timeouts", "test", lambda rows: sent.extend(rows.select("order_id", "deleted").collect())
+        ).catch_up()
+        return [sorted(row.order_id for row in job.result(name).collect()) for name in ("paid", "timeouts")]
 
-    def job():
-        return payments.reconcile_payments(spark, inbox.source, receipts.source, str(output), lateness="1 second")
+    sent = []
+    assert orders_after((1, "create", 0), (2, "create", 0), (2, "pay", 899)) == [[2], []]
+    assert orders_after((9, "modify", 900), (3, "create", 7200)) == [[2], [1]]
+    assert orders_after((1, "pay", 30)) == [[1, 2], []]
+    assert sent == [(1, False), (1, True)]
+    assert not list(output.glob("internal/checkpoints/*/state"))
 
-    inbox.deliver(f"1,pay,a,{epoch(0)}", f"2,create,,{epoch(500)}")
-    job().catch_up()
-    receipts.deliver(f"a,card,{epoch(4)}", f"z,card,{epoch(100)}")
-    assert_rows(job().catch_up().result("matched", "unmatched_pays"), [])
-    assert_rows(job().finish().result("matched", "unmatched_pays").select("order_id", "status"), [(1, "matched")])
+
+@pytest.mark.background
+@pytest.mark.parametrize("cuts", [[[0, 1, 2]], [[0, 1], [2]], [[2], [0], [1]], [[0, 2], [1]]], ids=str)
+def test_a_much_later_second_payment_never_changes_an_orders_outcome(spark, tmp_path, cuts):
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    inbox, lines = Inbox(tmp_path / "inbox"), [f"1,create,,{epoch(0)}", f"1,pay,a,{epoch(5)}", f"1,pay,b,{epoch(3000)}"]
+    for delivery in cuts:
+        inbox.deliver(*[lines[nth] for nth in delivery], f"9,modify,,{epoch(2000)}")
+        lose_last_commits(tmp_path / "output")
+        job = orders.order_lifecycle(spark, inbox.source, str(tmp_path / "output")).catch_up()
+    assert_rows(job.result("paid", "alerts"), [(1, "paid", at(0), at(5), at(900))])
+    assert_rows(job.finish().result("paid", "alerts"), [(1, "paid", at(0), at(5), at(900))])
+
+
+@pytest.mark.background
+def test_matches_appear_at_once_and_each_feeds_clock_survives_a_restart(spark, tmp_path):
+    pays, receipts = Inbox(tmp_path / "orders"), Inbox(tmp_path / "receipts")
+
+    def statuses():
+        job = payments.reconcile_payments(spark, pays.source, receipts.source, str(tmp_path / "output")).catch_up()
+        return job.result("matched", "unmatched_pays", "unmatched_receipts").select("tx_id", "status")
+
+    pays.deliver(f"1,pay,a,{epoch(0)}", f"2,pay,b,{epoch(0)}", f"3,create,,{epoch(500)}")
+    assert_rows(statuses(), [])
+    receipts.deliver(f"a,card,{epoch(4)}")
+    assert_rows(statuses(), [("a", "matched")])
+    receipts.deliver(f"z,card,{epoch(5)}")
+    assert_rows(statuses(), [("a", "matched"), ("b", "unmatched_pay")])
+
+
+@pytest.mark.background
+def test_a_late_receipt_shifts_a_whole_chain_of_matches(spark, tmp_path):
+    pays, receipts = Inbox(tmp_path / "orders"), Inbox(tmp_path / "receipts")
+    pays.deliver(*[f"1,pay,ping,{epoch(seconds)}" for seconds in range(10, 600, 6)])
+    for times in (range(13, 600, 6), [9], [301]):
+        receipts.deliver(*[f"ping,card,{epoch(seconds)}" for seconds in times])
+        job = payments.reconcile_payments(spark, pays.source, receipts.source, str(tmp_path / "output")).catch_up()
+    events = [feed.events(spark.read.parquet(str(box.folder))) for feed, box in ((ORDERS, pays), (RECEIPTS, receipts))]
+    assert_rows(job.finish().result("matched", "unmatched_pays", "unmatched_receipts"), reconcile(*events))
+
+
+@pytest.mark.background
+def test_late_logins_move_a_whole_series_of_throttled_alerts(spark, tmp_path):
+    inbox = Inbox(tmp_path / "inbox")
+
+    def alerts_after(*logins_at):
+        inbox.deliver(*[f"1,,{kind},{epoch(seconds)}" for kind, seconds in logins_at])
+        job = logins.throttled_login_alerts(spark, inbox.source, str(tmp_path / "output")).catch_up()
+        return job.result("alerts").select("alert_ts", "suppressed")
+
+    def burst(end: int) -> list[tuple]:
+        return [("fail", end - 1), ("fail", end), ("fail", end)]
+
+    on_time = [(at(seconds), 1) for seconds in range(200, 4001, 400)]
+    assert_rows(alerts_after(*[login for end in range(200, 4001, 200) for login in burst(end)]), on_time)
+    assert_rows(alerts_after(*burst(0)), [(at(seconds), int(seconds < 4000)) for seconds in range(0, 4001, 400)])
+    assert_rows(alerts_after(("success", -1)), on_time)
 
 
 def test_a_receipt_that_is_settled_still_confirms_a_payment_that_is_not(spark, inbox, output, tmp_path):
@@ -201,16 +266,29 @@ def test_a_receipt_that_is_settled_still_confirms_a_payment_that_is_not(spark, i
     assert_rows(job.result("unmatched_pays").select("order_id"), [(2,)])
 
 
-def test_a_login_beyond_the_lateness_limit_is_dropped_and_reported(spark, inbox, output, caplog):
+def test_under_a_lateness_limit_every_line_is_used_late_or_rejected(spark, inbox, output):
     def job():
         return logins.login_failure_bursts(spark, inbox.source, str(output))
 
     inbox.deliver(*[f"{user},,fail,{epoch(seconds)}" for user, seconds in [(1, 0), (1, 0), (2, 8), (2, 8), (3, 10)]])
     job().catch_up()
-    inbox.deliver(f"1,,fail,{epoch(1)}", f"2,,fail,{epoch(8)}")
-    with caplog.at_level(logging.WARNING):
-        assert_rows(job().finish().result("warnings").drop("msg"), [(2, at(8), at(8), 7)])
-    assert "came too late" in caplog.text
+    # The last line is made up to be malformed.
+    inbox.deliver(f"1,,fail,{epoch(1)}", f"2,,fail,{epoch(8)}", f"4,,fail,{epoch(7)}", "junk")
+    finished = job().finish()
+    assert_rows(finished.result("warnings").drop("msg"), [(2, at(8), at(8), 7)])
+    assert_rows(finished.result("late").select("seq", "user_id", "behind_s"), [(6, 1, 9), (8, 4, 3)])
+    assert_rows(finished.result("rejected").select("seq"), [(9,)])
+    used = UpsertTable.open(spark, str(output / "internal" / "bursts_events")).read()
+    assert_rows(used.select("seq"), [(seq,) for seq in (1, 2, 3, 4, 5, 7)])
+
+
+def test_late_lines_of_two_feeds_share_one_result(spark, inbox, output, tmp_path):
+    receipts = Inbox(tmp_path / "receipts")
+    inbox.deliver(f"1,pay,a,{epoch(0)}")
+    receipts.deliver(f"z,card,{epoch(100)}", f"a,card,{epoch(1)}")
+    job = payments.reconcile_payments(spark, inbox.source, receipts.source, str(output), lateness="1 minute").finish()
+    assert_rows(job.result("late").select("feed", "tx_id", "order_id"), [("receipt_lines", "a", None)])
+    assert job.result("unmatched_pays", "unmatched_receipts").count() == 2
 
 
 def test_a_late_request_reranks_its_open_windows_and_closed_windows_are_forgotten(spark, inbox, output):
@@ -223,29 +301,57 @@ def test_a_late_request_reranks_its_open_windows_and_closed_windows_are_forgotte
     assert ranking_after((1, "/a"), (2, "/b"), (3, "/c"), (65, "/z")) == [[("/a", 1), ("/b", 1)]] * 2
     assert ranking_after((4, "/c"), (66, "/z"), (4, "/b")) == [[("/c", 2), ("/a", 1)], [("/b", 2), ("/c", 2)]]
     assert ranking_after((71, "/z"), (4, "/a"), (4, "/a")) == [[("/c", 2), ("/a", 1)], [("/b", 2), ("/c", 2)]]
+    assert_rows(spark.read.parquet(str(output / "late")).select("seq", "url"), [(9, "/a"), (10, "/a")])
     remembered = spark.read.parquet(str(output / "internal" / "open_spans" / "batch=2"))
     assert_rows(remembered.select("url").distinct(), [("/z",)])
 
 
-def test_counts_are_published_while_the_hour_is_open_and_state_is_freed_after_it(spark, inbox, output):
-    job = traffic.bitmap_visitors(spark, inbox.source, str(output), lateness="1 minute")
+def test_counts_are_published_while_the_hour_is_open_and_corrected_after_it(spark, inbox, output):
+    job = traffic.bitmap_visitors(spark, inbox.source, str(output))
     with job.live(every="50 milliseconds") as queries:
 
         def visitors_after(*views):
             inbox.deliver(*[f"{user},1,1,pv,{epoch(seconds)}" for user, seconds in views])
-            queries["windows"].processAllAvailable()
+            queries[MAIN].processAllAvailable()
             return job.result("visitors")
 
         assert_rows(visitors_after((1, 0), (2, 1), (1, 2)), [(at(3600), 2)])
-        assert_rows(visitors_after((3, 3), (1, 3700)), [(at(3600), 3), (at(7200), 1)])
-        assert_rows(visitors_after((4, 4)), [(at(3600), 3), (at(7200), 1)])
-        state = [batch.stateOperators[0] for batch in queries["windows"].recentProgress if batch.stateOperators][-1]
-        assert state.numRowsTotal == 1
-        assert "rocksdbSstFileSize" in state.customMetrics
+        assert_rows(visitors_after((3, 3), (1, 90_000)), [(at(3600), 3), (at(93_600), 1)])
+        assert_rows(visitors_after((4, 4), (1, 5)), [(at(3600), 4), (at(93_600), 1)])
+        assert list(queries) == [MAIN] and sum(batch.numInputRows for batch in queries[MAIN].recentProgress) == 7
     assert not any(query.isActive for query in queries.values())
+
+
+def test_deduplication_keeps_one_state_row_per_event_until_copies_would_be_late(spark, inbox, output):
+    job = orders.deduplicate_orders(spark, inbox.source, str(output), lateness="1 minute")
+    with job.live(every="50 milliseconds") as queries:
+
+        def state_after(*times):
+            inbox.deliver(*[f"1,create,,{epoch(seconds)}" for seconds in times])
+            for query in queries.values():
+                query.processAllAvailable()
+            return [batch.stateOperators for batch in query.recentProgress if batch.stateOperators][-1]
+
+        assert [state.numRowsTotal for state in state_after(0, 0, 1, 2, 2, 2)] == [3]
+        [state] = state_after(1, 500)
+        assert state.numRowsTotal == 1 and "rocksdbSstFileSize" in state.customMetrics
+    assert job.result("events").count() == 4
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_leaderboard_appears_when_its_window_is_over_and_a_late_view_corrects_it(spark, inbox, output):
+    def new_reports(*views):
+        inbox.deliver(*[f"1,{item},1,pv,{epoch(seconds)}" for item, seconds in views])
+        job, sent = items.hot_items(spark, inbox.source, str(output), slide="1 hour", n=1, reports=True), []
+        job.forward("reports", "test", lambda rows: sent.extend(rows.collect())).catch_up()
+        return [(row.window_end, row.report.split("\n")[1]) for row in sent]
+
+    assert new_reports((7, 0), (8, 3599)) == []
+    assert new_reports((9, 3600)) == [(at(3600), "top1: item=7 views=1")]
+    assert new_reports((9, 5)) == []
+    assert new_reports((8, 5)) == [(at(3600), "top1: item=8 views=2")]
+
+
 def test_a_quota_without_a_period_never_resets(spark, inbox, output):
     for day in range(2):
         inbox.deliver(*[f"1,9,north,port,{epoch(day * 86_400)}"] * 2)
@@ -254,7 +360,7 @@ def test_a_quota_without_a_period_never_resets(spark, inbox, output):
     assert_rows(job.result("blacklist"), [(1, 9, at(86_400), "more than 2 clicks on one ad")])
 
 
-def test_a_forgotten_day_grants_no_second_quota(spark, inbox, output):
+def test_a_very_late_click_is_granted_no_second_quota(spark, inbox, output):
     for times in ([0, 1, 2 * 86_400], [3]):
         inbox.deliver(*[f"1,9,north,port,{epoch(seconds)}" for seconds in times])
         job = ads.click_blacklist(spark, inbox.source, str(output), limit=1).catch_up()
@@ -262,6 +368,31 @@ def test_a_forgotten_day_grants_no_second_quota(spark, inbox, output):
     assert job.result("blacklist").count() == 1
 
 
+def test_a_file_that_goes_back_in_seq_cannot_silently_change_a_quota(spark, inbox, output):
+    def deliver(seq: int):
+        inbox.deliver_table(arrow_table([(seq, MIDNIGHT, f"1,9,north,port,{epoch(0)}")], LINE_SCHEMA))
+        return ads.click_blacklist(spark, inbox.source, str(output), limit=1)
+
+    deliver(5).catch_up()
+    with pytest.raises(StreamingQueryException, match="delivered seq 4 after seq 5"):
+        deliver(4).catch_up()
+
+
+def test_the_arrival_clock_takes_a_click_dated_in_the_future(spark, inbox, output):
+    inbox.deliver(f"1,9,north,port,{epoch(10**6)}", received_at=MIDNIGHT)
+    job = ads.quota_by_arrival_clock(spark, inbox.source, str(output)).catch_up()
+    assert_rows(job.result("clicks"), [(1, 1, 9, date(2025, 3, 10), 1, "accepted")])
+
+
+def test_no_file_is_too_old_to_be_read(spark, inbox, output):
+    for nth, age_days in ((1, 0), (2, 0), (3, 8)):
+        inbox.deliver(f"1,1,1,pv,{epoch(0)}")
+        delivered = inbox.folder / f"{nth}.parquet"
+        os.utime(delivered, (delivered.stat().st_mtime - age_days * 86_400,) * 2)
+        job = traffic.page_views(spark, inbox.source, str(output)).catch_up()
+    assert_rows(job.result("page_views"), [(at(3600), 3)])
+
+
 def test_a_delivery_that_is_sent_again_is_not_merged_twice(spark, inbox, output):
     archive = frame(spark, [(1, 1, 5, 1, "pv", at(50)), (2, 1, 6, 1, "pv", at(1))], "behavior_events")
     delivery = arrow_table(
@@ -301,9 +432,9 @@ def test_a_folder_cannot_be_resumed_with_another_job_or_other_windows(spark, inb
             build(spark, inbox.source, str(output), **parameters)
 
 
-def test_a_finished_job_refuses_input_that_it_would_have_to_drop(spark, inbox, output):
-    job = traffic.unique_visitors(spark, inbox.source, str(output)).finish()
-    assert_rows(job.result("visitors"), [])
+def test_a_finished_job_refuses_further_input(spark, inbox, output):
+    job = orders.order_timeouts(spark, inbox.source, str(output)).finish()
+    assert_rows(job.result("timeouts"), [])
     with pytest.raises(ValueError, match="has been finished"):
         job.catch_up()
 
@@ -325,43 +456,41 @@ def test_the_latest_counts_are_forwarded_to_a_key_value_store(spark, inbox, outp
     assert stored == {"uv 2025-03-10 01": "3", "uv 2025-03-10 02": "1"}
 
 
-def test_a_long_running_ranking_stays_right_while_its_working_table_stays_small(spark, inbox, output, monkeypatch):
+def test_a_long_running_ranking_stays_right_and_lists_its_folders_only_at_the_start(spark, inbox, output, monkeypatch):
+    listed, child_names = [], SharedPath.child_names
+    monkeypatch.setattr(SharedPath, "child_names", lambda path: listed.append(str(path)) or child_names(path))
     monkeypatch.setattr(UpsertTable, "snapshot_every", 2)
     pick = random.Random(5).randrange
-    for newest in range(100, 900, 100):
-        # The oldest views lie in the last pane that is still accepted.
-        inbox.deliver(*[f"1,{pick(4)},1,pv,{epoch(newest - age)}" for age in range(0, 151, 5)])
-    shape = {"size": "30 seconds", "slide": "10 seconds"}
-    source = ParquetFiles(str(inbox.folder), files_per_batch=1)
-    job = items.hot_items(spark, source, str(output), lateness="30 seconds", **shape).catch_up()
+    for newest in range(1000, 9000, 1000):
+        inbox.deliver(*[f"1,{pick(6)},1,pv,{epoch(newest - pick(2500))}" for _ in range(40)], "1,1,1,pv,174156480")
+    shape = {"size": "15 minutes", "slide": "10 minutes"}
+    job = items.hot_items(spark, ParquetFiles(str(inbox.folder), files_per_batch=1), str(output), **shape).catch_up()
 
+    assert max(listed.count(path) for path in listed if path.startswith(str(output))) <= 3
     assert_rows(job.result("ranking"), hot_items(BEHAVIORS.events(spark.read.parquet(str(inbox.folder))), **shape))
-    kept = spark.read.option("recursiveFileLookup", True).parquet(str(output / "internal" / "panes"))
-    assert kept.selectExpr("min(pane_end)").first()[0] > at(300)
+    assert len(list(output.glob("internal/panes/changes/batch=*"))) < 6
 
 
 def test_a_bulk_delivery_over_many_windows_corrects_them_all(spark, inbox, output):
     for hours in ([7], range(250)):
         inbox.deliver(*[f"1,5,1,pv,{epoch(hour * 3600)}" for hour in hours])
-        job = items.hot_items(spark, inbox.source, str(output), slide="1 hour", lateness=None).catch_up()
+        job = items.hot_items(spark, inbox.source, str(output), slide="1 hour").catch_up()
     assert_rows(job.result("ranking"), [(at(hour * 3600 + 3600), 1, 5, 1 + (hour == 7)) for hour in range(250)])
 
 
-def test_finishing_again_closes_what_a_crash_right_after_the_end_signal_left_open(spark, inbox, output):
+def test_finishing_again_closes_what_a_crash_while_finishing_left_open(spark, inbox, output):
     inbox.deliver(f"1,create,,{epoch(0)}")
-    job = orders.order_timeouts(spark, inbox.source, str(output))
-    # Without its closing micro-batch, the run ends just where such a crash would.
-    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        assert job.finish().result("timeouts").count() == 0
-        with pytest.raises(ValueError, match="noDataMicroBatches"):
-            orders.order_timeouts(spark, inbox.source, str(output))
+    job = orders.order_timeouts(spark, inbox.source, str(output)).catch_up()
+    job.results["timeouts"].write = lambda *_: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        job.finish()
     assert orders.order_timeouts(spark, inbox.source, str(output)).finish().result("timeouts").count() == 1
 
 
 def test_a_line_from_the_future_does_not_make_all_others_late(spark, inbox, output):
     for seconds in (10**8, 0):
         inbox.deliver(f"1,1,1,pv,{epoch(seconds)}", received_at=MIDNIGHT)
-        job = traffic.page_views(spark, inbox.source, str(output)).catch_up()
+        job = traffic.page_views(spark, inbox.source, str(output), lateness="3 hours", max_lead="1 hour").catch_up()
     assert_rows(job.result("page_views"), [(at(3600), 1)])
     assert_rows(job.result("rejected").select("seq", "reason"), [(1, "future_time")])
 
@@ -369,7 +498,8 @@ def test_a_line_from_the_future_does_not_make_all_others_late(spark, inbox, outp
 def test_nor_does_a_campaign_event_from_the_future(spark, inbox, output):
     for epoch_ms in (4102444799999, epoch(0) * 1000):
         inbox.deliver_table(arrow_table([("device", "CLICK", "store", epoch_ms)], SCHEMAS["marketing_events"]))
-        job = marketing.marketing_by_channel(spark, inbox.source, str(output), slide="1 hour").catch_up()
+        limits = {"lateness": "3 hours", "max_lead": "1 hour"}
+        job = marketing.marketing_by_channel(spark, inbox.source, str(output), slide="1 hour", **limits).catch_up()
     assert_rows(job.result("counts"), [(at(0), at(3600), "store", "CLICK", 1)])
     assert_rows(job.result("rejected").select("reason"), [("future_time",)])
 
@@ -377,8 +507,8 @@ def test_nor_does_a_campaign_event_from_the_future(spark, inbox, output):
 def test_a_callers_own_pattern_matches_across_micro_batches(spark, inbox, output):
     for events in ([(1, "pv", 0), (2, "pv", 0), (3, "fav", 20)], [(1, "buy", 59), (2, "buy", 60), (3, "fav", 99)]):
         inbox.deliver(*[f"{user},1,1,{behavior},{epoch(seconds)}" for user, behavior, seconds in events])
-        job = Job(spark, str(output), lateness="10 seconds")
-        buys = job.folder("buys", "user_id BIGINT, settled_at TIMESTAMP_NTZ")
+        job = Job(spark, str(output)).read(inbox.source, BEHAVIORS)
+        buys = job.table("buys", "user_id BIGINT, seq BIGINT, ts TIMESTAMP_NTZ", keys=["seq"], time="ts")
         rule = consecutive_rule(["user_id"], {"view": did("pv"), "buy": did("buy")}, within="1 minute")
-        apply_rule(job, "buys", [job.read(inbox.source, BEHAVIORS)], rule, buys.write).catch_up()
-    assert_rows(job.result("buys"), [(1, at(59))])
+        apply_rule(job, "buys", rule, lambda batch: batch.events, into(buys)).catch_up()
+    assert_rows(job.result("buys"), [(1, 4, at(59))])

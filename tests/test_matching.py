@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from eventlens.operators.matching import (
     as_of,
@@ -16,9 +17,8 @@ from eventlens.operators.matching import (
     tagged_union,
 )
 from eventlens.sources.lines import ParquetFiles
-from eventlens.streaming.job import Job
 from eventlens.streaming.watermarks import with_event_time
-from tests.helpers import Inbox, arrow_table, assert_rows, at, frame
+from tests.helpers import Inbox, arrow_table, assert_rows, at, frame, settings
 
 SCHEMA = "seq BIGINT, key STRING, ts TIMESTAMP_NTZ"
 FIVE_SECONDS = timedelta(seconds=5)
@@ -108,15 +108,25 @@ def test_following_events_are_counted_from_the_start_to_before_the_end(spark, ev
 def test_two_streams_are_paired_at_once_and_their_state_is_freed(spark, tmp_path):
     left = log(*[("a", time) for time in range(10, 310, 4)])
     right = log(*[("a", time) for time in range(10, 310, 7)])
-    job, streams = Job(spark, str(tmp_path / "output")), []
+    streams = []
     for name, rows in (("left", left), ("right", right)):
         inbox = Inbox(tmp_path / name)
         for half in (rows[: len(rows) // 2], rows[len(rows) // 2 :]):
             inbox.deliver_table(arrow_table(half, SCHEMA))
-        streams.append(with_event_time(job.records(ParquetFiles(str(inbox.folder), 1), SCHEMA), "0 seconds"))
-    with job.append("pairs", interval_pairs(*streams, ["key"], FIVE_SECONDS)).live("50 milliseconds") as queries:
-        query = queries["pairs"]
-        query.processAllAvailable()
-        state = [batch.stateOperators[0] for batch in query.recentProgress if batch.stateOperators][-1]
-    assert_rows(job.result("pairs").select("left.seq", "right.seq"), close_pairs(left, right))
+        streams.append(with_event_time(ParquetFiles(str(inbox.folder), 1).stream(spark, SCHEMA), "0 seconds"))
+    pairs = interval_pairs(*streams, ["key"], FIVE_SECONDS)
+    query = pairs.writeStream.start(str(tmp_path / "pairs"), checkpointLocation=str(tmp_path / "checkpoint"))
+    query.processAllAvailable()
+    query.stop()
+    state = [batch.stateOperators[0] for batch in query.recentProgress if batch.stateOperators][-1]
+    assert_rows(spark.read.parquet(str(tmp_path / "pairs")).select("left.seq", "right.seq"), close_pairs(left, right))
     assert state.numRowsTotal < 10
+
+
+def test_the_pairs_of_one_key_in_one_time_slot_are_spread_over_several_tasks(spark):
+    left, right = log(*[("a", 3)] * 20, ("b", 3)), log(*[("a", 4)] * 3000, ("b", 4))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = interval_pairs(frame(spark, left, SCHEMA), frame(spark, right, SCHEMA), ["key"], FIVE_SECONDS)
+        per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == 20 * 3000 + 1
+    assert max(per_task) < sum(per_task) / 2

@@ -149,6 +149,12 @@ def test_the_forecast_beats_repeating_the_day_before(behaviors, data):
     assert_rows(blind.drop("actual"), result.drop("actual"))
 
 
+def test_the_forecast_learns_from_views_of_any_age(spark):
+    daily = [(0, 1, 1, 7, "pv", at(-age * 86_400 + 9 * 3600)) for age in range(31, 61) for _ in range(10)]
+    forecast = category_views_forecast(frame(spark, daily, "behavior_events"), "2025-03-10")
+    assert_rows(forecast.where("forecast > 0").select("window_end", "forecast"), [(at(10 * 3600), 10.0)])
+
+
 def test_logins_that_depart_from_an_accounts_habits_score_highest(spark, whole_or_split_keys):
     # A made-up account that logs in from home every morning, then is attacked at night.
     home, elsewhere, day = "192.0.2.1", "198.51.100.9", 86_400

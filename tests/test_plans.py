@@ -1,12 +1,13 @@
 """Every ready-made query against its SQL, on ordinary, awkward and empty tables."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from eventlens.operators.skew import SAMPLE_EVERY
 from eventlens.plans.catalog import PLANS
-from tests.helpers import assert_same_table, physical_plan, run_sql
+from tests.helpers import assert_same_table, physical_plan, recorded_plans, run_sql
 
 pytestmark = pytest.mark.background
 
@@ -29,8 +30,10 @@ def test_awkward_rows_split_keys_and_another_time_zone_change_nothing(spark, nam
     spark.conf.set(SAMPLE_EVERY, "1")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
-    query = PLANS[name].run(spark, str(awkward_data))
-    assert not UNSCALABLE.findall(physical_plan(query))
+    with recorded_plans(spark) as plans:
+        query = PLANS[name].run(spark, str(awkward_data))
+    assert plans or not name.endswith(("_job", "_stream"))
+    assert not UNSCALABLE.findall("".join([*plans, physical_plan(query)]))
     result = query.toArrow()
     assert result.num_rows > 0
     if name in WITH_SQL:
@@ -48,3 +51,23 @@ def test_the_item_ranking_reads_little_and_prunes_before_it_shuffles(spark, data
     assert "EqualTo(behavior,pv)" in plan
     assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:timestamp_ntz>" in plan
     assert "partial_count" in plan and re.search(r"WindowGroupLimit .* 3, Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "payment_reconciliation_history",
+        "reconciliation_by_id",
+        "payments_without_receipt",
+        "login_attack_episodes",
+        "login_anomaly_scores",
+        "feed_disorder_profile",
+    ],
+)
+def test_heavy_keys_cost_at_most_a_second_scan_of_each_table(spark, name, awkward_data):
+    spark.conf.set(SAMPLE_EVERY, "1")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    with recorded_plans(spark) as plans:
+        query = PLANS[name].run(spark, str(awkward_data))
+    scans = Counter(re.findall(rf"{awkward_data}/(\w+)\.parquet", "".join([*plans, physical_plan(query)])))
+    assert plans and max(scans.values()) <= 2

@@ -1,16 +1,20 @@
-from types import SimpleNamespace
+import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens import session
+from eventlens.functions.ranges import TimeRanges
 from eventlens.paths import SharedPath
 from eventlens.session import Checkpoints, scratch_path, shared_folder
 from eventlens.sinks.console import write_console
-from eventlens.sinks.folders import BatchFolder, Carryover, store
+from eventlens.sinks.folders import BatchFolder, Carryover, numbered_children, store
 from eventlens.sinks.upserts import UpsertTable
-from tests.helpers import Inbox, assert_rows, frame
+from tests.helpers import Inbox, assert_rows, at, frame
 
 SCHEMA = "key STRING, value BIGINT"
+TIMED = "key STRING, ts TIMESTAMP_NTZ, value BIGINT"
 
 
 @pytest.fixture
@@ -39,18 +43,42 @@ def test_a_failed_write_leaves_nothing_behind(spark, path):
     assert path.child_names() == []
 
 
-def test_an_upsert_table_keeps_each_keys_latest_row_across_snapshots(spark, path):
-    table, expected, history = UpsertTable(path, SCHEMA, ["key"]), {}, []
-    table.snapshot_every = 3
-    for batch_id in range(8):
-        changes = {f"k{batch_id}": batch_id, ("a", "b", None)[batch_id % 3]: batch_id}
-        table.write(frame(spark, changes.items(), SCHEMA), batch_id)
-        history.append(expected := expected | changes)
-    reopened = UpsertTable.open(spark, str(path), ["key"])
-    assert_rows(reopened.read(), expected.items())
-    assert_rows(reopened.read(before=5), history[4].items())
-    assert_rows(reopened.read(where=F.col("key") == "a"), [("a", 6)])
-    assert {file.split("/")[-2] for file in reopened.read().inputFiles()} == {"batch=5", "batch=6", "batch=7"}
+def test_an_upsert_table_keeps_each_keys_latest_row_across_snapshots_and_restarts(spark, path):
+    pick, expected = random.Random(0).choice, {}
+    for batch_id in range(12):
+        if batch_id in (0, 8):
+            table = UpsertTable(path, TIMED, ["key"], "ts")
+            table.snapshot_every = 2
+        before = dict(expected)
+        changes = {(pick(["a", None]), at(pick([0, 1, 3600, 7200]))): pick([batch_id, None]) for _ in range(4)}
+        marked = [(*key, value, value is None) for key, value in changes.items()]
+        table.write(frame(spark, marked, f"{TIMED}, deleted BOOLEAN"), batch_id)
+        expected = {key: value for key, value in (expected | changes).items() if value is not None}
+        assert_rows(table.read(), [(*key, value) for key, value in expected.items()])
+    reopened = UpsertTable.open(spark, str(path))
+    assert_rows(reopened.read(before=11), [(*key, value) for key, value in before.items()])
+    only_null = reopened.read(like=frame(spark, [(None,)], "key STRING"))
+    assert_rows(only_null, [(*key, value) for key, value in expected.items() if key[0] is None])
+
+
+def test_a_stray_old_row_opens_and_rewrites_only_its_own_hour(spark, path):
+    table, long_ago = UpsertTable(path, TIMED, ["key"], "ts"), datetime(1975, 7, 9)
+    table.write(frame(spark, [("a", at(hour * 3600), 1) for hour in range(20)] + [("a", long_ago, 1)], TIMED), 0)
+    table.compact(before=1)
+    times = TimeRanges.covering([(long_ago, long_ago), (at(0), at(0))])
+    assert len(table.read(times=times).inputFiles()) == 2
+    rows = frame(spark, [("a", long_ago, 5), ("a", at(0), 1)], TIMED)
+    assert_rows(table.merge(rows, 1, times, F.sum("value").alias("value")), [("a", long_ago, 6), ("a", at(0), 2)])
+    table.compact(before=2)
+    assert len(numbered_children(path / "snapshots" / "batch=1", "hour=")) == 2
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (21, 27)
+
+
+def test_many_stretches_are_joined_across_their_shortest_gaps():
+    times = [datetime(1975, 1, 1), *(at(hour * 3600) for hour in range(500))]
+    ranges = TimeRanges.covering((time, time) for time in times)
+    assert len(ranges.stretches) == 100 and ranges.stretches[0] == (times[0], times[0])
+    assert all(ranges.overlap(time, time + timedelta(seconds=1)) for time in times)
 
 
 def test_a_carryover_only_drops_versions_that_this_run_wrote(spark, path):
@@ -70,20 +98,24 @@ def test_a_batch_result_never_replaces_existing_files(spark, tmp_path):
 
 
 def test_the_console_labels_tables_and_streams(spark, tmp_path, capsys):
-    write_console(frame(spark, [("a", 1)], SCHEMA), label="matched")
-    assert "|matched|a  |1    |" in capsys.readouterr().out
+    rows = frame(spark, [("a", value) for value in range(30)], SCHEMA)
+    write_console(rows, label="matched")
+    write_console(rows, label="few", limit=2)
+    printed = capsys.readouterr().out
+    assert all(f"matched> key=a, value={value}\n" in printed for value in range(30)) and printed.count("few> ") == 2
     inbox = Inbox(tmp_path / "inbox")
     inbox.deliver("one", "two")
     query = write_console(inbox.source.stream(spark), label="lines")
     query.processAllAvailable()
     query.stop()
-    assert sum(batch.sink.numOutputRows for batch in query.recentProgress) == 2
+    assert capsys.readouterr().out.count("lines> ") == 2
 
 
-def test_scratch_paths_lie_in_the_shared_folder_which_a_cluster_must_name(spark):
+def test_scratch_paths_lie_in_the_shared_folder_which_a_cluster_must_name(spark, monkeypatch):
     assert scratch_path(spark, "x").startswith(shared_folder(spark))
     assert scratch_path(spark, "x") != scratch_path(spark, "x")
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = spark.newSession()
+    monkeypatch.setattr(session, "is_single_machine", lambda asked: asked is not cluster)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 

@@ -11,6 +11,7 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourc
 from eventlens.jobs import ingest, items, traffic
 from eventlens.sources.feeds import BEHAVIORS, RECEIPTS
 from eventlens.sources.lines import KafkaTopic, ParquetFiles, Socket, TextFiles, number_lines, open_source
+from eventlens.streaming.job import MAIN
 from tests.helpers import assert_rows, at, epoch, frame, lose_last_commits, settings
 
 
@@ -107,7 +108,7 @@ def test_text_files_are_ingested_once_across_restarts_and_crashes(spark, tmp_pat
 def test_a_file_that_has_lost_its_modification_time_is_not_from_the_future(spark, tmp_path):
     (tmp_path / "views.csv").write_text(f"1,1,1,pv,{epoch(0)}\n")
     os.utime(tmp_path / "views.csv", (0, 0))
-    job = traffic.page_views(spark, TextFiles(str(tmp_path / "views.csv")), str(tmp_path / "output"))
+    job = traffic.page_views(spark, TextFiles(str(tmp_path / "views.csv")), str(tmp_path / "out"), max_lead="1 hour")
     assert_rows(job.catch_up().result("page_views"), [(at(3600), 1)])
 
 
@@ -124,8 +125,31 @@ def test_socket_lines_keep_the_order_of_the_connection(spark):
         "string(9 - id) AS value", "TIMESTAMP'2025-03-10' AS timestamp"
     )
     assert unconnected.isStreaming and unconnected.dtypes == Socket.arrivals(received).dtypes
-    arrivals = Socket.arrivals(received).selectExpr("*", "'orders' AS feed")
-    assert_rows(number_lines(arrivals, after=10), [(11 + nth, at(0), str(9 - nth)) for nth in range(5)])
+    numbered = number_lines(Socket.arrivals(received), after=10)
+    assert_rows(numbered, [(11 + nth, at(0), str(9 - nth), None) for nth in range(5)])
+
+
+def test_a_partition_keeps_its_offset_order_when_a_producers_clock_goes_back(spark, whole_or_split_keys):
+    records = spark.range(60).selectExpr(
+        "binary(string(id)) AS value",
+        "int(id % 2) AS partition",
+        "id AS offset",
+        "timestamp(id % 7 * 9 + id) AS timestamp",
+    )
+    numbered = number_lines(KafkaTopic.arrivals(records)).orderBy("seq").collect()
+    offsets = [int(row.line) for row in numbered]
+    assert all([offset for offset in offsets if offset % 2 == odd] == list(range(odd, 60, 2)) for odd in (0, 1))
+    assert offsets[:4] == [0, 1, 2, 3] and numbered[0].received_at > at(0)
+
+
+def test_a_text_file_that_is_delivered_again_under_another_name_is_merged_once(spark, tmp_path):
+    feed, line = tmp_path / "feed", f"1,5,1,pv,{epoch(9)}\n"
+    feed.mkdir()
+    for files, expected in (({"a": line * 2, "b": line * 2}, 3), ({"c": line * 2}, 3), ({"d": line * 3}, 6)):
+        for name, text in files.items():
+            (feed / name).write_text(text)
+        job = items.merge_daily_views(spark, TextFiles(str(feed)), str(tmp_path / "output"), views(spark, 5)).catch_up()
+        assert_rows(job.result("daily_views").select("item_id", "views"), [(5, expected)])
 
 
 def test_publishing_to_a_text_folder_reports_what_could_not_be_written(spark, tmp_path):
@@ -144,7 +168,7 @@ def test_hot_items_from_a_topic_start_at_its_latest_offsets(spark, tmp_path):
 
     job = items.hot_items(session, topic, str(tmp_path / "output"), slide="1 hour")
     with job.live(every="50 milliseconds") as queries:
-        queries["collect_behavior_lines"].processAllAvailable()
+        queries[MAIN].processAllAvailable()
         ingest.publish_behaviors(views(session, 2, 3, 3).coalesce(1), topic)
         for query in queries.values():
             query.processAllAvailable()
