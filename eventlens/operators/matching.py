@@ -5,7 +5,7 @@ Both sides have the key columns, an event time ``ts`` and an arrival number ``se
 one timeline per key, so the work is a sort even where one key holds much of both logs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -129,29 +129,49 @@ def match_one_to_one(merged: DataFrame, keys: Sequence[str], tolerance: Duration
     (``None`` waits for ever), the two are matched; otherwise it takes the waiting one's place. Events
     with a null key stay unmatched.
 
-    That rule reads as sequential but needs no loop. Where sides alternate without too long a gap, the
-    events form a chain, and exactly those on the other side than the chain's first complete a match.
-
     Returns the tagged union with each match folded into its later event.
     """
-    is_right = F.col("is_right")
-    this = F.struct("ts", "is_right")
+
+    def still_waits(earlier: Column, later: Column) -> Column:
+        return F.lit(True) if tolerance is None else later["ts"] <= earlier["ts"] + interval(tolerance)
+
+    paired = pair_off(merged, keys, MERGED_ORDER, still_waits)
+    return paired.where(~F.col("is_taken")).withColumns(matched_sides()).select(*merged.columns)
+
+
+def pair_off(
+    merged: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    still_waits: Callable[[Column, Column], Column],
+    context: Sequence[str] = (),
+) -> DataFrame:
+    """Let each event of a tagged union take the one before it in ``order``, if that is free and of the other side.
+
+    ``still_waits`` gets both as structs with ``ts`` and the columns of ``context``. The neighbours are added in
+    that form as ``previous`` and ``next``, with whether the event ``takes`` the one or ``is_taken`` by the other.
+
+    That rule reads as sequential but needs no loop. Where sides alternate and each event still waits for the
+    next, the events form a chain, and exactly those on the other side than the chain's first complete a match.
+    """
+    this, previous = F.struct("ts", "is_right", "left", "right", *context), F.col("previous")
 
     def linked(earlier: Column, later: Column) -> Column:
-        link = known(*keys) & (earlier["is_right"] != later["is_right"])
-        if tolerance is not None:
-            link &= later["ts"] <= earlier["ts"] + interval(tolerance)
+        link = known(*keys) & (earlier["is_right"] != later["is_right"]) & still_waits(earlier, later)
         return F.coalesce(link, F.lit(False))
 
-    previous, following = F.col("_previous"), F.col("_next")
     chained = (
-        Timeline.of(merged, keys, MERGED_ORDER)
-        .shifted(F.struct("ts", "is_right", "left", "right"), _previous=-1, _next=1)
-        .running(_opener=(F.max, F.when(~linked(previous, this), F.struct(*MERGED_ORDER))))
+        Timeline.of(merged, keys, order)
+        .shifted(this, previous=-1, next=1)
+        .running(_opener=(F.max, F.when(~linked(previous, this), F.struct(*order))))
     )
-    completes = is_right != F.col("_opener.is_right")
-    sides = {side: F.coalesce(side, F.when(completes, previous[side])) for side in ("left", "right")}
-    return chained.rows.where(completes | ~linked(this, following)).withColumns(sides).select(*merged.columns)
+    takes = F.col("is_right") != F.col("_opener.is_right")
+    return chained.rows.withColumns({"takes": takes, "is_taken": ~takes & linked(this, F.col("next"))}).drop("_opener")
+
+
+def matched_sides() -> dict[str, Column]:
+    """``left`` and ``right`` of an event from ``pair_off``, completed by the event that it takes."""
+    return {side: F.coalesce(side, F.when(F.col("takes"), F.col("previous")[side])) for side in ("left", "right")}
 
 
 def as_of(events: DataFrame, history: DataFrame, keys: Sequence[str], within: Duration | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from eventlens.session import checkpoint
 EVENT_ORDER = ("ts", "seq")
 
 _BORROWED = "_borrowed"
+_ONLY_KEY = "_only_key"
 
 # F.sum, F.min or F.max, and the values to apply it to.
 Fold = tuple[Callable[[Column | str], Column], Column]
@@ -41,9 +42,14 @@ class Timeline:
         """Look for heavy keys, which runs one light Spark job. ``order`` must not tie within a key."""
         return cls(rows, keys, order, find_hot_keys(rows, keys, order))
 
+    @classmethod
+    def single(cls, rows: DataFrame, order: Sequence[str]) -> Self:
+        """All rows as one key, which like any other is cut into pieces once it is heavy."""
+        return cls.of(rows.withColumn(_ONLY_KEY, F.lit(0)), [_ONLY_KEY], order)
+
     @property
     def rows(self) -> DataFrame:
-        return self.whole if self.pieces is None else self.whole.unionByName(self.pieces.drop(PIECE))
+        return (self.whole if self.pieces is None else self.whole.unionByName(self.pieces.drop(PIECE))).drop(_ONLY_KEY)
 
     def over(self, rows: DataFrame) -> Self:
         """The same order and cuts applied to ``rows`` derived from this timeline's, without sampling again.
