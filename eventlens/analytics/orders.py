@@ -60,6 +60,37 @@ def describe_timeouts(creates: DataFrame) -> DataFrame:
     )
 
 
+def paid_notices(creates: DataFrame) -> DataFrame:
+    """A notice for each create with a ``followed_seq``, which is a correction if ``timeout_notices`` has one too.
+
+    Returns ``(create_seq, order_id, deadline, status, notice_seq, is_correction)``.
+    """
+    return _notices(creates.where(known("followed_seq")), PAID, "followed_seq", _timed_out_first())
+
+
+def timeout_notices(creates: DataFrame, has_ended: bool) -> DataFrame:
+    """A notice for each create whose deadline the line ``reached_seq`` reached before it was known to be paid.
+
+    If the input ``has_ended``, all other unpaid creates get one too. The columns are those of ``paid_notices``.
+    """
+    is_due = _timed_out_first() | (F.lit(has_ended) & F.isnull("followed_seq"))
+    return _notices(creates.where(is_due), TIMEOUT, "reached_seq", F.lit(False))
+
+
+def _notices(creates: DataFrame, status: str, cause: str, is_correction: Column) -> DataFrame:
+    added = {"status": F.lit(status), "notice_seq": _known_from(cause), "is_correction": is_correction}
+    return creates.withColumns(added).select(F.col("seq").alias("create_seq"), "order_id", "deadline", *added)
+
+
+def _known_from(cause: str) -> Column:
+    """The later arrival of a create and the line ``cause``, if there is such a line."""
+    return F.when(known(cause), F.greatest("seq", cause))
+
+
+def _timed_out_first() -> Column:
+    return F.coalesce(_known_from("reached_seq") < _known_from("followed_seq"), known("reached_seq"))
+
+
 def milestones(orders: DataFrame) -> DataFrame:
     """The earliest create and pay of each order that has either: ``(order_id, create_ts, pay_ts)``."""
     return orders.where(known("order_id", "ts") & is_event(CREATE, PAY)).groupBy("order_id").agg(*_earliest())

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.functions.time import Duration, as_timedelta
-from eventlens.jobs import ads, ingest, items, logins, marketing, orders, payments, traffic, web
+from eventlens.jobs import ads, ingest, items, logins, marketing, orders, payments, profiles, traffic, web
 from eventlens.plans.catalog import PLANS
 from eventlens.session import session_builder
 from eventlens.sinks.console import write_console
@@ -24,10 +24,12 @@ JOBS = (
     ingest.quarantine,
     ingest.publish_behaviors,
     items.hot_items,
+    items.live_leaderboard,
     items.merge_daily_views,
     traffic.page_views,
     traffic.unique_visitors,
     traffic.bitmap_visitors,
+    traffic.visitor_store,
     traffic.running_bitmap_visitors,
     traffic.sliding_visitor_estimates,
     traffic.visitor_sessions,
@@ -46,11 +48,15 @@ JOBS = (
     logins.throttled_login_alerts,
     logins.late_logins,
     orders.order_timeouts,
+    orders.final_order_timeouts,
+    orders.order_notices,
     orders.order_lifecycle,
     orders.deduplicate_orders,
     orders.order_states,
     payments.reconcile_payments,
+    payments.instant_payment_matches,
     payments.unconfirmed_transactions,
+    profiles.user_profiles,
 )
 
 

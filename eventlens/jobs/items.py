@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 
 from eventlens.analytics.behaviors import views
 from eventlens.analytics.items import daily_item_views, leaderboards
-from eventlens.functions.time import Duration, utc_day
+from eventlens.functions.time import Duration, utc_day, utc_time
 from eventlens.operators.ranking import most_frequent
 from eventlens.operators.skew import lookup
 from eventlens.operators.windows import Windows
+from eventlens.session import cached
+from eventlens.sinks.console import write_console
 from eventlens.sources.feeds import BEHAVIORS
 from eventlens.sources.lines import LineSource, TextFiles
-from eventlens.streaming.clock import report_finished_windows
+from eventlens.streaming.clock import INSTANT, ClosingLines, OpenWindows, affected_window_ends, report_finished_windows
 from eventlens.streaming.definition import resumable
 from eventlens.streaming.intake import MicroBatch
 from eventlens.streaming.job import Job
 from eventlens.streaming.panes import maintain_windows
 
 _RANKING = "window_end TIMESTAMP_NTZ, rank BIGINT, item_id BIGINT, cnt BIGINT"
+_LEADERBOARD = "window_end TIMESTAMP_NTZ, closed_seq BIGINT, first_report STRING, report STRING"
 _DAILY_VIEWS = "day DATE, item_id BIGINT, views BIGINT, last_view_ts TIMESTAMP_NTZ"
 
 
@@ -44,6 +47,40 @@ def hot_items(
     return report_finished_windows(job, ranking, size, leaderboards) if reports else job
 
 
+@resumable
+def live_leaderboard(
+    spark: SparkSession,
+    source: LineSource,
+    output: str,
+    size: Duration = "1 hour",
+    slide: Duration = "5 minutes",
+    n: int = 3,
+) -> Job:
+    """Store and print each window's item leaderboard when the window closes, and again when late views change it.
+
+    Result: ``leaderboards (window_end, closed_seq, first_report, report)``. ``closed_seq`` is the first line dated
+    after the window's end, or null if the input ended first. ``first_report`` is the text as it stood then.
+    """
+    job, windows = Job(spark, output).read(source, BEHAVIORS, clocked=True), Windows(size, slide)
+    result = job.table("leaderboards", _LEADERBOARD, [], "window_end")
+    current, at_closing = (job.memory(name, ["rank"], "window_end", _RANKING) for name in ("ranking", "first_ranking"))
+    open_windows, closing_lines = OpenWindows(job, "item_id", "BIGINT", windows, INSTANT), ClosingLines(job, windows)
+    maintain_windows(job, lambda batch: views(batch.events), most_frequent("item_id", windows, n), current)
+    job.step(lambda batch: open_windows.rank(batch, views(batch.events), n, at_closing))
+
+    def publish(batch: MicroBatch) -> None:
+        ends = affected_window_ends(batch, size)
+        reports = leaderboards(current.read(times=ends).where(F.col("window_end") < utc_time(batch.clock)))
+        first_reports = leaderboards(at_closing.read(times=ends)).withColumnRenamed("report", "first_report")
+        with cached(reports.join(result.read(batch.id, ends), ["window_end", "report"], "left_anti")) as changed:
+            result.write(closing_lines.add_to(batch, changed).join(first_reports, "window_end", "left"), batch.id)
+
+    def show(changed: DataFrame) -> None:
+        write_console(changed.orderBy("window_end").select("report"), label="leaderboard")
+
+    return job.step(publish, on_clock=True).forward("leaderboards", "console", show)
+
+
 @resumable
 def merge_daily_views(spark: SparkSession, source: LineSource, output: str, archive: DataFrame) -> Job:
     """Keep the daily views per item current, starting from an archive of behavior events.

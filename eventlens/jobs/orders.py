@@ -16,18 +16,28 @@ from eventlens.analytics.orders import (
     is_event,
 )
 from eventlens.functions.nulls import known
-from eventlens.functions.time import Duration, interval, utc_time
-from eventlens.session import cached
+from eventlens.functions.ranges import TimeRanges
+from eventlens.functions.time import Duration, as_timedelta, interval, utc_time
+from eventlens.operators.arrivals import first_to_follow, first_to_reach
+from eventlens.session import cached, checkpoint
+from eventlens.sinks.folders import Carryover
+from eventlens.sinks.upserts import DELETED
 from eventlens.sources.feeds import ORDERS
 from eventlens.sources.lines import LineSource
 from eventlens.streaming.definition import resumable
 from eventlens.streaming.duplicates import drop_copies
-from eventlens.streaming.intake import MicroBatch, times_of
+from eventlens.streaming.intake import END_OF_TIME, MicroBatch, times_of
 from eventlens.streaming.job import Job
 from eventlens.streaming.ordering import Outcomes, Rule, apply_rule, route
 from eventlens.streaming.rules import followed_by_rule
 
 _OUTCOME = "order_id BIGINT, status STRING, create_ts TIMESTAMP_NTZ, pay_ts TIMESTAMP_NTZ, deadline TIMESTAMP_NTZ"
+_CREATE_OUTCOME = f"create_seq BIGINT, {_OUTCOME}"
+_NOTICE = (
+    "create_seq BIGINT, order_id BIGINT, deadline TIMESTAMP_NTZ, status STRING, "
+    "notice_seq BIGINT, is_correction BOOLEAN"
+)
+_STEP = "seq BIGINT, order_id BIGINT, event_type STRING, ts TIMESTAMP_NTZ"
 _MILESTONES = "order_id BIGINT, create_ts TIMESTAMP_NTZ, pay_ts TIMESTAMP_NTZ"
 _STATE_COLUMNS = ("order_id", "create_ts", "pay_ts", "ts")
 
@@ -47,16 +57,86 @@ def order_timeouts(
     A timely payment whose line arrives late moves its order from the second to the first.
     """
     job = Job(spark, output, lateness, max_lead).read(source, ORDERS)
-    paid, timeouts = (
-        job.table(name, f"create_seq BIGINT, {_OUTCOME}", ["create_seq"], "create_ts") for name in ("paid", "timeouts")
-    )
+    paid, timeouts = (job.table(name, _CREATE_OUTCOME, ["create_seq"], "create_ts") for name in ("paid", "timeouts"))
+    rule = followed_by_rule(["order_id"], is_event(CREATE), is_event(PAY), timeout)
+    publish = route(orders.describe_timeouts, (paid, [PAID]), (timeouts, [TIMEOUT]))
+    return apply_rule(job, "orders", rule, _creates_and_pays, publish)
+
 
-    def creates_and_pays(batch: MicroBatch) -> DataFrame:
-        return batch.events.where(is_event(CREATE, PAY)).select("seq", "order_id", "event_type", "ts")
+@resumable
+def final_order_timeouts(
+    spark: SparkSession,
+    source: LineSource,
+    output: str,
+    timeout: Duration = PAYMENT_TIMEOUT,
+    wait: Duration = "60 seconds",
+    max_lead: Duration | None = None,
+) -> Job:
+    """Report each created order once and for all, after waiting a set time for late lines.
 
+    Results: ``paid`` and ``timeouts``, which only grow and have the columns of ``order_timeouts``, and ``late``
+    with every line that is more than ``wait`` behind the newest before it. A line is forgotten as soon as no
+    acceptable line can affect it, so the job remembers only ``timeout`` plus ``wait`` of the feed.
+    """
+    job = Job(spark, output, max_lead=max_lead)
+    job.read(source, ORDERS, is_late=F.col("ts") + interval(wait) < F.col("clock"))
+    results = {status: job.folder(name, _CREATE_OUTCOME) for status, name in ((PAID, "paid"), (TIMEOUT, "timeouts"))}
+    remembered = Carryover(job.internal / "open_events", _STEP)
     rule = followed_by_rule(["order_id"], is_event(CREATE), is_event(PAY), timeout)
-    publish = route(orders.describe_timeouts, (paid, [PAID]), (timeouts, [TIMEOUT]))
-    return apply_rule(job, "orders", rule, creates_and_pays, publish)
+
+    def report(batch: MicroBatch) -> None:
+        events = _creates_and_pays(batch).unionByName(remembered.read(before=batch.id))
+        earliest_to_come = utc_time(batch.clock) - interval(wait)
+        is_final = F.col("settled_at") <= earliest_to_come
+        with cached(rule.outcomes(events)) as creates:
+            final = orders.describe_timeouts(creates.where(is_final))
+            for status, result in results.items():
+                result.write(final.where(F.col("status") == status), batch.id)
+            usable_pays = events.where(is_event(PAY) & (F.col("ts") >= earliest_to_come))
+            remembered.write(creates.where(~is_final).select(*events.columns).union(usable_pays), batch.id)
+
+    return job.step(report, on_clock=True)
+
+
+@resumable
+def order_notices(spark: SparkSession, source: LineSource, output: str, timeout: Duration = PAYMENT_TIMEOUT) -> Job:
+    """Log a notice at once when an order is paid or times out, and another when a late line disproves a timeout.
+
+    Results: ``paid`` and ``timed_out``, which only grow, both ``(create_seq, order_id, deadline, status,
+    notice_seq, is_correction)``. ``notice_seq`` is the line that caused the notice, or null for the input's end.
+    """
+    job = Job(spark, output).read(source, ORDERS, in_order=True)
+    paid, timed_out = (job.folder(name, _NOTICE) for name in ("paid", "timed_out"))
+    pays, unpaid = job.memory("pays", None, "ts"), job.memory("unpaid_creates", ["order_id", "seq"], "ts")
+    columns, span = ["seq", "order_id", "ts"], as_timedelta(timeout)
+
+    def concerned(batch: MicroBatch, new_creates: DataFrame, new_pays: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The creates that may get a notice now, with whether they ``had_timeout``, and the pays that may serve."""
+        creates = new_creates.withColumn("had_timeout", F.lit(False))
+        if not unpaid.batch_ids(batch.id):
+            return creates, new_pays
+        due = unpaid.read(batch.id, TimeRanges.covering([(batch.previous_clock - span, batch.clock - span)]))
+        payable = unpaid.read(batch.id, batch.times.widened(earlier=span), like=new_pays.select("order_id"))
+        earlier_pays = pays.read(batch.id, batch.times.widened(later=span), like=new_creates.select("order_id"))
+        had_timeout = F.col("ts") <= utc_time(batch.previous_clock - span)
+        creates = creates.union(due.union(payable).distinct().withColumn("had_timeout", had_timeout))
+        return checkpoint(creates), checkpoint(new_pays.union(earlier_pays))
+
+    def announce(batch: MicroBatch) -> None:
+        new_creates, new_pays = (batch.events.where(is_event(kind)).select(*columns) for kind in (CREATE, PAY))
+        creates = first_to_follow(*concerned(batch, new_creates, new_pays), ["order_id"], timeout)
+        creates = checkpoint(creates.withColumn("deadline", F.col("ts") + interval(timeout)))
+        # All earlier lines are represented by one that has their clock and precedes every other.
+        history = spark.range(1).select(utc_time(batch.previous_clock).alias("ts"), F.lit(-(2**63)).alias("seq"))
+        lines = batch.events.select("ts", "seq").union(history)
+        with cached(first_to_reach(creates, "deadline", lines, row_id="seq")) as judged:
+            paid.write(orders.paid_notices(judged), batch.id)
+            has_ended = batch.clock == END_OF_TIME
+            timed_out.write(orders.timeout_notices(judged.where(~F.col("had_timeout")), has_ended), batch.id)
+            unpaid.write(judged.select(*columns, known("followed_seq").alias(DELETED)), batch.id)
+        pays.write(new_pays, batch.id)
+
+    return job.step(announce, on_clock=True)
 
 
 @resumable
@@ -99,7 +179,7 @@ def order_lifecycle(
             outcomes.update(MicroBatch(batch_id, {}, times_of(changed), clock), changed.select(*_STATE_COLUMNS))
 
     schema = f"{_MILESTONES}, delivery BIGINT, clock TIMESTAMP_NTZ"
-    return job.relay("milestones", schema, _new_milestones, _earliest_milestones, publish, on_clock=True)
+    return job.relay("milestones", schema, _new_milestones, [_earliest_milestones], publish, on_clock=True)
 
 
 @resumable
@@ -131,13 +211,17 @@ def order_states(spark: SparkSession, source: LineSource, output: str) -> Job:
     table = job.table("orders", f"{_MILESTONES}, {latest}, first_seen_ts TIMESTAMP_NTZ", ["order_id"], "first_seen_ts")
     return job.relay(
         "states",
-        "seq BIGINT, order_id BIGINT, event_type STRING, ts TIMESTAMP_NTZ, delivery BIGINT",
+        f"{_STEP}, delivery BIGINT",
         lambda batch: batch.events.withColumn("delivery", F.lit(batch.id).cast("long")),
-        lambda events: orders.order_states(events, _first_seen(F.col("ts")).alias("first_seen_ts")),
+        [lambda events: orders.order_states(events, _first_seen(F.col("ts")).alias("first_seen_ts"))],
         table.write,
     )
 
 
+def _creates_and_pays(batch: MicroBatch) -> DataFrame:
+    return batch.events.where(is_event(CREATE, PAY)).select("seq", "order_id", "event_type", "ts")
+
+
 def _new_milestones(batch: MicroBatch) -> DataFrame:
     """The earliest create and pay of each order in a micro-batch, and one row without an order for its clock."""
     clock = batch.events.sparkSession.range(1, numPartitions=1).select(utc_time(batch.clock).alias("clock"))

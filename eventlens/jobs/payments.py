@@ -11,6 +11,7 @@ from eventlens.analytics.payments import (
     describe_matches,
     names_transaction,
 )
+from eventlens.functions.nulls import known
 from eventlens.functions.time import Duration
 from eventlens.operators.matching import tagged_union
 from eventlens.sources.feeds import ORDERS, RECEIPTS
@@ -19,6 +20,7 @@ from eventlens.streaming.definition import resumable
 from eventlens.streaming.intake import MicroBatch
 from eventlens.streaming.job import Job
 from eventlens.streaming.ordering import Publish, apply_rule, route
+from eventlens.streaming.rendezvous import Rendezvous
 from eventlens.streaming.rules import no_counterpart_rule, one_to_one_rule
 
 _MATCH = (
@@ -69,6 +71,27 @@ def unconfirmed_transactions(
     return apply_rule(job, "transactions", no_counterpart_rule(TRANSACTION, tolerance), _both_sides, publish)
 
 
+@resumable
+def instant_payment_matches(
+    spark: SparkSession, orders: LineSource, receipts: LineSource, output: str, patience: Duration = TOLERANCE
+) -> Job:
+    """Confirm a payment the moment that it and its receipt have both arrived, whatever their event times.
+
+    Results: as in ``reconcile_payments``. A payment or receipt waits until the slower feed is more than
+    ``patience`` past it, or until another of its kind and transaction takes its place. Lines count in the order
+    of their ``received_at``, which must not go back from one delivery of a feed to the next.
+    """
+    job = Job(spark, output).read(orders, ORDERS, in_order=True).read(receipts, RECEIPTS, in_order=True)
+    publish = _results(job, matched=MATCHED, unmatched_pays=UNMATCHED_PAY, unmatched_receipts=UNMATCHED_RECEIPT)
+    rendezvous = Rendezvous(job, TRANSACTION, known("right") | names_transaction(), patience, publish)
+
+    def match(batch: MicroBatch) -> None:
+        sides = (batch.feeds[feed.name].select("seq", "received_at", *feed.columns) for feed in (ORDERS, RECEIPTS))
+        rendezvous.update(batch, tagged_union(*sides, TRANSACTION))
+
+    return job.step(match, on_clock=True)
+
+
 def _both_sides(batch: MicroBatch) -> DataFrame:
     """Every receipt, and the order events that are payments."""
     orders, receipts = (batch.feeds[feed.name].select("seq", *feed.columns) for feed in (ORDERS, RECEIPTS))

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from eventlens.analytics import audiences, traffic
 from eventlens.analytics.behaviors import BUY, VIEW, did, views
 from eventlens.functions.hashing import BITMAP_BITS, BITMAP_SEED, bitmap_position
-from eventlens.functions.time import Duration
+from eventlens.functions.time import Duration, period_end
 from eventlens.operators.distinct import bits_set, with_bits
 from eventlens.operators.membership import build_filter
 from eventlens.operators.windows import Windows
-from eventlens.sinks.folders import store
+from eventlens.sinks import folders
+from eventlens.sinks.bitmaps import open_bitmaps
 from eventlens.sources.feeds import BEHAVIORS
 from eventlens.sources.lines import LineSource
 from eventlens.streaming.arrival import DistinctCounts
@@ -89,6 +90,30 @@ def bitmap_visitors(
     return maintain_windows(job, viewers_bits, bits_set(size, "uv"), visitors)
 
 
+@resumable
+def visitor_store(
+    spark: SparkSession,
+    source: LineSource,
+    output: str,
+    store: str,
+    size: Duration = "1 hour",
+    bits: int = BITMAP_BITS,
+    seed: int = BITMAP_SEED,
+) -> Job:
+    """Keep each window's visitor bitmap and count current in a key-value store, where other services read them.
+
+    ``store`` is a Redis URL or a folder; ``output`` only takes the rejected lines and the job's progress. A run
+    with a new ``output`` and the same parameters continues from the stored bitmaps.
+    """
+    bitmaps = open_bitmaps(spark, store)
+    place = period_end(F.col("ts"), size).alias("window_end"), bitmap_position("user_id", bits, seed).alias("position")
+
+    def send(batch: MicroBatch) -> None:
+        bitmaps.set_bits(views(batch.events).select(*place), batch.times.widened(later=size))
+
+    return Job(spark, output).read(source, BEHAVIORS).step(send)
+
+
 @resumable
 def running_bitmap_visitors(
     spark: SparkSession,
@@ -157,9 +182,9 @@ def visitor_sessions(
 
 def store_visitor_summaries(behaviors: DataFrame, output: str) -> DataFrame:
     """Store one mergeable visitor sketch per hour and category, from which any roll-up can be answered."""
-    return store(audiences.hourly_summaries(behaviors), output)
+    return folders.store(audiences.hourly_summaries(behaviors), output)
 
 
 def store_known_users(behaviors: DataFrame, output: str) -> DataFrame:
     """Store a Bloom filter of all users, two bytes each, that tells new users from returning ones."""
-    return store(build_filter(behaviors, "user_id"), output)
+    return folders.store(build_filter(behaviors, "user_id"), output)

@@ -4,13 +4,12 @@ from pyspark.sql import SparkSession
 
 from eventlens.analytics.web import leaderboards
 from eventlens.functions.time import Duration, as_timedelta
-from eventlens.operators.ranking import most_frequent, top_n_per_window
+from eventlens.operators.ranking import most_frequent
 from eventlens.operators.windows import Windows
 from eventlens.sources.feeds import REQUESTS
 from eventlens.sources.lines import LineSource
 from eventlens.streaming.clock import OpenWindows, report_finished_windows
 from eventlens.streaming.definition import resumable
-from eventlens.streaming.intake import MicroBatch
 from eventlens.streaming.job import Job
 from eventlens.streaming.panes import maintain_windows
 
@@ -43,10 +42,7 @@ def hot_urls(
         job.read(source, REQUESTS)
         maintain_windows(job, lambda batch: batch.events, most_frequent("url", windows, n), ranking)
     else:
-        open_windows = OpenWindows(job, "url", windows, as_timedelta(delay) + as_timedelta(lateness))
-
-        def rank(batch: MicroBatch) -> None:
-            open_windows.count(batch, lambda spans: ranking.write(top_n_per_window(spans, "url", windows, n), batch.id))
-
-        job.read(source, REQUESTS, is_late=open_windows.are_all_closed()).step(rank)
+        open_windows = OpenWindows(job, "url", "STRING", windows, as_timedelta(delay) + as_timedelta(lateness))
+        job.read(source, REQUESTS, is_late=open_windows.are_all_closed())
+        job.step(lambda batch: open_windows.rank(batch, batch.events, n, ranking))
     return report_finished_windows(job, ranking, size, leaderboards) if reports else job

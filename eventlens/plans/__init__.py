@@ -1,7 +1,7 @@
 """Ready-made queries over a data folder. Each is a function of ``(spark, data_dir)``.
 
-A plan whose name ends in ``_job`` or ``_stream`` runs a whole streaming job over the stored feed, with
-no lateness limit, into a new folder under ``spark.checkpoint.dir``, and returns what the job wrote.
+A plan whose name ends in ``_job`` or ``_stream`` runs a whole streaming job over the stored feed, into
+a new folder under ``spark.checkpoint.dir``, and returns what the job wrote.
 
 Where SQL can state a plan's result, the constant ``<NAME>_SQL`` beside it does so for DuckDB in the
 plainest way. The tests hold each plan to its SQL.

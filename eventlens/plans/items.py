@@ -39,6 +39,25 @@ _REPORT_LINE_SQL = "concat('top', rank, ': item=', item_id, ' views=', cnt)"
 HOT_ITEMS_LEADERBOARD_STREAM_SQL = report_sql(HOT_ITEMS_JOB_SQL, _REPORT_LINE_SQL)
 
 
+def live_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window's leaderboard as first published and as corrected by late views, and the line that closed it."""
+    return replay(jobs.live_leaderboard, spark, data_dir, "behavior_lines").result("leaderboards")
+
+
+_ON_TIME_SQL = "(FROM windowed JOIN closings USING (window_end) WHERE closed_seq IS NULL OR seq < closed_seq)"
+
+LIVE_LEADERBOARD_JOB_SQL = f"""
+    WITH lines AS MATERIALIZED {well_formed_sql(BEHAVIORS)},
+    windowed AS MATERIALIZED {in_windows_sql(views_sql("lines"), 3600, 300)},
+    closings AS MATERIALIZED (
+        SELECT window_end, (SELECT min(seq) FROM lines WHERE ts > window_end) AS closed_seq
+        FROM (SELECT DISTINCT window_end FROM windowed))
+    SELECT window_end, closed_seq, at_closing.report AS first_report, at_end.report
+    FROM closings JOIN ({report_sql(ranking_sql("windowed", "item_id", 3), _REPORT_LINE_SQL)}) at_end USING (window_end)
+    LEFT JOIN ({report_sql(ranking_sql(_ON_TIME_SQL, "item_id", 3), _REPORT_LINE_SQL)}) at_closing USING (window_end)
+"""
+
+
 def hot_items_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ranking over the whole archive."""
     return items.hot_items(_archive(spark, data_dir))

@@ -52,6 +52,47 @@ ORDER_TIMEOUTS_JOB_SQL = _timeouts_sql(_FEED_SQL)
 ORDER_TIMEOUTS_HISTORY_SQL = _timeouts_sql(_ARCHIVE_SQL)
 
 
+def order_timeouts_allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed's creates as paid or timed out when lines may be a minute late, and the lines that were later."""
+    job = replay(jobs.final_order_timeouts, spark, data_dir, "order_lines")
+    creates = job.result("paid", "timeouts").selectExpr(
+        "create_seq AS seq", "order_id", "'create' AS event_type", "create_ts AS ts", "status", "pay_ts", "deadline"
+    )
+    late = job.result("late").selectExpr("seq", "order_id", "event_type", "ts", "'late' AS status")
+    return creates.unionByName(late, allowMissingColumns=True)
+
+
+ORDER_TIMEOUTS_ALLOWED_LATENESS_SQL = f"""
+    WITH judged AS MATERIALIZED (
+        SELECT *, ts + INTERVAL 60 SECOND < max(ts) OVER (ORDER BY seq) AS is_late FROM {_FEED_SQL})
+    SELECT create_seq AS seq, order_id, 'create' AS event_type, create_ts AS ts, status, pay_ts, deadline
+    FROM ({_timeouts_sql("(FROM judged WHERE NOT is_late)")})
+    UNION ALL SELECT seq, order_id, event_type, ts, 'late', NULL, NULL FROM judged WHERE is_late
+"""
+
+
+def order_notices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of paid, timeout and correction notices for the raw feed, each with the line that caused it."""
+    return replay(jobs.order_notices, spark, data_dir, "order_lines").result("paid", "timed_out")
+
+
+ORDER_NOTICES_JOB_SQL = f"""
+    WITH lines AS MATERIALIZED {_FEED_SQL},
+    creates AS (
+        SELECT seq AS create_seq, order_id, ts + INTERVAL 15 MINUTE AS deadline,
+               (SELECT min(greatest(p.seq, c.seq)) FROM lines p
+                WHERE p.event_type = 'pay' AND p.order_id = c.order_id
+                  AND p.ts >= c.ts AND p.ts < c.ts + INTERVAL 15 MINUTE) AS paid_seq,
+               (SELECT min(greatest(l.seq, c.seq)) FROM lines l WHERE l.ts >= c.ts + INTERVAL 15 MINUTE) AS due_seq
+        FROM lines c WHERE event_type = 'create')
+    SELECT create_seq, order_id, deadline, 'paid' AS status, paid_seq AS notice_seq,
+           coalesce(due_seq < paid_seq, false) AS is_correction
+    FROM creates WHERE paid_seq IS NOT NULL
+    UNION ALL SELECT create_seq, order_id, deadline, 'timeout', due_seq, false
+    FROM creates WHERE paid_seq IS NULL OR due_seq < paid_seq
+"""
+
+
 def order_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One of five outcomes for each order of the raw feed, with five minutes of grace."""
     return replay(jobs.order_lifecycle, spark, data_dir, "order_lines").result("paid", "alerts")

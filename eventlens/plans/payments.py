@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.analytics import payments
-from eventlens.jobs.payments import reconcile_payments, unconfirmed_transactions
+from eventlens.jobs.payments import instant_payment_matches, reconcile_payments, unconfirmed_transactions
 from eventlens.plans.feeds import well_formed_sql
 from eventlens.plans.replay import replay
 from eventlens.plans.sql import complete_sql
@@ -21,13 +21,14 @@ _MATCH_COLUMNS_SQL = """
     r.seq AS receipt_seq, r.pay_channel, r.ts AS receipt_ts"""
 
 
-def _one_to_one_sql(pays: str, receipts: str, in_time: str) -> str:
-    """Walks through each transaction's events one at a time, noting whether each used up the one before."""
+def _one_to_one_sql(pays: str, receipts: str, in_time: str, time: str = "ts", columns: str = "ts") -> str:
+    """Walks through each transaction's events in the order of ``time``, noting whether each used up the one before."""
     return f"""
     WITH RECURSIVE pays AS MATERIALIZED {pays}, receipts AS MATERIALIZED {receipts},
     steps AS MATERIALIZED (
-        SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY ts, side, seq) AS step
-        FROM (SELECT tx_id, ts, 'pay' AS side, seq FROM pays UNION ALL SELECT tx_id, ts, 'receipt', seq FROM receipts)),
+        SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY {time}, side, seq) AS step
+        FROM (SELECT tx_id, {columns}, 'pay' AS side, seq FROM pays
+              UNION ALL SELECT tx_id, {columns}, 'receipt', seq FROM receipts)),
     walk AS (
         SELECT *, NULL::BIGINT AS partner FROM steps WHERE step = 1
         UNION ALL
@@ -58,6 +59,32 @@ PAYMENT_RECONCILIATION_JOB_SQL = _one_to_one_sql(
 )
 
 
+def instant_payment_matches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feeds' payments and receipts, matched as they arrive unless the slower feed has passed the first."""
+    job = replay(instant_payment_matches, spark, data_dir, "order_lines", "receipt_lines")
+    return job.result("matched", "unmatched_pays", "unmatched_receipts").drop("event_type")
+
+
+_ON_ARRIVAL_SQL = _one_to_one_sql(
+    complete_sql("clocked", "tx_id", where="feed = 1"),
+    "(FROM clocked WHERE feed = 2)",
+    "(w.ts + INTERVAL 5 SECOND < e.clock) IS NOT TRUE",
+    time="received_at",
+    columns="ts, received_at, clock",
+)
+
+INSTANT_PAYMENT_MATCHES_JOB_SQL = f"""
+    WITH clocked AS MATERIALIZED (
+        SELECT *, max(ts) FILTER (feed = 1) OVER earlier AS orders_at,
+               max(ts) FILTER (feed = 2) OVER earlier AS receipts_at,
+               if(orders_at IS NULL OR receipts_at IS NULL, NULL, least(orders_at, receipts_at)) AS clock
+        FROM (SELECT 1 AS feed, * FROM {well_formed_sql(ORDERS)}
+              UNION ALL BY NAME SELECT 2 AS feed, * FROM {well_formed_sql(RECEIPTS)})
+        WINDOW earlier AS (ORDER BY received_at, feed, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+    SELECT * EXCLUDE (event_type) FROM ({_ON_ARRIVAL_SQL})
+"""
+
+
 def payment_reconciliation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same matching over the archive."""
     return payments.reconcile(*_archives(spark, data_dir))

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from eventlens.analytics import audiences, traffic
 from eventlens.jobs import traffic as jobs
+from eventlens.jobs.profiles import user_profiles
 from eventlens.operators.windows import window_sum_mean
 from eventlens.plans.feeds import well_formed_sql
 from eventlens.plans.replay import replay
 from eventlens.plans.sql import in_windows_sql, views_sql, window_end_sql
 from eventlens.session import scratch_path
-from eventlens.sources.feeds import BEHAVIORS
+from eventlens.sinks.bitmaps import open_bitmaps
+from eventlens.sources.feeds import AD_CLICKS, BEHAVIORS, LOGINS, REQUESTS
 from eventlens.sources.tables import read_feed, read_table
 
 _HOUR_SQL = f"{window_end_sql(3600)} AS window_end"
@@ -70,6 +72,46 @@ VISITOR_BITMAP_JOB_SQL = f"SELECT {_HOUR_SQL}, {_BITS_SET_SQL} FROM {_FEED_VIEWS
 VISITOR_BITMAP_HISTORY_SQL = f"SELECT {_HOUR_SQL}, {_BITS_SET_SQL} FROM {_VISITS_SQL} GROUP BY 1"
 
 
+def visitor_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The content of a new key-value store after the raw feed: each hour's visitor bitmap, and their counts."""
+    store = scratch_path(spark, "visitor_bitmaps")
+    replay(jobs.visitor_store, spark, data_dir, "behavior_lines", store=store)
+    return open_bitmaps(spark, store).entries()
+
+
+VISITOR_STORE_JOB_SQL = f"""
+    WITH bits AS (
+        SELECT DISTINCT epoch_ms({window_end_sql(3600)})::TEXT AS store_key, {_position_sql()}::TEXT AS field
+        FROM {_FEED_VIEWS_SQL})
+    SELECT *, 1::BIGINT AS value FROM bits UNION ALL SELECT 'countTable', store_key, count(*) FROM bits GROUP BY ALL
+"""
+
+
+def user_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per user from the raw behavior, web, ad and login feeds."""
+    feeds = [feed.name for feed in (BEHAVIORS, REQUESTS, AD_CLICKS, LOGINS)]
+    return replay(user_profiles, spark, data_dir, *feeds).result("profiles").drop("first_seen_ts")
+
+
+USER_PROFILES_JOB_SQL = f"""
+    WITH activity AS MATERIALIZED (
+        SELECT 'shop' AS feed, * FROM {well_formed_sql(BEHAVIORS)}
+        UNION ALL BY NAME SELECT 'web' AS feed, try_cast(user_id AS BIGINT) AS user_id, ts
+            FROM {well_formed_sql(REQUESTS)} WHERE regexp_full_match(user_id, '[+-]?[0-9]+')
+        UNION ALL BY NAME SELECT 'ads' AS feed, * FROM {well_formed_sql(AD_CLICKS)}
+        UNION ALL BY NAME SELECT 'logins' AS feed, * FROM {well_formed_sql(LOGINS)}),
+    favourites AS (
+        SELECT user_id, first(category_id ORDER BY n DESC, category_id) AS top_category_id
+        FROM (SELECT user_id, category_id, count(*) AS n FROM activity WHERE behavior = 'pv' GROUP BY ALL) GROUP BY ALL)
+    SELECT user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) FILTER (behavior = 'pv') AS views,
+           count(*) FILTER (behavior = 'buy') AS buys, count(*) FILTER (feed = 'web') AS requests,
+           count(*) FILTER (feed = 'ads') AS ad_clicks, count(*) FILTER (event_type = 'fail') AS failed_logins,
+           top_category_id, last(province ORDER BY ts, seq) FILTER (province IS NOT NULL) AS last_province,
+           last(ip ORDER BY ts, seq) FILTER (event_type = 'success' AND ip IS NOT NULL) AS last_login_ip
+    FROM activity LEFT JOIN favourites USING (user_id) WHERE user_id IS NOT NULL GROUP BY ALL
+"""
+
+
 def running_visitor_bitmap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour's bitmap visitor count after every view of the raw feed."""
     job = replay(jobs.running_bitmap_visitors, spark, data_dir, "behavior_lines")

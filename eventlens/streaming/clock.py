@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.ranges import TimeRanges
-from eventlens.functions.time import Duration, interval, utc_time
+from eventlens.functions.time import Duration, interval, period_end, utc_time
+from eventlens.operators.arrivals import first_to_reach
+from eventlens.operators.ranking import top_n_per_window
 from eventlens.operators.windows import Windows
 from eventlens.session import cached
 from eventlens.sinks.folders import Carryover
@@ -15,32 +17,36 @@ from eventlens.sinks.upserts import UpsertTable
 from eventlens.streaming.intake import MicroBatch
 from eventlens.streaming.job import Job
 
+# The least time by which a clock can have passed something.
+INSTANT = "1 microsecond"
+
 
 class OpenWindows:
-    """Counts of a text ``key`` in the sliding windows whose end the clock has not yet passed by ``patience``."""
+    """Counts per ``key`` in the sliding windows whose end the clock has not yet passed by ``patience``."""
 
-    def __init__(self, job: Job, key: str, windows: Windows, patience: Duration):
+    def __init__(self, job: Job, key: str, key_type: str, windows: Windows, patience: Duration):
         self._key = key
         self._windows = windows
         self._patience = patience
-        self._open = Carryover(job.internal / "open_spans", f"`{key}` STRING, first BIGINT, last BIGINT, cnt BIGINT")
+        schema = f"`{key}` {key_type}, first BIGINT, last BIGINT, cnt BIGINT"
+        self._open = Carryover(job.internal / "open_spans", schema)
 
     def are_all_closed(self) -> Column:
         """Whether an event came too late for every one of its windows."""
         return self._windows.last(F.col("ts")) < self._first_open(F.col("clock"))
 
-    def count(self, batch: MicroBatch, publish: Callable[[DataFrame], object]) -> None:
-        """Count each event in those of its windows that were open when it arrived.
+    def rank(self, batch: MicroBatch, events: DataFrame, n: int, ranking: UpsertTable) -> None:
+        """Count each of the batch's ``events`` in those of its windows that were open when it arrived.
 
-        ``publish`` gets the complete counts of all windows that were open during the micro-batch, as spans
-        ``(key, first, last, cnt)``. Those of closed windows are then forgotten.
+        ``ranking`` gets the top ``n`` of all windows that were open during the micro-batch. The counts of closed
+        windows are then forgotten.
         """
         ts = F.col("ts")
         own_span = {"first": self._windows.first(ts), "last": self._windows.last(ts), "cnt": F.lit(1)}
-        arrived = self._still_open(batch.events.withColumns(own_span), F.col("clock"))
+        arrived = self._still_open(events.withColumns(own_span), F.col("clock"))
         together = arrived.unionByName(self._open.read(before=batch.id))
         with cached(together.groupBy(self._key, "first", "last").agg(F.sum("cnt").alias("cnt"))) as spans:
-            publish(spans)
+            ranking.write(top_n_per_window(spans, self._key, self._windows, n), batch.id)
             self._open.write(self._still_open(spans, utc_time(batch.clock)), batch.id)
 
     def _first_open(self, clock: Column) -> Column:
@@ -51,6 +57,31 @@ class OpenWindows:
         return clipped.where("first <= last").select(*self._open.schema.names)
 
 
+class ClosingLines:
+    """Which line closed a window: the first with an event time after its end.
+
+    A late event may give a window its first content long after that, so the first line of each pane is kept.
+    """
+
+    def __init__(self, job: Job, windows: Windows):
+        self._pane = windows.pane
+        self._passed = Carryover(job.internal / "passed_panes", "ts TIMESTAMP_NTZ, seq BIGINT")
+
+    def add_to(self, batch: MicroBatch, rows: DataFrame) -> DataFrame:
+        """Take note of the batch's lines, and add ``closed_seq`` to ``rows``, which have a ``window_end`` each."""
+        last_end_passed = period_end(F.col("ts") - interval(INSTANT), self._pane) - interval(self._pane)
+        passed = batch.events.select(last_end_passed.alias("ts"), "seq").union(self._passed.read(before=batch.id))
+        self._passed.write(passed.groupBy("ts").agg(F.min("seq").alias("seq")), batch.id)
+        closed = first_to_reach(rows, "window_end", self._passed.read(), row_id="window_end")
+        return closed.withColumnRenamed("reached_seq", "closed_seq")
+
+
+def affected_window_ends(batch: MicroBatch, size: Duration) -> TimeRanges:
+    """The ends of the windows that hold one of the batch's events, or that its clock has come to."""
+    passed = (batch.previous_clock or datetime(1970, 1, 1), batch.clock)
+    return TimeRanges.covering([*batch.times.widened(later=size).stretches, passed])
+
+
 def report_finished_windows(
     job: Job, ranking: UpsertTable, size: Duration, render: Callable[[DataFrame], DataFrame]
 ) -> Job:
@@ -62,8 +93,7 @@ def report_finished_windows(
     reports = job.table("reports", "window_end TIMESTAMP_NTZ, report STRING", [], "window_end")
 
     def report(batch: MicroBatch) -> None:
-        passed = (batch.previous_clock or datetime(1970, 1, 1), batch.clock)
-        ends = TimeRanges.covering([*batch.times.widened(later=size).stretches, passed])
+        ends = affected_window_ends(batch, size)
         rendered = render(ranking.read(times=ends).where(F.col("window_end") <= utc_time(batch.clock)))
         reports.write(rendered.join(reports.read(batch.id, ends), ["window_end", "report"], "left_anti"), batch.id)
 

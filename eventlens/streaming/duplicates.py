@@ -23,4 +23,4 @@ def drop_copies(job: Job, result: BatchFolder) -> Job:
     def first_arrivals(events: DataFrame) -> DataFrame:
         return with_event_time(events, job.lateness, F.col("ts") + interval(TICK)).dropDuplicates()
 
-    return job.relay("first_arrivals", result.schema, distinct, first_arrivals, result.write)
+    return job.relay("first_arrivals", result.schema, distinct, [first_arrivals], result.write)

@@ -78,6 +78,7 @@ class Gate:
         is_late: A condition on ``ts`` and ``clock``, or ``None`` if no line is late.
         max_lead: If set, a line dated further than this after its ``received_at`` is rejected as ``future_time``.
         in_order: Whether results depend on the order of arrival, which is then enforced.
+        clocked: Whether each event gets the ``clock`` at its arrival even if none is late.
     """
 
     name: str
@@ -86,6 +87,11 @@ class Gate:
     is_late: Column | None = None
     max_lead: Duration | None = None
     in_order: bool = False
+    clocked: bool = False
+
+    @property
+    def _needs_clock(self) -> bool:
+        return self.clocked or self.is_late is not None
 
     @contextmanager
     def admit(self, raw: DataFrame, before: Position) -> Iterator[Intake]:
@@ -98,9 +104,9 @@ class Gate:
             rows = rows.withColumn("line", F.when(reason.isNotNull(), F.col("line")))
         with ExitStack() as held:
             rows = held.enter_context(cached(rows))
-            if self.is_late is not None:
-                judged = _with_clock(rows, before).withColumn("reason", F.coalesce(reason, F.when(self.is_late, LATE)))
-                rows = held.enter_context(cached(judged))
+            if self._needs_clock:
+                verdict = reason if self.is_late is None else F.coalesce(reason, F.when(self.is_late, LATE))
+                rows = held.enter_context(cached(_with_clock(rows, before).withColumn("reason", verdict)))
             seq = F.col("seq") if "seq" in rows.columns else F.lit(None).cast("long")
             tallies = _hourly_extents(rows, ["reason"], F.min(seq).alias("first_seq"), F.max(seq).alias("last_seq"))
             self._check_order(before, [tally.first_seq for tally in tallies])
@@ -128,7 +134,7 @@ class Gate:
 
     def _check_order(self, before: Position, first_seqs: Sequence[int | None]) -> None:
         first = min((seq for seq in first_seqs if seq is not None), default=None)
-        if (self.in_order or self.is_late is not None) and None not in (first, before.seq) and first <= before.seq:
+        if (self.in_order or self._needs_clock) and None not in (first, before.seq) and first <= before.seq:
             raise ValueError(
                 f"{self.name} delivered seq {first} after seq {before.seq}, but this job depends on the order of "
                 "arrival; deliver the files in seq order, to a new output folder"

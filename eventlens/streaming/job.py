@@ -76,13 +76,15 @@ class Job:
         *,
         strict: bool = False,
         in_order: bool = False,
+        clocked: bool = False,
         time: str = "ts",
         is_late: Column | None = None,
     ) -> Self:
         """Add a feed of lines. Malformed ones go to the ``rejected`` result, or with ``strict`` fail the job.
 
-        With ``in_order``, a delivery that goes back in ``seq`` fails the job. ``time`` names the column that
-        serves as ``ts``, and ``is_late`` replaces the job's own test of lateness.
+        With ``in_order``, a delivery that goes back in ``seq`` fails the job. With ``clocked`` it does too, and
+        each event gets the feed's ``clock`` at its arrival. ``time`` names the column that serves as ``ts``, and
+        ``is_late`` replaces the job's own test of lateness.
         """
 
         def parse(lines: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ class Job:
             numbered = f"{LINE_SCHEMA}, delivery STRING"
             self._collected[feed.name] = BatchFolder(self.internal / "collected" / feed.name, numbered)
         self.folder(REJECTED, "feed STRING, seq BIGINT, reason STRING, line STRING")
-        gate = Gate(feed.name, parse, REJECTED_COLUMNS, self._late_test(is_late), self.max_lead, in_order)
+        gate = Gate(feed.name, parse, REJECTED_COLUMNS, self._late_test(is_late), self.max_lead, in_order, clocked)
         return self._add_input(gate, source, source.stream(self.spark), LINE_SCHEMA)
 
     def records(self, source: ParquetFiles, schema: str, time: Column) -> Self:
@@ -127,25 +129,31 @@ class Job:
         table = self.results[name] = UpsertTable(self.output / name, schema, keys, time)
         return table
 
-    def memory(self, name: str, keys: Sequence[str] | None, time: str) -> WorkingTable:
+    def memory(self, name: str, keys: Sequence[str] | None, time: str, schema: str | None = None) -> WorkingTable:
         """A table in which steps remember something from one micro-batch to the next."""
-        return WorkingTable(self.internal / name, None, keys, time)
+        return WorkingTable(self.internal / name, schema, keys, time)
 
     def relay(
         self,
         name: str,
         schema: StructType | str,
         summarise: Callable[[MicroBatch], DataFrame],
-        stateful: Callable[[DataFrame], DataFrame],
+        stages: Sequence[Callable[[DataFrame], DataFrame]],
         publish: Callable[[DataFrame, int], object],
         on_clock: bool = False,
     ) -> Self:
-        """Add a query that streams each micro-batch's summary through ``stateful`` and publishes the updates.
+        """Stream each micro-batch's summary through the stateful ``stages``, and publish the last one's updates.
 
         The summary can combine a heavy key's rows, which not all of Spark's stateful operators do themselves.
+        A query that emits updates can aggregate only once, so each stage is a query of its own.
         """
-        summaries = BatchFolder(self.internal / "relayed" / name, schema)
-        self._relayed[name] = self._writer(name, stateful(summaries.stream()), publish)
+        summaries = source = BatchFolder(self.internal / "relayed" / name, schema)
+        for stage in stages[:-1]:
+            updates = stage(source.stream())
+            source = BatchFolder(self.internal / "relayed" / f"{name}_updates", updates.schema)
+            self._relayed[name] = self._writer(name, updates, source.write)
+            name = f"{name}_updates"
+        self._relayed[name] = self._writer(name, stages[-1](source.stream()), publish)
         return self.step(lambda batch: summaries.write(summarise(batch), batch.id), on_clock)
 
     # Results
@@ -307,8 +315,10 @@ class Job:
                 closing.write("closing\n", last_id + 1)
         if closing.last_id() >= 0:
             nothing = {name: no_rows(self.spark, stream.schema) for name, stream in self._streams.items()}
-            self._process(nothing, closing.last_id())
-        self._run_available(self._relayed)
+            with temporary_checkpoints():
+                self._process(nothing, closing.last_id())
+        for name, writer in self._relayed.items():
+            self._run_available({name: writer})
         self._forward()
         return self
 

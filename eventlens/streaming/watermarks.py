@@ -11,10 +11,6 @@ from eventlens.operators.windows import EVENT_TIME
 # A watermark counts in milliseconds. It starts at the epoch and treats its own instant as late.
 TICK = timedelta(milliseconds=1)
 
-# Longer than the range of possible event times, and a time which is beyond that range even after it.
-_UNLIMITED = timedelta(days=200 * 365)
-_END_OF_TIME = "9000-01-01"
-
 
 def with_event_time(events: DataFrame, lateness: Duration | None, time: Column | None = None) -> DataFrame:
     """Let stateful operators close what lies ``lateness`` behind the newest ``time``, by default ``ts``.

@@ -215,8 +215,9 @@ def test_busiest_addresses(spark, tmp_path):
 
 CAMPAIGN = [
     *[("a", "CLICK", "store", 5), ("a", "CLICK", "mail", 5), ("a", "CLICK", "mail", 5), ("a", "INSTALL", "store", 5)],
-    *[("a", "UNINSTALL", "store", 5), ("b", "UNINSTALL", None, 1), ("b", "INSTALL", None, 2), ("b", "CLICK", "store", 3)],
-    *[("c", "DOWNLOAD", "mail", 1), ("c", "INSTALL", "mail", -1), (OPTED_OUT, "INSTALL", "mail", 1)],
+    *[("a", "UNINSTALL", "store", 5), ("b", "UNINSTALL", None, 1), ("b", "INSTALL", None, 2)],
+    *[("b", "CLICK", "store", 3), ("c", "DOWNLOAD", "mail", 1), ("c", "INSTALL", "mail", -1)],
+    (OPTED_OUT, "INSTALL", "mail", 1),
 ]
 
 
