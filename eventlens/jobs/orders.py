@@ -173,10 +173,10 @@ def order_lifecycle(
     targets = (paid, [PAID, PAY_BEFORE_CREATE]), (alerts, [PAID_LATE, TIMEOUT, PAY_WITHOUT_CREATE])
     outcomes = Outcomes(job, "orders", rule, route(lambda judged: judged, *targets), patience=lateness)
 
-    def publish(states: DataFrame, batch_id: int) -> None:
-        with cached(states):
-            clock, changed = states.agg(F.max("clock")).first()[0], states.where(known("order_id"))
-            outcomes.update(MicroBatch(batch_id, {}, times_of(changed), clock), changed.select(*_STATE_COLUMNS))
+    def publish(updates: DataFrame, batch_id: int) -> None:
+        states = checkpoint(updates)
+        clock, changed = states.agg(F.max("clock")).first()[0], states.where(known("order_id"))
+        outcomes.update(MicroBatch(batch_id, {}, times_of(changed), clock), changed.select(*_STATE_COLUMNS))
 
     schema = f"{_MILESTONES}, delivery BIGINT, clock TIMESTAMP_NTZ"
     return job.relay("milestones", schema, _new_milestones, [_earliest_milestones], publish, on_clock=True)
