@@ -116,6 +116,8 @@ def test_scratch_paths_lie_in_the_shared_folder_which_a_cluster_must_name(spark,
     assert scratch_path(spark, "x") != scratch_path(spark, "x")
     cluster = spark.newSession()
     monkeypatch.setattr(session, "is_single_machine", lambda asked: asked is not cluster)
+    monkeypatch.setattr(cluster.conf, "get", lambda key, default: default)
+    monkeypatch.setattr(cluster.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 
