@@ -41,8 +41,9 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3) -> DataFrame:
 
     lines = F.col("lines")
     remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
+    # The deletions grow with the corpus, so they are never broadcast.
     return (
-        lookup(texts, deletions, ["row_key"], row_id="doc_id")
+        lookup(texts, deletions.hint("merge"), ["row_key"], row_id="doc_id")
         .withColumns({"lines": F.split("text", "\n"), "removed_lines": F.coalesce("removed_lines", F.array())})
         .select(
             "doc_id",
