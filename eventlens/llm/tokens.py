@@ -5,7 +5,7 @@ as plain bytes, and ``numpy.frombuffer(ids, "<u4")`` reads it without a copy.
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -15,14 +15,20 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from eventlens.llm.batches import edges_of, list_array
+
 ID_TYPE = np.dtype("<u4")
 
 # How much text to give an encoder at once.
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 8 << 20
 
 _MOST_KNOWN_WORDS = 1_500_000
-_TEXTS_PER_CALL = 2048
-_SPACING_PROBE = "It's  a test,\tof 12 Words -\n\nnaïve ones. "
+_TEXTS_PER_CALL = 128
+_PUNCTUATION = ".,!?;:"
+_PROBE = "It's  a test,\tof 12 Words -\n\nnaïve Ones. Why?! So: yes; no... "
+
+# Letters of the long-settled alphabets that stay letters when lower-cased, so punctuation never binds to them.
+_SURE_LETTERS = pa.array([letter for letter in map(chr, range(0x800)) if letter.lower().isalpha()])
 
 
 @dataclass(frozen=True)
@@ -64,43 +70,65 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._by_word = by_word
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
-        self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self.largest_id = max(end_id, *vocabulary.values())
+        self._ends_word = np.zeros(self.largest_id + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._encode_words = (self._recall_stems if self._sees_only_stems() else self._recall) if by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by the end id, and the edges between texts."""
-        if self._by_word:
-            words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-            coded = words.values.dictionary_encode()
-            encoded = self._recall(coded.dictionary).take(coded.indices)
-            edges = encoded.offsets.to_numpy()[words.offsets.to_numpy()]
-        else:
+        if self._encode_words is None:
             encoded = self._tokenize(texts)
-            edges = encoded.offsets.to_numpy()
+        else:
+            encoded = _from_parts(pc.ascii_split_whitespace(texts.cast(pa.string())), self._encode_words)
+        edges = encoded.offsets.to_numpy()
         return np.insert(encoded.values.to_numpy(), edges[1:], self._end_id), edges + np.arange(len(edges))
 
+    def _sees_only_stems(self) -> bool:
+        """Whether the tokenizer ignores case and cuts off a word's punctuation, also next to its added tokens."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        words = pa.array([*_PROBE.split(), *added])
+        return self._recall_stems(words).equals(self._tokenize(words))
+
+    def _recall_stems(self, words: pa.Array) -> pa.ListArray:
+        """``_recall``, but "Word", "word," and "word." are all remembered as "word"."""
+        return _from_parts(_stems_and_punctuation(words), self._recall)
+
     def _recall(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of distinct words. When the memory is full, it keeps the earliest, which are the commonest."""
         matches = pc.index_in(self._words, distinct)
         places = np.full(len(distinct), -1)
         places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
-        unknown = places < 0
-        new_words = distinct.filter(unknown)
-        places[unknown] = len(self._words) + np.arange(len(new_words))
-        word_ids = pa.concat_arrays([self._word_ids, self._tokenize(new_words)])
-        self._words = pa.concat_arrays([self._words, new_words])[:_MOST_KNOWN_WORDS]
+        is_plain = pc.utf8_is_alpha(distinct).to_numpy(zero_copy_only=False)
+        plain, other = np.flatnonzero((places < 0) & is_plain), np.flatnonzero((places < 0) & ~is_plain)
+        places[np.concatenate([plain, other])] = len(self._words) + np.arange(len(plain) + len(other))
+        plain, other = distinct.take(plain), distinct.take(other)
+        word_ids = pa.concat_arrays([self._word_ids, self._tokenize_joined(plain), self._tokenize(other)])
+        self._words = pa.concat_arrays([self._words, plain, other])[:_MOST_KNOWN_WORDS]
         self._word_ids = word_ids[:_MOST_KNOWN_WORDS]
         return word_ids.take(places)
 
+    def _tokenize_joined(self, words: pa.Array) -> pa.ListArray:
+        """Encode words of letters many to a text, which halves the tokenizer's work.
+
+        Each word ends in a token that is marked so. If no other token is, those are the cuts between the words.
+        """
+        if len(words) and self._ends_word.any():
+            ids = np.concatenate([np.array(self._ids([" ".join(some)])[0], np.uint32) for some in _in_calls(words)])
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(words):
+                return list_array(np.append(0, ends), ids)
+        return self._tokenize(words)
+
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        parts = [self._word_ids[:0]]
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._word_ids.type))
-        return pa.concat_arrays(parts)
+        parts = (pa.array(self._ids(some), self._word_ids.type) for some in _in_calls(texts))
+        return pa.concat_arrays([self._word_ids[:0], *parts])
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def id_bytes(ids: np.ndarray, edges: np.ndarray) -> pa.BinaryArray:
@@ -111,8 +139,31 @@ def id_bytes(ids: np.ndarray, edges: np.ndarray) -> pa.BinaryArray:
     )
 
 
+def _in_calls(texts: pa.Array) -> Iterator[list[str]]:
+    return (texts[first : first + _TEXTS_PER_CALL].to_pylist() for first in range(0, len(texts), _TEXTS_PER_CALL))
+
+
+def _from_parts(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each list of strings, one after the other. ``encode`` gets each distinct string once."""
+    coded = parts.values.dictionary_encode()
+    encoded = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(encoded.offsets.take(parts.offsets), encoded.values)
+
+
+def _stems_and_punctuation(words: pa.Array) -> pa.ListArray:
+    """Two parts per word: its letters with A-Z lower-cased, and the punctuation after them. Other words stay whole."""
+    stems = pc.ascii_rtrim(words, _PUNCTUATION)
+    is_plain = pc.and_(pc.utf8_is_alpha(stems), pc.is_in(pc.utf8_slice_codeunits(stems, -1), _SURE_LETTERS))
+    words = pc.if_else(is_plain, pc.ascii_lower(words), words)
+    sizes = pc.binary_length(words).to_numpy()
+    cuts = pc.if_else(is_plain, pc.binary_length(stems), sizes).to_numpy()
+    edges = edges_of(np.column_stack([cuts, sizes - cuts]).ravel()).astype(np.int32)
+    parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(edges), words.buffers()[2])
+    return list_array(np.arange(0, len(edges), 2), parts)
+
+
 def _ignores_spacing(tokenizer: Tokenizer) -> bool:
     whole, *words = (
-        tokenizer.encode(text, add_special_tokens=False).ids for text in [_SPACING_PROBE, *_SPACING_PROBE.split()]
+        tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *_PROBE.split()]
     )
     return whole == [token for word in words for token in word]

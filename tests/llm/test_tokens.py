@@ -1,11 +1,12 @@
 import os
+import random
 import zlib
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from eventlens.llm import queries, tokens
 from eventlens.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -95,3 +96,24 @@ def test_a_full_memory_of_words_changes_no_id(monkeypatch):
         texts = ["", prose(seed, 40), f" {prose(seed + 1, 40)}\n"]
         ids, edges = encoder.encode(pa.array(texts))
         assert [part.tolist() for part in np.split(ids, edges[1:-1])] == plain_ids(texts, vocabulary)
+
+
+@pytest.mark.parametrize("change", ["none", "keeps case", "adds a word"])
+def test_encoding_by_word_equals_the_tokenizer_on_awkward_words(tmp_path, change):
+    tokenizer = Tokenizer.from_file(queries.word_vocabulary(1).path)
+    if change == "keeps case":
+        tokenizer.normalizer = normalizers.NFC()
+    if change == "adds a word":
+        tokenizer.add_special_tokens(["USER:"])
+    tokenizer.save(str(tmp_path / "changed.json"))
+    encoder, chance = Encoder(tokenizer.to_str(), 1, by_word=True), random.Random(0)
+    ordinary = [*"abTJéÄßΣ中", *".,!?;:", " ", " ", "\n"]
+    awkward = ["İ", "\u030c", "\ua7cb", "\xa0", "'s", "'", "7", "-", "USER:", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    mixtures = [
+        ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(500)]
+        for pieces in (ordinary, ordinary + awkward, ["\n"], [""])
+    ]
+    for texts in (*mixtures, [f"A{chr(code)}, {chr(code)}B!" for code in range(0x1000)]):
+        ids, edges = encoder.encode(pa.array(texts))
+        expected = plain_ids(texts, Vocabulary(str(tmp_path / "changed.json"), 1))
+        assert [part.tolist() for part in np.split(ids, edges[1:-1])] == expected
