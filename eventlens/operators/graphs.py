@@ -74,7 +74,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     hubs = find_hot_keys(edges, ["source"], ["target"])
     keys = ["source", PIECE] if hubs else ["source"]
-    tasks = min(edges.count() // _EDGES_PER_TASK + 1, int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # From two tasks on, the edges are partitioned by hash, so the plan is the same at every size.
+    tasks = max(min(edges.count() // _EDGES_PER_TASK + 1, most_tasks), 2)
     scores, stranded = nodes.withColumn("score", F.lit(1 / count)), dead_ends / count
     checkpoints = Checkpoints()
     with cached((hubs.salt(edges) if hubs else edges).repartition(tasks, *keys).sortWithinPartitions(*keys)) as placed:
