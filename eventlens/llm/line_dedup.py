@@ -1,12 +1,14 @@
-"""Deleting runs of lines that occurred earlier in the corpus, in built-in Spark functions only.
+"""Deleting lines and runs of lines that occurred earlier in the corpus, in built-in Spark functions only.
 
-1. Winnowing (Schleimer, Wilkerson and Aiken, 2003): in every window of ``min_lines`` line hashes, the
+1. Winnowing (Schleimer, Wilkerson and Aiken, 2003): in every window of ``width`` line hashes, the
    smallest is selected as a fingerprint. Two texts that share a run that long share a fingerprint in it.
 2. Positions with the same fingerprint are joined. Pairing them all would be quadratic for a popular line,
    so a position is only joined to the earliest one that was selected by an equal window.
 3. Each match is extended from the fingerprint in both directions, for as long as the lines agree.
-4. The later side of every match that is long enough is deleted. A position carries ``min_lines - 1`` lines
+4. The later side of every match that is long enough is deleted. A position carries ``width - 1`` lines
    to each side; longer runs are the union of their fingerprints' matches, so the work stays linear.
+5. A line that repeats on its own fills no window. So every line hash is also reduced to its earliest position,
+   and all its later positions are deleted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,25 +21,32 @@ from eventlens.session import Scratch
 _WHITE_SPACE = " \t\x0b\x0c\r"
 
 
-def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, *, min_lines: int | None = None) -> DataFrame:
     """One row per row of ``docs``: ``(doc_id, n_lines, removed_lines, text)``.
 
-    A line is deleted if it lies in a run of ``min_lines`` lines that also starts earlier: in a document with a
+    A line is deleted if it lies in a run of one or more lines that also starts earlier: in a document with a
     smaller id, or further up in its own. Lines end at ``\\n`` and are compared without white space at their
     ends. Blank lines neither count nor break a run, and go if they lie inside one. ``removed_lines`` lists the
-    deleted lines' numbers, from 0, and ``text`` is what remains.
+    deleted lines' numbers, from 0, and ``text`` is what remains. With ``min_lines``, the line must lie in such a
+    run of that many lines, which spares short repeats such as the closing braces of source code.
 
     A null text stays null and has no lines; an empty one stays empty. Long texts are read in full. Null ids
     come last, and different texts with one id are ordered by a hash. Rows that repeat both id and text count
     as one document and get the same result. No rows give no rows.
     """
-    if min_lines < 1:
+    if min_lines is not None and min_lines < 1:
         raise ValueError("min_lines must be positive")
     texts = docs.select("doc_id", F.col("text").cast("string"), row_key().alias("row_key"))
+    width = min_lines or 2
     with Scratch() as scratch:
-        fingerprints = scratch.save(_fingerprints(texts, min_lines))
-        selections = scratch.save(_shared_selections(fingerprints, min_lines))
-        deletions = scratch.keep(_later_runs(_matches(selections), min_lines))
+        hashed = scratch.save(_line_hashes(texts))
+        fingerprints = scratch.save(_fingerprints(hashed, width))
+        selections = scratch.save(_shared_selections(fingerprints, width))
+        later = _later_runs(_matches(selections), width)
+        if min_lines is None:
+            later = later.unionByName(_later_lines(hashed))
+        numbers = F.sort_array(F.collect_set("line"))
+        deletions = scratch.keep(later.groupBy("row_key").agg(numbers.alias("removed_lines")))
 
     lines = F.col("lines")
     remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
@@ -56,16 +65,21 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3) -> DataFrame:
     )
 
 
-def _fingerprints(texts: DataFrame, width: int) -> DataFrame:
+def _line_hashes(texts: DataFrame) -> DataFrame:
+    """Each text's place in the corpus as ``document``, and the ``(hash, line)`` of its non-blank ``lines``."""
+    stripped = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
+    hashed = F.transform(
+        stripped, lambda line, at: F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), at.alias("line")))
+    )
+    return texts.select(id_order("row_key").alias("document"), F.array_compact(hashed).alias("lines"))
+
+
+def _fingerprints(hashed: DataFrame, width: int) -> DataFrame:
     """The selected lines of every text.
 
     ``context`` holds ``(hash, line)`` from ``width - 1`` lines before the fingerprint to as many after it, with
     nulls beyond the text. ``windows`` lists where in the context the windows start that selected it.
     """
-    stripped = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
-    hashed = F.transform(
-        stripped, lambda line, at: F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), at.alias("line")))
-    )
     lines = F.col("lines")
     contexts = F.transform(lines, lambda _, at: F.array(*[F.get(lines, at + step) for step in range(1 - width, width)]))
 
@@ -77,8 +91,7 @@ def _fingerprints(texts: DataFrame, width: int) -> DataFrame:
         for start in range(width)
     ]
     return (
-        texts.select(id_order("row_key").alias("document"), F.array_compact(hashed).alias("lines"))
-        .select("document", F.explode(contexts).alias("context"))
+        hashed.select("document", F.explode(contexts).alias("context"))
         .withColumns({"fingerprint": centre["hash"], "windows": F.array_compact(F.array(*selecting))})
         .where(F.size("windows") > 0)
         .withColumn("position", F.struct("document", centre["line"].alias("line")))
@@ -114,7 +127,7 @@ def _matches(selections: DataFrame) -> DataFrame:
 
 
 def _later_runs(matches: DataFrame, width: int) -> DataFrame:
-    """Extend the matches, and gather the numbers of the lines in those that are long enough by document."""
+    """Extend the matches, and give ``(row_key, line)`` for the lines in those that are long enough."""
     context, centre = F.col("context"), width - 1
 
     def extended(direction: int) -> Column:
@@ -128,6 +141,23 @@ def _later_runs(matches: DataFrame, width: int) -> DataFrame:
         matches.withColumns({"first": extended(-1), "last": extended(1)})
         .where(F.col("last") - F.col("first") + 1 >= width)
         .selectExpr("row_key", "explode(sequence(context[first].line, context[last].line)) AS line")
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
+    )
+
+
+def _later_lines(hashed: DataFrame) -> DataFrame:
+    """``(row_key, line)`` for every occurrence of a non-blank line but its earliest."""
+    position = F.struct("document", "line")
+    lines = hashed.select("document", F.inline("lines")).select(
+        "hash", position.alias("position"), F.xxhash64(position).alias("lot")
+    )
+    earliest = (
+        lines.groupBy("hash")
+        .agg(F.min("position").alias("earliest"), F.count("*").alias("positions"))
+        .where("positions > 1")
+    )
+    # The repeated lines grow with the corpus, so they are never broadcast.
+    return (
+        lookup(lines, earliest.hint("merge"), ["hash"], row_id="lot", how="inner")
+        .where("position > earliest")
+        .select("position.document.row_key", "position.line")
     )

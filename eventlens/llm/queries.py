@@ -99,8 +99,8 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occurred earlier."""
-    cleaned = remove_repeated_lines(read_documents(spark, data_dir), min_lines=3)
+    """Each document's text without the lines, and the runs of lines, that occurred earlier."""
+    cleaned = remove_repeated_lines(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed_lines"), "text")
 
 

@@ -24,13 +24,25 @@ def brute_force(rows: list[tuple], width: int = 3) -> list[tuple]:
     return [results[row[:2]] for row in rows]
 
 
+def brute_force_of_any_length(rows: list[tuple]) -> list[tuple]:
+    """What runs of one, two or three lines delete between them. Every longer run is made up of such runs."""
+    results = []
+    for (doc_id, text, *_), *by_width in zip(rows, *(brute_force(rows, width) for width in (1, 2, 3)), strict=True):
+        lines = [] if text is None else text.split("\n")
+        removed = {number for _, _, numbers, _ in by_width for number in numbers}
+        remaining = "\n".join(line for number, line in enumerate(lines) if number not in removed)
+        results.append((doc_id, len(lines), sorted(removed), None if text is None else remaining))
+    return results
+
+
 pytestmark = pytest.mark.background
 
 
 def test_the_query_equals_brute_force(spark, data_root):
     data = data_root / "sf0.01"
     expected = [
-        (doc_id, n_lines, len(removed), text) for doc_id, n_lines, removed, text in brute_force(stored_rows(data))
+        (doc_id, n_lines, len(removed), text)
+        for doc_id, n_lines, removed, text in brute_force_of_any_length(stored_rows(data))
     ]
     assert any(row[2] for row in expected)
     assert_rows(queries.line_dedup(spark, str(data)), expected)
@@ -39,7 +51,20 @@ def test_the_query_equals_brute_force(spark, data_root):
 def test_a_run_is_found_even_if_each_of_its_lines_first_occurs_elsewhere(spark):
     rows = [(1, "a\nx\nb\ny\nc"), (2, "top\na\nb\nc\nend"), (3, "new\n a\r\n\nb\nc\n\nlast"), (4, "a\nb\nother")]
     expected = [(1, rows[0][1]), (2, rows[1][1]), (3, "new\n\nlast"), (4, rows[3][1])]
-    assert_rows(remove_repeated_lines(documents(spark, rows)).select("doc_id", "text"), expected)
+    assert_rows(remove_repeated_lines(documents(spark, rows), min_lines=3).select("doc_id", "text"), expected)
+
+
+def test_repeats_of_one_or_two_lines_go_even_from_short_documents(spark):
+    rows = [(1, "a\nb"), (2, "a"), (3, "top\n\n a\r\n\nb\n\nend"), (4, "c\nd\nc"), (5, "x\nb\n\na\ny")]
+    expected = [(1, [], "a\nb"), (2, [0], ""), (3, [2, 3, 4], "top\n\n\nend"), (4, [2], "c\nd"), (5, [1, 3], "x\n\ny")]
+    assert_rows(remove_repeated_lines(documents(spark, rows)).drop("n_lines"), expected)
+
+
+def test_repeats_of_any_length_with_heavy_lines_split(spark):
+    spark.conf.set(SAMPLE_EVERY, "1")
+    chance, lines = random.Random(0), ["", "a"] * 20 + [f"line {n}" for n in range(60)]
+    rows = [(n, "\n".join(chance.choices(lines, k=chance.randint(0, 20)))) for n in range(60)]
+    assert_rows(remove_repeated_lines(documents(spark, rows)), brute_force_of_any_length(rows))
 
 
 @pytest.mark.parametrize("width", [1, 2, 3, 5])
@@ -51,7 +76,8 @@ def test_few_different_lines_with_heavy_fingerprints_split(spark, width):
 
 
 def test_odd_rows(spark):
-    assert_rows(remove_repeated_lines(documents(spark, odd_rows())), brute_force(odd_rows()))
+    assert_rows(remove_repeated_lines(documents(spark, odd_rows()), min_lines=3), brute_force(odd_rows()))
+    assert_rows(remove_repeated_lines(documents(spark, odd_rows())), brute_force_of_any_length(odd_rows()))
 
 
 def test_no_rows_give_no_rows(spark):
