@@ -2,12 +2,15 @@
 
 One vectorised search per batch finds the texts that contain any template's keyword; no other text can
 match. In those, the words around each keyword are aligned with the template, and the share of the
-template's words that align is the coverage.
+template's words that align is the coverage. Inserted words can push the template's words any distance from
+the keyword, so they are then also looked up in the whole sentence, through an index of the text's words.
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,11 +21,17 @@ from pyspark.sql import functions as F
 from eventlens.llm.batches import per_text
 from eventlens.llm.documents import whole_text
 from eventlens.llm.license_templates import TEMPLATES, TOKEN, Template, normal_form
-from eventlens.llm.patience import align
+from eventlens.llm.patience import Pair, align
 
-# A notice may be longer than its template by a quarter and this many words, on each side of the keyword.
+# Across sentence ends, a notice may be longer than its template by a quarter and this many words on each side.
 _SPARE_WORDS = 3
 
+# A blank line, or closing punctuation unless a small letter or a digit follows, as in "e.g. the" and "v. 2".
+_SENTENCE_END = re.compile(r"""\n[^\S\n]*\n|[.!?]["')\]]*\s+(?=[^\sa-z\d])""")
+
+# The positions of each word of a text, in order.
+_Places = dict[str, list[int]]
+
 _NOTICES_TYPE = "ARRAY<STRUCT<license: STRING, category: STRING, coverage: DOUBLE, start: BIGINT, end: BIGINT>>"
 _NOTICE = pa.struct(
     {"license": pa.string(), "category": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}
@@ -74,38 +83,66 @@ def scan_licenses(
 
 
 def find_notices(text: str, templates: Sequence[Template], min_coverage: float) -> list[Notice]:
-    """The notices of one text. Where matches overlap, the one that aligns most words wins, then the fuller one."""
+    """The notices of one text. Any number of words may be inserted into a notice within its sentence.
+
+    Where matches overlap, the one that aligns most words wins, then the fuller one, then the shorter one.
+    """
     tokens = list(TOKEN.finditer(text))
     words = [normal_form(token[0]) for token in tokens]
-    claimed, notices = set(), []
-    found = list(_alignments(words, templates, min_coverage))
-    found.sort(key=lambda match: (-match.n_aligned, len(match.template.words)))
-    for template, n_aligned, first, last in found:
-        if claimed.isdisjoint(range(first, last + 1)):
-            claimed.update(range(first, last + 1))
-            coverage = n_aligned / len(template.words)
-            notices.append(
-                Notice(template.license, template.category, coverage, tokens[first].start(), tokens[last].end())
-            )
-    return sorted(notices, key=lambda notice: notice.start)
-
-
-def _alignments(words: list[str], templates: Sequence[Template], min_coverage: float) -> Iterator[_Alignment]:
-    """Align each template around every occurrence of its keyword, and keep those that cover enough of it."""
     places = defaultdict(list)
     for at, word in enumerate(words):
         places[word].append(at)
+    possible = [template for template in templates if _may_match(template, places, min_coverage)]
+    if not possible:
+        return []
+    close = _without_overlaps(_close_alignments(words, places, possible, min_coverage))
+    wide = _sentence_alignments(_sentence_edges(text, tokens), places, possible, min_coverage, close)
+    notices = []
+    for template, n_aligned, first, last in _without_overlaps([*close, *wide]):
+        coverage = n_aligned / len(template.words)
+        notices.append(Notice(template.license, template.category, coverage, tokens[first].start(), tokens[last].end()))
+    return notices
+
+
+def _may_match(template: Template, places: _Places, min_coverage: float) -> bool:
+    """Whether the text has the keyword, and enough of the template's words in any order."""
+    return template.words[template.required[0]] in places and _covers(
+        template, [at for at, word in enumerate(template.words) if word in places], min_coverage
+    )
+
+
+def _covers(template: Template, aligned: Collection[int], min_coverage: float) -> bool:
+    return len(aligned) >= min_coverage * len(template.words) and all(at in aligned for at in template.required)
+
+
+def _without_overlaps(found: Iterable[_Alignment]) -> list[_Alignment]:
+    """The matches that win over those they overlap, in text order."""
+
+    def rank(match: _Alignment) -> tuple[int, int, int]:
+        return -match.n_aligned, len(match.template.words), match.last_word - match.first_word
+
+    kept: list[_Alignment] = []
+    for match in sorted(found, key=rank):
+        nth = bisect_left(kept, match.first_word, key=lambda other: other.last_word)
+        if nth == len(kept) or kept[nth].first_word > match.last_word:
+            kept.insert(nth, match)
+    return kept
+
+
+def _close_alignments(
+    words: list[str], places: _Places, templates: Sequence[Template], min_coverage: float
+) -> Iterator[_Alignment]:
+    """Align each template around every occurrence of its keyword, and keep those that cover enough of it."""
     for template in templates:
-        if all(template.words[at] in places for at in template.required):
-            key = template.required[0]
-            lead, trail = template.words[:key][::-1], template.words[key + 1 :]
-            for at in places[template.words[key]]:
-                before = _align_outwards(lead, words[max(at - _reach(lead), 0) : at][::-1])
-                after = _align_outwards(trail, words[at + 1 : at + 1 + _reach(trail)])
-                pairs = {key - 1 - i: at - 1 - j for i, j in before} | {key: at}
-                pairs |= {key + 1 + i: at + 1 + j for i, j in after}
-                if len(pairs) >= min_coverage * len(template.words) and pairs.keys() >= set(template.required):
-                    yield _Alignment(template, len(pairs), min(pairs.values()), max(pairs.values()))
+        key = template.required[0]
+        lead, trail = template.words[:key][::-1], template.words[key + 1 :]
+        for at in places[template.words[key]]:
+            before = _align_outwards(lead, words[max(at - _reach(lead), 0) : at][::-1])
+            after = _align_outwards(trail, words[at + 1 : at + 1 + _reach(trail)])
+            pairs = {key - 1 - i: at - 1 - j for i, j in before} | {key: at}
+            pairs |= {key + 1 + i: at + 1 + j for i, j in after}
+            if _covers(template, pairs, min_coverage):
+                yield _Alignment(template, len(pairs), min(pairs.values()), max(pairs.values()))
 
 
 def _reach(side: Sequence[str]) -> int:
@@ -118,3 +155,67 @@ def _align_outwards(side: Sequence[str], words: Sequence[str]) -> list[tuple[int
         (at for at, (ours, theirs) in enumerate(zip(side, words)) if ours != theirs), min(len(side), len(words))
     )
     return [(at, at) for at in range(same)] + [(same + i, same + j) for i, j in align(side[same:], words[same:])]
+
+
+def _sentence_edges(text: str, tokens: Sequence[re.Match]) -> list[int]:
+    """The number of words before each sentence, and of all words."""
+    ends = (bisect_left(tokens, end.end(), key=re.Match.start) for end in _SENTENCE_END.finditer(text))
+    return [0, *ends, len(tokens)]
+
+
+def _sentence_alignments(
+    edges: list[int], places: _Places, templates: Sequence[Template], min_coverage: float, close: list[_Alignment]
+) -> Iterator[_Alignment]:
+    """Align each template with the whole sentence around every occurrence of its keyword.
+
+    A ``close`` match may grow this way, but keeps its licence and its words. Long sentences hold scattered words
+    of a short template by chance, so two of a match's words must stand side by side.
+    """
+    for template in templates:
+        key = template.required[0]
+        for at in places[template.words[key]]:
+            room = _room(at, template.license, edges, close)
+            if not room:
+                continue
+            leads = _chains(template, range(key - 1, -1, -1), places, at, room)
+            trails = _chains(template, range(key + 1, len(template.words)), places, at, room)
+            for lead, trail in product(leads, trails):
+                pairs = dict(lead[::-1] + trail)
+                if _covers(template, pairs, min_coverage) and any(a + 1 == b for a, b in pairwise(pairs.values())):
+                    yield _Alignment(template, len(pairs), min(pairs.values()), max(pairs.values()))
+
+
+def _room(at: int, license: str, edges: list[int], close: list[_Alignment]) -> range:
+    """The words that a notice with its keyword ``at`` may take: its sentences, up to the neighbouring matches."""
+    n_ended = bisect_left(close, at, key=lambda match: match.last_word)
+    n_begun = bisect_right(close, at, key=lambda match: match.first_word)
+    first = last = at
+    if n_begun > n_ended:
+        template, _, first, last = close[n_ended]
+        if template.license != license:
+            return range(0)
+    start, stop = edges[bisect_right(edges, first) - 1], edges[bisect_right(edges, last)]
+    if n_ended:
+        start = max(start, close[n_ended - 1].last_word + 1)
+    if n_begun < len(close):
+        stop = min(stop, close[n_begun].first_word)
+    return range(start, stop)
+
+
+def _chains(template: Template, side: range, places: _Places, at: int, room: range) -> list[list[Pair]]:
+    """For each length, the tightest alignment from the keyword ``at`` along one ``side`` with its required words.
+
+    Each step is a binary search for a word's nearest place, so a long sentence is not read again for each keyword.
+    """
+    chains = [[(template.required[0], at)]]
+    for nth in side:
+        found, longer = places.get(template.words[nth], []), []
+        for chain in chains:
+            _, end = chain[-1]
+            nearest = bisect_right(found, end) if side.step > 0 else bisect_left(found, end) - 1
+            if 0 <= nearest < len(found) and found[nearest] in room:
+                longer.append([*chain, (nth, found[nearest])])
+        options = longer if nth in template.required else chains + longer
+        options.sort(key=lambda chain: -abs(chain[-1][1] - at))
+        chains = list({len(chain): chain for chain in options}.values())
+    return chains

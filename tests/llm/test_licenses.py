@@ -84,6 +84,41 @@ def test_mere_mentions_are_no_notices(text):
     assert licenses_in(text) == []
 
 
+# The notices and sentences from here on are made up for the tests too.
+@pytest.mark.parametrize(
+    ("notice", "license"),
+    [
+        ("Licensed under the terms and conditions of the MIT License", "MIT"),
+        ("Licensed to you by its many authors under the MIT License", "MIT"),
+        ("Licensed under the terms\n * (see e.g. the file beside this one) of the MIT License", "MIT"),
+        ("Licensed under the Apache License (see www.apache.org for the full text), v. 2.0", "Apache-2.0"),
+        ("All rights to this text and to its translations are reserved", "LicenseRef-All-Rights-Reserved"),
+        pytest.param(f"Licensed under {prose(3, 500)} the MIT {prose(4, 500)} License", "MIT", id="long insertions"),
+    ],
+)
+def test_a_notice_is_aligned_in_full_whatever_is_inserted_into_its_sentence(notice, license):
+    before = "Once licensed under other terms, it is now "
+    [found] = find_notices(f"{before}{notice}, as the license says.", TEMPLATES, 0.7)
+    assert (found.license, found.coverage, found.start, found.end) == (license, 1.0, len(before), len(before + notice))
+
+
+@pytest.mark.parametrize(
+    ("text", "licenses"),
+    [
+        ("Licensed under CC BY 4.0, and the code that comes with it under the MIT License", ["CC-BY-4.0", "MIT"]),
+        ("Licensed under the Apache License, Version 2.0 and under the MIT License", ["Apache-2.0", "MIT"]),
+        ("Licensed under the terms and conditions of the MIT License " * 3, ["MIT"] * 3),
+        ("Licensed under the GNU General Public License 3, unlike the long since withdrawn version 2", ["GPL-3.0"]),
+        ("Licensed under the GNU General Public License as it is printed on this page, version 3, part 2", ["GPL-3.0"]),
+        ("The bar is licensed under a local law of long standing. Ask the MIT License office.", []),
+        ("Licensed under a local law of long standing\n\nask the MIT License office", []),
+        ("Please cc me on the report that was written by the team of 4", []),
+    ],
+)
+def test_a_notice_takes_no_words_that_belong_elsewhere(text, licenses):
+    assert licenses_in(text) == licenses
+
+
 def test_common_words_are_aligned_within_the_gaps_between_anchors():
     template, text = "the cat of the house of the king".split(), "king the big cat of the house by the queen".split()
     assert align(template, text) == [(0, 1), (1, 3), (2, 4), (3, 5), (4, 6), (6, 8)]
