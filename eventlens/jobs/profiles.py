user_profiles_job: take in all feeds through one parsed cache

Symptom: A job with several feeds cached their raw lines, then rescanned that cache to parse, cache, tally and quarantine each feed on its own.
Evidence: On 0.04 GB of lines the plans held 26 cache scans, 13 parse nodes and 7 exchanges; the run took 32.8 CPU seconds and 1,315 MB on an executor.
Fix: Feeds are parsed before they are united and cached once, with only the columns that the profiles use; tallies, rejected lines and activity come from that table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 847 -> 753 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 10.45 -> 4.80 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2255 -> 2238 s, shuffle 2.88 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 57.57 -> 28.64 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 704 -> 806 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 10.39 -> 4.80 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -5,8 +5,6 @@ category. The state store adds those up. A total only ever grows, so the greates
 current one, and a second stage finds each user's profile and favourite category as plain maxima.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,14 +46,16 @@ def user_profiles(
     that it saw. The last column never changes, and files the user. Requests without a numeric user are left out.
     """
     job = Job(spark, output)
-    for source, feed in ((behaviors, BEHAVIORS), (requests, REQUESTS), (ad_clicks, AD_CLICKS), (logins, LOGINS)):
-        job.read(source, feed)
+    job.read(behaviors, BEHAVIORS, columns=["user_id", "category_id", "behavior"])
+    job.read(requests, REQUESTS, columns=["user_id"])
+    job.read(ad_clicks, AD_CLICKS, columns=["user_id", "province"])
+    job.read(logins, LOGINS, columns=["user_id", "ip", "event_type"])
     table = job.table("profiles", _PROFILE, ["user_id"], "first_seen_ts")
     return job.relay("tallies", _TALLY, lambda batch: _add_up(_activity(batch)), [_add_up, _profiles], table.write)
 
 
 def _activity(batch: MicroBatch) -> DataFrame:
-    """The events of all feeds as tallies of one event each."""
+    """The events of all feeds as tallies of one event each. What only other feeds can tell is null."""
 
     def tally(events: DataFrame, **columns: Column) -> DataFrame:
         return events.select("user_id", "ts", *[column.alias(name) for name, column in columns.items()])
@@ -63,17 +63,24 @@ def _activity(batch: MicroBatch) -> DataFrame:
     def dated(value: str, counts: Column) -> Column:
         return F.when(counts & known(value), F.struct("ts", "seq", F.col(value).alias("value")))
 
-    behaviors, one = batch.feeds[BEHAVIORS.name], F.lit(1)
-    user_id = F.when(F.col("user_id").rlike(rf"\A{WHOLE_NUMBER}\z"), F.col("user_id").try_cast("bigint"))
-    tallies = [
-        tally(behaviors, views=did(VIEW).cast("int"), buys=did(BUY).cast("int")),
-        tally(views(behaviors), views=one, category_id=F.col("category_id")),
-        tally(batch.feeds[REQUESTS.name].withColumn("user_id", user_id).where(known("user_id")), requests=one),
-        tally(batch.feeds[AD_CLICKS.name], ad_clicks=one, province=dated("province", F.lit(True))),
-        tally(batch.feeds[LOGINS.name], failed_logins=failed().cast("int"), login_ip=dated("ip", succeeded())),
-    ]
+    parsed, one = batch.parsed, F.lit(1)
+    is_request, is_click = parsed.is_from(REQUESTS.name), parsed.is_from(AD_CLICKS.name)
+    requester = parsed.column(REQUESTS.name, "user_id")
+    numeric = F.when(requester.rlike(rf"\A{WHOLE_NUMBER}\z"), requester.try_cast("bigint"))
+    events = parsed.well_formed().withColumn("user_id", F.when(is_request, numeric).otherwise(F.col("user_id")))
+    overall = tally(
+        events.where(known("user_id")),
+        views=did(VIEW).cast("int"),
+        buys=did(BUY).cast("int"),
+        requests=F.when(is_request, one),
+        ad_clicks=F.when(is_click, one),
+        province=dated("province", is_click),
+        failed_logins=failed().cast("int"),
+        login_ip=dated("ip", succeeded()),
+    )
+    by_category = tally(views(batch.feeds[BEHAVIORS.name]), views=one, category_id=F.col("category_id"))
     first_seen = F.struct(F.lit(batch.id).cast("long").alias("delivery"), "ts")
-    together = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tallies)
+    together = overall.unionByName(by_category, allowMissingColumns=True)
     return together.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts"), "first_seen": first_seen})
 
 

@@ -18,10 +18,10 @@ from eventlens.paths import SharedPath
 from eventlens.session import cached, default_settings, is_single_machine, no_rows, temporary_checkpoints
 from eventlens.sinks.folders import BatchFolder, Notes
 from eventlens.sinks.upserts import UpsertTable, WorkingTable
-from eventlens.sources.feeds import REJECTED_COLUMNS, Feed
+from eventlens.sources.feeds import Feed
 from eventlens.sources.lines import Files, LineSource, ParquetFiles, number_lines
 from eventlens.sources.tables import LINE_SCHEMA
-from eventlens.streaming.intake import END_OF_TIME, LATE, Gate, MicroBatch, Position, behind_by
+from eventlens.streaming.intake import END_OF_TIME, LATE, Gate, MicroBatch, ParsedFeeds, Position, behind_by
 
 INTERNAL = "internal"
 REJECTED = "rejected"
@@ -79,12 +79,14 @@ class Job:
         clocked: bool = False,
         time: str = "ts",
         is_late: Column | None = None,
+        columns: Sequence[str] | None = None,
     ) -> Self:
         """Add a feed of lines. Malformed ones go to the ``rejected`` result, or with ``strict`` fail the job.
 
         With ``in_order``, a delivery that goes back in ``seq`` fails the job. With ``clocked`` it does too, and
         each event gets the feed's ``clock`` at its arrival. ``time`` names the column that serves as ``ts``, and
-        ``is_late`` replaces the job's own test of lateness.
+        ``is_late`` replaces the job's own test of lateness. ``columns`` narrows the events, and late lines, to those
+        that the steps read besides ``seq`` and ``ts``; every field is still checked.
         """
 
         def parse(lines: DataFrame) -> DataFrame:
@@ -94,7 +96,8 @@ class Job:
             numbered = f"{LINE_SCHEMA}, delivery STRING"
             self._collected[feed.name] = BatchFolder(self.internal / "collected" / feed.name, numbered)
         self.folder(REJECTED, "feed STRING, seq BIGINT, reason STRING, line STRING")
-        gate = Gate(feed.name, parse, REJECTED_COLUMNS, self._late_test(is_late), self.max_lead, in_order, clocked)
+        unused = [] if columns is None else sorted({"received_at", *feed.columns} - {"ts", *columns})
+        gate = Gate(feed.name, parse, self._late_test(is_late), self.max_lead, in_order, clocked, unused)
         return self._add_input(gate, source, source.stream(self.spark), LINE_SCHEMA)
 
     def records(self, source: ParquetFiles, schema: str, time: Column) -> Self:
@@ -103,8 +106,8 @@ class Job:
         def parse(rows: DataFrame) -> DataFrame:
             return rows.withColumn("ts", time).withColumn("reason", F.when(F.isnull("ts"), "bad_time"))
 
-        rejected = self.folder(REJECTED, f"{schema}, reason STRING")
-        gate = Gate("records", parse, rejected.schema.names, self._late_test(None), self.max_lead)
+        self.folder(REJECTED, f"{schema}, reason STRING")
+        gate = Gate("records", parse, self._late_test(None), self.max_lead)
         # Spark logs a micro-batch's time with its offsets, so a replay sees the same one.
         stamped = source.stream(self.spark, schema).withColumn("received_at", from_instant(F.current_timestamp()))
         return self._add_input(gate, source, stamped, stamped.schema)
@@ -222,7 +225,7 @@ class Job:
         self._gates[gate.name], self._streams[gate.name] = gate, stream
         self._paced |= isinstance(source, Files) and source.is_paced
         if gate.is_late is not None:
-            shape = gate.late(gate.parse(no_rows(self.spark, schema)).withColumn("clock", F.col("ts")))
+            shape = gate.late(gate.screen(no_rows(self.spark, schema)).withColumn("clock", F.col("ts")))
             of_other_feeds = [self.results[LATE].changes([])] if LATE in self.results else []
             self.folder(LATE, _union([*of_other_feeds, shape]).schema)
         return self
@@ -230,12 +233,18 @@ class Job:
     def _main(self) -> dict[str, DataStreamWriter]:
         if len(self._streams) == 1:
             [(name, stream)] = self._streams.items()
-            return {MAIN: self._writer(MAIN, stream, lambda raw, batch_id: self._process({name: raw}, batch_id))}
+            return {MAIN: self._writer(MAIN, stream, lambda raw, batch_id: self._receive({name: raw}, batch_id))}
+
+        if not self._collected:
+            # Lines that bring their arrival numbers are parsed before the feeds meet, so no raw line is cached.
+            parsed = self._parse(self._streams)
+            writer = self._writer(MAIN, parsed.rows, lambda rows, batch_id: self._process(parsed.over(rows), batch_id))
+            return {MAIN: writer}
 
         def process(raw: DataFrame, batch_id: int) -> None:
             with cached(raw):
                 feeds = {name: raw.where(F.isnotnull(name)).select(f"{name}.*") for name in self._streams}
-                self._process(feeds, batch_id)
+                self._receive(feeds, batch_id)
 
         together = _union([stream.select(F.struct("*").alias(name)) for name, stream in self._streams.items()])
         return {MAIN: self._writer(MAIN, together, process)}
@@ -250,15 +259,23 @@ class Job:
         writer = rows.writeStream.outputMode("update").foreachBatch(run).queryName(f"{self.output}/{name}")
         return writer.option("checkpointLocation", str(self.internal / "checkpoints" / name))
 
-    def _process(self, raw: dict[str, DataFrame], batch_id: int) -> None:
+    def _receive(self, raw: dict[str, DataFrame], batch_id: int) -> None:
+        """Process a micro-batch of raw rows, after numbering the lines that come without ``seq``."""
+        numbered = {name: self._collect(name, raw[name], batch_id) for name in self._collected}
+        self._process(self._parse(raw | numbered), batch_id)
+
+    def _parse(self, raw: dict[str, DataFrame]) -> ParsedFeeds:
+        return ParsedFeeds.of({name: gate.screen(raw[name]) for name, gate in self._gates.items()})
+
+    def _process(self, parsed: ParsedFeeds, batch_id: int) -> None:
         previous_clock, positions = self._read_progress(batch_id - 1)
-        with ExitStack() as held:
-            intakes = {}
-            for name, gate in self._gates.items():
-                before = positions.get(name, Position())
-                rows = self._collect(name, raw[name], batch_id, before) if name in self._collected else raw[name]
-                intakes[name] = held.enter_context(gate.admit(rows, before))
-            self._set_aside(REJECTED, [intake.rejected for intake in intakes.values()], batch_id)
+        with cached(parsed.rows), ExitStack() as held:
+            intakes = {
+                name: held.enter_context(gate.admit(parsed, positions.get(name, Position())))
+                for name, gate in self._gates.items()
+            }
+            if any(intake.has_rejected for intake in intakes.values()):
+                self.results[REJECTED].write(parsed.rejected(), batch_id)
             self._set_aside(LATE, [intake.late for intake in intakes.values()], batch_id)
 
             clock = self._record_progress(batch_id, {name: intake.position for name, intake in intakes.items()})
@@ -266,10 +283,12 @@ class Job:
             feeds = {name: intake.events for name, intake in intakes.items()}
             for step, on_clock in self._steps:
                 if times or (on_clock and clock != previous_clock):
-                    step(MicroBatch(batch_id, feeds, times, clock, previous_clock))
+                    step(MicroBatch(batch_id, feeds, times, clock, previous_clock, parsed))
 
-    def _collect(self, name: str, arrivals: DataFrame, batch_id: int, before: Position) -> DataFrame:
+    def _collect(self, name: str, arrivals: DataFrame, batch_id: int) -> DataFrame:
         """Store a transport's lines with arrival numbers, so that a replay sees the same ones."""
+        _, positions = self._read_progress(batch_id - 1)
+        before = positions.get(name, Position())
         with cached(arrivals):
             self._collected[name].write(number_lines(arrivals, before.seq or 0), batch_id)
         return self._collected[name].changes([batch_id])
@@ -316,7 +335,7 @@ class Job:
         if closing.last_id() >= 0:
             nothing = {name: no_rows(self.spark, stream.schema) for name, stream in self._streams.items()}
             with temporary_checkpoints():
-                self._process(nothing, closing.last_id())
+                self._receive(nothing, closing.last_id())
         for name, writer in self._relayed.items():
             self._run_available({name: writer})
         self._forward()
