rejected_lines: drop well-formed lines before the micro-batch is cached

Symptom: The quarantine cached every line of its six feeds with all typed columns and read that cache twice, although it only stores the malformed ones.
Evidence: On 0.05 GB, 2,569,758 lines were cached to keep 20,817; parsing and caching them took 19 of the run's 22.4 CPU seconds, and an executor peaked at 1,211 MB.
Fix: A job without steps keeps only the malformed lines after checking each one, unless a feed needs the others to number or judge later lines; the quarantine keeps no event columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 487 -> 300 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.78 -> 0.57 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1829 -> 650 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 86.27 -> 3.34 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 507 -> 259 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.78 -> 0.57 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -152,6 +152,11 @@ class Gate:
     def _needs_clock(self) -> bool:
         return self.clocked or self.is_late is not None
 
+    @property
+    def depends_on_order(self) -> bool:
+        """Whether what becomes of a line depends on the lines that arrived before it."""
+        return self.in_order or self._needs_clock
+
     def screen(self, raw: DataFrame) -> DataFrame:
         """Parse a table or stream of raw rows. Only the rejected ones have a ``reason`` and keep their ``line``."""
         rows, reason = self.parse(raw), F.col("reason")
@@ -198,7 +203,7 @@ class Gate:
 
     def _check_order(self, before: Position, first_seqs: Sequence[int | None]) -> None:
         first = min((seq for seq in first_seqs if seq is not None), default=None)
-        if (self.in_order or self._needs_clock) and None not in (first, before.seq) and first <= before.seq:
+        if self.depends_on_order and None not in (first, before.seq) and first <= before.seq:
             raise ValueError(
                 f"{self.name} delivered seq {first} after seq {before.seq}, but this job depends on the order of "
                 "arrival; deliver the files in seq order, to a new output folder"

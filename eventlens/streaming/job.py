@@ -265,7 +265,15 @@ class Job:
         self._process(self._parse(raw | numbered), batch_id)
 
     def _parse(self, raw: dict[str, DataFrame]) -> ParsedFeeds:
-        return ParsedFeeds.of({name: gate.screen(raw[name]) for name, gate in self._gates.items()})
+        feeds = {}
+        for name, gate in self._gates.items():
+            rows = gate.screen(raw[name])
+            feeds[name] = rows if self._needs_events(gate) else rows.where(F.isnotnull("reason"))
+        return ParsedFeeds.of(feeds)
+
+    def _needs_events(self, gate: Gate) -> bool:
+        """Whether a feed's well-formed lines matter: to a step, or for numbering or judging the lines after them."""
+        return bool(self._steps) or gate.name in self._collected or gate.depends_on_order
 
     def _process(self, parsed: ParsedFeeds, batch_id: int) -> None:
         previous_clock, positions = self._read_progress(batch_id - 1)

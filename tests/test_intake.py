@@ -4,13 +4,25 @@ All lines here, with their addresses and the corrupted ones among them, are made
 """
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from eventlens.jobs.ingest import quarantine
 from eventlens.jobs.profiles import user_profiles
 from eventlens.sources.feeds import AD_CLICKS, BEHAVIORS, LOGINS, REQUESTS
 from eventlens.sources.lines import TextFiles
 from eventlens.sources.tables import LINE_SCHEMA
-from eventlens.streaming.job import Job
-from tests.helpers import MONTH_LATER, Inbox, arrow_table, assert_rows, at, epoch, recorded_plans, rows_of
+from eventlens.streaming.job import MAIN, Job
+from tests.helpers import (
+    MONTH_LATER,
+    Inbox,
+    arrow_table,
+    assert_rows,
+    at,
+    epoch,
+    lose_last_commits,
+    recorded_plans,
+    rows_of,
+)
 
 pytestmark = pytest.mark.background
 
@@ -76,3 +88,56 @@ def test_each_of_several_feeds_is_late_by_its_own_clock(spark, tmp_path):
 
     assert_rows(job.result("late").select("feed", "seq", "behind_s"), [(REQUESTS.name, 3, 100), (LOGINS.name, 3, 15)])
     assert_rows(job.result("rejected"), [(REQUESTS.name, 2, "blank", None)])
+
+
+def test_only_malformed_lines_reach_the_quarantines_micro_batches(spark, tmp_path):
+    inboxes = {feed.name: Inbox(tmp_path / feed.name) for feed in (BEHAVIORS, REQUESTS, LOGINS)}
+    behaviors, requests, _ = inboxes.values()
+    output, view = tmp_path / "output", f"7,1,3,pv,{epoch(1)}"
+
+    def build() -> Job:
+        return quarantine(spark, {name: inbox.source for name, inbox in inboxes.items()}, str(output))
+
+    deliver(behaviors, (1, view), (2, None), (2, None), (3, "7,x,3,pv,1"), (4, "7,1,3,pv,-1"), (5, view))
+    deliver(requests, (1, request(1)), (2, request(2, url="")))
+    with build().live("1 second") as queries:
+        queries[MAIN].processAllAvailable()
+        plan = queries[MAIN]._jsq.explainInternal(False)
+    lose_last_commits(output)
+    deliver(behaviors, (6, view))
+    job = build().catch_up()
+
+    assert_rows(
+        job.result("rejected"),
+        [
+            *[(BEHAVIORS.name, 2, "blank", None)] * 2,
+            (BEHAVIORS.name, 3, "bad_id", "7,x,3,pv,1"),
+            (BEHAVIORS.name, 4, "bad_time", "7,1,3,pv,-1"),
+            (REQUESTS.name, 2, "missing_field", request(2, url="")),
+        ],
+    )
+    assert job.results["rejected"].batch_ids() == [0]
+    assert plan.count("Filter isnotnull(reason") == len(inboxes)
+
+
+def test_the_quarantine_numbers_text_on_from_the_last_well_formed_line(spark, tmp_path):
+    folder = tmp_path / "logins"
+    folder.mkdir()
+    for delivery in range(2):
+        (folder / f"{delivery}.txt").write_text(f"torn\n7,,fail,{epoch(1)}\n7,,fail,{epoch(2)}\n")
+        job = quarantine(spark, {LOGINS.name: TextFiles(str(folder))}, str(tmp_path / "output")).catch_up()
+    assert_rows(job.result("rejected").select("seq", "line"), [(1, "torn"), (4, "torn")])
+
+
+@pytest.mark.parametrize("option, complaint", [("in_order", "seq 1 after seq 2"), ("strict", "malformed line 1")])
+def test_a_job_without_steps_enforces_what_it_was_asked_to(spark, option, complaint, tmp_path):
+    logins = Inbox(tmp_path / "logins")
+
+    def run() -> None:
+        Job(spark, str(tmp_path / "output")).read(logins.source, LOGINS, **{option: True}).catch_up()
+
+    deliver(logins, (2, f"7,,fail,{epoch(1)}"))
+    run()
+    deliver(logins, (1, "torn"))
+    with pytest.raises(StreamingQueryException, match=complaint):
+        run()
