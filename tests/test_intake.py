@@ -3,11 +3,15 @@
 All lines here, with their addresses and the corrupted ones among them, are made up for the tests.
 """
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from eventlens.jobs.ingest import quarantine
 from eventlens.jobs.profiles import user_profiles
+from eventlens.jobs.web import hot_urls
+from eventlens.operators.skew import SAMPLE_EVERY
 from eventlens.sources.feeds import AD_CLICKS, BEHAVIORS, LOGINS, REQUESTS
 from eventlens.sources.lines import TextFiles
 from eventlens.sources.tables import LINE_SCHEMA
@@ -141,3 +145,20 @@ def test_a_job_without_steps_enforces_what_it_was_asked_to(spark, option, compla
     deliver(logins, (1, "torn"))
     with pytest.raises(StreamingQueryException, match=complaint):
         run()
+
+
+def test_a_feed_cut_into_pieces_gets_its_clock_without_a_stored_copy(spark, tmp_path):
+    spark.conf.set(SAMPLE_EVERY, "1")
+    requests = Inbox(tmp_path / "requests")
+    in_one_window = (15, request(25, "/b"))
+    blanks = [(seq, None) for seq in range(2, 14)]
+    deliver(requests, (10**15, request(5, "/c")), in_one_window, in_one_window, *blanks, (1, request(95, "/a")))
+
+    with recorded_plans(spark) as plans:
+        job = hot_urls(spark, requests.source, str(tmp_path / "output"), "20 seconds", "10 seconds").catch_up()
+
+    assert_rows(job.result("ranking"), [(at(40), 1, "/b", 2), (at(100), 1, "/a", 1), (at(110), 1, "/a", 1)])
+    assert_rows(job.result("late").select("seq", "url", "behind_s"), [(10**15, "/c", 90)])
+    assert_rows(job.result("rejected").select("seq", "line"), blanks)
+    read_back = re.findall(r"FileScan parquet \[(.*?)\]", "".join(plans))
+    assert {re.sub(r"#\d+L?", "", columns) for columns in read_back} == {"feed,_piece,clock"}
